@@ -10,13 +10,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-PARALLELISM_SETTING = "spark.reelcast.concurrentJobs"
-_DEFAULT_PARALLELISM = "10"
+MAX_JOBS_AT_ONCE = 16
 
 
-def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_JOBS_AT_ONCE
+) -> list[Result]:
     """``job`` for every item, in order. The threads only wait on Spark, and keep the caller's job group."""
-    pool = ThreadPoolExecutor(int(spark.conf.get(PARALLELISM_SETTING, _DEFAULT_PARALLELISM)))
+    pool = ThreadPoolExecutor(min(at_once, MAX_JOBS_AT_ONCE))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

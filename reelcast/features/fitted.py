@@ -14,6 +14,7 @@ from reelcast.features.profile import film_profiles
 from reelcast.functions.numeric import weighted_rating
 from reelcast.operators import encoding, ratings, vocabulary
 from reelcast.operators.frames import ROW_STATISTICS, with_row_statistics, zero_non_finite
+from reelcast.options import FULL, Options
 from reelcast.sources.inputs import Inputs
 from reelcast.sources.schemas import CATEGORY_FAMILIES, FILM_KEY
 from reelcast.sources.store import Store
@@ -38,9 +39,7 @@ class FittedFeatures:
     indicator_layout: DataFrame
 
     @classmethod
-    def fit(
-        cls, profiles: DataFrame, store: Store, min_train_mentions: int = vocabulary.MIN_TRAIN_MENTIONS
-    ) -> "FittedFeatures":
+    def fit(cls, profiles: DataFrame, store: Store, options: Options = FULL) -> "FittedFeatures":
         """Fit on materialized film profiles and save all tables in ``store`` as one version."""
         spark, tables = store.spark, {}
 
@@ -50,7 +49,8 @@ class FittedFeatures:
             return tables[name]
 
         def fit_ratings() -> None:
-            imputed = ratings.impute(profiles, save("peer_means", ratings.peer_means(profiles)))
+            peers = profiles if options.impute_from_peers else profiles.limit(0)
+            imputed = ratings.impute(profiles, save("peer_means", ratings.peer_means(peers)))
             run_concurrently(
                 spark,
                 lambda: save("votes_by_year", statistics.votes_by_year(imputed)),
@@ -58,7 +58,8 @@ class FittedFeatures:
             )
 
         def fit_indicators() -> None:
-            counts = vocabulary.count_by_split(vocabulary.mentions(profiles, CATEGORY_FAMILIES), min_train_mentions)
+            mentioned = vocabulary.mentions(profiles, CATEGORY_FAMILIES)
+            counts = vocabulary.count_by_split(mentioned, options.min_train_mentions)
             save("indicator_layout", encoding.indicator_layout(counts))
 
         with store.new_version(STATE) as folder:
@@ -98,9 +99,7 @@ class FittedFeatures:
         return FeatureMatrix(zero_non_finite(rows, ROW_STATISTICS), self.indicator_layout, self.n_indicators)
 
 
-def build_features(
-    inputs: Inputs, store: Store, min_train_mentions: int = vocabulary.MIN_TRAIN_MENTIONS
-) -> FeatureMatrix:
+def build_features(inputs: Inputs, store: Store, options: Options = FULL) -> FeatureMatrix:
     """From raw tables to the stored feature matrix, reading and parsing the film text once.
 
     Also writes the fitted state, the feature names and the quarantined rating rows.
@@ -110,7 +109,7 @@ def build_features(
     def fit_and_transform() -> FeatureMatrix:
         profiles = film_profiles(inputs.films_for_parsing(), ratings.resolve(rating_rows), inputs.corrections())
         profiles = materialize(profiles)
-        return FittedFeatures.fit(profiles, store, min_train_mentions).transform(profiles)
+        return FittedFeatures.fit(profiles, store, options).transform(profiles)
 
     matrix, _ = run_concurrently(
         inputs.spark,

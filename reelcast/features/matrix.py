@@ -1,14 +1,18 @@
 """The numeric feature table that selection and all models use."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorSizeHint, VectorSlicer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.features.definitions import FIXED_FEATURES
+from reelcast.operators.encoding import indicator_vector, with_vector
 from reelcast.operators.frames import ROW_STATISTICS, small_frame
+from reelcast.sources.schemas import FILM_KEY
 
 DENSE_FEATURES = FIXED_FEATURES + ROW_STATISTICS
 
@@ -44,19 +48,37 @@ class FeatureMatrix:
 
     @cached_property
     def names(self) -> list[str]:
-        """The feature names in slot order, for a matrix narrow enough to fit a model on."""
+        """The feature names in slot order."""
+        self._require_model_width()
+        indicators = sorted(self.layout.select("slot", "indicator").collect())
+        return [*FIXED_FEATURES, *(row.indicator for row in indicators), *ROW_STATISTICS]
+
+    def labelled(self) -> "FeatureMatrix":
+        """Only the films that a model can learn from."""
+        return replace(self, rows=self.rows.where(F.col("label").isNotNull()))
+
+    def vectors(self, followed_by: Sequence[str] = ()) -> DataFrame:
+        """Rows of ``(split, id, label, features)``; the vector may end in further non-null columns."""
+        self._require_model_width()
+        rows, flags = self.rows, []
+        if self.n_indicators:
+            flags = ["indicator_vector"]
+            rows = rows.withColumn(*flags, indicator_vector(F.col("indicator_slots"), self.n_indicators))
+            rows = VectorSizeHint(inputCol=flags[0], size=self.n_indicators, handleInvalid="optimistic").transform(rows)
+        columns = [*FIXED_FEATURES, *flags, *ROW_STATISTICS, *followed_by]
+        return with_vector(rows, columns).select(*FILM_KEY, "label", "features")
+
+    def project(self, slots: Sequence[int]) -> DataFrame:
+        """Like :meth:`vectors`, with only the features in ``slots``."""
+        if not slots:
+            # MLlib takes no empty vector. From a constant, every model learns the same as from nothing.
+            return self.rows.select(*FILM_KEY, "label", array_to_vector(F.array(F.lit(0.0))).alias("features"))
+        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=list(slots))
+        return slicer.transform(self.vectors().withColumnRenamed("features", "all_features")).drop("all_features")
+
+    def _require_model_width(self) -> None:
         if self.width > MAX_MODEL_WIDTH:
             raise ValueError(
                 f"{self.width} features are more than the {MAX_MODEL_WIDTH} that a model can take; "
                 "fit the features with a higher min_train_mentions"
             )
-        indicators = sorted(self.layout.select("slot", "indicator").collect())
-        return [*FIXED_FEATURES, *(row.indicator for row in indicators), *ROW_STATISTICS]
-
-    def values(self, slots: Sequence[int]) -> Column:
-        """The features in ``slots`` as an ``array<double>`` over ``rows``."""
-        dense = dict(zip(self.dense_slots, DENSE_FEATURES))
-        entries = (
-            dense.get(slot) or f"double(array_contains(indicator_slots, {slot - len(FIXED_FEATURES)}))" for slot in slots
-        )
-        return F.expr(f"array({', '.join(entries)})").cast("array<double>")

@@ -1,5 +1,7 @@
 """A film's profile: all that the features need from its own row, its corrections and its rating."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from reelcast.features import definitions
@@ -10,14 +12,17 @@ from reelcast.sources.schemas import CATEGORY_FAMILIES, FILM_KEY
 _CARRIED = ("imdb_id", "budget", "revenue", "popularity", "runtime", "original_language", "release_date")
 
 
-def film_profiles(films: DataFrame, resolved_ratings: DataFrame, fixes: DataFrame | None = None) -> DataFrame:
-    """Raw films of any split as profiles.
+def film_profiles(
+    films: DataFrame, resolved_ratings: DataFrame, fixes: DataFrame | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Raw films of any split as profiles, with the ``carry`` columns passed through.
 
     Nearly all of a film's bytes are text that is only counted, so the text is reduced first and the
     joins move narrow rows.
     """
     reduced = definitions.read_lists(films).select(
         *FILM_KEY,
+        *carry,
         *_CARRIED,
         *CATEGORY_FAMILIES,
         definitions.collection_name().alias("collection_name"),

@@ -6,6 +6,7 @@ than ``StringIndexer`` or ``CountVectorizer`` models, which hold every label in
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,6 +75,11 @@ def indicator_vector(slots: Column, width: int) -> Column:
     return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), wrapper)["vector"]
 
 
+def with_vector(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pack non-null number and vector columns into the MLlib vector ``features``."""
+    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(frame)
+
+
 def sparse_counts(mentioned: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per film, family and ``slot``, the number of ``mentions``.
 

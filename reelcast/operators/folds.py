@@ -31,6 +31,7 @@ def fold_sizes(frame: DataFrame, n_folds: int = N_FOLDS) -> list[int]:
     return [counted.get(fold, 0) for fold in range(n_folds)]
 
 
-def hold_out(frame: DataFrame, fold: int) -> FoldRows:
-    """The rows of the other folds, and the fold's own. Rows without a fold are in neither."""
-    return FoldRows(frame.where(F.col("fold") != fold), frame.where(F.col("fold") == fold))
+def hold_out(frame: DataFrame, fold: int | None) -> FoldRows:
+    """The rows of the other folds, and the fold's own. With None, all rows are for training."""
+    is_held_out = F.lit(False) if fold is None else F.col("fold") == fold
+    return FoldRows(frame.where(~is_held_out), frame.where(is_held_out))

@@ -26,18 +26,23 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct)
 
 
+def empty_like(frame: DataFrame) -> DataFrame:
+    """A table without rows that has the columns of a table or stream."""
+    return frame.sparkSession.createDataFrame([], frame.schema).limit(0)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def stack_splits(splits: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack tables and note in ``split`` which one each row came from."""
-    return stack(frame.select(F.lit(split).alias("split"), "*") for split, frame in splits.items())
+def stack_labelled(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Stack tables and note in ``column`` which one each row came from."""
+    return stack(frame.select(F.lit(label).alias(column), "*") for label, frame in frames.items())
 
 
 def only_split(frame: DataFrame, split: str) -> DataFrame:
-    """The inverse of :func:`stack_splits`; the other tables are not even scanned."""
+    """One split of a stacked table; the others are not even scanned."""
     return frame.where(F.col("split") == split).drop("split")
 
 

@@ -105,10 +105,7 @@ def coverage(lists: DataFrame, families: Sequence[str], vocabulary: DataFrame) -
 
 
 def recount_replaced(counts: DataFrame, old: DataFrame, new: DataFrame, families: Sequence[str]) -> DataFrame:
-    """The rows of :func:`count_by_split` that change when test films ``old`` give way to ``new``.
-
-    Only those films are parsed. Each row carries ``test_before`` and ``kept_before`` as well.
-    """
+    """The rows of :func:`count_by_split` that change when the raw test films ``old`` give way to ``new``."""
     signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
     changes = (
         mentions(name_lists(signed, families, ["sign"]), families, ["sign"])
@@ -116,16 +113,27 @@ def recount_replaced(counts: DataFrame, old: DataFrame, new: DataFrame, families
         .agg(F.sum("sign").alias("change"))
         .where(F.col("change") != 0)
     )
-    before = counts.withColumnsRenamed({"test_mentions": "test_before", "kept": "kept_before"})
-    after = F.col("test_before") + F.col("change")
+    after = F.col("test_mentions") + F.col("change")
     return (
-        changes.join(before, NAME_KEY, "left")
-        .fillna({"train_mentions": 0, "test_before": 0, "kept_before": False})
+        changes.join(counts, NAME_KEY, "left")
+        .fillna(0)
         .withColumns({"test_mentions": after, "kept": is_kept(after)})
         .drop("change")
     )
 
 
+def changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The names in ``after`` whose test mentions differ from ``before``, and whether each was and is kept."""
+    before = before.select(*NAME_KEY, F.col("test_mentions").alias("test_before"), F.col("kept").alias("kept_before"))
+    return (
+        after.withColumnsRenamed({"test_mentions": "test_after", "kept": "kept_after"})
+        .join(before, NAME_KEY, "left")
+        .fillna({"test_before": 0, "kept_before": False})
+        .where(F.col("test_before") != F.col("test_after"))
+        .select(*NAME_KEY, "train_mentions", "test_before", "test_after", "kept_before", "kept_after")
+    )
+
+
 def _cells(lists: DataFrame, families: Sequence[str], keep: Sequence[str]) -> DataFrame:
     return lists.unpivot(list(keep), list(families), "family", "names")
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelcast.functions.csv_text import null_if_missing
 from reelcast.operators.frames import null_non_finite
-from reelcast.sources.schemas import conform
+from reelcast.sources.schemas import HEADER_ALIASES, conform
 
 # Files with quoted line breaks cannot be split among tasks, so the writer keeps each one modest.
 ROWS_PER_FILE = 500_000
@@ -23,18 +23,25 @@ _DIALECT = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, missing: Sequence[str] = ("",)
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    missing: Sequence[str] = ("",),
+    header: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files that share one header.
 
     Columns are matched to ``schema`` by name, fields listed in ``missing`` become null, and a value
-    that does not fit its type fails the job. Without a schema, Spark infers the types. For folders
-    whose files differ in layout, see :mod:`reelcast.sources.deliveries`.
+    that does not fit its type fails the job. Without a schema, Spark infers the types. Giving the
+    ``header`` spares looking it up. For folders whose files differ in layout, see
+    :mod:`reelcast.sources.deliveries`.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    text = reader.csv(path)
+    if header is not None:
+        reader = reader.schema(StructType([StructField(name, StringType()) for name in header]))
+    text = reader.csv(path).withColumnsRenamed(HEADER_ALIASES)
     typed = text.select(*[_typed(field, missing) for field in schema if field.name in text.columns])
     return conform(typed, schema, path)
 

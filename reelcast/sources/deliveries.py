@@ -16,7 +16,8 @@ from reelcast.functions.text import to_double, to_integer
 from reelcast.sources.schemas import FILMS
 
 # Of two records for one film, the later in this order is the newer.
-VERSION_ORDER = ["sent_at", "file_id", "record_no"]
+_VERSION_TYPES = {"sent_at": "timestamp_ntz", "file_id": "bigint", "record_no": "int"}
+VERSION_ORDER = list(_VERSION_TYPES)
 
 _NUMBER_READERS = {LongType(): to_integer, DoubleType(): to_double}
 
@@ -69,6 +70,23 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("problem").isNotNull()).select("file_id", "record_no", "problem")
 
 
+def as_undelivered(films: DataFrame) -> DataFrame:
+    """Films that no record has replaced yet, as a table into which records can be merged."""
+    no_version = {name: F.lit(None).cast(kind) for name, kind in _VERSION_TYPES.items()}
+    return films.withColumns(no_version | {"origin": F.lit("kept")})
+
+
+def newer_records(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of one record per film, those that are new to ``stored`` or newer than its row, with their ``origin``."""
+    known = stored.select("id", F.struct(*VERSION_ORDER).alias("stored_version"), "origin")
+    origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
+    return (
+        latest.join(known, "id", "left")
+        .where(F.isnull("stored_version.file_id") | (F.struct(*VERSION_ORDER) > F.col("stored_version")))
+        .select(*latest.columns, origin.alias("origin"))
+    )
+
+
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits every value of the complete records."""
     files = _with_header(files)

@@ -1,38 +1,47 @@
-"""The raw input tables of one data folder."""
+"""The raw input tables."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.functions.csv_text import MISSING_TOKENS
-from reelcast.operators.frames import null_non_finite, spread, stack_splits
+from reelcast.operators.frames import null_non_finite, spread, stack_labelled
 from reelcast.sources.csv_files import read_csv
 from reelcast.sources.deliveries import read_landing_folder
 from reelcast.sources.files import Files
 from reelcast.sources.schemas import SPLITS, TABLES, conform
 
+# A folder that holds all tables, or the location of each by its name.
+Source = str | Mapping[str, str]
+
+
+def as_test_films(films: DataFrame) -> DataFrame:
+    """Films from elsewhere in the shape of :meth:`Inputs.films`, as part of the test split."""
+    return films.withColumns({"split": F.lit("test"), "revenue": F.lit(None).cast("bigint")})
+
+
+def read_stream(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """The Parquet files that land in or below a folder, as a stream in the table's declared schema."""
+    return null_non_finite(spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True).parquet(folder))
+
 
 class Inputs:
-    """Each table lies in the folder as ``<name>.parquet`` or ``<name>.csv``, a file or a folder of files.
+    """In a folder, each table lies as ``<name>.parquet`` or ``<name>.csv``: a file or a folder of files.
 
     Deliveries may also lie as they arrived, in a plain folder named ``film_files``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self._folder = folder
-        self._files = Files(spark)
+        self._source = source
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """One table, checked against its declared schema, with NaN and infinities read as null."""
-        schema, stem = TABLES[name], f"{self._folder}/{name}"
-        if self._files.exists(f"{stem}.parquet"):
-            frame = conform(self.spark.read.parquet(f"{stem}.parquet"), schema, f"{stem}.parquet")
-        elif self._files.exists(f"{stem}.csv"):
-            frame = read_csv(self.spark, f"{stem}.csv", schema, MISSING_TOKENS)
-        elif name == "film_files" and self._files.exists(stem):
-            frame = read_landing_folder(self.spark, stem)
-        else:
-            raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
-        return null_non_finite(frame)
+        if name not in self._tables:
+            self._tables[name] = null_non_finite(self._read(name, self._locate(name)))
+        return self._tables[name]
 
     def films(self) -> DataFrame:
         """The films of both splits, told apart by ``split``; test films have a null revenue."""
@@ -53,4 +62,22 @@ class Inputs:
         return self.table("film_files")
 
     def _both_splits(self, kind: str) -> DataFrame:
-        return stack_splits({split: self.table(f"{kind}_{split}") for split in SPLITS})
+        return stack_labelled({split: self.table(f"{kind}_{split}") for split in SPLITS}, "split")
+
+    def _locate(self, name: str) -> str:
+        if isinstance(self._source, Mapping):
+            if name not in self._source:
+                raise FileNotFoundError(f"no location was given for {name}")
+            return self._source[name].rstrip("/")
+        stem = f"{self._source}/{name}"
+        path = next(filter(Files(self.spark).exists, (f"{stem}.parquet", f"{stem}.csv", stem)), None)
+        if path is None:
+            raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
+        return path
+
+    def _read(self, name: str, path: str) -> DataFrame:
+        if path.endswith(".csv"):
+            return read_csv(self.spark, path, TABLES[name], MISSING_TOKENS)
+        if name == "film_files" and not path.endswith(".parquet"):
+            return read_landing_folder(self.spark, path)
+        return conform(self.spark.read.parquet(path), TABLES[name], path)

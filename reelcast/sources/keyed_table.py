@@ -1,15 +1,14 @@
 """A stored table with one row per key that takes upserts without being rewritten."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcast.operators.frames import stack
 from reelcast.operators.groups import latest_per_key
-from reelcast.sources.store import Store, Version
-
-_SNAPSHOT = "full"
+from reelcast.sources.store import WHOLE, Store, Version
 
 
 class KeyedTable:
@@ -26,60 +25,57 @@ class KeyedTable:
         self._max_change_sets = max_change_sets
 
     @property
-    def exists(self) -> bool:
-        return self._store.has(self._name)
+    def first_version(self) -> int:
+        return min(self._store.versions(self._name)).number
 
     @property
-    def version(self) -> Version:
-        return self._store.current(self._name)
+    def last_version(self) -> int:
+        return self._store.current(self._name).number
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        if not self.exists:
-            self._store.write(self._name, rows, _SNAPSHOT)
+    @property
+    def last_batch(self) -> int | None:
+        return self._store.last_batch(self._name)
 
-    def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
-        """Replace or insert whole rows; ``changes`` holds at most one per key.
+    def create_if_absent(self, rows: DataFrame) -> None:
+        if not self._store.has(self._name):
+            self._store.write(self._name, rows)
 
-        Naming the ``batch`` makes a retry harmless: if the last upsert had that name, nothing happens.
-        """
-        snapshot, change_sets = self._parts()
-        if change_sets and change_sets[0].label == batch:
-            return
-        if len(change_sets) >= self._max_change_sets:
-            self._store.write(self._name, self._merged(snapshot, change_sets), _SNAPSHOT)
-        self._store.write(self._name, changes, batch or "changes")
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Replace or insert whole rows; ``changes`` holds at most one per key. No ``batch`` is taken twice."""
+        if len(self._parts()[1]) >= self._max_change_sets:
+            self._store.write(self._name, self.read())
+        self._store.append(self._name, changes, batch)
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version number."""
-        return self._merged(*self._parts(as_of))
+        """The current rows, or those of an earlier version."""
+        snapshot, change_sets = self._parts(as_of)
+        base = self._store.spark.read.parquet(snapshot.path)
+        if not change_sets:
+            return base
+        changes = self._numbered(change_sets, base)
+        return base.join(changes, self._keys, "left_anti").unionByName(self._newest(changes)).select(*base.columns)
 
-    def keys_changed_since(self, number: int) -> DataFrame:
-        """The keys upserted after a version number, possibly with repeats."""
-        versions = self._store.versions(self._name)
-        paths = [version.path for version in versions if version.number > number and version.label != _SNAPSHOT]
-        changes = self._store.spark.read.parquet(*paths) if paths else self.read().limit(0)
-        return changes.select(*self._keys)
+    def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows upserted after a version: as they were then, if they existed, and as they are now."""
+        before = self.read(as_of=version)
+        later = takewhile(lambda each: each.number > version, self._store.versions(self._name))
+        changes = self._numbered((each for each in later if each.label != WHOLE), before)
+        return before.join(changes, self._keys, "left_semi"), self._newest(changes)
 
     def _parts(self, as_of: int | None = None) -> tuple[Version, list[Version]]:
         change_sets = []
         for version in self._store.versions(self._name):
             if as_of is not None and version.number > as_of:
                 continue
-            if version.label == _SNAPSHOT:
+            if version.label == WHOLE:
                 return version, change_sets
             change_sets.append(version)
         raise FileNotFoundError(f"{self._store.path(self._name)} has not been created")
 
-    def _merged(self, snapshot: Version, change_sets: list[Version]) -> DataFrame:
-        spark = self._store.spark
-        base = spark.read.parquet(snapshot.path)
-        if not change_sets:
-            return base
-        numbered = (
-            spark.read.schema(base.schema).parquet(version.path).withColumn("_version", F.lit(version.number))
-            for version in change_sets
-        )
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = latest_per_key(changes, self._keys, ["_version"]) if len(change_sets) > 1 else changes
-        untouched = base.join(changes, self._keys, "left_anti")
-        return untouched.unionByName(newest.drop("_version")).select(*base.columns)
+    def _numbered(self, change_sets: Iterable[Version], like: DataFrame) -> DataFrame:
+        reader = self._store.spark.read.schema(like.schema)
+        parts = [reader.parquet(each.path).withColumn("_version", F.lit(each.number)) for each in change_sets]
+        return stack(parts) if parts else like.limit(0).withColumn("_version", F.lit(0))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self._keys, ["_version"]).drop("_version")

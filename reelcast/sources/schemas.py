@@ -61,6 +61,9 @@ TABLES = {
     "film_files": FILM_FILES,
 }
 
+# Other names under which CSV exports commonly hold a declared column.
+HEADER_ALIASES = {"Keywords": "keywords", "cast": "cast_list", "totalVotes": "total_votes"}
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in another type."""

@@ -7,7 +7,7 @@ half-written one is never seen, and nothing is ever deleted.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -17,7 +17,11 @@ from reelcast.sources.csv_files import read_csv, write_csv
 from reelcast.sources.files import Files
 from reelcast.sources.workspace import new_folder
 
+# The label of a version that holds a whole output.
+WHOLE = "full"
+
 _COMPLETE = "_COMPLETE"
+_BATCH = "batch"
 _VERSION_NAME = re.compile(r"(\d+)-(\w+)-[0-9a-f]+")
 
 
@@ -54,29 +58,45 @@ class Store:
             raise FileNotFoundError(f"no complete version of {self.path(name)}")
         return version
 
+    def last_batch(self, name: str) -> int | None:
+        """The number of the last batch that :meth:`append` has taken."""
+        labels = (version.label for version in self.versions(name))
+        return next((int(label.removeprefix(_BATCH)) for label in labels if label.startswith(_BATCH)), None)
+
     @contextmanager
-    def new_version(self, name: str, label: str = "full") -> Iterator[str]:
+    def new_version(self, name: str, label: str = WHOLE) -> Iterator[str]:
         """Yield a fresh path, which becomes the current version if the block ends without an error."""
         number = max((attempt.number for attempt in self._attempts(name)), default=0) + 1
         path = f"{self.path(name)}/{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
         yield path
         self._files.touch(f"{path}/{_COMPLETE}")
 
-    def write(self, name: str, frame: DataFrame, label: str = "full") -> DataFrame:
+    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        with self.new_version(name, label) as path:
-            frame.write.parquet(path)
+        with self.new_version(name) as path:
+            frame.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def write_csv(self, name: str, frame: DataFrame) -> DataFrame:
         """Write CSV files with a header and return them as read back."""
         with self.new_version(name) as path:
             write_csv(frame, path)
-        return read_csv(self.spark, path, frame.schema)
+        return read_csv(self.spark, path, frame.schema, header=frame.columns)
+
+    def append(self, name: str, frame: DataFrame, batch: int | None = None) -> None:
+        """Add a part to a table. Numbering the batches makes a retry harmless: none is taken twice."""
+        last = self.last_batch(name)
+        if batch is None or last is None or batch > last:
+            with self.new_version(name, "part" if batch is None else f"{_BATCH}{batch}") as path:
+                frame.write.parquet(path)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(name).path)
 
+    def read_appended(self, name: str) -> DataFrame:
+        """All parts of a table that was written by :meth:`append`."""
+        return self.spark.read.parquet(*(version.path for version in self.versions(name)))
+
     def _attempts(self, name: str) -> list[Version]:
         folder = self.path(name)
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._files.names_in(folder)))
