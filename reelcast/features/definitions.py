@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.dates import DateParts, calendar_date, date_parts
 from reelcast.functions.flags import differs_flag, flag
-from reelcast.functions.list_cells import count_equal, first_value, integer_values, record_texts, text_values
+from reelcast.functions.list_cells import count_equal, first_value, integer_values, record_marks, text_values
 from reelcast.functions.numeric import inflation_adjusted, log_scale, non_negative_or_zero, ratio
 from reelcast.functions.text import char_count, word_count
 from reelcast.sources.schemas import LIST_FAMILIES
@@ -97,7 +97,7 @@ def read_lists(films: DataFrame, families: Sequence[str] = LIST_FAMILIES) -> Dat
         if family == "crew":
             return integer_values(F.col(family), "gender")
         if family in ("keywords", "cast_list"):
-            return record_texts(F.col(family))
+            return record_marks(F.col(family))
         return text_values(F.col(family), "name")
 
     return films.withColumns({family: read(family) for family in families})

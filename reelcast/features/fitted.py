@@ -83,11 +83,11 @@ class FittedFeatures:
 
     def transform(self, profiles: DataFrame) -> FeatureMatrix:
         """The features of any films. Each row depends only on its own profile and the fitted tables."""
-        films = ratings.impute(profiles.drop(*CATEGORY_FAMILIES), self.peer_means)
+        films = ratings.impute(profiles, self.peer_means)
         films = statistics.with_vote_statistics(films, self.votes_by_year, self.votes_by_rating)
         films = statistics.with_year_statistics(films, self.year_statistics)
         films = encoding.with_label_code(films, self.collection_codes, "collection_name", "collection_code")
-        films = encoding.with_indicators(films, vocabulary.mentions(profiles, CATEGORY_FAMILIES), self.indicator_layout)
+        films = encoding.with_indicators(films, CATEGORY_FAMILIES, self.indicator_layout)
 
         derived = ratio_columns() | {
             "weighted_rating": weighted_rating(F.col("rating"), F.col("total_votes")),

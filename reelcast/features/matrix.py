@@ -1,22 +1,21 @@
 """The numeric feature table that selection and all models use."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml.feature import VectorSizeHint, VectorSlicer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.features.definitions import FIXED_FEATURES
-from reelcast.operators.encoding import indicator_vector, with_vector
+from reelcast.operators.encoding import with_vector
 from reelcast.operators.frames import ROW_STATISTICS, small_frame
 from reelcast.sources.schemas import FILM_KEY
 
 DENSE_FEATURES = FIXED_FEATURES + ROW_STATISTICS
 
-# Least squares holds a width-by-width table of doubles in each task: 512 MB at this width.
+# The p-values of least squares need a few width-by-width tables of doubles: 512 MB each at this width.
 MAX_MODEL_WIDTH = 8192
 
 
@@ -39,7 +38,11 @@ class FeatureMatrix:
     @property
     def dense_slots(self) -> list[int]:
         """The slot of each of ``DENSE_FEATURES``."""
-        return [*range(len(FIXED_FEATURES)), *range(self.width - len(ROW_STATISTICS), self.width)]
+        return [*range(self.indicator_slots.start), *range(self.indicator_slots.stop, self.width)]
+
+    @property
+    def indicator_slots(self) -> range:
+        return range(len(FIXED_FEATURES), len(FIXED_FEATURES) + self.n_indicators)
 
     def name_table(self) -> DataFrame:
         """One row of ``(slot, feature)`` per feature."""
@@ -49,34 +52,27 @@ class FeatureMatrix:
     @cached_property
     def names(self) -> list[str]:
         """The feature names in slot order."""
-        self._require_model_width()
+        self.require_model_width()
         indicators = sorted(self.layout.select("slot", "indicator").collect())
         return [*FIXED_FEATURES, *(row.indicator for row in indicators), *ROW_STATISTICS]
 
-    def labelled(self) -> "FeatureMatrix":
-        """Only the films that a model can learn from."""
-        return replace(self, rows=self.rows.where(F.col("label").isNotNull()))
-
-    def vectors(self, followed_by: Sequence[str] = ()) -> DataFrame:
-        """Rows of ``(split, id, label, features)``; the vector may end in further non-null columns."""
-        self._require_model_width()
-        rows, flags = self.rows, []
-        if self.n_indicators:
-            flags = ["indicator_vector"]
-            rows = rows.withColumn(*flags, indicator_vector(F.col("indicator_slots"), self.n_indicators))
-            rows = VectorSizeHint(inputCol=flags[0], size=self.n_indicators, handleInvalid="optimistic").transform(rows)
-        columns = [*FIXED_FEATURES, *flags, *ROW_STATISTICS, *followed_by]
-        return with_vector(rows, columns).select(*FILM_KEY, "label", "features")
-
-    def project(self, slots: Sequence[int]) -> DataFrame:
-        """Like :meth:`vectors`, with only the features in ``slots``."""
-        if not slots:
+    def vectors(self, slots: Sequence[int] | None = None) -> DataFrame:
+        """Rows of ``(split, id, label, features)``, with all features or those in ``slots`` as an MLlib vector."""
+        self.require_model_width()
+        chosen = set(range(self.width) if slots is None else slots)
+        columns = {slot: name for slot, name in zip(self.dense_slots, DENSE_FEATURES) if slot in chosen}
+        flags = [str(position) for position, slot in enumerate(self.indicator_slots) if slot in chosen]
+        rows = self.rows
+        if flags:
+            vectorizer = CountVectorizerModel.from_vocabulary(flags, inputCol="_set", outputCol="_flags")
+            rows = vectorizer.transform(rows.withColumn("_set", F.col("indicator_slots").cast("array<string>")))
+            columns[self.indicator_slots.start] = "_flags"
+        if not columns:
             # MLlib takes no empty vector. From a constant, every model learns the same as from nothing.
-            return self.rows.select(*FILM_KEY, "label", array_to_vector(F.array(F.lit(0.0))).alias("features"))
-        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=list(slots))
-        return slicer.transform(self.vectors().withColumnRenamed("features", "all_features")).drop("all_features")
+            rows, columns = rows.withColumn("_zero", F.lit(0.0)), {0: "_zero"}
+        return with_vector(rows, [columns[slot] for slot in sorted(columns)]).select(*FILM_KEY, "label", "features")
 
-    def _require_model_width(self) -> None:
+    def require_model_width(self) -> None:
         if self.width > MAX_MODEL_WIDTH:
             raise ValueError(
                 f"{self.width} features are more than the {MAX_MODEL_WIDTH} that a model can take; "

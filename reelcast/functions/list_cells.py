@@ -2,7 +2,7 @@
 
 Cells are matched with regular expressions and never evaluated. ``from_json`` is not enough, because
 it rejects ``None`` and ``\\xa0`` and turns a number into a name. A null or malformed cell reads as an
-empty list. Every repetition in the patterns is possessive, so matching takes linear time and constant
+empty list. Every repeated group in the patterns is possessive, so matching takes linear time and constant
 stack however long the cell is.
 """
 
@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.text import DECIMAL, to_integer
 
-_STRING = r"""(?:'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'|"[^"\\\n]*+(?:\\.[^"\\\n]*+)*+")"""
-_VALUE = rf"(?:{_STRING}|{DECIMAL}|None|True|False)"
-_COLON = r"\s*+:\s*+"
-_ENTRY = _STRING + _COLON + _VALUE
+_STRING = r"""(?:'[^'\\\n]*'|'(?>[^'\\\n]+|\\.)*+'|"(?>[^"\\\n]+|\\.)*+")"""
+_VALUE = rf"(?:{_STRING}|{DECIMAL}|None|True|False|[+-] +(?![+-]){DECIMAL})"
+_AFTER_ENTRY = r"\s*(?:,\s*|(?=\}))"
+
+# Nearly all entries are written in this one way, and trying it first halves the matching time.
+_USUAL_ENTRY = r"'\w+': (?:'[^'\\\n]*'|\d+|None)(?:, (?=')|(?=\}))"
+_ENTRY = rf"{_USUAL_ENTRY}|{_STRING}\s*:\s*{_VALUE}{_AFTER_ENTRY}"
+_LIST = rf"(?s)\A\s*\[\s*(?:\{{\s*(?:{_ENTRY})*+\}}\s*(?:,\s*|(?=\])))*+\]\s*\z"
 
 # Python's one-letter escapes, and the characters they stand for.
 _ESCAPE_LETTERS = "\\'\"abfnrtv"
@@ -24,22 +28,14 @@ _OCTAL_ESCAPE = r"\\[0-7]{1,3}"
 _STRING_PIECE = rf"(?s)[^\\]++|{_HEX_ESCAPE}|{_OCTAL_ESCAPE}|\\."
 
 
-def _bracketed(opening: str, item: str, closing: str) -> str:
-    return rf"\{opening}\s*+(?:(?:{item})\s*+(?:,\s*+|(?=\{closing})))*+\{closing}"
-
-
-_RECORD = _bracketed("{", _ENTRY, "}")
-_LIST = rf"(?s)\A\s*+{_bracketed('[', _RECORD, ']')}\s*+\z"
-
-
 def is_malformed(cell: Column) -> Column:
     """True for text that is not a list of flat records. A null cell is missing, not malformed."""
     return cell.isNotNull() & ~cell.rlike(_LIST)
 
 
-def record_texts(cell: Column) -> Column:
-    """The source text of each record: the cheapest reading where only their number matters."""
-    return F.regexp_extract_all(_if_well_formed(cell), F.lit(f"(?s){_RECORD}"), 0)
+def record_marks(cell: Column) -> Column:
+    """An array with one placeholder per record: the cheapest reading where only their number matters."""
+    return _per_record(cell, rf"(\{{)\s*(?:{_ENTRY})*+\}}")
 
 
 def text_values(cell: Column, key: str) -> Column:
@@ -49,7 +45,7 @@ def text_values(cell: Column, key: str) -> Column:
 
 def integer_values(cell: Column, key: str) -> Column:
     """Per record, the bigint under ``key``; null where the key is absent or holds something else."""
-    return F.transform(_literals(cell, key), to_integer)
+    return F.transform(_literals(cell, key), lambda literal: to_integer(F.replace(literal, F.lit(" "))))
 
 
 def records(cell: Column) -> Column:
@@ -72,15 +68,24 @@ def first_value(values: Column, if_empty: object, if_null: object) -> Column:
     return F.coalesce(F.get(padded, 0), F.lit(if_null))
 
 
-def _if_well_formed(cell: Column) -> Column:
-    return F.when(cell.rlike(_LIST), cell).otherwise("")
-
-
 def _literals(cell: Column, key: str) -> Column:
     """Per record, the source text of the value under ``key``, or '' without that key."""
-    wanted = rf"""(?:'{key}'|"{key}"){_COLON}({_VALUE})"""
-    record = "(?s)" + _bracketed("{", f"{wanted}|{_ENTRY}", "}")
-    return F.regexp_extract_all(_if_well_formed(cell), F.lit(record), 1)
+    wanted = rf"""(?:'{key}'|"{key}")\s*:\s*({_VALUE}){_AFTER_ENTRY}"""
+    return _per_record(cell, rf"\{{\s*(?:{wanted}|{_ENTRY})*+\}}")
+
+
+def _per_record(cell: Column, record: str) -> Column:
+    """What the one group in ``record`` captures in each record of a well-formed cell.
+
+    Each match starts where the last one ended, and text that is no record ends in a match that captures
+    nothing. So only a cell whose last capture is empty has to be read a second time.
+    """
+    following = r"\G(?!\A)"
+    # Java keeps what a failed record has captured. Leaving the last character to a match of its own clears it.
+    broken_rest = rf"{following}(?:.+(?=.)|.)"
+    pattern = rf"(?s)(?:\A\s*\[|{following})\s*{record}\s*(?:(?:,\s*)?\]\s*\z|,(?!\z))|{broken_rest}"
+    captures = F.array(F.regexp_extract_all(cell, F.lit(pattern), 1))
+    return F.flatten(F.filter(captures, lambda found: (F.try_element_at(found, F.lit(-1)) != "") | cell.rlike(_LIST)))
 
 
 def _string_value(literal: Column) -> Column:

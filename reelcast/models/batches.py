@@ -16,6 +16,9 @@ import reelcast
 # Task functions carry their own code, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(reelcast)
 
+# Batches are worked on in blocks of this many rows, so that intermediate matrices stay in the CPU's cache.
+_BLOCK_ROWS = 1024
+
 # Partial sums with no more numbers than this in all are collected as they are, which spares a shuffle.
 MAX_COLLECTED_NUMBERS = 4_000_000
 
@@ -25,7 +28,7 @@ def map_to_arrays(arrays: Column, function: Callable[[np.ndarray], np.ndarray])
 
     @F.arrow_udf("array<double>")
     def mapped(batch: pa.Array) -> pa.Array:
-        return _to_lists(function(_to_numpy(batch)))
+        return pa.concat_arrays([_to_lists(function(_to_numpy(block))) for block in _blocks(batch)])
 
     return mapped(arrays)
 
@@ -35,7 +38,7 @@ def map_to_numbers(arrays: Column, function: Callable[[np.ndarray], np.ndarray])
 
     @F.arrow_udf("double")
     def mapped(batch: pa.Array) -> pa.Array:
-        return pa.array(function(_to_numpy(batch)), pa.float64())
+        return pa.concat_arrays([pa.array(function(_to_numpy(block)), pa.float64()) for block in _blocks(batch)])
 
     return mapped(arrays)
 
@@ -51,7 +54,8 @@ def sum_batches(frame: DataFrame, term: Callable[..., np.ndarray], shape: tuple[
     def partition_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            total += term(*map(_to_numpy, batch.columns))
+            for block in _blocks(batch):
+                total += term(*map(_to_numpy, block.columns))
         yield pa.record_batch({"row": np.arange(n_rows), "numbers": _to_lists(total.reshape(n_rows, shape[-1]))})
 
     partials = frame.mapInArrow(partition_total, "row bigint, numbers array<double>")
@@ -66,6 +70,10 @@ def sum_batches(frame: DataFrame, term: Callable[..., np.ndarray], shape: tuple[
     return result.reshape(shape)
 
 
+def _blocks(batch: pa.Array | pa.RecordBatch) -> Iterator:
+    return (batch.slice(start, _BLOCK_ROWS) for start in range(0, len(batch), _BLOCK_ROWS))
+
+
 def _to_numpy(column: pa.Array) -> np.ndarray:
     """A column of numbers as a vector, or one of equally long arrays as a matrix."""
     if not pa.types.is_list(column.type):

@@ -80,9 +80,8 @@ class Dataset:
 
 
 def in_stable_order(rows: DataFrame) -> DataFrame:
-    """Lay rows out by id, so that sampling by position does not depend on the order of the input.
+    """Lay rows out by id, because MLlib samples by position and a join leaves rows in no repeatable order.
 
     Sorting by split first lets a scan for labelled rows skip the test films.
     """
-    n_partitions = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(n_partitions, "id").sortWithinPartitions("split", "id")
+    return rows.repartition("id").sortWithinPartitions("split", "id")

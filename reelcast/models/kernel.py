@@ -35,7 +35,11 @@ class KernelMap:
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         # Single precision is far finer than the approximation, and makes the sines several times faster.
         angles = (math.sqrt(2 * self.gamma) * self.scaler(rows) @ self.directions).astype(np.float32)
-        return np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(self.directions.shape[1])
+        mapped = np.empty((len(rows), self.length), np.float32)
+        for wave, half in zip((np.cos, np.sin), np.hsplit(mapped, 2)):
+            wave(angles, out=half)
+        mapped *= math.sqrt(2 / self.length)
+        return mapped
 
     def exact(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The kernel between each row of ``left`` and the same row of ``right``."""

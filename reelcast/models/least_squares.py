@@ -5,6 +5,8 @@ MLlib's ``LinearRegression`` would read the rows again for each fit, and gives n
 depends on others, as some film features always do.
 """
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -20,6 +22,9 @@ DEPENDENT_BELOW = 1e-9
 # A fit that leaves less than this share of the label's variance is perfect: the rest is rounding.
 _PERFECT_BELOW = 1e-13
 
+# Features whose strengths differ by less than this share are tied, and the earlier one counts as weaker.
+_TIE_WITHIN = 1e-9
+
 # Smaller p-values are reported as 0.
 SMALLEST_P_VALUE = 1e-12
 
@@ -42,34 +47,26 @@ class LinearFit:
     inverse: np.ndarray
 
     @classmethod
-    def of(cls, moments: Moments) -> "LinearFit":
-        """The fit on all features except those that are constant or linear in earlier ones.
+    def of(cls, moments: Moments, candidates: Iterable[int] | None = None) -> "LinearFit":
+        """The fit on all features, or on the given slots, except those that are constant or linear in earlier ones.
 
         Features are made orthonormal one after another. What the earlier ones leave of a feature's
         variance decides whether it joins them, and the finished basis gives the inverse.
         """
-        scatter, slots = moments.scatter, []
+        scatter, varies, slots = moments.scatter, moments.varies, []
         basis = np.zeros_like(scatter)
-        for slot in np.flatnonzero(moments.varies[:-1]).tolist():
+        for slot in range(len(scatter) - 1) if candidates is None else candidates:
             rank = len(slots)
             if rank == moments.count - 1:
                 break
             explained = basis[:rank, :rank] @ scatter[slots, slot]
             unexplained = scatter[slot, slot] - explained @ explained
-            if unexplained >= DEPENDENT_BELOW * scatter[slot, slot]:
+            if varies[slot] and unexplained >= DEPENDENT_BELOW * scatter[slot, slot]:
                 basis[rank, : rank + 1] = np.append(-explained @ basis[:rank, :rank], 1) / np.sqrt(unexplained)
                 slots.append(slot)
         basis = basis[: len(slots), : len(slots)]
         return cls(moments, slots, basis.T @ basis)
 
-    def without(self, slot: int) -> "LinearFit":
-        """The fit with one feature less, by updating the inverse instead of inverting again."""
-        position = self.slots.index(slot)
-        others = np.arange(len(self.slots)) != position
-        shared = np.outer(self.inverse[others, position], self.inverse[position, others])
-        inverse = self.inverse[np.ix_(others, others)] - shared / self.inverse[position, position]
-        return LinearFit(self.moments, [other for other in self.slots if other != slot], inverse)
-
     @cached_property
     def coefficients(self) -> np.ndarray:
         """One per feature, 0 outside ``slots``. A second solve takes out the rounding error of the first."""
@@ -102,10 +99,28 @@ class LinearFit:
         bias = rows.mean @ contrast - self.intercept
         return float(max(contrast @ rows.scatter @ contrast, 0.0) / rows.count + bias**2)
 
-    def least_significant(self) -> int:
-        """The slot with the largest p-value; the earliest of those that only rounding tells apart."""
-        strengths = np.abs(self.coefficients[self.slots]) / np.sqrt(self.inverse.diagonal())
-        return self.slots[np.argmax(strengths <= strengths.min() * (1 + 1e-9))]
+    def weakest_first(self) -> Iterator[tuple[int, float]]:
+        """The slot with the largest p-value and that value, then the same for the fit without it, and so on.
+
+        Leaving out a feature subtracts one outer product from the inverse. Only the columns that are
+        needed are brought up to date, so a step costs far less than a new fit.
+        """
+        if self.residual_variance is None:
+            return
+        coefficients, factors = self.coefficients[self.slots], self.inverse.diagonal().copy()
+        squares = self.residual_variance * self.residual_df
+        remaining, updates = list(range(len(self.slots))), np.zeros_like(self.inverse)
+        for step in range(len(self.slots)):
+            losses = coefficients[remaining] ** 2 / factors[remaining]
+            weakest = remaining.pop(np.argmax(losses <= losses.min() * (1 + _TIE_WITHIN)))
+            loss, degrees = coefficients[weakest] ** 2 / factors[weakest], self.residual_df + step
+            yield self.slots[weakest], two_sided_p(math.sqrt(loss * degrees / squares), degrees)
+
+            column = self.inverse[weakest] - updates[:step, weakest] @ updates[:step]
+            updates[step] = column / math.sqrt(column[weakest])
+            coefficients -= column * (coefficients[weakest] / column[weakest])
+            factors -= updates[step] ** 2
+            squares += loss
 
     def estimate(self, slot: int) -> Estimate:
         position = self.slots.index(slot)

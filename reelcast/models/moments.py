@@ -4,12 +4,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.models.batches import sum_batches
+from reelcast.concurrency import run_concurrently
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,6 +40,10 @@ class Moments:
     def sample_std(self) -> np.ndarray:
         return np.sqrt(self.squares / max(self.count - 1, 1))
 
+    def reordered(self, order: Sequence[int]) -> "Moments":
+        """Pairwise moments with their columns in another order."""
+        return Moments(self.count, self.mean[order], self.scatter[np.ix_(order, order)], self.low[order], self.high[order])
+
 
 def pooled(parts: Iterable[Moments]) -> Moments | None:
     """The moments of several disjoint sets of rows together (Chan, Golub and LeVeque, 1979)."""
@@ -89,18 +93,48 @@ def vector_moments(frame: DataFrame, vector: str, by: Sequence[str] = ()) -> dic
 
 
 def pairwise_moments(frame: DataFrame, vector: str) -> Moments | None:
-    """Pairwise moments of the entries of a vector column; None without rows.
-
-    Rows are centred before they are multiplied. MLlib's covariance does not do that for sparse vectors,
-    and loses the digits that tell a nearly dependent feature from a dependent one.
-    """
+    """Pairwise moments of the entries of a dense vector column; None without rows."""
     single = vector_moments(frame, vector).get(())
     if single is None:
         return None
-    mean = single.mean
+    lengths = np.sqrt(single.squares)
+    scatter = np.outer(lengths, lengths)
+    if single.varies.any():
+        # MLlib takes a variance below 1e-12 for none, so the entries are first freed of their units.
+        factors = 1 / np.where(single.varies, single.sample_std, 1)
+        scaled = ElementwiseProduct(scalingVec=factors, inputCol=vector, outputCol="_scaled").transform(frame)
+        scatter *= np.nan_to_num(Correlation.corr(scaled, "_scaled").first()[0].toArray())
+    return replace(single, scatter=scatter)
+
+
+def flagged_moments(frame: DataFrame, vector: str, flags: str, n_flags: int) -> Moments | None:
+    """Pairwise moments of a dense vector followed by 0/1 flags, of which a row lists those it sets, in order.
 
-    def products(rows: np.ndarray) -> np.ndarray:
-        centred = rows - mean
-        return centred.T @ centred
+    Flags are many and nearly all 0. Their part follows from the mean vector per flag and from how often
+    two flags meet, so a row costs only as much as the flags it sets.
+    """
+    each_flag = frame.select(vector, flags, F.posexplode(flags).alias("position", "flag"))
+    from_here_on = F.explode(F.slice(flags, F.col("position") + 1, F.size(flags)))
+    dense, means, meetings = run_concurrently(
+        frame.sparkSession,
+        lambda: pairwise_moments(frame, vector),
+        each_flag.groupBy("flag").agg(Summarizer.mean(F.col(vector))).collect,
+        each_flag.select("flag", from_here_on.alias("other")).groupBy("flag", "other").count().toArrow,
+    )
+    if dense is None:
+        return None
 
-    return replace(single, scatter=sum_batches(frame.select(vector_to_array(vector)), products, (len(mean), len(mean))))
+    together = np.zeros((n_flags, n_flags))
+    first, second, times = (column.to_numpy() for column in meetings.columns)
+    together[first, second] = together[second, first] = times
+    counts = together.diagonal()
+    across = np.zeros((n_flags, len(dense.mean)))
+    for flag, mean in means:
+        across[flag] = counts[flag] * (mean.toArray() - dense.mean)
+    return Moments(
+        dense.count,
+        np.append(dense.mean, counts / dense.count),
+        np.block([[dense.scatter, across.T], [across, together - np.outer(counts, counts / dense.count)]]),
+        np.append(dense.low, counts == dense.count),
+        np.append(dense.high, counts > 0),
+    )

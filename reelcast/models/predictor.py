@@ -48,4 +48,4 @@ class Predictor:
 
     def score(self, profiles: DataFrame) -> DataFrame:
         """Each film profile's feature vector and predicted ``revenue``."""
-        return with_revenue(self.features.transform(profiles).project(self.slots), self.booster)
+        return with_revenue(self.features.transform(profiles).vectors(self.slots), self.booster)

@@ -1,11 +1,16 @@
 """Choosing features by their significance in a least-squares fit of the label."""
 
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
-from reelcast.features.matrix import FeatureMatrix
+import numpy as np
+from pyspark.sql import functions as F
+
+from reelcast.features.matrix import DENSE_FEATURES, FeatureMatrix
 from reelcast.models.least_squares import LinearFit
-from reelcast.models.moments import pairwise_moments
+from reelcast.models.moments import flagged_moments
+from reelcast.operators.encoding import with_vector
 
 
 class Verdict(NamedTuple):
@@ -29,8 +34,12 @@ class Selection:
 
 def fit_all_features(matrix: FeatureMatrix) -> LinearFit | None:
     """Least squares over all labelled films, or None if there are none."""
-    moments = pairwise_moments(matrix.labelled().vectors(followed_by=["label"]), "features")
-    return LinearFit.of(moments) if moments else None
+    matrix.require_model_width()
+    labelled = with_vector(matrix.rows.where(F.isnotnull("label")), [*DENSE_FEATURES, "label"])
+    moments = flagged_moments(labelled, "features", "indicator_slots", matrix.n_indicators)
+    if moments is None:
+        return None
+    return LinearFit.of(moments.reordered(np.argsort([*matrix.dense_slots, matrix.width, *matrix.indicator_slots])))
 
 
 def screen(fit: LinearFit | None, width: int) -> list[str]:
@@ -46,13 +55,10 @@ def eliminate_backward(fit: LinearFit | None, width: int, significance: float =
     verdicts = [Verdict(status) for status in screen(fit, width)]
     if fit is None:
         return Selection(verdicts)
-    for step in range(1, len(fit.slots) + 1):
-        slot = fit.least_significant()
-        p_value = fit.estimate(slot).p_value
-        if p_value is None or p_value <= significance:
-            break
+    removals = takewhile(lambda removal: removal[1] > significance, fit.weakest_first())
+    for step, (slot, p_value) in enumerate(removals, start=1):
         verdicts[slot] = Verdict("eliminated", step, p_value)
-        fit = fit.without(slot)
-    for slot in fit.slots:
-        verdicts[slot] = Verdict("selected", None, fit.estimate(slot).p_value)
+    last_fit = LinearFit.of(fit.moments, [slot for slot in fit.slots if verdicts[slot].status == "kept"])
+    for slot in last_fit.slots:
+        verdicts[slot] = Verdict("selected", None, last_fit.estimate(slot).p_value)
     return Selection(verdicts)

@@ -1,23 +1,25 @@
 """Turning names into numbers: label codes, 0/1 indicators and sparse counts.
 
-All numbering is by Unicode code point, which is how Spark compares text. Layouts are tables rather
-than ``StringIndexer`` or ``CountVectorizer`` models, which hold every label in one process.
+All numbering is by Unicode code point, which is how Spark compares text. Layouts are fitted as tables,
+because fitting a ``StringIndexer`` or ``CountVectorizer`` gathers every label in one process.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from reelcast.operators.frames import constant
 from reelcast.operators.joins import join_lookup
 from reelcast.operators.ordering import with_position
-from reelcast.operators.vocabulary import NAME_KEY, catch_all
+from reelcast.operators.vocabulary import NAME_KEY, catch_all, mentions
 from reelcast.sources.schemas import FILM_KEY
 
 UNSEEN_CODE = -1
+MAX_LAYOUT_IN_MEMORY = 10_000
 
 
 def label_codes(frame: DataFrame, column: str, code: str) -> DataFrame:
@@ -45,22 +47,17 @@ def indicator_layout(counts: DataFrame, without_catch_all: Sequence[str] = ("gen
     return with_position(indicators.distinct(), ["indicator"], "slot").withColumn("slot", F.col("slot").cast("int"))
 
 
-def with_indicators(films: DataFrame, mentioned: DataFrame, layout: DataFrame) -> DataFrame:
-    """Add the sorted ``indicator_slots`` and ``indicator_names`` that each film's mentions set."""
-    entry = F.struct("slot", "indicator")
-    by_name = layout.where(F.col("name").isNotNull()).select(*NAME_KEY, entry.alias("own"))
-    one_per_family = layout.where(F.col("name").isNull()).select("family", entry.alias("shared"))
-    per_film = (
-        join_lookup(mentioned, by_name, NAME_KEY)
-        .join(F.broadcast(one_per_family), "family", "left")
-        .groupBy(*FILM_KEY)
-        .agg(F.sort_array(F.collect_set(F.coalesce("own", "shared"))).alias("entries"))
-    )
-    arrays = {
-        "indicator_slots": F.coalesce("entries.slot", F.array()),
-        "indicator_names": F.coalesce("entries.indicator", F.array()),
-    }
-    return films.join(per_film, FILM_KEY, "left").withColumns(arrays).drop("entries")
+def with_indicators(
+    films: DataFrame, families: Sequence[str], layout: DataFrame, max_in_memory: int = MAX_LAYOUT_IN_MEMORY
+) -> DataFrame:
+    """Replace arrays of names by the sorted ``indicator_slots`` and ``indicator_names`` that they set.
+
+    A layout of up to ``max_in_memory`` rows is looked up in place. A larger one is joined to the mentions.
+    """
+    entries = layout.orderBy("slot").limit(max_in_memory + 1).collect()
+    if 0 < len(entries) <= max_in_memory:
+        return _look_up_indicators(films, families, entries).drop(*families)
+    return _join_indicators(films, families, layout).drop(*families)
 
 
 def indicator_vector(slots: Column, width: int) -> Column:
@@ -77,7 +74,10 @@ def indicator_vector(slots: Column, width: int) -> Column:
 
 def with_vector(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pack non-null number and vector columns into the MLlib vector ``features``."""
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(frame)
+    assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(frame)
+    # The assembler describes every entry in the column's metadata, which each later task would have to carry.
+    width = assembled.schema["features"].metadata["ml_attr"]["num_attrs"]
+    return assembled.withMetadata("features", {"ml_attr": {"num_attrs": width}})
 
 
 def sparse_counts(mentioned: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -95,3 +95,40 @@ def sparse_counts(mentioned: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .groupBy(*FILM_KEY, "family", slot.alias("slot"), name.alias("name"))
         .agg(F.count("*").cast("int").alias("mentions"))
     )
+
+
+def _look_up_indicators(films: DataFrame, families: Sequence[str], entries: Sequence[Row]) -> DataFrame:
+    def qualified(family: str) -> Column:
+        return F.transform(F.array_compact(family), lambda name: F.concat(F.lit(f"{family}="), name))
+
+    indicators = [entry.indicator for entry in entries]
+    by_slot = constant(indicators, "array<string>")
+    shared_slots = constant({entry.family: entry.slot for entry in entries if entry.name is None}, "map<string, int>")
+    vectorizer = CountVectorizerModel.from_vocabulary(indicators, inputCol="_wanted", outputCol="_found")
+
+    own = F.unwrap_udt("_found")["indices"]
+    unknown = F.array_except("_wanted", F.transform(own, lambda slot: by_slot[slot]))
+    shared = F.array_compact(F.transform(unknown, lambda name: shared_slots[F.substring_index(name, "=", 1)]))
+    return (
+        vectorizer.transform(films.withColumn("_wanted", F.concat(*map(qualified, families))))
+        .withColumn("indicator_slots", F.sort_array(F.array_union(own, shared)))
+        .withColumn("indicator_names", F.transform("indicator_slots", lambda slot: by_slot[slot]))
+        .drop("_wanted", "_found")
+    )
+
+
+def _join_indicators(films: DataFrame, families: Sequence[str], layout: DataFrame) -> DataFrame:
+    entry = F.struct("slot", "indicator")
+    by_name = layout.where(F.col("name").isNotNull()).select(*NAME_KEY, entry.alias("own"))
+    one_per_family = layout.where(F.col("name").isNull()).select("family", entry.alias("shared"))
+    per_film = (
+        join_lookup(mentions(films, families), by_name, NAME_KEY)
+        .join(F.broadcast(one_per_family), "family", "left")
+        .groupBy(*FILM_KEY)
+        .agg(F.sort_array(F.collect_set(F.coalesce("own", "shared"))).alias("entries"))
+    )
+    arrays = {
+        "indicator_slots": F.coalesce("entries.slot", F.array()),
+        "indicator_names": F.coalesce("entries.indicator", F.array()),
+    }
+    return films.join(per_film, FILM_KEY, "left").withColumns(arrays).drop("entries")

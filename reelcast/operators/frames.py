@@ -1,5 +1,6 @@
 """Shaping whole frames: stacking, cleaning and row-wise statistics."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -19,6 +20,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map literal. ``lit`` would make several calls to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of settings or model-sized results. Going through Arrow spares a Python job per use."""
     struct = StructType.fromDDL(schema)
@@ -53,8 +59,10 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
 
 def zero_non_finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make ``columns`` doubles, with 0 in place of null, NaN and infinities."""
-    zeroed = "if(abs(double(`{0}`)) < double('inf'), double(`{0}`), 0D) AS `{0}`"
-    return frame.selectExpr(*[zeroed.format(name) if name in columns else f"`{name}`" for name in frame.columns])
+    # Only doubles are tested for finiteness, which keeps the generated code of a wide frame short enough for the JIT.
+    finite_or_zero, or_zero = "if(abs(`{0}`) < double('inf'), `{0}`, 0D) AS `{0}`", "coalesce(double(`{0}`), 0D) AS `{0}`"
+    templates = {name: finite_or_zero if kind == "double" else or_zero for name, kind in frame.dtypes if name in columns}
+    return frame.selectExpr(*[templates.get(name, "`{0}`").format(name) for name in frame.columns])
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -74,8 +82,10 @@ def with_row_statistics(
     width = len(columns) + n_flags
     ones = F.lit(0) if flags_set is None else flags_set
     mean = F.col("mean_samp")
-    total = F.expr(" + ".join(f"`{name}`" for name in columns)) + ones
-    squares = F.expr(" + ".join(f"pow(`{name}` - mean_samp, 2)" for name in columns))
+    # Spelled out term by term, these sums would make the stage's generated method too long for the JIT.
+    values = F.expr(f"array({', '.join(f'`{name}`' for name in columns)})")
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value) + ones
+    squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - mean) ** 2)
     squares += ones * (1 - mean) ** 2 + (n_flags - ones) * mean**2
     return (
         frame.withColumn("_total", total)

@@ -10,6 +10,7 @@ from reelcast.operators.frames import named
 
 # The quantile sketch misplaces a value by at most 1 / SKETCH_ACCURACY of the group's rows.
 SKETCH_ACCURACY = 10_000
+_COARSEST_SKETCH = 10
 
 
 def group_means(frame: DataFrame, keys: Sequence[str], means: Mapping[str, str], **extra: Column) -> DataFrame:
@@ -34,7 +35,8 @@ def exact_medians(
     domain, as a year has.
     """
     values = frame.select(key, F.col(value).alias("value")).dropna()
-    margin = min(0.5, 2 / accuracy)
+    accuracy = max(accuracy, _COARSEST_SKETCH)
+    margin = 2 / accuracy
     sketches = values.groupBy(key).agg(
         F.count("*").alias("n"),
         F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy).alias("bracket"),

@@ -1,18 +1,24 @@
 """Equi-joins that stay balanced when a few keys hold a large share of the rows.
 
 A side is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond that,
-one sketching pass finds the hot keys, and their rows are salted over all shuffle partitions. Adaptive
+one sketching pass finds the hot keys, and their rows are salted over the shuffle partitions. Adaptive
 execution cannot be left to do this, because it does not split a join that follows an aggregate on the
 same key, which is how nearly every lookup is made.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this share of the rows. The sketch returns at most 1 / HOT_SHARE hashes.
-HOT_SHARE = 0.001
+from reelcast.operators.frames import constant
+
+# Only a key with more than 1 / MAX_HOT_KEYS of the rows is salted.
+MAX_HOT_KEYS = 5000
+
+# Salts fall on partitions at random, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 16
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -33,7 +39,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, "left")
-    rows, lookup = _salt(rows, lookup, _is_hot(rows, keys), F.xxhash64(spread_by), "_salt")
+    rows, lookup = _salt(rows, lookup, _salts_per_key(rows, keys), F.xxhash64(spread_by), "_salt")
     return rows.join(lookup, [*keys, "_salt"], "left").drop("_salt")
 
 
@@ -42,28 +48,34 @@ def join_matches(rows: DataFrame, side: DataFrame, keys: Sequence[str], spread_b
     keys = list(keys)
     if fits_broadcast(side):
         return rows.join(F.broadcast(side), keys)
-    hot_in_rows, hot_in_side = _is_hot(rows, keys), _is_hot(side, keys)
+    row_salts, side_salts = _salts_per_key(rows, keys), _salts_per_key(side, keys)
     # Side rows may be exact copies, so the file split they come from has to tell them apart.
     side_hash = F.xxhash64(F.spark_partition_id(), *side.columns)
-    side, rows = _salt(side, rows, hot_in_side, side_hash, "_side_salt")
-    rows, side = _salt(rows, side, hot_in_rows, F.xxhash64(spread_by), "_salt")
+    side, rows = _salt(side, rows, side_salts, side_hash, "_side_salt")
+    rows, side = _salt(rows, side, row_salts, F.xxhash64(spread_by), "_salt")
     return rows.join(side, [*keys, "_salt", "_side_salt"]).drop("_salt", "_side_salt")
 
 
-def _is_hot(frame: DataFrame, keys: list[str]) -> Column:
-    """True for every hot key of ``frame``, and for some others, which does no harm."""
+def _salts_per_key(frame: DataFrame, keys: list[str]) -> Column:
+    """How many salts a key gets: 1, or for a hot key a number in proportion to its rows in ``frame``."""
     key_hash = F.xxhash64(*keys)
-    hashes = frame.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
-    return key_hash.isin(hashes)
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
+    commonest, n_rows = frame.agg(sketch, F.count("*")).first()
+    all_salts = _SALTS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = {
+        hashed: math.ceil(all_salts * count / n_rows)
+        for hashed, count in commonest
+        if count * min(all_salts, MAX_HOT_KEYS) > n_rows
+    }
+    by_hash = constant(salts, "map<string, bigint>").cast("map<bigint, bigint>")
+    return F.when(key_hash.isin(list(salts)), by_hash[key_hash]).otherwise(1)
 
 
 def _salt(
-    dealt: DataFrame, copied: DataFrame, is_hot: Column, row_hash: Column, name: str
+    dealt: DataFrame, copied: DataFrame, n_salts: Column, row_hash: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of ``dealt`` one salt, and each hot row of ``copied`` every salt."""
-    n_salts = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = F.when(is_hot, n_salts).otherwise(1).cast("bigint")
+    """Give each row of ``dealt`` one of its key's salts, and each row of ``copied`` all of them."""
     return (
-        dealt.withColumn(name, F.pmod(row_hash, width)),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), width - 1))),
+        dealt.withColumn(name, F.pmod(row_hash, n_salts)),
+        copied.withColumn(name, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )

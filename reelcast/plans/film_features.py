@@ -6,19 +6,22 @@ from pyspark.sql import functions as F
 from reelcast.features import definitions, statistics
 from reelcast.features.fitted import build_features
 from reelcast.functions import numeric
-from reelcast.functions.list_cells import record_texts
+from reelcast.functions.list_cells import record_marks
 from reelcast.operators import corrections, ratings
 from reelcast.operators.frames import ROW_STATISTICS, named, with_row_statistics, zero_non_finite
 from reelcast.operators.groups import approximate_median, exact_medians, group_means
+from reelcast.options import QUICK, Options
 from reelcast.sources.inputs import Inputs
 from reelcast.sources.schemas import FILM_KEY, LIST_FAMILIES
 from reelcast.sources.store import Store
 from reelcast.sources.workspace import materialize
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = QUICK
+) -> DataFrame:
     """Fit all features over both splits and write the numeric table that the models learn from."""
-    return build_features(Inputs(spark, data_dir), Store(spark, output_dir)).rows.drop("indicator_slots")
+    return build_features(Inputs(spark, data_dir), Store(spark, output_dir), options).rows.drop("indicator_slots")
 
 
 def release_date_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,7 @@ def list_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, log variance and running sum across each film's three raw numbers and eight list sizes."""
     columns = ["budget", "popularity", "runtime", *LIST_FAMILIES]
-    sizes = {family: F.size(record_texts(F.col(family))) for family in LIST_FAMILIES}
+    sizes = {family: F.size(record_marks(F.col(family))) for family in LIST_FAMILIES}
     films = Inputs(spark, data_dir).films_for_parsing().withColumns(sizes).select(*FILM_KEY, *columns)
     return with_row_statistics(zero_non_finite(films, columns), columns).select(*FILM_KEY, *ROW_STATISTICS)
 

@@ -79,9 +79,9 @@ def multi_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Write every film's categories as a 0/1 vector, and return one row per indicator that a film sets."""
     store = Store(spark, output_dir)
     lists = _stored_lists(spark, data_dir, CATEGORY_FAMILIES)
-    mentioned = vocabulary.mentions(lists, CATEGORY_FAMILIES)
-    layout = store.write("indicator_layout", encoding.indicator_layout(vocabulary.count_by_split(mentioned)))
-    encoded = encoding.with_indicators(lists.select(*FILM_KEY), mentioned, layout)
+    counts = vocabulary.count_by_split(vocabulary.mentions(lists, CATEGORY_FAMILIES))
+    layout = store.write("indicator_layout", encoding.indicator_layout(counts))
+    encoded = encoding.with_indicators(lists, CATEGORY_FAMILIES, layout)
     vector = encoding.indicator_vector(F.col("indicator_slots"), layout.count())
     stored = store.write("indicator_vectors", encoded.withColumn("vector", vector))
     pairs = F.arrays_zip("indicator_names", "indicator_slots")

@@ -33,8 +33,8 @@ def read_csv(
 
     Columns are matched to ``schema`` by name, fields listed in ``missing`` become null, and a value
     that does not fit its type fails the job. Without a schema, Spark infers the types. Giving the
-    ``header`` spares looking it up. For folders whose files differ in layout, see
-    :mod:`reelcast.sources.deliveries`.
+    ``header`` spares looking it up. In a file whose lines end in CRLF, Spark reads a CRLF inside a field
+    as LF. :mod:`reelcast.sources.deliveries` keeps it, and also takes files that differ in layout.
     """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
     if schema is None:

@@ -1,7 +1,7 @@
 """The streaming jobs. Each keeps one stored table current and can be stopped and restarted at any time.
 
-None uses a watermark, because nothing that arrives late may be dropped. Every batch is written under its
-number, so one that is repeated after a failure is not applied twice.
+None uses a watermark, because nothing that arrives late may be dropped. A batch that is repeated after a
+failure changes nothing the second time.
 """
 
 from collections.abc import Callable
@@ -93,9 +93,10 @@ def score_films(
 
 
 def _keep_aggregate(aggregate: DataFrame, keys: list[str], store: Store, name: str) -> StreamingJob:
+    """A batch holds running totals, so writing it again is harmless. Skipping it would leave its state unsaved."""
     table = KeyedTable(store, name, keys)
     table.create_if_absent(empty_like(aggregate))
-    return StreamingJob(_each_batch(aggregate, table.upsert, store, name), table.read)
+    return StreamingJob(_each_batch(aggregate, lambda totals, _: table.upsert(totals), store, name), table.read)
 
 
 def _each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], store: Store, name: str) -> DataStreamWriter:

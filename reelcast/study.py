@@ -58,7 +58,7 @@ class Study:
     def dataset(self) -> Dataset:
         """The selected features of all films as vectors, with label and fold."""
         slots = self.selection.slots
-        rows = self.store.write("model_input", in_stable_order(with_folds(self.matrix.project(slots))))
+        rows = self.store.write("model_input", in_stable_order(with_folds(self.matrix.vectors(slots))))
         return Dataset(rows, [self.matrix.names[slot] for slot in slots])
 
     def tune(self, *families: Family, data: Dataset | None = None) -> list[Search]:
