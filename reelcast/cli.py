@@ -46,10 +46,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         offered = {"output_dir": given.output, "options": replace(QUICK if given.quick else FULL, **changes)}
     except ValueError as error:
         parser.error(str(error))
+    keywords = {name: value for name, value in offered.items() if name in accepted}
 
     spark = build_session(f"reelcast {given.job}")
     try:
-        result = job(spark, given.data or dict(given.table), **{name: offered[name] for name in offered if name in accepted})
+        result = job(spark, given.data or dict(given.table), **keywords)
     except (FileNotFoundError, SchemaError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     store, name = Store(spark, given.output), f"{given.job}_result"
@@ -72,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     modelling = parser.add_argument_group("modelling options", "described in reelcast.options")
     modelling.add_argument("--quick", action="store_true", help="grow few trees")
     for field in fields(Options):
-        kind = {"action": argparse.BooleanOptionalAction} if field.type is bool else {"type": field.type, "metavar": "N"}
+        kind = {"action": argparse.BooleanOptionalAction} if field.type is bool else {"type": field.type}
         modelling.add_argument(f"--{field.name.replace('_', '-')}", help=f"default: {field.default}", **kind)
     return parser
 

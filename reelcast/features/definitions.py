@@ -169,7 +169,8 @@ def flag_columns() -> dict[str, Column]:
 
 
 def text_count_columns() -> dict[str, Column]:
-    words = {f"{name}_word_count": word_count(F.col(name)) for name in ("original_title", "title", "overview", "tagline")}
+    texts = ("original_title", "title", "overview", "tagline")
+    words = {f"{name}_word_count": word_count(F.col(name)) for name in texts}
     return {"original_title_letter_count": char_count(F.col("original_title"))} | words
 
 

@@ -12,7 +12,7 @@ from reelcast.features.definitions import FIXED_FEATURES, ratio_columns
 from reelcast.features.matrix import FeatureMatrix
 from reelcast.features.profile import film_profiles
 from reelcast.functions.numeric import weighted_rating
-from reelcast.operators import encoding, ratings, vocabulary
+from reelcast.operators import corrections, encoding, ratings, vocabulary
 from reelcast.operators.frames import ROW_STATISTICS, with_row_statistics, zero_non_finite
 from reelcast.options import FULL, Options
 from reelcast.sources.inputs import Inputs
@@ -83,10 +83,10 @@ class FittedFeatures:
 
     def transform(self, profiles: DataFrame) -> FeatureMatrix:
         """The features of any films. Each row depends only on its own profile and the fitted tables."""
-        films = ratings.impute(profiles, self.peer_means)
+        films = encoding.with_label_code(profiles, self.collection_codes, "collection_name", "collection_code")
+        films = ratings.impute(films, self.peer_means)
         films = statistics.with_vote_statistics(films, self.votes_by_year, self.votes_by_rating)
         films = statistics.with_year_statistics(films, self.year_statistics)
-        films = encoding.with_label_code(films, self.collection_codes, "collection_name", "collection_code")
         films = encoding.with_indicators(films, CATEGORY_FAMILIES, self.indicator_layout)
 
         derived = ratio_columns() | {
@@ -107,8 +107,8 @@ def build_features(inputs: Inputs, store: Store, options: Options = FULL) -> Fea
     rating_rows = inputs.ratings()
 
     def fit_and_transform() -> FeatureMatrix:
-        profiles = film_profiles(inputs.films_for_parsing(), ratings.resolve(rating_rows), inputs.corrections())
-        profiles = materialize(profiles)
+        fixes = corrections.winning_corrections(inputs.corrections())
+        profiles = materialize(film_profiles(inputs.films_for_parsing(), ratings.resolve(rating_rows), fixes))
         return FittedFeatures.fit(profiles, store, options).transform(profiles)
 
     matrix, _ = run_concurrently(

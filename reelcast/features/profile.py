@@ -13,7 +13,7 @@ _CARRIED = ("imdb_id", "budget", "revenue", "popularity", "runtime", "original_l
 
 
 def film_profiles(
-    films: DataFrame, resolved_ratings: DataFrame, fixes: DataFrame | None = None, carry: Sequence[str] = ()
+    films: DataFrame, resolved_ratings: DataFrame, winning_fixes: DataFrame | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Raw films of any split as profiles, with the ``carry`` columns passed through.
 
@@ -29,8 +29,8 @@ def film_profiles(
         *named(definitions.flag_columns() | definitions.text_count_columns() | definitions.list_count_columns()),
     )
     dated = definitions.with_release_date(reduced).drop("release_date")
-    corrected = dated if fixes is None else corrections.correct(dated, fixes)
+    corrected = dated if winning_fixes is None else corrections.overwrite_cells(dated, winning_fixes)
     rated = ratings.attach(corrected, resolved_ratings)
     return rated.withColumns({"label": definitions.label()} | definitions.budget_columns()).drop(
-        "imdb_id", "budget", "revenue", "budget_seq", "revenue_seq", "rating_status"
+        "imdb_id", "budget", "revenue", "budget_seq", "revenue_seq", "n_corrections", "rating_status"
     )

@@ -20,9 +20,6 @@ from reelcast.operators.folds import FoldRows, hold_out
 
 _ROWS_PER_TASK = 25_000
 
-# Lineage is cut in the shared checkpoint folder after this many trees.
-_TREES_PER_CHECKPOINT = 25
-
 
 @dataclass(frozen=True)
 class BoosterSettings:
@@ -54,7 +51,6 @@ class BoosterSettings:
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_sampling,
             featureSubsetStrategy=str(float(self.column_sampling)),
-            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
 

@@ -134,5 +134,6 @@ class LinearFit:
         if self.residual_variance is None:
             return Estimate(coefficient)
         std_error = float(np.sqrt(self.residual_variance * variance_factor))
-        p_value = two_sided_p(coefficient / std_error, self.residual_df)
-        return Estimate(coefficient, std_error, coefficient / std_error, p_value if p_value >= SMALLEST_P_VALUE else 0.0)
+        t_value = coefficient / std_error
+        p_value = two_sided_p(t_value, self.residual_df)
+        return Estimate(coefficient, std_error, t_value, p_value if p_value >= SMALLEST_P_VALUE else 0.0)

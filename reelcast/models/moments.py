@@ -42,7 +42,8 @@ class Moments:
 
     def reordered(self, order: Sequence[int]) -> "Moments":
         """Pairwise moments with their columns in another order."""
-        return Moments(self.count, self.mean[order], self.scatter[np.ix_(order, order)], self.low[order], self.high[order])
+        scatter = self.scatter[np.ix_(order, order)]
+        return Moments(self.count, self.mean[order], scatter, self.low[order], self.high[order])
 
 
 def pooled(parts: Iterable[Moments]) -> Moments | None:

@@ -79,7 +79,7 @@ def validation_errors(data: Dataset, trials: Sequence[tuple[SvrSettings, int]])
 
 
 def fit(data: Dataset, trials: Sequence[Trial]) -> list[KernelRegressor]:
-    """Fit all trials in shared passes. Each is scaled by the very rows it learns from."""
+    """Fit trials with equally many frequencies in shared passes. Each is scaled by the rows it learns from."""
     if not trials:
         return []
     rows = _numeric_rows(data)

@@ -14,6 +14,9 @@ from reelcast.functions.numeric import finite
 
 ROW_STATISTICS = ("mean_samp", "var_samp", "sum_samp")
 
+# Parsing less compressed text than this costs less than starting a task.
+_MIN_BYTES_PER_TASK = 256 * 1024
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Expressions by name, ready for ``select`` or ``agg``."""
@@ -59,16 +62,29 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
 
 def zero_non_finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make ``columns`` doubles, with 0 in place of null, NaN and infinities."""
-    # Only doubles are tested for finiteness, which keeps the generated code of a wide frame short enough for the JIT.
-    finite_or_zero, or_zero = "if(abs(`{0}`) < double('inf'), `{0}`, 0D) AS `{0}`", "coalesce(double(`{0}`), 0D) AS `{0}`"
-    templates = {name: finite_or_zero if kind == "double" else or_zero for name, kind in frame.dtypes if name in columns}
-    return frame.selectExpr(*[templates.get(name, "`{0}`").format(name) for name in frame.columns])
+
+    def zeroed(name: str, kind: str) -> str:
+        # Testing only the doubles keeps the generated code of a wide frame short enough for the JIT.
+        if kind == "double":
+            return f"if(abs(`{name}`) < double('inf'), `{name}`, 0D) AS `{name}`"
+        return f"coalesce(double(`{name}`), 0D) AS `{name}`"
+
+    return frame.selectExpr(*[zeroed(name, kind) if name in columns else f"`{name}`" for name, kind in frame.dtypes])
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's size for ``frame``.
+
+    It is sound for a stored table and for filters and aggregates of one. Materialize a frame that
+    explodes its input before asking.
+    """
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan that has fewer splits than the cluster has cores; leave a large one alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    """Repartition a scan that has too few splits to keep the cores busy; leave a large or a tiny one alone."""
+    wanted = min(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _MIN_BYTES_PER_TASK)
+    return scan.repartition(wanted, key) if wanted > 1 and scan.rdd.getNumPartitions() < wanted else scan
 
 
 def with_row_statistics(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.operators.frames import constant
+from reelcast.operators.frames import constant, estimated_bytes
 
 # Only a key with more than 1 / MAX_HOT_KEYS of the rows is salted.
 MAX_HOT_KEYS = 5000
@@ -22,13 +22,9 @@ _SALTS_PER_PARTITION = 16
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the planner's size for ``frame`` is within the session's broadcast threshold.
-
-    That size is sound for a stored table and for filters and aggregates of one. Materialize a frame
-    that explodes its input before asking.
-    """
+    """Whether the planner's size for ``frame`` is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(frame) <= threshold
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str = "id") -> DataFrame:

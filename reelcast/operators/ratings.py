@@ -84,8 +84,9 @@ def peer_means(films: DataFrame) -> DataFrame:
 
 def impute(films: DataFrame, means: DataFrame) -> DataFrame:
     """Fill gaps from :func:`peer_means`, then with constants, and name the source of each value."""
+    columns = (("rating", "mean_rating", "rating_source"), ("total_votes", "mean_votes", "votes_source"))
     filled = {}
-    for own, mean, source in (("rating", "mean_rating", "rating_source"), ("total_votes", "mean_votes", "votes_source")):
+    for own, mean, source in columns:
         filled[own] = F.coalesce(own, mean, F.lit(DEFAULTS[own]))
         filled[source] = F.when(F.isnotnull(own), "own").when(F.isnotnull(mean), "group").otherwise("constant")
     lookup = means.select(*PEER_KEY, "mean_rating", "mean_votes")

@@ -13,6 +13,7 @@ class Options:
         round_limit: the most trees that a booster may grow.
         patience: boosting stops after this many trees without a lower validation error.
         search_rounds: the trees that every candidate of a grid search grows.
+        stack_rounds: the trees of the second-level booster, whose search takes 600 fits.
         min_train_mentions: how often training films must mention a name for it to become a feature.
         impute_from_peers: fill missing ratings from films of the same year and language before using constants.
         significance: features are removed until no p-value lies above this.
@@ -21,13 +22,14 @@ class Options:
     round_limit: int = 5000
     patience: int = 500
     search_rounds: int = 100
+    stack_rounds: int = 100
     min_train_mentions: int = MIN_TRAIN_MENTIONS
     impute_from_peers: bool = True
     significance: float = 0.05
 
     def __post_init__(self) -> None:
-        if min(self.round_limit, self.patience, self.search_rounds, self.min_train_mentions) < 1:
-            raise ValueError("round_limit, patience, search_rounds and min_train_mentions must be at least 1")
+        if min(self.round_limit, self.patience, self.search_rounds, self.stack_rounds, self.min_train_mentions) < 1:
+            raise ValueError("every number of trees or mentions must be at least 1")
         if not 0 <= self.significance <= 1:
             raise ValueError("significance must lie between 0 and 1")
 
@@ -35,4 +37,4 @@ class Options:
 FULL = Options()
 
 # The same rows, folds and candidates with few trees, because each level of each tree is a Spark job.
-QUICK = Options(round_limit=20, patience=8, search_rounds=10)
+QUICK = Options(round_limit=15, patience=5, search_rounds=10, stack_rounds=3)

@@ -57,16 +57,18 @@ def rating_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_films(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all films corrected, rated and labelled as one table, and quarantine contradictory ratings."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    rating_rows = inputs.ratings()
-    added = ["label", *ratings.MEASURES, "rating_status"]
-    films = ratings.attach(corrections.correct(inputs.films(), inputs.corrections()), ratings.resolve(rating_rows))
-    films = films.withColumn("label", label()).select("split", *LABELLED_FILMS.names, *added)
+    films, rating_rows = inputs.films(), inputs.ratings()
+    used, added = ["imdb_id", "budget", "revenue"], ["label", *ratings.MEASURES, "rating_status"]
+    # The two joins have different keys. Made on narrow rows, they leave a single shuffle for the films' text.
+    narrow = corrections.correct(films.select(*FILM_KEY, *used), inputs.corrections())
+    narrow = ratings.attach(narrow, ratings.resolve(rating_rows)).withColumn("label", label())
+    whole = films.drop(*used).join(narrow, FILM_KEY, "left").select("split", *LABELLED_FILMS.names, *added)
     prepared, _ = run_concurrently(
         spark,
-        lambda: store.write("prepared_films", films),
+        lambda: store.write("prepared_films", whole),
         lambda: store.write("quarantined_ratings", ratings.conflicting_versions(rating_rows)),
     )
-    return prepared.select(*FILM_KEY, "imdb_id", "budget", "revenue", *added)
+    return prepared.select(*FILM_KEY, *used, *added)
 
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT seq, split, id, field_name, new_value,
-    CASE WHEN hits IS NULL THEN 'no_target' WHEN lead(seq) OVER cell IS NULL THEN 'applied' ELSE 'superseded' END AS outcome,
+    if(hits, if(lead(seq) OVER cell IS NULL, 'applied', 'superseded'), 'no_target') AS outcome,
     if(hits, coalesce(lag(new_value) OVER cell, own_value), NULL) AS old_value,
     hits IS NOT NULL AND old_value IS DISTINCT FROM new_value AS changed
 FROM corrections

@@ -1,4 +1,4 @@
 SELECT split, id, filled_rating AS rating, filled_votes AS total_votes,
-    CASE WHEN rating IS NOT NULL THEN 'own' WHEN mean_rating IS NOT NULL THEN 'group' ELSE 'constant' END AS rating_source,
-    CASE WHEN total_votes IS NOT NULL THEN 'own' WHEN mean_votes IS NOT NULL THEN 'group' ELSE 'constant' END AS votes_source
+    if(rating IS NOT NULL, 'own', if(mean_rating IS NOT NULL, 'group', 'constant')) AS rating_source,
+    if(total_votes IS NOT NULL, 'own', if(mean_votes IS NOT NULL, 'group', 'constant')) AS votes_source
 FROM imputed_films

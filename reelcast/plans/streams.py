@@ -1,17 +1,17 @@
 """The streaming jobs run over stored tables: in several batches, out of order, and restarted after each.
 
-Every run is a replay from the beginning, so it needs an ``output_dir`` that holds no earlier one. To run
-a job on a live folder instead, see :mod:`reelcast.streaming.jobs`.
+To run a job on a live folder instead, see :mod:`reelcast.streaming.jobs`.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.concurrency import run_concurrently
 from reelcast.models.predictor import Predictor, with_revenue
-from reelcast.operators import ratings
+from reelcast.operators import corrections, ratings
 from reelcast.operators.frames import only_split, stack_labelled
 from reelcast.options import QUICK, Options
 from reelcast.sources.inputs import Inputs
@@ -27,9 +27,8 @@ from reelcast.study import Study
 def stream_film_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The latest version of each film, kept current as CSV files arrive late, out of order or twice."""
     replay = Replay(Inputs(spark, data_dir), ["film_files"])
-    job = jobs.keep_latest_films(replay.stream("film_files"), Store(spark, output_dir))
-    replay.run(job.writer)
-    return job.result().select("id", "file_id", "record_no", "n_versions", *FILMS.names[1:])
+    films = replay.run(partial(jobs.keep_latest_films, replay.stream("film_files")), Store(spark, output_dir))
+    return films.select("id", "file_id", "record_no", "n_versions", *FILMS.names[1:])
 
 
 def stream_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,10 +36,9 @@ def stream_corrections(spark: SparkSession, data_dir: str, output_dir: str | Non
     inputs = Inputs(spark, data_dir)
     replay = Replay(inputs, ["corrections"])
     films = inputs.films().select(*FILM_KEY, "budget", "revenue")
-    job = jobs.keep_films_corrected(replay.stream("corrections"), films, Store(spark, output_dir))
-    replay.run(job.writer)
+    job = partial(jobs.keep_films_corrected, replay.stream("corrections"), films)
     last_seq = F.greatest("budget_seq", "revenue_seq").alias("last_seq")
-    return job.result().select(*films.columns, "n_corrections", last_seq)
+    return replay.run(job, Store(spark, output_dir)).select(*films.columns, "n_corrections", last_seq)
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,22 +57,21 @@ def stream_score_films(
     """Predict revenue for test films as they stream in from a saved predictor, beside its batch result."""
     study = Study(spark, data_dir, output_dir, options)
     inputs = study.inputs
-    _, replay, resolved = run_concurrently(
+    _, replay, resolved, fixes = run_concurrently(
         spark,
         study.publish_predictor,
         lambda: Replay(inputs, ["films_test"]),
         lambda: materialize(ratings.resolve(inputs.ratings())),
+        lambda: materialize(corrections.winning_corrections(inputs.corrections())),
     )
     predictor = Predictor.load(study.store)
-    job = jobs.score_films(replay.stream("films_test"), predictor, resolved, inputs.corrections(), study.store)
-    replay.run(job.writer)
+    job = partial(jobs.score_films, replay.stream("films_test"), predictor, resolved, fixes)
     batch = with_revenue(only_split(study.dataset.rows, "test"), predictor.booster, "batch_revenue")
-    return job.result().join(batch.select("id", "batch_revenue"), "id", "left")
+    return replay.run(job, study.store).join(batch.select("id", "batch_revenue"), "id", "left")
 
 
 def _over_both_splits(keep: Callable[[DataFrame, Store], StreamingJob], inputs: Inputs, store: Store) -> DataFrame:
     tables = {split: f"films_{split}" for split in SPLITS}
     replay = Replay(inputs, list(tables.values()))
-    job = keep(stack_labelled({split: replay.stream(table) for split, table in tables.items()}, "split"), store)
-    replay.run(job.writer)
-    return job.result()
+    films = stack_labelled({split: replay.stream(table) for split, table in tables.items()}, "split")
+    return replay.run(partial(keep, films), store)

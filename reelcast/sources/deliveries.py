@@ -32,7 +32,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
-    """Take a file that arrived twice only once. On a stream, only the ids are kept as state."""
+    """Take a file that arrived twice only once."""
     return files.dropDuplicates(["file_id"])
 
 

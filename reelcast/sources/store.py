@@ -93,9 +93,9 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current(name).path)
 
-    def read_appended(self, name: str) -> DataFrame:
-        """All parts of a table that was written by :meth:`append`."""
-        return self.spark.read.parquet(*(version.path for version in self.versions(name)))
+    def read_appended(self, name: str, schema: str) -> DataFrame:
+        """All parts that :meth:`append` has written so far, if any."""
+        return self.spark.read.schema(schema).parquet(*(version.path for version in self.versions(name)))
 
     def _attempts(self, name: str) -> list[Version]:
         folder = self.path(name)

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelcast.concurrency import run_concurrently
 from reelcast.features.definitions import with_release_year
 from reelcast.features.profile import film_profiles
 from reelcast.functions.numeric import log_scale
 from reelcast.models.predictor import Predictor
 from reelcast.operators import corrections, vocabulary
-from reelcast.operators.frames import empty_like
+from reelcast.operators.frames import empty_like, spread
 from reelcast.operators.groups import group_means, latest_per_key
+from reelcast.operators.ratings import RATING_KEY
 from reelcast.sources import deliveries
 from reelcast.sources.deliveries import VERSION_ORDER
 from reelcast.sources.inputs import as_test_films
@@ -35,22 +37,33 @@ class StreamingJob(NamedTuple):
 
 
 def keep_latest_films(files: DataFrame, store: Store) -> StreamingJob:
-    """From delivered files, each film's latest record and its number of versions. Bad records are quarantined."""
+    """From delivered files, each film's latest record and its number of versions. Bad records are quarantined.
+
+    The files taken so far are listed in a table. A streaming ``dropDuplicates`` would send all copies of a
+    file to one task, and hold every file id in its state for good.
+    """
+    films, taken = KeyedTable(store, "latest_films", ["id"]), KeyedTable(store, "files_taken", ["file_id"])
 
     def versions(records: DataFrame) -> DataFrame:
         return deliveries.accepted(records).withColumn("n_versions", F.lit(1).cast("bigint"))
 
     def merge(batch: DataFrame, number: int) -> None:
-        records = materialize(batch)
-        store.append("quarantined_stream_records", deliveries.rejected(records), number)
+        new_files = deliveries.distinct_files(batch).join(taken.read(), "file_id", "left_anti")
+        records = materialize(deliveries.typed_records(new_files))
         arrived = versions(records)
-        rivals = table.read().join(arrived, "id", "left_semi").unionByName(arrived)
-        table.upsert(latest_per_key(rivals, ["id"], VERSION_ORDER, n_versions=F.sum("n_versions")), number)
+        rivals = _rows_for(arrived, films.read(), ["id"]).unionByName(arrived)
+        run_concurrently(
+            store.spark,
+            lambda: films.upsert(latest_per_key(rivals, ["id"], VERSION_ORDER, n_versions=F.sum("n_versions")), number),
+            lambda: store.append("quarantined_stream_records", deliveries.rejected(records), number),
+        )
+        # This comes last, so that a batch that fails before it finds its files new again.
+        taken.upsert(new_files.select("file_id"), number)
 
-    records = deliveries.typed_records(deliveries.distinct_files(files))
-    table = KeyedTable(store, "latest_films", ["id"])
-    table.create_if_absent(empty_like(versions(records)))
-    return StreamingJob(_each_batch(records, merge, store, "latest_films"), table.read)
+    no_files = empty_like(files)
+    films.create_if_absent(versions(deliveries.typed_records(no_files)))
+    taken.create_if_absent(no_files.select("file_id"))
+    return StreamingJob(_each_batch(files, merge, store, "latest_films"), films.read)
 
 
 def keep_films_corrected(fixes: DataFrame, films: DataFrame, store: Store) -> StreamingJob:
@@ -81,15 +94,24 @@ def keep_year_statistics(films: DataFrame, store: Store) -> StreamingJob:
 
 
 def score_films(
-    films: DataFrame, predictor: Predictor, resolved_ratings: DataFrame, fixes: DataFrame, store: Store
+    films: DataFrame, predictor: Predictor, resolved_ratings: DataFrame, winning_fixes: DataFrame, store: Store
 ) -> StreamingJob:
     """Append the predicted revenue of raw films, computed by the very steps that batch scoring takes."""
 
     def score(batch: DataFrame, number: int) -> None:
-        profiles = materialize(film_profiles(as_test_films(batch), resolved_ratings, fixes))
+        batch = as_test_films(batch)
+        own_ratings = _rows_for(batch, resolved_ratings, RATING_KEY)
+        own_fixes = _rows_for(batch, winning_fixes, FILM_KEY)
+        profiles = materialize(film_profiles(spread(batch, "id"), own_ratings, own_fixes))
         store.append("scored_films", predictor.score(profiles).select("id", "revenue"), number)
 
-    return StreamingJob(_each_batch(films, score, store, "scored_films"), lambda: store.read_appended("scored_films"))
+    writer = _each_batch(films, score, store, "scored_films")
+    return StreamingJob(writer, lambda: store.read_appended("scored_films", "id bigint, revenue double"))
+
+
+def _rows_for(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows that a batch needs. For a small batch, the rest are dropped before any shuffle."""
+    return stored.join(batch.select(*keys).distinct(), keys, "left_semi")
 
 
 def _keep_aggregate(aggregate: DataFrame, keys: list[str], store: Store, name: str) -> StreamingJob:
@@ -99,6 +121,8 @@ def _keep_aggregate(aggregate: DataFrame, keys: list[str], store: Store, name: s
     return StreamingJob(_each_batch(aggregate, lambda totals, _: table.upsert(totals), store, name), table.read)
 
 
-def _each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], store: Store, name: str) -> DataStreamWriter:
+def _each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], store: Store, name: str
+) -> DataStreamWriter:
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", store.path(f"{name}_checkpoint"))
     return writer.foreachBatch(handle)

@@ -1,15 +1,16 @@
 """Feeding stored tables to a streaming job, for a backfill or for a rehearsal of its restarts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelcast.concurrency import map_concurrently
 from reelcast.sources.files import Files
 from reelcast.sources.inputs import Inputs, read_stream
+from reelcast.sources.store import Store
 from reelcast.sources.workspace import new_folder
+from reelcast.streaming.jobs import StreamingJob
 
 
 class Replay:
@@ -32,11 +33,20 @@ class Replay:
     def stream(self, table: str) -> DataFrame:
         return read_stream(self._spark, table, f"{self._folder}/landed/{table}")
 
-    def run(self, job: DataStreamWriter) -> None:
-        """Land one wave at a time. For each, the job starts anew from its checkpoint and stops when it has caught up."""
-        for wave in range(self._n_waves):
-            for table in self._tables:
-                staged = f"{self._folder}/staged/{table}/wave={wave}"
-                if self._files.exists(staged):
-                    self._files.move(staged, f"{self._folder}/landed/{table}/{wave}")
-            job.trigger(availableNow=True).start().awaitTermination()
+    def run(self, set_up: Callable[[Store], StreamingJob], store: Store) -> DataFrame:
+        """Land one wave at a time, each time restarting the job from its checkpoint, and return its table.
+
+        A replay begins at the beginning, so it gets a new version of ``replay`` in ``store`` to itself.
+        """
+        with store.new_version("replay") as folder:
+            job = set_up(Store(self._spark, folder))
+            for wave in range(self._n_waves):
+                self._land(wave)
+                job.writer.trigger(availableNow=True).start().awaitTermination()
+        return job.result()
+
+    def _land(self, wave: int) -> None:
+        for table in self._tables:
+            staged = f"{self._folder}/staged/{table}/wave={wave}"
+            if self._files.exists(staged):
+                self._files.move(staged, f"{self._folder}/landed/{table}/{wave}")

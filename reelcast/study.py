@@ -51,7 +51,8 @@ class Study:
         names = self.matrix.names
         selection = eliminate_backward(self.full_fit, len(names), self.options.significance)
         rows = [(position, names[slot], slot) for position, slot in enumerate(selection.slots)]
-        self.store.write("selected_features", small_frame(self.spark, rows, "slot int, feature string, matrix_slot int"))
+        table = small_frame(self.spark, rows, "slot int, feature string, matrix_slot int")
+        self.store.write("selected_features", table)
         return selection
 
     @cached_property
@@ -61,9 +62,9 @@ class Study:
         rows = self.store.write("model_input", in_stable_order(with_folds(self.matrix.vectors(slots))))
         return Dataset(rows, [self.matrix.names[slot] for slot in slots])
 
-    def tune(self, *families: Family, data: Dataset | None = None) -> list[Search]:
+    def tune(self, *families: Family) -> list[Search]:
         """Search each family's grid, and write the score of every candidate."""
-        data, n_trees = data or self.dataset, self.options.search_rounds
+        data, n_trees = self.dataset, self.options.search_rounds
         searches = map_concurrently(self.spark, lambda family: grid_search(data, family, n_trees), families)
         tables = {search.family.name: search.table() for search in searches}
         self.store.write("search_scores", stack_labelled(tables, "model"))

@@ -30,7 +30,7 @@ def decimal(text: str) -> float | None:
 
 def files(folder: str) -> Iterator[tuple[dict, list[str], list[list[str]]]]:
     for file in {row["file_id"]: row for row in table(folder, "film_files")}.values():
-        text = (file["csv_text"] or "").removeprefix("﻿")
+        text = (file["csv_text"] or "").removeprefix("\ufeff")
         if lines := [line for line in csv.reader(io.StringIO(text, newline="")) if line]:
             yield file, lines[0], lines[1:]
 

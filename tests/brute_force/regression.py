@@ -154,8 +154,8 @@ def linear_learning_curve(folder: str) -> Iterator[tuple]:
     data = Baseline(folder)
     for step in range(20):
         fraction = 0.1 + 0.9 * step / 19
-        subsets = {fold: data.others(fold) & (data.draws < fraction) for fold in range(10)}
-        points = [(rows.sum(), data.mse(rows, rows), data.mse(rows, data.folds == fold)) for fold, rows in subsets.items()]
+        subsets = enumerate(data.others(fold) & (data.draws < fraction) for fold in range(10))
+        points = [(rows.sum(), data.mse(rows, rows), data.mse(rows, data.folds == fold)) for fold, rows in subsets]
         yield step, fraction, *np.mean(points, axis=0)
 
 

@@ -14,10 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelcast.sources.schemas import FILMS, LIST_FAMILIES, TABLES
 
-NAMES = ["Drama", "drama", "A, Inc.", "D'Or", "", " ", "None", "a=b", "{x}", "b\\c", "t\tb", "n\xa0b", "‎e", "😀", "～"]
+NAMES = ["Drama", "drama", "A, Inc.", "D'Or", "", " ", "None", "a=b", "{x}", "b\\c", "t\tb", "n\xa0b", "\u200ee", "😀", "\uff5e"]
 MALFORMED_CELLS = ["", "#N/A", "1 + 1", "{'name': 'Drama'}", "[{'name': 'Drama'}, {'na", "[{'name': 'Drama'},", "[1]"]
-DATES = [None, "", " 6/22/55 ", "2/30/15", "2/29/00", "?/?/98", "5/1998", "1998-05-04", "1/1/1987/9", "13/1/20", "1/1/19"]
-TEXTS = [None, "", "  ", "NA", ' a  "b",\r\nc\\ ', "a\xa0b​c\x1cd　e", "é😀"]
+DATES = [None, "", " 6/22/55 ", "2/30/15", "2/29/00", "?/?/98", "5/1998", "1998-5-4", "1/1/1987/9", "13/1/20", "1/1/19"]
+TEXTS = [None, "", "  ", "NA", ' a  "b",\r\nc\\ ', "a\xa0b\u200bc\x1cd\u3000e", "e\u0301😀"]
 NUMBERS = [None, 0.0, -2.0, math.nan, math.inf, -math.inf]
 
 
@@ -117,10 +117,10 @@ def _deliveries(chance: random.Random) -> list[dict]:
     texts = [
         None,
         "",
-        "﻿",
+        "\ufeff",
         "id,title\n",
-        '﻿"id",title,title\n\n301,first,second\n302,"NA",x\r\n\r\n303,"cut,\noff',
-        "id,budget,runtime\n304,1.0,\n305,+7,1e2\n,1,1\n306,1,inf\n307,1\n308,1,1,1\n 309,1,1\n9223372036854775808,1,1\n",
+        '\ufeff"id",title,title\n\n301,first,second\n302,"NA",x\r\n\r\n303,"cut,\noff',
+        f"id,budget,runtime\n304,1.0,\n305,+7,1e2\n,1,1\n306,1,inf\n307,1\n308,1,1,1\n 309,1,1\n{2**63},1,1\n",
         "title\nno id\n",
         'id,title\n310,"never ""closed\n',
     ]

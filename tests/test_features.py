@@ -50,8 +50,8 @@ def test_options_switch_off_peer_means_and_narrow_the_vocabulary(spark, odd_dir)
     options = Options(impute_from_peers=False, min_train_mentions=1000)
     built = build_features(Inputs(spark, odd_dir), Store(spark), options)
     films = expected.fitted(odd_dir).films
-    constants = [(film["split"], film["id"], 1.5 if film["own_rating"] is None else film["own_rating"]) for film in films]
-    assert_rows(built.rows.select("split", "id", "rating"), constants)
+    filled = [film | {"rating": 1.5} if film["own_rating"] is None else film for film in films]
+    assert_rows(built.rows.select("split", "id", "rating"), filled)
     assert built.names[52:-3] == ["production_companies_etc", "production_countries_etc", "spoken_languages_etc"]
 
 

@@ -96,7 +96,7 @@ def test_importance_counts_splits_and_shares_out_the_loss_that_each_removed(data
     curve = diagnostics.boosting_history(data, boosters).where("dataset = 'train'").orderBy("boost_round").collect()
     removed = -np.diff([Y[FOLD != 0].var(), *(row.rmse**2 for row in curve)])
     tested = np.array([tree.featureImportances.indices[0] for tree in booster.kept.trees])
-    rows = [(name, np.sum(tested == slot), removed[tested == slot].sum() / removed.sum()) for slot, name in enumerate(FEATURES)]
+    rows = zip(FEATURES, np.bincount(tested, minlength=4), np.bincount(tested, removed, minlength=4) / removed.sum())
     ranked = enumerate(sorted(rows, key=lambda row: (-row[1], row[0])), start=1)
     importance = diagnostics.feature_importance(data, boosters, str(tmp_path))
     assert len(set(tested)) > 1
@@ -128,7 +128,7 @@ def test_a_search_scores_as_separate_fits_do_and_takes_the_first_of_the_best(dat
 @pytest.mark.parametrize("family", [replace(DEPTHWISE, grid={"max_depth": (1, 2)}), SVR])
 def test_folds_with_one_row_or_none_have_no_score(spark, family):
     search = grid_search(dataset_of(spark, [0, 1]), family, n_trees=1)
-    assert {(row.n_valid, row.r2, row.mean_r2) for row in search.table().collect()} == {(0, None, None), (1, None, None)}
+    assert_rows(search.table().select("n_valid", "r2", "mean_r2").distinct(), [(0, None, None), (1, None, None)])
     assert search.best is search.candidates[0]
 
 

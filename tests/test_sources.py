@@ -84,7 +84,7 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for batch in (0, 0, 1, 1, 0):
         store.append("numbers", spark.range(batch, batch + 1), batch)
-    assert_rows(store.read_appended("numbers"), [(0,), (1,)])
+    assert_rows(store.read_appended("numbers", "id bigint"), [(0,), (1,)])
 
 
 def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path):

@@ -30,9 +30,18 @@ class Landing:
         job.writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def quarantined_in(store):
+    return store.read_appended("quarantined_stream_records", "file_id bigint, record_no int, problem string")
+
+
+def test_a_second_replay_into_one_folder_starts_afresh(spark, odd_dir, tmp_path):
+    first = streams.stream_year_statistics(spark, odd_dir, str(tmp_path)).collect()
+    assert_rows(streams.stream_year_statistics(spark, odd_dir, str(tmp_path)), first)
+
+
 def test_streamed_deliveries_match_brute_force(spark, data_dir, tmp_path):
     assert_rows(streams.stream_film_deliveries(spark, data_dir, str(tmp_path)), deliveries.latest_records(data_dir))
-    quarantined = Store(spark, str(tmp_path)).read_appended("quarantined_stream_records")
+    quarantined = quarantined_in(Store(spark, Store(spark, str(tmp_path)).current("replay").path))
     assert_rows(quarantined, [record for record in deliveries.csv_ingest(data_dir) if record["problem"]])
 
 
@@ -57,7 +66,7 @@ def test_a_crash_after_writing_and_a_file_sent_again_count_nothing_twice(spark,
     landing.deliver(job, older)
     landing.deliver(job, newer)
     assert_rows(job.result().select("id", "title", "n_versions"), [(7, "new", 2)])
-    assert_rows(store.read_appended("quarantined_stream_records"), [(1, 2, "id")])
+    assert_rows(quarantined_in(store), [(1, 2, "id")])
 
 
 def test_an_aggregate_survives_a_crash_between_writing_and_committing(spark, tmp_path, monkeypatch):

@@ -21,7 +21,7 @@ from tests.brute_force import features, regression
 from tests.brute_force.deliveries import latest_records
 from tests.brute_force.tables import table
 
-FEW_TREES = Options(round_limit=3, patience=2, search_rounds=1)
+FEW_TREES = Options(round_limit=3, patience=2, search_rounds=1, stack_rounds=1)
 
 
 def films_of(folder: str) -> pd.DataFrame:
@@ -63,7 +63,8 @@ def test_the_main_job_goes_from_csv_files_to_a_submission(spark, sample_dir, tmp
 
 
 def test_an_experiment_writes_outputs_that_agree_with_each_other(spark, odd_dir, tmp_path):
-    outputs = {row.output_name: row for row in submission.full_experiment(spark, odd_dir, str(tmp_path), FEW_TREES).collect()}
+    listed = submission.full_experiment(spark, odd_dir, str(tmp_path), FEW_TREES)
+    outputs = {row.output_name: row for row in listed.collect()}
     films, selected = films_of(odd_dir), selected_in(odd_dir)
     assert {name: row.entries for name, row in outputs.items()} == {
         "feature_matrix": len(films),
@@ -120,13 +121,15 @@ def test_a_single_model_beats_the_mean_on_its_validation_fold(spark, sample_dir,
 
 
 def test_all_families_beat_the_mean_out_of_fold_and_are_ranked_by_how_much(spark, sample_dir):
-    predictions, films = training.train_three_models(spark, sample_dir, options=FEW_TREES).toPandas(), films_of(sample_dir)
+    films = films_of(sample_dir)
+    predictions = training.train_three_models(spark, sample_dir, options=FEW_TREES).toPandas()
     assert len(predictions) == 3 * len(films) and np.isfinite(predictions["mean_prediction"]).all()
     assert predictions["oof_prediction"].isna().equals(predictions["label"].isna())
     assert all(rmse(own, "oof_prediction") < 0.9 * films["label"].std() for _, own in predictions.groupby("model"))
 
     other_folds = films["fold"].map({fold: films["label"][films["fold"] != fold].mean() for fold in range(10)})
-    by_fold = pd.concat([predictions, films.assign(model="mean", oof_prediction=other_folds)]).groupby(["model", "fold"])
+    naive = films.assign(model="mean", oof_prediction=other_folds)
+    by_fold = pd.concat([predictions, naive]).groupby(["model", "fold"])
     compared = training.compare_models(spark, sample_dir, options=FEW_TREES).toPandas()
     for row in compared.itertuples():
         own = by_fold.get_group((row.model, row.fold))
@@ -163,7 +166,8 @@ def test_every_selected_feature_is_ranked_for_every_booster(spark, odd_dir):
 
 def test_the_kernel_regressor_gains_from_more_films(spark, sample_dir):
     curve = training.svr_learning_curve(spark, sample_dir).toPandas().sort_values("step")
-    assert list(curve["mean_fit_rows"]) == pytest.approx([row[2] for row in regression.linear_learning_curve(sample_dir)])
+    sizes = [row[2] for row in regression.linear_learning_curve(sample_dir)]
+    assert list(curve["mean_fit_rows"]) == pytest.approx(sizes)
     assert curve["valid_mse"].iloc[-1] < min(curve["valid_mse"].iloc[0], films_of(sample_dir)["label"].var())
 
 
