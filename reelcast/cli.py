@@ -7,6 +7,7 @@ from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 
+from reelcast.models.families import FAMILIES
 from reelcast.options import FULL, QUICK, Options
 from reelcast.plans import (
     baseline,
@@ -24,6 +25,7 @@ from reelcast.session import build_session
 from reelcast.sources.schemas import TABLES, SchemaError
 from reelcast.sources.store import Store
 
+_FAMILIES = {family.name: family for family in FAMILIES}
 _MODULES = (submission, preparation, film_features, names, selection, baseline, tuning, training, deliveries, streams)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -37,20 +39,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
-    job = JOBS[given.job]
-    changes = {field.name: value for field in fields(Options) if (value := getattr(given, field.name)) is not None}
-    accepted = inspect.signature(job).parameters
-    if changes and "options" not in accepted:
-        parser.error(f"{given.job} takes no modelling options")
     try:
-        offered = {"output_dir": given.output, "options": replace(QUICK if given.quick else FULL, **changes)}
+        keywords = _job_keywords(given)
     except ValueError as error:
         parser.error(str(error))
-    keywords = {name: value for name, value in offered.items() if name in accepted}
 
     spark = build_session(f"reelcast {given.job}")
     try:
-        result = job(spark, given.data or dict(given.table), **keywords)
+        result = JOBS[given.job](spark, given.data or dict(given.table), **keywords)
     except (FileNotFoundError, SchemaError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     store, name = Store(spark, given.output), f"{given.job}_result"
@@ -58,6 +54,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(f"The result is in {store.current(name).path}")
 
 
+def _job_keywords(given: argparse.Namespace) -> dict[str, object]:
+    """The arguments that the chosen job takes. A flag that it would ignore is an error."""
+    accepted = inspect.signature(JOBS[given.job]).parameters
+    changes = {field.name: value for field in fields(Options) if (value := getattr(given, field.name)) is not None}
+    if changes and "options" not in accepted:
+        raise ValueError(f"{given.job} takes no modelling options")
+    if given.family and "family" not in accepted:
+        raise ValueError(f"{given.job} takes no --family")
+    offered = {
+        "output_dir": given.output,
+        "options": replace(QUICK if given.quick else FULL, **changes),
+        "family": _FAMILIES.get(given.family),
+    }
+    return {name: value for name, value in offered.items() if name in accepted and value is not None}
+
+
 def _parser() -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
     parser = argparse.ArgumentParser(
@@ -72,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     modelling = parser.add_argument_group("modelling options", "described in reelcast.options")
     modelling.add_argument("--quick", action="store_true", help="grow few trees")
+    modelling.add_argument("--family", choices=_FAMILIES, help="the model of predict_revenue; default: depthwise")
     for field in fields(Options):
         kind = {"action": argparse.BooleanOptionalAction} if field.type is bool else {"type": field.type}
         modelling.add_argument(f"--{field.name.replace('_', '-')}", help=f"default: {field.default}", **kind)

@@ -38,10 +38,11 @@ class FeatureMatrix:
     @property
     def dense_slots(self) -> list[int]:
         """The slot of each of ``DENSE_FEATURES``."""
-        return [*range(self.indicator_slots.start), *range(self.indicator_slots.stop, self.width)]
+        return [*range(self.indicator_range.start), *range(self.indicator_range.stop, self.width)]
 
     @property
-    def indicator_slots(self) -> range:
+    def indicator_range(self) -> range:
+        """The slots of the indicators."""
         return range(len(FIXED_FEATURES), len(FIXED_FEATURES) + self.n_indicators)
 
     def name_table(self) -> DataFrame:
@@ -61,12 +62,12 @@ class FeatureMatrix:
         self.require_model_width()
         chosen = set(range(self.width) if slots is None else slots)
         columns = {slot: name for slot, name in zip(self.dense_slots, DENSE_FEATURES) if slot in chosen}
-        flags = [str(position) for position, slot in enumerate(self.indicator_slots) if slot in chosen]
+        flags = [str(position) for position, slot in enumerate(self.indicator_range) if slot in chosen]
         rows = self.rows
         if flags:
             vectorizer = CountVectorizerModel.from_vocabulary(flags, inputCol="_set", outputCol="_flags")
             rows = vectorizer.transform(rows.withColumn("_set", F.col("indicator_slots").cast("array<string>")))
-            columns[self.indicator_slots.start] = "_flags"
+            columns[self.indicator_range.start] = "_flags"
         if not columns:
             # MLlib takes no empty vector. From a constant, every model learns the same as from nothing.
             rows, columns = rows.withColumn("_zero", F.lit(0.0)), {0: "_zero"}

@@ -75,7 +75,7 @@ class Booster:
         return self.kept.getNumTrees
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        return self.kept.transform(rows).withColumnRenamed("prediction", name)
+        return self.kept.transform(rows, {self.kept.predictionCol: name})
 
     def save(self, path: str) -> None:
         self.kept.save(path)

@@ -39,7 +39,9 @@ def fit_all_features(matrix: FeatureMatrix) -> LinearFit | None:
     moments = flagged_moments(labelled, "features", "indicator_slots", matrix.n_indicators)
     if moments is None:
         return None
-    return LinearFit.of(moments.reordered(np.argsort([*matrix.dense_slots, matrix.width, *matrix.indicator_slots])))
+    label_slot = matrix.width
+    in_slot_order = np.argsort([*matrix.dense_slots, label_slot, *matrix.indicator_range])
+    return LinearFit.of(moments.reordered(in_slot_order))
 
 
 def screen(fit: LinearFit | None, width: int) -> list[str]:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelcast.functions.csv_text import null_if_missing
-from reelcast.operators.frames import null_non_finite
 from reelcast.sources.schemas import HEADER_ALIASES, conform
 
 # Files with quoted line breaks cannot be split among tasks, so the writer keeps each one modest.
@@ -17,6 +16,8 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -47,11 +48,10 @@ def read_csv(
 
 
 def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a new folder of CSV files. Null, NaN, infinities and empty text become empty fields.
+    """Write a new folder of CSV files. Null and empty text become empty fields.
 
     ``single_file`` sends all rows through one task and is meant for small results only.
     """
-    frame = null_non_finite(frame)
     writer = frame.repartition(1).write if single_file else frame.write.option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
 

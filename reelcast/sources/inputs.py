@@ -68,11 +68,12 @@ class Inputs:
         if isinstance(self._source, Mapping):
             if name not in self._source:
                 raise FileNotFoundError(f"no location was given for {name}")
-            return self._source[name].rstrip("/")
-        stem = f"{self._source}/{name}"
-        path = next(filter(Files(self.spark).exists, (f"{stem}.parquet", f"{stem}.csv", stem)), None)
+            candidates = [self._source[name].rstrip("/")]
+        else:
+            candidates = [f"{self._source}/{name}{suffix}" for suffix in (".parquet", ".csv", "")]
+        path = next(filter(Files(self.spark).exists, candidates), None)
         if path is None:
-            raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
+            raise FileNotFoundError(f"found nothing at {' or '.join(candidates)}")
         return path
 
     def _read(self, name: str, path: str) -> DataFrame:

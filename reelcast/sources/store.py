@@ -85,8 +85,8 @@ class Store:
 
     def append(self, name: str, frame: DataFrame, batch: int | None = None) -> None:
         """Add a part to a table. Numbering the batches makes a retry harmless: none is taken twice."""
-        last = self.last_batch(name)
-        if batch is None or last is None or batch > last:
+        last = None if batch is None else self.last_batch(name)
+        if last is None or batch > last:
             with self.new_version(name, "part" if batch is None else f"{_BATCH}{batch}") as path:
                 frame.write.parquet(path)
 

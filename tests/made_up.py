@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelcast.sources.schemas import FILMS, LIST_FAMILIES, TABLES
 
-NAMES = ["Drama", "drama", "A, Inc.", "D'Or", "", " ", "None", "a=b", "{x}", "b\\c", "t\tb", "n\xa0b", "\u200ee", "😀", "\uff5e"]
+UNUSUAL_CHARACTERS = ["b\\c", "t\tb", "n\xa0b", "\u200ee", "😀", "\uff5e"]
+NAMES = ["Drama", "drama", "A, Inc.", "D'Or", "", " ", "None", "a=b", "{x}", *UNUSUAL_CHARACTERS]
 MALFORMED_CELLS = ["", "#N/A", "1 + 1", "{'name': 'Drama'}", "[{'name': 'Drama'}, {'na", "[{'name': 'Drama'},", "[1]"]
 DATES = [None, "", " 6/22/55 ", "2/30/15", "2/29/00", "?/?/98", "5/1998", "1998-5-4", "1/1/1987/9", "13/1/20", "1/1/19"]
 TEXTS = [None, "", "  ", "NA", ' a  "b",\r\nc\\ ', "a\xa0b\u200bc\x1cd\u3000e", "e\u0301😀"]

@@ -1,6 +1,7 @@
 import pytest
 
 from reelcast import cli
+from reelcast.models.families import SVR
 from reelcast.options import FULL, Options
 from reelcast.sources.store import Store
 
@@ -15,21 +16,24 @@ def test_a_job_runs_on_tables_given_one_by_one(spark, odd_dir, tmp_path, capsys)
 def test_a_full_study_is_the_default_and_flags_change_it(spark, tmp_path, monkeypatch):
     received = []
 
-    def job(spark, data_dir, options):
+    def job(spark, data_dir, options, family=None):
         """Note the options."""
-        received.append(options)
+        received.append((options, family))
         return spark.range(1)
 
     monkeypatch.setitem(cli.JOBS, "job", job)
-    for flags in ([], ["--patience", "7", "--no-impute-from-peers"]):
+    for flags in ([], ["--patience", "7", "--no-impute-from-peers", "--family", "svr"]):
         cli.main(["job", "--data", "unused", "--output", str(tmp_path), *flags])
-    assert received == [FULL, Options(patience=7, impute_from_peers=False)]
+    assert received == [(FULL, None), (Options(patience=7, impute_from_peers=False), SVR)]
 
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
-        (["name_counts", "--data", "nowhere"], "found neither nowhere/films_train.parquet"),
+        (["name_counts", "--data", "nowhere"], "found nothing at nowhere/films_train.parquet"),
+        (["kfold_hashed", "--table", "films_train=nowhere.csv"], "found nothing at nowhere.csv"),
+        (["kfold_hashed", "--table", "films_test=x"], "no location was given for films_train"),
+        (["kernel_svr", "--data", "x", "--family", "svr"], "takes no --family"),
         (["name_counts", "--data", "x", "--patience", "3"], "takes no modelling options"),
         (["predict_revenue", "--data", "x", "--patience", "0"], "must be at least 1"),
         (["predict_revenue", "--table", "movies=x"], "expected NAME=PATH"),

@@ -1,3 +1,5 @@
+import csv
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -70,6 +72,19 @@ def test_a_single_csv_file_reads_back_with_inferred_types(spark, tmp_path):
     assert_rows(loaded, frame.collect())
 
 
+def test_any_text_survives_a_csv_round_trip_and_other_readers_agree(spark, tmp_path):
+    texts = ["".join(parts) for size in (1, 2, 3, 4) for parts in product('a ,"\\\r\n#\0', repeat=size)]
+    rows = [(text, number, text) for number, text in enumerate([*texts, 'long "' * 200_000])]
+    store = Store(spark, str(tmp_path))
+    assert_rows(store.write_csv("texts", small_frame(spark, rows, "first string, id bigint, last string")), rows)
+
+    found = []
+    for path in Path(store.current("texts").path).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            found += [(row["first"], int(row["id"]), row["last"]) for row in csv.DictReader(file)]
+    assert sorted(found) == sorted(rows)
+
+
 def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.write("numbers", spark.range(1))
