@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from reelcast import study
+from reelcast.features.fitted import build_features
 from reelcast.session import local_session
 from tests import made_up
 from tests.helpers import settings
@@ -41,6 +43,24 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def built_matrices() -> dict:
+    return {}
+
+
+@pytest.fixture
+def shared_features(monkeypatch: pytest.MonkeyPatch, built_matrices: dict) -> None:
+    """Build each feature matrix only once, for the many tests of the stages that follow it."""
+
+    def build_once(inputs, store, options):
+        key = (*inputs.table("films_train").inputFiles(), options.min_train_mentions, options.impute_from_peers)
+        if key not in built_matrices:
+            built_matrices[key] = build_features(inputs, store, options)
+        return built_matrices[key]
+
+    monkeypatch.setattr(study, "build_features", build_once)
+
+
 @pytest.fixture
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths that large ones take."""

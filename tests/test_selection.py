@@ -27,15 +27,18 @@ def moments_of(*columns: np.ndarray) -> Moments:
 
 
 @pytest.mark.parametrize("job", JOBS)
+@pytest.mark.usefixtures("shared_features")
 def test_job_matches_brute_force(spark, odd_dir, job):
     assert_rows(job(spark, odd_dir), getattr(expected, job.__name__)(odd_dir), rel=1e-6)
 
 
 @pytest.mark.parametrize("job", [selection.ols_summary, selection.backward_elimination])
+@pytest.mark.usefixtures("shared_features")
 def test_job_keeps_its_precision_on_a_wide_matrix(spark, sample_dir, job):
     assert_rows(job(spark, sample_dir), getattr(expected, job.__name__)(sample_dir), rel=1e-6)
 
 
+@pytest.mark.usefixtures("shared_features")
 def test_without_labelled_films_no_feature_varies(spark, empty_dir):
     assert {row.status for row in selection.backward_elimination(spark, empty_dir).collect()} == {"constant"}
     assert {row[1:] for row in selection.standardize_features(spark, empty_dir).collect()} == {(None, 0.0, None, None)}

@@ -88,6 +88,7 @@ def test_an_experiment_writes_outputs_that_agree_with_each_other(spark, odd_dir,
     assert written["revenue"].to_numpy() == pytest.approx(np.expm1(written["mean_prediction"]))
 
 
+@pytest.mark.usefixtures("shared_features")
 def test_tuning_names_each_familys_winner(spark, odd_dir, tmp_path):
     winners = tuning.select_and_tune(spark, odd_dir, str(tmp_path), FEW_TREES).toPandas().set_index("model")
     scores = Store(spark, str(tmp_path)).read("search_scores").toPandas()
@@ -103,6 +104,7 @@ def test_tuning_names_each_familys_winner(spark, odd_dir, tmp_path):
     ("job", "n_candidates"),
     [(tuning.grid_search_depthwise, 16), (tuning.grid_search_leaf_limited, 12), (tuning.grid_search_svr, 20)],
 )
+@pytest.mark.usefixtures("shared_features")
 def test_a_search_finds_a_candidate_that_explains_held_out_films(spark, sample_dir, job, n_candidates):
     scores = job(spark, sample_dir, options=FEW_TREES).toPandas()
     best = scores.query("is_best")
@@ -112,6 +114,7 @@ def test_a_search_finds_a_candidate_that_explains_held_out_films(spark, sample_d
 
 
 @pytest.mark.parametrize("job", [training.boost_depthwise, training.boost_leaf_limited, training.kernel_svr])
+@pytest.mark.usefixtures("shared_features")
 def test_a_single_model_beats_the_mean_on_its_validation_fold(spark, sample_dir, job):
     scored = job(spark, sample_dir, options=FEW_TREES).toPandas()
     train, valid, films = scored.query("dataset == 'train'"), scored.query("dataset == 'valid'"), films_of(sample_dir)
@@ -120,6 +123,7 @@ def test_a_single_model_beats_the_mean_on_its_validation_fold(spark, sample_dir,
     assert rmse(valid, "prediction") < 0.9 * rmse(valid.assign(naive=train["label"].mean()), "naive")
 
 
+@pytest.mark.usefixtures("shared_features")
 def test_all_families_beat_the_mean_out_of_fold_and_are_ranked_by_how_much(spark, sample_dir):
     films = films_of(sample_dir)
     predictions = training.train_three_models(spark, sample_dir, options=FEW_TREES).toPandas()
@@ -139,6 +143,7 @@ def test_all_families_beat_the_mean_out_of_fold_and_are_ranked_by_how_much(spark
     assert len(compared) == 40 and ranking.is_monotonic_increasing and ranking.index[-1] == (4, "mean")
 
 
+@pytest.mark.usefixtures("shared_features")
 def test_each_fold_stops_by_the_patience_rule(spark, odd_dir):
     rounds = training.early_stopping(spark, odd_dir, options=Options(round_limit=6, patience=2)).toPandas()
     assert rounds["fold"].nunique() == 10 and len(rounds) < 60
@@ -148,6 +153,7 @@ def test_each_fold_stops_by_the_patience_rule(spark, odd_dir):
         assert list(own.query("is_best")["boost_round"]) == [best]
 
 
+@pytest.mark.usefixtures("shared_features")
 def test_training_error_falls_with_more_trees(spark, odd_dir):
     history = training.boosting_history(spark, odd_dir, options=FEW_TREES).toPandas()
     curves = history.pivot(index=["model", "fold", "boost_round"], columns="dataset", values="rmse")
@@ -155,6 +161,7 @@ def test_training_error_falls_with_more_trees(spark, odd_dir):
     assert curves.notna().all(axis=None) and len(train) == 20 and (train.last() < train.first()).all()
 
 
+@pytest.mark.usefixtures("shared_features")
 def test_every_selected_feature_is_ranked_for_every_booster(spark, odd_dir):
     boosters = training.feature_importance(spark, odd_dir, options=FEW_TREES).toPandas().groupby(["model", "fold"])
     assert len(boosters) == 20
@@ -164,6 +171,7 @@ def test_every_selected_feature_is_ranked_for_every_booster(spark, odd_dir):
         assert own["gain"].sum() == pytest.approx(1) and (own["gain"] > 0).equals(own["splits"] > 0)
 
 
+@pytest.mark.usefixtures("shared_features")
 def test_the_kernel_regressor_gains_from_more_films(spark, sample_dir):
     curve = training.svr_learning_curve(spark, sample_dir).toPandas().sort_values("step")
     sizes = [row[2] for row in regression.linear_learning_curve(sample_dir)]
@@ -171,6 +179,7 @@ def test_the_kernel_regressor_gains_from_more_films(spark, sample_dir):
     assert curve["valid_mse"].iloc[-1] < min(curve["valid_mse"].iloc[0], films_of(sample_dir)["label"].var())
 
 
+@pytest.mark.usefixtures("shared_features")
 def test_a_second_level_learns_from_the_three_families(spark, sample_dir):
     second_level = replace(SECOND_LEVEL, grid={"max_depth": (1, 4), "min_leaf": (5,), "learning_rate": (0.1,)})
     stacked = submission.stack_models(spark, sample_dir, options=FEW_TREES, second_level=second_level).toPandas()
@@ -180,6 +189,7 @@ def test_a_second_level_learns_from_the_three_families(spark, sample_dir):
     assert_follows_budget(stacked.query("split == 'test'"), films.query("split == 'test'"))
 
 
+@pytest.mark.usefixtures("shared_features")
 def test_a_stopped_run_is_finished_without_changing_what_it_had_saved(spark, odd_dir):
     rows = submission.resume_fold_training(spark, odd_dir, options=FEW_TREES).toPandas()
     early = rows["fold"] < 4
