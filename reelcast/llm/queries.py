@@ -1,14 +1,24 @@
 """Each operator as a job over a folder of Parquet tables, with a compact report as its result."""
 
+import os
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.decontamination import decontaminate
 from reelcast.llm.expressions import words_of
+from reelcast.llm.jaccard_join import jaccard_components
 from reelcast.llm.line_dedup import remove_repeated_lines
 from reelcast.llm.mixing import Mix, mix_sources, repeating_weights
+from reelcast.llm.personal_data import SEED_FORMS, find_personal_data
 from reelcast.llm.quality import judge_quality
+from reelcast.llm.secret_scan import KNOWN_FORMS, scan_secrets
+from reelcast.llm.spans import Detector, listing, of_kinds
 from reelcast.llm.substring_dedup import remove_repeated_passages
+from reelcast.llm.token_counting import Tokenizer
+from reelcast.llm.token_ledger import TokenLedger
 from reelcast.llm.url_filter import ALLOW, BLOCK, LOW_VALUE_RULES, judge_urls, site_rules
 
 # The sites that the crawl policy names.
@@ -42,6 +52,22 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates and its number of links, on five-word shingles at 0.75."""
+    return jaccard_components(read_table(spark, sf_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Documents, bytes and tokens by source, language and tokenizer, as the first batch of a new ledger.
+
+    The tokenizer defaults to the byte-level BPE in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = Tokenizer.load(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ledger = TokenLedger(spark, [tokenizer])
+    ledger.commit(read_table(spark, sf_dir, "documents"), batch_id=sf_dir)
+    return ledger.totals()
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's statistics, and whether they are usual enough for its language and source."""
     verdicts = judge_quality(read_table(spark, sf_dir, "documents"))
@@ -78,6 +104,26 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's secrets: how many it has of each known form, and all their spans."""
+    return _span_report(scan_secrets(read_table(spark, sf_dir, "documents")), KNOWN_FORMS)
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's personal data: how much it has of each known form, and all its spans."""
+    return _span_report(find_personal_data(read_table(spark, sf_dir, "documents")), SEED_FORMS)
+
+
+def _span_report(found: DataFrame, forms: Sequence[Detector]) -> DataFrame:
+    spans, kinds = F.col("spans"), [form.kind for form in forms]
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(spans, kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listing(of_kinds(spans, *kinds)), 256).alias("base_sha256"),
+        listing(spans).alias("spans"),
+    )
+
+
 def _listed(ranges: str) -> Column:
     """A column of ranges as ``start:end``, joined by commas."""
     return F.array_join(F.transform(ranges, lambda span: F.concat_ws(":", span["start"], span["end"])), ",").alias(ranges)
