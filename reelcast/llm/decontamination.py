@@ -16,9 +16,18 @@ from reelcast.llm.rows import keyed, restored
 from reelcast.llm.steps import stored
 from reelcast.llm.words import ALPHANUMERIC, CUT_FIELDS, Words, text_function
 
+SHARD_BYTES = 2 * 2**20
+BLOCK_BYTES = 16 * 2**20
+
+_FOUND = f"{CUT_FIELDS}, items array<string>"
+
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, width: int = 10, shard_bytes: int = 2**21, block_bytes: int = 2**24
+    docs: DataFrame,
+    benchmark: DataFrame,
+    width: int = 10,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Remove every word that lies in an occurrence of a window of ``benchmark(item_id, text)``.
 
@@ -37,6 +46,23 @@ def decontaminate(
     not listed. A document longer than a shard is a shard of its own. Each row is judged alone, whatever
     its id; other columns pass through, and either table may be empty.
     """
+    results = {
+        "n_words": F.col("found.n_words"),
+        "n_hit": F.col("found.n_removed"),
+        "hit_spans": F.col("spans"),
+        "items": F.sort_array(F.array_compact("items")),
+    }
+    rows = _search_all(docs, benchmark, width, shard_bytes, block_bytes)
+    return restored(rows.withColumn("text", F.coalesce("found.rest", "text")), docs, results)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+    """The rows in which :func:`decontaminate` finds nothing, with all their columns and no others."""
+    rows = _search_all(docs, benchmark, width, SHARD_BYTES, BLOCK_BYTES)
+    return restored(rows.where("found.n_removed = 0"), docs, {})
+
+
+def _search_all(docs: DataFrame, benchmark: DataFrame, width: int, shard_bytes: int, block_bytes: int) -> DataFrame:
     if min(width, shard_bytes, block_bytes) < 1:
         raise ValueError("the window, shard and block sizes must be positive")
     nothing = {"spans": "array<struct<start: bigint, end: bigint>>", "items": "array<string>"}
@@ -44,17 +70,11 @@ def decontaminate(
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         if number:
             rows = stored(rows.drop("found"))
-        search = text_function(partial(_search, _Windows(items, width)), f"{CUT_FIELDS}, items array<string>", shard_bytes)
+        search = text_function(partial(_search, _Windows(items, width)), _FOUND, shard_bytes)
         rows = rows.withColumn("found", search("text", "spans")).withColumns(
             {"spans": F.col("found.spans"), "items": F.array_union("items", "found.items")}
         )
-    results = {
-        "n_words": F.col("found.n_words"),
-        "n_hit": F.col("found.n_removed"),
-        "hit_spans": F.col("spans"),
-        "items": F.sort_array(F.array_compact("items")),
-    }
-    return restored(rows.withColumn("text", F.coalesce("found.rest", "text")), docs, results)
+    return rows
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

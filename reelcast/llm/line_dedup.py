@@ -21,23 +21,31 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     each other's lines; different texts under one id are ordered by their hash, and null ids come last.
     Other columns pass through, and an empty table stays empty.
     """
+    runs = F.col("runs")
+    results = {
+        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).cast("bigint"),
+        "n_removed_lines": total(F.transform(runs, lambda run: run["end"] - run["start"])),
+        "removed_lines": runs,
+    }
+    return restored(_deduplicate(keyed(docs), width), docs, results)
+
+
+def keep_new_lines(docs: DataFrame, width: int = 3) -> DataFrame:
+    """Like :func:`remove_repeated_lines`, with the input's columns only and without the rows that lose every word."""
+    emptied = (F.size("runs") > 0) & (trimmed(F.col("text")) == "")
+    return restored(_deduplicate(keyed(docs), width).where(~emptied), docs, {})
+
+
+def _deduplicate(rows: DataFrame, width: int) -> DataFrame:
     if width < 1:
         raise ValueError("a window needs at least one line")
-    rows = keyed(docs)
-    text, runs = F.col("text"), F.col("runs")
-    firsts = F.coalesce("firsts", F.array().cast("array<int>"))
-    judged = (
+    text, lines, runs = F.col("text"), F.col("lines"), F.col("runs")
+    return (
         rows.join(_first_occurrences(rows, width), KEY, "left")
         .withColumn("lines", lines_of(text))
-        .withColumn("runs", _repeated_runs(F.col("lines"), firsts, width))
-        .withColumn("text", F.when(F.size(runs) > 0, _without(F.col("lines"), runs)).otherwise(text))
+        .withColumn("runs", _repeated_runs(lines, F.coalesce("firsts", F.array().cast("array<int>")), width))
+        .withColumn("text", F.when(F.size(runs) > 0, _without(lines, runs)).otherwise(text))
     )
-    results = {
-        "n_lines": F.when(text.isNull(), 0).otherwise(F.size("lines")).cast("bigint"),
-        "n_removed_lines": total(F.transform(runs, lambda run: run["end"] - run["start"])),
-        "removed_lines": runs,
-    }
-    return restored(judged, docs, results)
 
 
 def _first_occurrences(rows: DataFrame, width: int) -> DataFrame:
