@@ -236,6 +236,7 @@ def _verify(members: DataFrame, pairs: DataFrame, settings: JoinSettings) -> Dat
         stored(pairs)
         .join(blocks.selectExpr("family", "struct(load, block) AS one"), "family")
         .join(blocks.selectExpr("family AS partner", "struct(load, block) AS other"), "partner")
+        .where("family != partner OR one <= other")
         .selectExpr("greatest(one, other).block AS block", "least(one, other) AS guest")
     )
     arrived = F.sum("guest.load").over(Window.partitionBy("block").orderBy("guest"))
