@@ -26,7 +26,7 @@ from reelcast.llm.components import connected_components
 from reelcast.llm.rows import KEY, keyed, restored
 from reelcast.llm.set_kernels import Sets, link_block, shingle_sets, skip_lists
 from reelcast.llm.steps import stored
-from reelcast.llm.words import in_portions, text_function
+from reelcast.llm.words import bound_batches, in_portions, text_function
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -83,6 +83,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
 
 def _classify(rows: DataFrame, settings: JoinSettings) -> DataFrame:
+    bound_batches(rows.sparkSession)
     describe = text_function(partial(_describe, width=settings.shingle_words), "digest bigint, size bigint")
     described = rows.select(*KEY, F.col("row.doc_id").cast("bigint").alias("doc_id"), describe("text").alias("set"))
     members = stored(described.select(*KEY, "doc_id", "set.*"))
@@ -207,7 +208,9 @@ def _candidate_families(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         .groupBy("token", "family")
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
-    lists = entries.groupBy("token").agg(F.count("*").alias("n"), F.min("size").alias("least"), F.max("reach").alias("most"))
+    lists = entries.groupBy("token").agg(
+        F.col("token").alias("list"), F.count("*").alias("n"), F.min("size").alias("least"), F.max("reach").alias("most")
+    )
     # Each task gets two segments of a list, so every entry goes out once for each segment.
     n_segments = F.ceil(F.col("n") / settings.segment_entries)
     own, other = F.pmod(F.xxhash64("family"), n_segments), F.col("segment")
@@ -215,7 +218,7 @@ def _candidate_families(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         entries.join(stored(lists.where("n > 1 AND least <= most")), "token")
         .where("reach >= least AND size <= most")
         .withColumn("segment", F.explode(F.sequence(F.lit(0).cast("bigint"), n_segments - 1)))
-        .groupBy("token", F.least(own, other), F.greatest(own, other))
+        .groupBy("list", F.least(own, other), F.greatest(own, other))
         .agg(F.collect_list(F.struct("family", "size", "reach")).alias("entries"))
         .select("entries")
         .mapInArrow(_probe, "family bigint, partner bigint")
@@ -226,7 +229,8 @@ def _candidate_families(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 def _verify(members: DataFrame, pairs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Compare the blocks of paired families. The lighter block travels to the heavier, in batches of bounded load."""
     blocks = stored(
-        members.groupBy("family", F.pmod(F.xxhash64("node"), F.col("n_blocks")).alias("part")).agg(
+        members.groupBy("first_node", F.pmod(F.xxhash64("node"), F.col("n_blocks")).alias("part")).agg(
+            F.min("family").alias("family"),
             F.min("node").alias("block"),
             F.sum("load").alias("load"),
             F.collect_list(F.struct("node", "copies", "size", "tokens")).alias("sets"),

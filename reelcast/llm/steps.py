@@ -15,7 +15,8 @@ def stored(frame: DataFrame) -> DataFrame:
 
     A stored table also makes a join safe against hot keys. Its size is measured, so it is broadcast only
     within the session's threshold. Beyond that, both sides get a shuffle of their own, which adaptive
-    execution needs in order to split a hot key over many tasks.
+    execution needs in order to split a hot key over many tasks. It does not split a join that is followed
+    by an aggregate on the same column, so such aggregates group by a stored copy of the key.
     """
     settings = frame.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)

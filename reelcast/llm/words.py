@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.arrays import pack, portions
@@ -19,6 +19,8 @@ PORTION_BYTES = 2 * 2**20
 # The fields that :meth:`Words.cut` returns.
 CUT_FIELDS = "rest string, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class WordRule(NamedTuple):
     """How to read words: the ASCII characters that separate them, and whether A to Z count as lower case."""
@@ -97,6 +99,15 @@ class Words:
         return b"".join(self._data[start:stop] for start, stop in zip(kept[::2], kept[1::2]))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have Spark hand over texts in batches the size of a portion.
+
+    Its default of 64 MB is held several times over outside the JVM's heap, where nothing can spill.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PORTION_BYTES * 15 // 16)
+
+
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of whole texts with at most ``limit`` bytes; a longer text is a portion of its own."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
