@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from reelcast.llm.arrays import RangeHasher, bounds_of, expand, fields, pack, portions, run_starts, unpack
 from reelcast.llm.rows import KEY, keyed, restored
 from reelcast.llm.steps import stored
-from reelcast.llm.words import CUT_FIELDS, VERBATIM, Words, in_portions, text_function
+from reelcast.llm.words import CUT_FIELDS, VERBATIM, Words, bound_batches, in_portions, text_function
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,6 +49,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
+    bound_batches(docs.sparkSession)
     rows = keyed(docs)
     texts = rows.select(*KEY, "text")
     seeds = stored(texts.mapInArrow(partial(_winnow, min_words=min_words, anchor_words=anchor_words), _SEED))
