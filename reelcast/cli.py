@@ -12,6 +12,7 @@ from reelcast.options import FULL, QUICK, Options
 from reelcast.plans import (
     baseline,
     deliveries,
+    evaluation,
     film_features,
     names,
     preparation,
@@ -26,7 +27,19 @@ from reelcast.sources.schemas import TABLES, SchemaError
 from reelcast.sources.store import Store
 
 _FAMILIES = {family.name: family for family in FAMILIES}
-_MODULES = (submission, preparation, film_features, names, selection, baseline, tuning, training, deliveries, streams)
+_MODULES = (
+    submission,
+    preparation,
+    film_features,
+    names,
+    selection,
+    baseline,
+    tuning,
+    training,
+    evaluation,
+    deliveries,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -60,12 +73,14 @@ def _job_keywords(given: argparse.Namespace) -> dict[str, object]:
     changes = {field.name: value for field in fields(Options) if (value := getattr(given, field.name)) is not None}
     if changes and "options" not in accepted:
         raise ValueError(f"{given.job} takes no modelling options")
-    if given.family and "family" not in accepted:
-        raise ValueError(f"{given.job} takes no --family")
+    for name in ("family", "first_hidden_year"):
+        if getattr(given, name) is not None and name not in accepted:
+            raise ValueError(f"{given.job} takes no --{name.replace('_', '-')}")
     offered = {
         "output_dir": given.output,
         "options": replace(QUICK if given.quick else FULL, **changes),
         "family": _FAMILIES.get(given.family),
+        "first_hidden_year": given.first_hidden_year,
     }
     return {name: value for name, value in offered.items() if name in accepted and value is not None}
 
@@ -85,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     modelling = parser.add_argument_group("modelling options", "described in reelcast.options")
     modelling.add_argument("--quick", action="store_true", help="grow few trees")
     modelling.add_argument("--family", choices=_FAMILIES, help="the model of predict_revenue; default: depthwise")
+    modelling.add_argument("--first-hidden-year", type=int, help="where backtest_recent_films starts; default: 2017")
     for field in fields(Options):
         kind = {"action": argparse.BooleanOptionalAction} if field.type is bool else {"type": field.type}
         modelling.add_argument(f"--{field.name.replace('_', '-')}", help=f"default: {field.default}", **kind)

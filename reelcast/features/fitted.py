@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from reelcast.concurrency import map_concurrently, run_concurrently
 from reelcast.features import statistics
-from reelcast.features.definitions import FIXED_FEATURES, ratio_columns
+from reelcast.features.definitions import ratio_columns
 from reelcast.features.matrix import FeatureMatrix
 from reelcast.features.profile import film_profiles
+from reelcast.features.side_columns import NOTES, leading_features, side_features
 from reelcast.functions.numeric import weighted_rating
 from reelcast.operators import corrections, encoding, ratings, vocabulary
-from reelcast.operators.frames import ROW_STATISTICS, with_row_statistics, zero_non_finite
+from reelcast.operators.frames import ROW_STATISTICS, quoted, with_row_statistics, zero_non_finite
 from reelcast.options import FULL, Options
 from reelcast.sources.inputs import Inputs
 from reelcast.sources.schemas import CATEGORY_FAMILIES, FILM_KEY
@@ -93,10 +94,11 @@ class FittedFeatures:
             "weighted_rating": weighted_rating(F.col("rating"), F.col("total_votes")),
             "indicators": F.array_join("indicator_names", "|"),
         }
-        rows = films.withColumns(derived).select(*FILM_KEY, "label", *FIXED_FEATURES, "indicator_slots", "indicators")
-        rows = zero_non_finite(rows, FIXED_FEATURES)
-        rows = with_row_statistics(rows, FIXED_FEATURES, self.n_indicators, F.size("indicator_slots"))
-        return FeatureMatrix(zero_non_finite(rows, ROW_STATISTICS), self.indicator_layout, self.n_indicators)
+        further = side_features(profiles.columns)
+        leading, carried = leading_features(further.values()), map(quoted, leading_features(further))
+        rows = films.withColumns(derived).select(*FILM_KEY, "label", *carried, *NOTES).withColumnsRenamed(further)
+        rows = with_row_statistics(zero_non_finite(rows, leading), leading, self.n_indicators, F.size("indicator_slots"))
+        return FeatureMatrix(zero_non_finite(rows, ROW_STATISTICS), self.indicator_layout, self.n_indicators, leading)
 
 
 def build_features(inputs: Inputs, store: Store, options: Options = FULL) -> FeatureMatrix:
@@ -104,20 +106,27 @@ def build_features(inputs: Inputs, store: Store, options: Options = FULL) -> Fea
 
     Also writes the fitted state, the feature names and the quarantined rating rows.
     """
-    rating_rows = inputs.ratings()
-
-    def fit_and_transform() -> FeatureMatrix:
-        fixes = corrections.winning_corrections(inputs.corrections())
-        profiles = materialize(film_profiles(inputs.films_for_parsing(), ratings.resolve(rating_rows), fixes))
-        return FittedFeatures.fit(profiles, store, options).transform(profiles)
-
+    rating_rows = inputs.ratings(with_side_columns=True)
     matrix, _ = run_concurrently(
         inputs.spark,
-        fit_and_transform,
+        lambda: fit_and_store(materialize(profiles_of(inputs.films_for_parsing(), inputs, options)), store, options),
         lambda: store.write("quarantined_ratings", ratings.conflicting_versions(rating_rows)),
     )
+    return matrix
+
+
+def profiles_of(films: DataFrame, inputs: Inputs, options: Options) -> DataFrame:
+    """The profiles of some films, with the ratings and corrections of ``inputs``."""
+    resolved = ratings.resolve(inputs.ratings(with_side_columns=True))
+    fixes = corrections.winning_corrections(inputs.corrections()) if options.use_corrections else None
+    return film_profiles(films, resolved, fixes)
+
+
+def fit_and_store(profiles: DataFrame, store: Store, options: Options) -> FeatureMatrix:
+    """Fit the features on stored profiles, and write the fitted state, the matrix and its names."""
+    matrix = FittedFeatures.fit(profiles, store, options).transform(profiles)
     rows, _ = run_concurrently(
-        inputs.spark,
+        store.spark,
         lambda: store.write("feature_matrix", matrix.rows),
         lambda: store.write("feature_names", matrix.name_table()),
     )

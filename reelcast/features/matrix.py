@@ -13,55 +13,58 @@ from reelcast.operators.encoding import with_vector
 from reelcast.operators.frames import ROW_STATISTICS, small_frame
 from reelcast.sources.schemas import FILM_KEY
 
-DENSE_FEATURES = FIXED_FEATURES + ROW_STATISTICS
-
-# The p-values of least squares need a few width-by-width tables of doubles: 512 MB each at this width.
-MAX_MODEL_WIDTH = 8192
-
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """Features by slot: the fixed ones, then one 0/1 indicator per row of ``layout``, then row statistics.
+    """Features by slot: the leading ones, then one 0/1 indicator per row of ``layout``, then row statistics.
 
-    ``rows`` has a column for each fixed feature and row statistic. Indicators are many and nearly all
+    ``rows`` has a column for each leading feature and row statistic. Indicators are many and nearly all
     0, so a row lists only those it sets: by position in ``indicator_slots``, by name in ``indicators``.
     """
 
     rows: DataFrame
     layout: DataFrame
     n_indicators: int
+    leading_features: tuple[str, ...] = FIXED_FEATURES
+
+    @property
+    def dense_features(self) -> tuple[str, ...]:
+        return self.leading_features + ROW_STATISTICS
 
     @property
     def width(self) -> int:
-        return len(DENSE_FEATURES) + self.n_indicators
+        return len(self.dense_features) + self.n_indicators
 
     @property
     def dense_slots(self) -> list[int]:
-        """The slot of each of ``DENSE_FEATURES``."""
+        """The slot of each of ``dense_features``."""
         return [*range(self.indicator_range.start), *range(self.indicator_range.stop, self.width)]
 
     @property
     def indicator_range(self) -> range:
         """The slots of the indicators."""
-        return range(len(FIXED_FEATURES), len(FIXED_FEATURES) + self.n_indicators)
+        return range(len(self.leading_features), len(self.leading_features) + self.n_indicators)
+
+    def table(self) -> DataFrame:
+        """The rows as a reader wants them: key, label and features, with the indicators by name."""
+        return self.rows.drop("indicator_slots", "rating_source")
 
     def name_table(self) -> DataFrame:
         """One row of ``(slot, feature)`` per feature."""
-        dense = small_frame(self.rows.sparkSession, zip(self.dense_slots, DENSE_FEATURES), "slot int, feature string")
-        return dense.union(self.layout.select(F.col("slot") + len(FIXED_FEATURES), "indicator"))
+        named_slots = zip(self.dense_slots, self.dense_features)
+        dense = small_frame(self.rows.sparkSession, named_slots, "slot int, feature string")
+        return dense.union(self.layout.select(F.col("slot") + len(self.leading_features), "indicator"))
 
     @cached_property
     def names(self) -> list[str]:
         """The feature names in slot order."""
-        self.require_model_width()
         indicators = sorted(self.layout.select("slot", "indicator").collect())
-        return [*FIXED_FEATURES, *(row.indicator for row in indicators), *ROW_STATISTICS]
+        return [*self.leading_features, *(row.indicator for row in indicators), *ROW_STATISTICS]
 
     def vectors(self, slots: Sequence[int] | None = None) -> DataFrame:
         """Rows of ``(split, id, label, features)``, with all features or those in ``slots`` as an MLlib vector."""
-        self.require_model_width()
         chosen = set(range(self.width) if slots is None else slots)
-        columns = {slot: name for slot, name in zip(self.dense_slots, DENSE_FEATURES) if slot in chosen}
+        columns = {slot: name for slot, name in zip(self.dense_slots, self.dense_features) if slot in chosen}
         flags = [str(position) for position, slot in enumerate(self.indicator_range) if slot in chosen]
         rows = self.rows
         if flags:
@@ -72,10 +75,3 @@ class FeatureMatrix:
             # MLlib takes no empty vector. From a constant, every model learns the same as from nothing.
             rows, columns = rows.withColumn("_zero", F.lit(0.0)), {0: "_zero"}
         return with_vector(rows, [columns[slot] for slot in sorted(columns)]).select(*FILM_KEY, "label", "features")
-
-    def require_model_width(self) -> None:
-        if self.width > MAX_MODEL_WIDTH:
-            raise ValueError(
-                f"{self.width} features are more than the {MAX_MODEL_WIDTH} that a model can take; "
-                "fit the features with a higher min_train_mentions"
-            )

@@ -17,20 +17,27 @@ import reelcast
 cloudpickle.register_pickle_by_value(reelcast)
 
 # Batches are worked on in blocks of this many rows, so that intermediate matrices stay in the CPU's cache.
-_BLOCK_ROWS = 1024
+_BLOCK_ROWS = 4096
 
 # Partial sums with no more numbers than this in all are collected as they are, which spares a shuffle.
 MAX_COLLECTED_NUMBERS = 4_000_000
 
+# Larger ones are first added in groups of this many.
+FAN_IN = 32
 
-def map_to_arrays(arrays: Column, function: Callable[[np.ndarray], np.ndarray]) -> Column:
-    """Apply a function from matrix to matrix to a column of equally long ``array<double>``."""
+
+def map_to_arrays(arrays: Column, function: Callable[..., np.ndarray], *more: Column) -> Column:
+    """Apply a function from matrix to matrix to a column of equally long ``array<double>``.
+
+    The function gets any ``more`` columns as further arguments.
+    """
 
     @F.arrow_udf("array<double>")
-    def mapped(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_to_lists(function(_to_numpy(block))) for block in _blocks(batch)])
+    def mapped(*batches: pa.Array) -> pa.Array:
+        blocks = zip(*map(_blocks, batches))
+        return pa.concat_arrays([_to_lists(function(*map(_to_numpy, block))) for block in blocks])
 
-    return mapped(arrays)
+    return mapped(arrays, *more)
 
 
 def map_to_numbers(arrays: Column, function: Callable[[np.ndarray], np.ndarray]) -> Column:
@@ -46,8 +53,8 @@ def map_to_numbers(arrays: Column, function: Callable[[np.ndarray], np.ndarray])
 def sum_batches(frame: DataFrame, term: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum over all batches of ``term``, which gets the columns of ``frame`` as NumPy arrays.
 
-    Each task adds up its own batches and Spark adds the tasks' totals, one matrix row per key. What is
-    collected therefore grows neither with the rows nor with the number of partitions.
+    Each task adds up its own batches. Spark adds the tasks' totals as a tree, until they are few enough to
+    collect. So no group and no result grows with the rows or with the number of partitions.
     """
     n_rows = math.prod(shape[:-1])
 
@@ -59,10 +66,7 @@ def sum_batches(frame: DataFrame, term: Callable[..., np.ndarray], shape: tuple[
         yield pa.record_batch({"row": np.arange(n_rows), "numbers": _to_lists(total.reshape(n_rows, shape[-1]))})
 
     partials = frame.mapInArrow(partition_total, "row bigint, numbers array<double>")
-    if frame.rdd.getNumPartitions() * math.prod(shape) > MAX_COLLECTED_NUMBERS:
-        added = vector_to_array(Summarizer.sum(array_to_vector("numbers")))
-        partials = partials.groupBy("row").agg(added.alias("numbers"))
-
+    partials = _added_as_a_tree(partials, frame.rdd.getNumPartitions(), math.prod(shape))
     result = np.zeros((n_rows, shape[-1]))
     for batch in partials.toArrow().to_batches():
         for row, numbers in zip(*map(_to_numpy, batch.columns)):
@@ -70,6 +74,15 @@ def sum_batches(frame: DataFrame, term: Callable[..., np.ndarray], shape: tuple[
     return result.reshape(shape)
 
 
+def _added_as_a_tree(partials: DataFrame, n_totals: int, numbers_per_total: int) -> DataFrame:
+    partials = partials.withColumn("branch", F.spark_partition_id())
+    while n_totals > 1 and n_totals * numbers_per_total > MAX_COLLECTED_NUMBERS:
+        n_totals = math.ceil(n_totals / FAN_IN)
+        added = vector_to_array(Summarizer.sum(array_to_vector("numbers"))).alias("numbers")
+        partials = partials.groupBy("row", (F.col("branch") % n_totals).alias("branch")).agg(added)
+    return partials.drop("branch")
+
+
 def _blocks(batch: pa.Array | pa.RecordBatch) -> Iterator:
     return (batch.slice(start, _BLOCK_ROWS) for start in range(0, len(batch), _BLOCK_ROWS))
 

@@ -1,29 +1,44 @@
-"""Boosted regression trees on MLlib, with early stopping by patience.
+"""Gradient-boosted regression trees (Friedman, 2001), with early stopping by patience.
 
-MLlib grows trees level by level, samples columns per node, has no leaf penalties, and does not shrink
-its first tree. Its own early stopping gives up at the first tree that does not help, so the patience
-rule is applied here, to the validation curve.
+A booster starts from the mean label and adds one shrunk tree per round, which MLlib's
+``DecisionTreeRegressor`` fits to the residuals. MLlib's own booster would not do: it does not shrink its
+first tree, knows no limit on leaves, samples rows by their position, and cannot be continued.
+
+Boosters whose trees have the same limits advance together, as a *team*: in each round one fit finds all
+their trees, and one pass measures them.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.concurrency import map_concurrently
+from reelcast.models.batches import map_to_arrays, map_to_numbers, sum_batches
 from reelcast.models.dataset import Dataset
-from reelcast.operators.folds import FoldRows, hold_out
+from reelcast.models.trees import Tree, fit_trees
+from reelcast.operators.frames import constant, small_frame
+
+# A team holds each row once per booster. Beyond this many rows, a fit fills the cluster without a team.
+_ROWS_PER_TEAM = 2_000_000
+_MAX_TEAM = 32
+_ROWS_PER_TASK = 100_000
+
+# Residuals are checkpointed after so many rounds. In between, they follow from the trees since then.
+_ROUNDS_PER_CHECKPOINT = 25
 
-_ROWS_PER_TASK = 25_000
+_NODES = "tree int, node int, feature int, threshold double, left int, value double, gain double"
 
 
 @dataclass(frozen=True)
 class BoosterSettings:
-    """Without ``patience``, all ``round_limit`` trees are grown and kept."""
+    """Without ``patience``, all ``round_limit`` trees are grown and kept. Columns are sampled per tree."""
 
     max_depth: int
     min_leaf: int
@@ -35,24 +50,8 @@ class BoosterSettings:
     patience: int | None = 500
     seed: int = 2019
 
-    def in_effect(self) -> "BoosterSettings":
-        """The same trees, with the leaf limit stated as the depth that guarantees it."""
-        if self.max_leaves is None:
-            return self
-        return replace(self, max_depth=min(self.max_depth, self.max_leaves.bit_length() - 1), max_leaves=None)
-
-    def estimator(self, n_trees: int) -> GBTRegressor:
-        return GBTRegressor(
-            lossType="squared",
-            maxIter=n_trees,
-            maxDepth=self.in_effect().max_depth,
-            minInstancesPerNode=self.min_leaf,
-            # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.row_sampling,
-            featureSubsetStrategy=str(float(self.column_sampling)),
-            seed=self.seed,
-        )
+
+Trial = tuple[BoosterSettings, int | None]
 
 
 class Stop(NamedTuple):
@@ -64,26 +63,35 @@ class Stop(NamedTuple):
 
 @dataclass(frozen=True)
 class Booster:
-    """``kept`` predicts. ``grown`` also has the later trees that did not help, one per ``valid_rmse``."""
+    """``mean`` plus the ``trees`` predicts. The error curves also cover the later trees that did not help."""
 
-    kept: GBTRegressionModel
-    grown: GBTRegressionModel
-    valid_rmse: Sequence[float] = ()
+    mean: float
+    trees: list[Tree] = field(default_factory=list)
+    train_rmse: list[float] = field(default_factory=list)
+    valid_rmse: list[float] = field(default_factory=list)
 
-    @cached_property
+    @property
     def best_round(self) -> int:
-        return self.kept.getNumTrees
+        return len(self.trees)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        return self.kept.transform(rows, {self.kept.predictionCol: name})
+        mean, trees = self.mean, self.trees
+        total = map_to_numbers(vector_to_array("features"), lambda features: sum(tree(features) for tree in trees) + mean)
+        return rows.withColumn(name, total)
 
     def save(self, path: str) -> None:
-        self.kept.save(path)
+        """Write one Parquet row per node. Tree 0 is the mean."""
+        start = replace(Tree.without_splits(), value=np.array([self.mean]))
+        nodes = ((number, at, *node) for number, tree in enumerate([start, *self.trees]) for at, node in enumerate(tree.nodes()))
+        small_frame(SparkSession.active(), nodes, _NODES).coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, path: str) -> "Booster":
-        model = GBTRegressionModel.load(path)
-        return cls(model, model)
+        by_tree = defaultdict(list)
+        for number, _, *node in sorted(SparkSession.active().read.schema(_NODES).parquet(path).collect()):
+            by_tree[number].append(node)
+        start, *trees = map(Tree.of, by_tree.values())
+        return cls(start.value.item(), trees)
 
 
 def find_stop(errors: Sequence[float], patience: int) -> Stop:
@@ -98,63 +106,123 @@ def find_stop(errors: Sequence[float], patience: int) -> Stop:
 
 
 def fit_folds(data: Dataset, settings: BoosterSettings, folds: Sequence[int | None]) -> list[Booster]:
-    """One booster for each fold."""
-    return map_concurrently(data.spark, lambda fold: fit(data, settings, fold), folds, fits_at_once(data))
-
+    """For each fold, a booster that learns from the labelled rows outside it, and stops early on it if it has any."""
+    return _fit(data, [(settings, fold) for fold in folds], keep_trees=True)
 
-def fit(data: Dataset, settings: BoosterSettings, fold: int | None) -> Booster:
-    """Learn from the labelled rows outside ``fold``, and stop early on that fold if it has any."""
-    rows = fold_rows(data, fold)
-    if settings.patience is None or data.labels.valid(fold) is None:
-        model = settings.estimator(settings.round_limit).fit(rows.train)
-        return Booster(model, model)
 
-    # A fitted model cannot be extended. Doubling keeps the work within a few times what is needed.
-    n_trees = min(3 * settings.patience, settings.round_limit)
-    while True:
-        model = settings.estimator(n_trees).fit(rows.train)
-        errors = rmse_by_round(model, rows.valid)
-        last, best = find_stop(errors, settings.patience)
-        if last - best >= settings.patience or n_trees == settings.round_limit:
-            return Booster(_first_trees(model, best), _first_trees(model, last), errors[:last])
-        n_trees = min(2 * n_trees, settings.round_limit)
+def validation_errors(data: Dataset, trials: Sequence[Trial]) -> list[float]:
+    """For each pair of settings and fold, the fold's mean squared error after the last round."""
+    return [booster.valid_rmse[-1] ** 2 for booster in _fit(data, trials, keep_trees=False)]
 
 
-def validation_errors(data: Dataset, trials: Sequence[tuple[BoosterSettings, int]]) -> list[float]:
-    """For each pair of settings and fold, the fold's mean squared error under all trees.
+def team_size(data: Dataset) -> int:
+    return min(max(_ROWS_PER_TEAM // data.n_labelled, 1), _MAX_TEAM)
 
-    Trials that describe the same trees are fitted once, and no model is kept.
-    """
 
-    def error(trial: tuple[BoosterSettings, int]) -> float:
-        settings, fold = trial
-        model = settings.estimator(settings.round_limit).fit(rows[fold].train)
-        return model.evaluateEachIteration(rows[fold].valid, "squared")[-1]
+def _fit(data: Dataset, trials: Sequence[Trial], keep_trees: bool) -> list[Booster]:
+    alike = defaultdict(list)
+    for settings, fold in sorted(dict.fromkeys(trials), key=lambda trial: -trial[0].max_depth):
+        alike[replace(settings, learning_rate=0.0)].append((settings, fold))
+    size, binned = team_size(data), data.binned
+    teams = [same[start : start + size] for same in alike.values() for start in range(0, len(same), size)]
 
-    rows = {fold: fold_rows(data, fold) for fold in {fold for _, fold in trials}}
-    trials = [(settings.in_effect(), fold) for settings, fold in trials]
-    slowest_first = sorted(dict.fromkeys(trials), key=lambda trial: -trial[0].max_depth)
-    errors = dict(zip(slowest_first, map_concurrently(data.spark, error, slowest_first, fits_at_once(data))))
-    return [errors[trial] for trial in trials]
+    def train(team: Sequence[Trial]) -> dict[Trial, Booster]:
+        return {
+            trial: replace(booster, trees=list(map(binned.in_units, booster.trees)) if keep_trees else [])
+            for trial, booster in zip(team, _Team(data, team).train())
+        }
 
+    # Enough teams to keep the cores busy. Each caches its own rows, so large ones run alone.
+    at_once = math.ceil(2 * data.spark.sparkContext.defaultParallelism / data.n_tasks(_ROWS_PER_TASK))
+    trained = map_concurrently(data.spark, train, teams, at_once)
+    boosters = {trial: booster for team in trained for trial, booster in team.items()}
+    return [boosters[trial] for trial in trials]
 
-def rmse_by_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    """The error on labelled rows after each tree, from one pass."""
-    return [math.sqrt(mse) for mse in model.evaluateEachIteration(rows, "squared")]
 
+class _Team:
+    """Boosters that differ only in fold and learning rate. Each row carries one residual per booster."""
 
-def fold_rows(data: Dataset, fold: int | None) -> FoldRows:
-    return hold_out(data.labelled.coalesce(data.n_tasks(_ROWS_PER_TASK)), fold)
+    def __init__(self, data: Dataset, trials: Sequence[Trial]):
+        self._data, self._settings = data, trials[0][0]
+        self._rates = [settings.learning_rate for settings, _ in trials]
+        self._folds = [-1 if fold is None else fold for _, fold in trials]
+        self._boosters = [Booster(data.labels.train(fold).mean.item()) for _, fold in trials]
 
-
-def fits_at_once(data: Dataset) -> int:
-    """Enough fits to keep the cores busy. Each caches its own binned rows, so large ones run alone."""
-    return math.ceil(2 * data.spark.sparkContext.defaultParallelism / data.n_tasks(_ROWS_PER_TASK))
-
-
-def _first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
-    """MLlib's public constructor from trees and weights has no Python wrapper."""
-    if n_trees == model.getNumTrees:
-        return model
-    construct, whole = SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel, model._java_obj
-    return GBTRegressionModel(construct(model.uid, whole.trees()[:n_trees], whole.treeWeights()[:n_trees]))
+    def train(self) -> list[Booster]:
+        """The boosters as of their best rounds, with trees on bins."""
+        means = constant([booster.mean for booster in self._boosters], "array<double>")
+        checkpoint = self._data.binned.rows.coalesce(self._data.n_tasks(_ROWS_PER_TASK // len(self._boosters))).select(
+            "id", "fold", "bins", F.transform(means, lambda mean: F.col("label") - mean).alias("residuals")
+        )
+        going, since = list(range(len(self._boosters))), 0
+        for number in range(self._settings.round_limit):
+            rows = self._brought_up_to_date(checkpoint, going, since)
+            if number - since == _ROUNDS_PER_CHECKPOINT:
+                rows = checkpoint = rows.checkpoint()
+                since = number
+            draw = f"pmod(xxhash64(id, '{self._settings.seed}:{number}'), 1000000) / 1e6"
+            rows = rows.selectExpr("bins", "residuals", "fold", f"{draw} < {self._settings.row_sampling} AS drawn").persist()
+            try:
+                self._add_trees(rows, self._find_trees(rows, going, number))
+            finally:
+                rows.unpersist()
+            if not (going := [member for member in going if not self._has_stalled(self._boosters[member])]):
+                break
+        return [replace(booster, trees=booster.trees[: self._best_round(booster)]) for booster in self._boosters]
+
+    def _best_round(self, booster: Booster) -> int:
+        if self._settings.patience is None or not booster.valid_rmse:
+            return len(booster.trees)
+        return find_stop(booster.valid_rmse, self._settings.patience).best_round
+
+    def _has_stalled(self, booster: Booster) -> bool:
+        return len(booster.trees) - self._best_round(booster) == self._settings.patience
+
+    def _brought_up_to_date(self, rows: DataFrame, members: Sequence[int], since: int) -> DataFrame:
+        recent = [(member, tree) for member in members for tree in self._boosters[member].trees[since:]]
+
+        def subtract(residuals: np.ndarray, bins: np.ndarray) -> np.ndarray:
+            residuals = residuals.copy()
+            for member, tree in recent:
+                residuals[:, member] -= tree(bins)
+            return residuals
+
+        return rows.withColumn("residuals", map_to_arrays(F.col("residuals"), subtract, F.col("bins"))) if recent else rows
+
+    def _find_trees(self, rows: DataFrame, members: Sequence[int], number: int) -> dict[int, Tree]:
+        settings, width, labels = self._settings, len(self._data.binned.edges), self._data.labels.train(None)
+        chance = np.random.default_rng([settings.seed, number])
+        slots = np.sort(chance.choice(width, math.ceil(settings.column_sampling * width), replace=False))
+        # Numbers that change by round stand in array or text constants, which spares compiling new code for each.
+        sampled = f"transform(array({', '.join(map(str, slots))}), slot -> double(bins[slot]))"
+        problems = (
+            rows.where("drawn")
+            .selectExpr("fold", "residuals", f"{sampled} AS bins")
+            .selectExpr("fold", "bins", "posexplode(residuals) AS (problem, residual)")
+            .where(f"fold != array({', '.join(map(str, self._folds))})[problem]")
+            .withColumn("target", F.col("residual") / ((labels.high - labels.low).item() or 1.0))
+        )
+        found = fit_trees(problems, members, len(slots), settings.max_depth, settings.min_leaf)
+        return {member: tree.in_slots(slots) for member, tree in found.items()}
+
+    def _add_trees(self, rows: DataFrame, trees: dict[int, Tree]) -> None:
+        """The count, sum and sum of squares of each leaf's residuals give its value and both new errors."""
+        held_out, n_nodes = self._folds, max(len(tree.left) for tree in trees.values())
+
+        def by_leaf(bins: np.ndarray, residuals: np.ndarray, folds: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+            sums = []
+            for member, tree in trees.items():
+                cells = tree.leaves(bins) + n_nodes * np.where(folds == held_out[member], 2, drawn)
+                sums.append([np.bincount(cells, residuals[:, member] ** power, 3 * n_nodes) for power in range(3)])
+            return np.array(sums)
+
+        totals = sum_batches(rows, by_leaf, (len(trees), 3, 3 * n_nodes))
+        for (member, grown), own in zip(trees.items(), totals):
+            booster = self._boosters[member]
+            undrawn, drawn, valid = (part[:, : len(grown.left)] for part in np.hsplit(own, 3))
+            tree, places = grown.settled(drawn[0], drawn[1], self._settings.max_leaves)
+            booster.trees.append(replace(tree, value=tree.value * self._rates[member]))
+            step = booster.trees[-1].value[places]
+            for curve, (counts, sums, squares) in ((booster.train_rmse, undrawn + drawn), (booster.valid_rmse, valid)):
+                if counts.any():
+                    curve.append(math.sqrt(max(np.sum(squares - 2 * step * sums + step**2 * counts), 0) / counts.sum()))

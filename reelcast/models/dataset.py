@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.functions.hashing import N_FOLDS, hashed_fold, uniform_draw
+from reelcast.models.binning import Binned
 from reelcast.models.moments import Moments, column_moments, pooled
 
 FOLDS = range(N_FOLDS)
@@ -74,14 +75,11 @@ class Dataset:
     def n_labelled(self) -> int:
         return self.labels.train(None).count
 
+    @cached_property
+    def binned(self) -> Binned:
+        """The labelled rows as all boosters see them. Without features, a vector holds one constant."""
+        return Binned.of(self.labelled, self.n_labelled, max(len(self.feature_names), 1))
+
     def n_tasks(self, rows_per_task: int) -> int:
         """Iterative fits pay for every task in every pass, so they take no more than their rows are worth."""
         return math.ceil(self.n_labelled / rows_per_task)
-
-
-def in_stable_order(rows: DataFrame) -> DataFrame:
-    """Lay rows out by id, because MLlib samples by position and a join leaves rows in no repeatable order.
-
-    Sorting by split first lets a scan for labelled rows skip the test films.
-    """
-    return rows.repartition("id").sortWithinPartitions("split", "id")

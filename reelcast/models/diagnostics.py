@@ -3,39 +3,30 @@
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.concurrency import map_concurrently
-from reelcast.models import boosting, svr
+from reelcast.models import svr
 from reelcast.models.baseline import Baseline
 from reelcast.models.boosting import Booster
 from reelcast.models.dataset import CURVE_FRACTIONS, FOLDS, Dataset, FoldMoments
 from reelcast.models.metrics import Errors, mean_of_known, regression_metrics, row_count
+from reelcast.models.trees import LEAF
 from reelcast.operators.frames import small_frame
 
 FoldBoosters = Mapping[str, Mapping[int, Booster]]
 
-# The part of MLlib's saved tree nodes that importance needs. A leaf has a negative child.
-_NODE_SCHEMA = """treeID int, model string, fold int,
-    nodeData struct<rawCount: bigint, gain: double, leftChild: int, split: struct<featureIndex: int>>"""
-
 
 def boosting_history(data: Dataset, families: FoldBoosters) -> DataFrame:
     """RMSE on each booster's training rows and held-out fold after every tree that it grew."""
-
-    def curves(entry: tuple[str, int, Booster]) -> list[tuple]:
-        name, fold, booster = entry
-        train = boosting.rmse_by_round(booster.grown, boosting.fold_rows(data, fold).train)
-        valid = booster.valid_rmse or [None] * len(train)
+    rows = []
+    for name, fold, booster in _entries(families):
+        train, valid = booster.train_rmse, booster.valid_rmse or [None] * len(booster.train_rmse)
         datasets = (("train", data.labels.train(fold), train), ("valid", data.labels.valid(fold), valid))
-        return [
-            (name, fold, dataset, n_trees, row_count(labels), rmse)
-            for dataset, labels, curve in datasets
-            for n_trees, rmse in enumerate(curve, start=1)
-        ]
-
-    rows = (row for part in map_concurrently(data.spark, curves, _entries(families)) for row in part)
+        for dataset, labels, curve in datasets:
+            rows += [(name, fold, dataset, n_trees, row_count(labels), rmse) for n_trees, rmse in enumerate(curve, 1)]
     schema = "model string, fold int, dataset string, boost_round int, n_rows bigint, rmse double"
     return small_frame(data.spark, rows, schema)
 
@@ -50,47 +41,18 @@ def save_boosters(spark: SparkSession, families: FoldBoosters, folder: str) -> N
     map_concurrently(spark, save, _entries(families))
 
 
-def feature_importance(data: Dataset, families: FoldBoosters, folder: str) -> DataFrame:
-    """How often each booster splits on each feature, and that feature's share of the loss it removes.
-
-    The splits are read from the node tables that :func:`save_boosters` wrote to ``folder``.
-    """
-    node, is_first_tree = F.col("nodeData"), F.col("treeID") == 0
-    explained = node["gain"] * node["rawCount"]
-    used = (
-        data.spark.read.schema(_NODE_SCHEMA)
-        .option("basePath", folder)
-        .parquet(f"{folder}/*/*/data")
-        .where(node["leftChild"] >= 0)
-        .groupBy("model", "fold", node["split"]["featureIndex"].alias("slot"))
-        .agg(
-            F.count("*").alias("splits"),
-            F.sum(F.when(is_first_tree, explained)).alias("in_first_tree"),
-            F.sum(F.when(~is_first_tree, explained)).alias("in_later_trees"),
-        )
-    )
-    every_feature = (
-        (name, fold, step, slot, feature)
-        for name, fold, booster in _entries(families)
-        for step in booster.kept.treeWeights[-1:]
-        for slot, feature in enumerate(data.feature_names)
-    )
-    # The first tree fits the label itself. The later ones fit twice the residual, and are shrunk by the step.
-    removed = F.col("in_first_tree") + F.col("in_later_trees") * F.col("step") * (1 - F.col("step"))
-    booster_rows = Window.partitionBy("model", "fold")
-    return (
-        small_frame(data.spark, every_feature, "model string, fold int, step double, slot int, feature string")
-        .join(used, ["model", "fold", "slot"], "left")
-        .fillna(0)
-        .select(
-            "model",
-            "fold",
-            "feature",
-            "splits",
-            F.coalesce(F.try_divide(removed, F.sum(removed).over(booster_rows)), F.lit(0.0)).alias("gain"),
-            F.row_number().over(booster_rows.orderBy(F.desc("splits"), "feature")).alias("split_rank"),
-        )
-    )
+def feature_importance(data: Dataset, families: FoldBoosters) -> DataFrame:
+    """How often each booster splits on each feature, and that feature's share of the loss it removes."""
+    rows, names = [], data.feature_names
+    for name, fold, booster in _entries(families):
+        slots = np.concatenate([tree.feature[tree.left != LEAF] for tree in booster.trees])
+        gains = np.concatenate([tree.gain[tree.left != LEAF] for tree in booster.trees])
+        shares = np.bincount(slots, gains, len(names)) / (gains.sum() or 1.0)
+        usage = zip(names, np.bincount(slots, minlength=len(names)).tolist(), shares.tolist())
+        ranked = sorted(usage, key=lambda entry: (-entry[1], entry[0]))
+        rows += [(name, fold, *entry, rank) for rank, entry in enumerate(ranked, start=1)]
+    schema = "model string, fold int, feature string, splits bigint, gain double, split_rank int"
+    return small_frame(data.spark, rows, schema)
 
 
 def linear_learning_curve(baseline: Baseline) -> DataFrame:
@@ -102,8 +64,8 @@ def linear_learning_curve(baseline: Baseline) -> DataFrame:
 def svr_learning_curve(data: Dataset, settings: svr.SvrSettings) -> DataFrame:
     """The kernel regressor's errors by the share of the training rows that it learns from."""
     points = _curve_points(data.labels)
-    models = svr.fit(data, [svr.Trial(settings, *point) for point in points])
-    return _curve_table(data.spark, data.labels, dict(zip(points, svr.evaluate(data, models))))
+    errors = svr.errors(data, [svr.Trial(settings, *point) for point in points])
+    return _curve_table(data.spark, data.labels, dict(zip(points, errors)))
 
 
 def model_ranking(data: Dataset, predictions: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -69,7 +69,7 @@ DEPTHWISE = Family(
 LEAF_LIMITED = Family(
     "leaf_limited",
     boosting,
-    BoosterSettings(max_depth=5, min_leaf=10, learning_rate=0.01, row_sampling=0.9, column_sampling=0.9, max_leaves=32),
+    BoosterSettings(max_depth=5, min_leaf=10, learning_rate=0.01, row_sampling=0.9, column_sampling=0.9, max_leaves=30),
     {"learning_rate": (0.001, 0.005, 0.01), "max_depth": (3, 5, 7, 10)},
 )
 SVR = Family(

@@ -15,7 +15,8 @@ from reelcast.models.scaling import Scaler
 def random_directions(width: int, count: int, seed: int) -> np.ndarray:
     """``count`` standard normal columns, orthogonal in blocks, which lowers the error (Yu et al., 2016)."""
     generator = np.random.default_rng(seed)
-    blocks = [np.linalg.qr(generator.standard_normal((width, width))).Q for _ in range(math.ceil(count / width))]
+    shape = (width, min(width, count))
+    blocks = [np.linalg.qr(generator.standard_normal(shape)).Q for _ in range(math.ceil(count / width))]
     lengths = np.sqrt(generator.chisquare(width, count))
     return np.hstack(blocks)[:, :count] * lengths * np.sqrt(width / np.mean(lengths**2))
 

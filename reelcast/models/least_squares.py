@@ -6,6 +6,7 @@ depends on others, as some film features always do.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -38,9 +39,65 @@ class Estimate(NamedTuple):
     p_value: float | None = None
 
 
+class Fit(ABC):
+    """The fit of the label on an intercept and the features in ``slots``.
+
+    ``coefficients`` has one entry per feature, 0 outside ``slots``. ``mean_leverage`` is the quadratic form
+    of the features' means in their inverse scatter.
+    """
+
+    moments: Moments
+    slots: list[int]
+    coefficients: np.ndarray
+    residual_squares: float
+    mean_leverage: float
+
+    @abstractmethod
+    def variance_factor(self, slot: int) -> float:
+        """The slot's diagonal entry of the inverse scatter."""
+
+    @abstractmethod
+    def restricted(self, slots: Iterable[int]) -> "Fit":
+        """A new fit on some of the features."""
+
+    @abstractmethod
+    def weakest_first(self) -> Iterator[tuple[int, float]]:
+        """The slot with the largest p-value and that value, then the same for the fit without it, and so on."""
+
+    @property
+    def intercept(self) -> float:
+        return float(self.moments.mean[-1] - self.moments.mean[:-1] @ self.coefficients)
+
+    @property
+    def residual_df(self) -> int:
+        return self.moments.count - len(self.slots) - 1
+
+    @cached_property
+    def residual_variance(self) -> float | None:
+        """None if the fit is perfect or has no degree of freedom left."""
+        squares, total = self.residual_squares, self.moments.squares[-1]
+        if self.residual_df == 0 or total == 0 or squares < _PERFECT_BELOW * total:
+            return None
+        return squares / self.residual_df
+
+    def estimate(self, slot: int) -> Estimate:
+        return self._judged(float(self.coefficients[slot]), self.variance_factor(slot))
+
+    def intercept_estimate(self) -> Estimate:
+        return self._judged(self.intercept, 1 / self.moments.count + self.mean_leverage)
+
+    def _judged(self, coefficient: float, variance_factor: float) -> Estimate:
+        if self.residual_variance is None:
+            return Estimate(coefficient)
+        std_error = float(np.sqrt(self.residual_variance * variance_factor))
+        t_value = coefficient / std_error
+        p_value = two_sided_p(t_value, self.residual_df)
+        return Estimate(coefficient, std_error, t_value, p_value if p_value >= SMALLEST_P_VALUE else 0.0)
+
+
 @dataclass(frozen=True, eq=False)
-class LinearFit:
-    """The fit of the label on an intercept and the features in ``slots``, whose scatter ``inverse`` inverts."""
+class LinearFit(Fit):
+    """A fit whose pairwise moments, and the ``inverse`` of its features' scatter, are small enough to hold."""
 
     moments: Moments
     slots: list[int]
@@ -69,7 +126,7 @@ class LinearFit:
 
     @cached_property
     def coefficients(self) -> np.ndarray:
-        """One per feature, 0 outside ``slots``. A second solve takes out the rounding error of the first."""
+        """A second solve takes out the rounding error of the first."""
         scatter = self.moments.scatter
         coefficients = np.zeros(len(scatter) - 1)
         for _ in range(2):
@@ -78,20 +135,19 @@ class LinearFit:
         return coefficients
 
     @property
-    def intercept(self) -> float:
-        return float(self.moments.mean[-1] - self.moments.mean[:-1] @ self.coefficients)
+    def residual_squares(self) -> float:
+        return self.mean_squared_error(self.moments) * self.moments.count
 
     @property
-    def residual_df(self) -> int:
-        return self.moments.count - len(self.slots) - 1
+    def mean_leverage(self) -> float:
+        mean = self.moments.mean[self.slots]
+        return mean @ self.inverse @ mean
 
-    @cached_property
-    def residual_variance(self) -> float | None:
-        """None if the fit is perfect or has no degree of freedom left."""
-        squares, total = self.mean_squared_error(self.moments) * self.moments.count, self.moments.squares[-1]
-        if self.residual_df == 0 or total == 0 or squares < _PERFECT_BELOW * total:
-            return None
-        return squares / self.residual_df
+    def variance_factor(self, slot: int) -> float:
+        return self.inverse.diagonal()[self.slots.index(slot)]
+
+    def restricted(self, slots: Iterable[int]) -> "LinearFit":
+        return LinearFit.of(self.moments, slots)
 
     def mean_squared_error(self, rows: Moments) -> float:
         """The error on any rows, held-out ones too, from their moments alone."""
@@ -100,10 +156,9 @@ class LinearFit:
         return float(max(contrast @ rows.scatter @ contrast, 0.0) / rows.count + bias**2)
 
     def weakest_first(self) -> Iterator[tuple[int, float]]:
-        """The slot with the largest p-value and that value, then the same for the fit without it, and so on.
+        """Leaving out a feature subtracts one outer product from the inverse.
 
-        Leaving out a feature subtracts one outer product from the inverse. Only the columns that are
-        needed are brought up to date, so a step costs far less than a new fit.
+        Only the columns that are needed are brought up to date, so a step costs far less than a new fit.
         """
         if self.residual_variance is None:
             return
@@ -112,7 +167,7 @@ class LinearFit:
         remaining, updates = list(range(len(self.slots))), np.zeros_like(self.inverse)
         for step in range(len(self.slots)):
             losses = coefficients[remaining] ** 2 / factors[remaining]
-            weakest = remaining.pop(np.argmax(losses <= losses.min() * (1 + _TIE_WITHIN)))
+            weakest = remaining.pop(first_weakest(losses))
             loss, degrees = coefficients[weakest] ** 2 / factors[weakest], self.residual_df + step
             yield self.slots[weakest], two_sided_p(math.sqrt(loss * degrees / squares), degrees)
 
@@ -122,18 +177,7 @@ class LinearFit:
             factors -= updates[step] ** 2
             squares += loss
 
-    def estimate(self, slot: int) -> Estimate:
-        position = self.slots.index(slot)
-        return self._judged(float(self.coefficients[slot]), self.inverse[position, position])
-
-    def intercept_estimate(self) -> Estimate:
-        mean = self.moments.mean[self.slots]
-        return self._judged(self.intercept, 1 / self.moments.count + mean @ self.inverse @ mean)
 
-    def _judged(self, coefficient: float, variance_factor: float) -> Estimate:
-        if self.residual_variance is None:
-            return Estimate(coefficient)
-        std_error = float(np.sqrt(self.residual_variance * variance_factor))
-        t_value = coefficient / std_error
-        p_value = two_sided_p(t_value, self.residual_df)
-        return Estimate(coefficient, std_error, t_value, p_value if p_value >= SMALLEST_P_VALUE else 0.0)
+def first_weakest(losses: np.ndarray) -> int:
+    """The position of the feature whose removal adds the least squared error; of tied ones, the first."""
+    return int(np.argmax(losses <= losses.min() * (1 + _TIE_WITHIN)))

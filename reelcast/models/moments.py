@@ -41,8 +41,8 @@ class Moments:
         return np.sqrt(self.squares / max(self.count - 1, 1))
 
     def reordered(self, order: Sequence[int]) -> "Moments":
-        """Pairwise moments with their columns in another order."""
-        scatter = self.scatter[np.ix_(order, order)]
+        """The same moments with their columns in another order."""
+        scatter = self.scatter[np.ix_(*[order] * self.scatter.ndim)]
         return Moments(self.count, self.mean[order], scatter, self.low[order], self.high[order])
 
 
@@ -108,34 +108,61 @@ def pairwise_moments(frame: DataFrame, vector: str) -> Moments | None:
     return replace(single, scatter=scatter)
 
 
-def flagged_moments(frame: DataFrame, vector: str, flags: str, n_flags: int) -> Moments | None:
-    """Pairwise moments of a dense vector followed by 0/1 flags, of which a row lists those it sets, in order.
+@dataclass(frozen=True, eq=False)
+class FlagSummary:
+    """A dense vector's pairwise moments, how many rows set each 0/1 flag, and the scatter ``across`` the two.
 
-    Flags are many and nearly all 0. Their part follows from the mean vector per flag and from how often
-    two flags meet, so a row costs only as much as the flags it sets.
+    Flags are many and nearly all 0. A row lists those it sets, in order, and costs only as much as they do.
     """
-    each_flag = frame.select(vector, flags, F.posexplode(flags).alias("position", "flag"))
+
+    dense: Moments
+    counts: np.ndarray
+    across: np.ndarray
+
+    @classmethod
+    def of(cls, frame: DataFrame, vector: str, flags: str, n_flags: int) -> "FlagSummary | None":
+        by_flag = frame.select(vector, F.explode(flags).alias("flag")).groupBy("flag")
+        dense, means = run_concurrently(
+            frame.sparkSession,
+            lambda: pairwise_moments(frame, vector),
+            by_flag.agg(F.count("*"), Summarizer.mean(F.col(vector))).collect,
+        )
+        if dense is None:
+            return None
+        counts, across = np.zeros(n_flags), np.zeros((n_flags, len(dense.mean)))
+        for flag, count, mean in means:
+            counts[flag], across[flag] = count, count * (mean.toArray() - dense.mean)
+        return cls(dense, counts, across)
+
+    def single(self) -> Moments:
+        """The moments of each column by itself: the vector's entries, then the flags."""
+        dense, counts = self.dense, self.counts
+        return Moments(
+            dense.count,
+            np.append(dense.mean, counts / dense.count),
+            np.append(dense.squares, counts - counts * (counts / dense.count)),
+            np.append(dense.low, counts == dense.count),
+            np.append(dense.high, counts > 0),
+        )
+
+
+def flag_meetings(frame: DataFrame, flags: str) -> DataFrame:
+    """Rows of ``(flag, other, count)`` for the flags that some row sets together, with ``flag <= other``."""
+    each_flag = frame.select(flags, F.posexplode(flags).alias("position", "flag"))
     from_here_on = F.explode(F.slice(flags, F.col("position") + 1, F.size(flags)))
-    dense, means, meetings = run_concurrently(
-        frame.sparkSession,
-        lambda: pairwise_moments(frame, vector),
-        each_flag.groupBy("flag").agg(Summarizer.mean(F.col(vector))).collect,
-        each_flag.select("flag", from_here_on.alias("other")).groupBy("flag", "other").count().toArrow,
+    return each_flag.select("flag", from_here_on.alias("other")).groupBy("flag", "other").count()
+
+
+def flagged_moments(frame: DataFrame, vector: str, flags: str, n_flags: int) -> Moments | None:
+    """Pairwise moments of a dense vector followed by so few flags that their square fits in memory."""
+    summary, meetings = run_concurrently(
+        frame.sparkSession, lambda: FlagSummary.of(frame, vector, flags, n_flags), flag_meetings(frame, flags).toArrow
     )
-    if dense is None:
+    if summary is None:
         return None
-
     together = np.zeros((n_flags, n_flags))
     first, second, times = (column.to_numpy() for column in meetings.columns)
     together[first, second] = together[second, first] = times
-    counts = together.diagonal()
-    across = np.zeros((n_flags, len(dense.mean)))
-    for flag, mean in means:
-        across[flag] = counts[flag] * (mean.toArray() - dense.mean)
-    return Moments(
-        dense.count,
-        np.append(dense.mean, counts / dense.count),
-        np.block([[dense.scatter, across.T], [across, together - np.outer(counts, counts / dense.count)]]),
-        np.append(dense.low, counts == dense.count),
-        np.append(dense.high, counts > 0),
-    )
+    together -= np.outer(summary.counts, summary.counts / summary.dense.count)
+    scatter = np.block([[summary.dense.scatter, summary.across.T], [summary.across, together]])
+    return replace(summary.single(), scatter=scatter)

@@ -1,5 +1,6 @@
 """A trained booster together with everything it needs to score raw films."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,14 +25,16 @@ def with_revenue(vectors: DataFrame, model: Model, name: str = "revenue") -> Dat
 @dataclass(frozen=True)
 class Predictor:
     features: FittedFeatures
+    leading_features: Sequence[str]
     slots: list[int]
     booster: Booster
 
     @staticmethod
-    def save(store: Store, slots: list[int], booster: Booster) -> None:
+    def save(store: Store, leading_features: Sequence[str], slots: list[int], booster: Booster) -> None:
         """Tie the booster to the current fitted features of ``store``; a later fit would number them otherwise."""
         state = store.current(STATE).path.removeprefix(store.root)
-        manifest = small_frame(store.spark, [(state, slots)], "fitted_features string, slots array<int>")
+        schema = "fitted_features string, leading_features array<string>, slots array<int>"
+        manifest = small_frame(store.spark, [(state, leading_features, slots)], schema)
         with store.new_version(_NAME) as path:
             run_concurrently(
                 store.spark, lambda: booster.save(f"{path}/booster"), lambda: manifest.write.parquet(f"{path}/manifest")
@@ -40,12 +43,15 @@ class Predictor:
     @classmethod
     def load(cls, store: Store) -> "Predictor":
         spark, path = store.spark, store.current(_NAME).path
-        state, slots = spark.read.parquet(f"{path}/manifest").first()
+        state, leading_features, slots = spark.read.parquet(f"{path}/manifest").first()
         features, booster = run_concurrently(
             spark, lambda: FittedFeatures.load(spark, store.root + state), lambda: Booster.load(f"{path}/booster")
         )
-        return cls(features, slots, booster)
+        return cls(features, tuple(leading_features), slots, booster)
 
     def score(self, profiles: DataFrame) -> DataFrame:
         """Each film profile's feature vector and predicted ``revenue``."""
-        return with_revenue(self.features.transform(profiles).vectors(self.slots), self.booster)
+        matrix = self.features.transform(profiles)
+        if matrix.leading_features != self.leading_features:
+            raise ValueError("the rating tables have other numeric columns than when the predictor was trained")
+        return with_revenue(matrix.vectors(self.slots), self.booster)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelcast.concurrency import map_concurrently
 from reelcast.models import boosting
-from reelcast.models.boosting import BoosterSettings
+from reelcast.models.boosting import Booster, BoosterSettings
 from reelcast.models.dataset import Dataset
 from reelcast.operators.frames import only_split, small_frame
 from reelcast.sources.store import Store
@@ -50,8 +50,7 @@ class FoldRun:
         self._store.write(_ATTEMPTS, small_frame(self._store.spark, zip(folds), "fold int"))
         number = self._store.current(_ATTEMPTS).number
 
-        def train(fold: int) -> None:
-            booster = boosting.fit(self._data, self._settings, fold)
+        def save(fold: int, booster: Booster) -> None:
             predictions = booster.predict(only_split(self._data.rows, "test"), "prediction").select(
                 "id", F.lit(fold).alias("fold"), F.lit(number).alias("attempt"), "prediction"
             )
@@ -59,7 +58,12 @@ class FoldRun:
                 booster.save(f"{path}/model")
                 predictions.write.parquet(f"{path}/predictions")
 
-        map_concurrently(self._store.spark, train, folds, boosting.fits_at_once(self._data))
+        # Folds are saved as soon as their team is done. On large tables a team is one fold.
+        size = boosting.team_size(self._data)
+        for start in range(0, len(folds), size):
+            team = folds[start : start + size]
+            boosters = boosting.fit_folds(self._data, self._settings, team)
+            map_concurrently(self._store.spark, lambda trained: save(*trained), zip(team, boosters))
 
     def predictions(self) -> DataFrame:
         """Rows of ``(id, fold, attempt, prediction)`` for the test films, from the folds finished by now."""

@@ -3,8 +3,11 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from reelcast.models.moments import Moments
+from reelcast.operators.frames import constant
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,5 +33,10 @@ class Scaler:
     def identity(cls, width: int) -> "Scaler":
         return cls(np.zeros(width), np.ones(width))
 
+    def of_arrays(self, arrays: Column) -> Column:
+        """The same scaling as a column expression, which stays in the JVM."""
+        mean, std = (constant(values.tolist(), "array<double>") for values in (self.mean, self.std))
+        return F.transform(arrays, lambda value, slot: F.coalesce(F.try_divide(value - mean[slot], std[slot]), F.lit(0.0)))
+
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         return np.divide(rows - self.mean, self.std, out=np.zeros(rows.shape), where=self.std > 0)

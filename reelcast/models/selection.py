@@ -7,9 +7,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelcast.features.matrix import DENSE_FEATURES, FeatureMatrix
-from reelcast.models.least_squares import LinearFit
+from reelcast.features.matrix import FeatureMatrix
+from reelcast.models import symmetric
+from reelcast.models.least_squares import Fit, LinearFit
 from reelcast.models.moments import flagged_moments
+from reelcast.models.wide_fit import Correlations, WideFit
 from reelcast.operators.encoding import with_vector
 
 
@@ -32,19 +34,23 @@ class Selection:
         return [slot for slot, verdict in enumerate(self.verdicts) if verdict.status == "selected"]
 
 
-def fit_all_features(matrix: FeatureMatrix) -> LinearFit | None:
-    """Least squares over all labelled films, or None if there are none."""
-    matrix.require_model_width()
-    labelled = with_vector(matrix.rows.where(F.isnotnull("label")), [*DENSE_FEATURES, "label"])
-    moments = flagged_moments(labelled, "features", "indicator_slots", matrix.n_indicators)
-    if moments is None:
-        return None
+def fit_all_features(matrix: FeatureMatrix) -> Fit | None:
+    """Least squares over all labelled films, or None if there are none.
+
+    The features' scatter is collected only if it is no larger than a panel. Otherwise it stays in Spark.
+    """
+    labelled = with_vector(matrix.rows.where(F.isnotnull("label")), [*matrix.dense_features, "label"])
+    columns = (labelled, "features", "indicator_slots", matrix.n_indicators)
     label_slot = matrix.width
-    in_slot_order = np.argsort([*matrix.dense_slots, label_slot, *matrix.indicator_range])
-    return LinearFit.of(moments.reordered(in_slot_order))
+    slots = np.array([*matrix.dense_slots, label_slot, *matrix.indicator_range], np.int32)
+    if len(slots) ** 2 <= symmetric.PANEL_NUMBERS:
+        moments = flagged_moments(*columns)
+        return moments and LinearFit.of(moments.reordered(np.argsort(slots)))
+    correlations = Correlations.of(*columns, slots)
+    return correlations and WideFit(correlations)
 
 
-def screen(fit: LinearFit | None, width: int) -> list[str]:
+def screen(fit: Fit | None, width: int) -> list[str]:
     """Per feature: 'kept' if it takes part in ``fit``, or else why not, 'constant' or 'dependent'."""
     if fit is None:
         return ["constant"] * width
@@ -52,7 +58,7 @@ def screen(fit: LinearFit | None, width: int) -> list[str]:
     return ["kept" if slot in kept else "dependent" if varies[slot] else "constant" for slot in range(width)]
 
 
-def eliminate_backward(fit: LinearFit | None, width: int, significance: float = 0.05) -> Selection:
+def eliminate_backward(fit: Fit | None, width: int, significance: float = 0.05) -> Selection:
     """Remove the least significant feature and fit again, until no p-value lies above ``significance``."""
     verdicts = [Verdict(status) for status in screen(fit, width)]
     if fit is None:
@@ -60,7 +66,7 @@ def eliminate_backward(fit: LinearFit | None, width: int, significance: float =
     removals = takewhile(lambda removal: removal[1] > significance, fit.weakest_first())
     for step, (slot, p_value) in enumerate(removals, start=1):
         verdicts[slot] = Verdict("eliminated", step, p_value)
-    last_fit = LinearFit.of(fit.moments, [slot for slot in fit.slots if verdicts[slot].status == "kept"])
+    last_fit = fit.restricted([slot for slot in fit.slots if verdicts[slot].status == "kept"])
     for slot in last_fit.slots:
         verdicts[slot] = Verdict("selected", None, last_fit.estimate(slot).p_value)
     return Selection(verdicts)

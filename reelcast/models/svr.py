@@ -7,13 +7,15 @@ than a single fit does. The mapped vectors are long and cheap to make, and are n
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
 from reelcast.models.batches import map_to_numbers, sum_batches
@@ -25,22 +27,26 @@ from reelcast.models.moments import vector_moments
 from reelcast.models.scaling import Scaler
 
 _ROWS_PER_TASK = 250
-_MAX_PASSES = 60
-_TOLERANCE = 1e-4
 
-# The corners of the loss are rounded over this distance to each side, which gives it a gradient.
-_SMOOTHING = 0.1
+# The parts of the labelled rows, as one model sees them.
+_LEARNED, _HELD_OUT = range(2)
 
 
 @dataclass(frozen=True)
 class SvrSettings:
-    """More ``frequencies`` approximate the kernel better. By default there are two per feature, from 256 to 1024."""
+    """More ``frequencies`` approximate the kernel better.
+
+    The corners of the loss are rounded over ``smoothing`` to each side, which gives it a gradient. A fit goes
+    on, for as many passes as it takes, until a step promises less than the share ``tolerance`` of the loss.
+    """
 
     cost: float
     gamma: float
     epsilon: float = 0.1
     standardize: bool = True
-    frequencies: int | None = None
+    frequencies: int = 256
+    smoothing: float = 0.1
+    tolerance: float = 1e-4
     seed: int = 2019
 
 
@@ -75,45 +81,60 @@ def fit_folds(data: Dataset, settings: SvrSettings, folds: Sequence[int | None])
 
 def validation_errors(data: Dataset, trials: Sequence[tuple[SvrSettings, int]]) -> list[float]:
     """For each pair of settings and fold, the fold's mean squared error."""
-    return [errors.valid_mse for errors in evaluate(data, fit(data, [Trial(*trial) for trial in trials]))]
+    with _numeric_rows(data) as rows:
+        models = _fit(data, rows, [Trial(*trial) for trial in trials])
+        sums = _sum_per_model(rows, models, _squared_error, 1, [_HELD_OUT])
+    return [total.item() / data.labels.valid(fold).count for total, (_, fold) in zip(sums, trials)]
+
+
+def errors(data: Dataset, trials: Sequence[Trial]) -> list[Errors]:
+    """Each trial's mean squared error on the rows it learns from and on its fold, which must have rows."""
+    with _numeric_rows(data) as rows:
+        sums = _sum_per_model(rows, _fit(data, rows, trials), _squared_error, 1, [_LEARNED, _HELD_OUT])
+    return [
+        Errors(train.item() / data.labels.train(fold, step).count, valid.item() / data.labels.valid(fold).count)
+        for (train, valid), (_, fold, step) in zip(sums, trials)
+    ]
 
 
 def fit(data: Dataset, trials: Sequence[Trial]) -> list[KernelRegressor]:
     """Fit trials with equally many frequencies in shared passes. Each is scaled by the rows it learns from."""
+    with _numeric_rows(data) as rows:
+        return _fit(data, rows, trials)
+
+
+@contextmanager
+def _numeric_rows(data: Dataset) -> Iterator[DataFrame]:
+    """The labelled rows, read once, dealt over the cores and kept for all passes."""
+    rows = data.labelled.select("id", vector_to_array("features").alias("features"), "label", *CELL_KEY)
+    n_tasks = min(data.n_tasks(_ROWS_PER_TASK), data.spark.sparkContext.defaultParallelism)
+    few_splits = rows.rdd.getNumPartitions() < n_tasks
+    rows = rows.repartition(n_tasks, "id") if few_splits else rows.coalesce(data.n_tasks(_ROWS_PER_TASK))
+    rows = rows.drop("id").persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _fit(data: Dataset, rows: DataFrame, trials: Sequence[Trial]) -> list[KernelRegressor]:
     if not trials:
         return []
-    rows = _numeric_rows(data)
-    models = _untrained(data, trials)
+    models = _untrained(data, rows, trials)
     descents = _descents(data, rows, models)
-    for _ in range(_MAX_PASSES):
-        going = [(replace(model, weights=way.trial), way) for model, way in zip(models, descents) if not way.done]
-        if not going:
-            break
-        sums = _sum_per_model(rows, [model for model, _ in going], _loss_and_gradient, len(models[0].weights) + 1)
+    while going := [(replace(model, weights=way.trial), way) for model, way in zip(models, descents) if not way.done]:
+        length = len(models[0].weights) + 1
+        sums = _sum_per_model(rows, [model for model, _ in going], _loss_and_gradient, length, [_LEARNED])[:, 0]
         for (model, way), (loss, gradient) in zip(going, zip(sums[:, 0], sums[:, 1:])):
             cost, penalised = model.trial.settings.cost, np.append(model.weights[:-1], 0.0)
             way.report(penalised @ penalised / 2 + cost * loss, penalised + cost * gradient)
     return [replace(model, weights=way.point) for model, way in zip(models, descents)]
 
 
-def evaluate(data: Dataset, models: Sequence[KernelRegressor]) -> list[Errors]:
-    """Each model's mean squared error on the rows it learned from and on its fold, which must have rows."""
-    if not models:
-        return []
-    rows = _numeric_rows(data)
-    train, valid = (_sum_per_model(rows, models, _squared_error, 1, held_out)[:, 0] for held_out in (False, True))
-    train /= [data.labels.train(model.trial.fold, model.trial.curve_step).count for model in models]
-    valid /= [data.labels.valid(model.trial.fold).count for model in models]
-    return list(map(Errors, train.tolist(), valid.tolist()))
-
-
-def _numeric_rows(data: Dataset) -> DataFrame:
-    return data.labelled.coalesce(data.n_tasks(_ROWS_PER_TASK)).select(vector_to_array("features"), "label", *CELL_KEY)
-
-
-def _untrained(data: Dataset, trials: Sequence[Trial]) -> list[KernelRegressor]:
+def _untrained(data: Dataset, rows: DataFrame, trials: Sequence[Trial]) -> list[KernelRegressor]:
     """Models that predict the mean label. Trials that differ only in cost share one kernel map."""
-    features = FoldMoments(vector_moments(data.labelled, "features", CELL_KEY))
+    vectors = rows.withColumn("features", array_to_vector("features"))
+    features = FoldMoments(vector_moments(vectors, "features", CELL_KEY))
     shared_directions = cache(random_directions)
 
     @cache
@@ -121,7 +142,7 @@ def _untrained(data: Dataset, trials: Sequence[Trial]) -> list[KernelRegressor]:
         moments = features.train(fold, curve_step)
         width = len(moments.mean)
         scaler = Scaler.of(moments) if settings.standardize else Scaler.identity(width)
-        directions = shared_directions(width, settings.frequencies or min(max(2 * width, 256), 1024), settings.seed)
+        directions = shared_directions(width, settings.frequencies, settings.seed)
         return KernelMap(scaler, directions, settings.gamma)
 
     models = []
@@ -149,11 +170,11 @@ def _descents(data: Dataset, rows: DataFrame, models: Sequence[KernelRegressor])
     spectra = dict(zip(kernels, map(np.linalg.eigh, second_moments)))
 
     def descent(model: KernelRegressor) -> Descent:
-        labels = data.labels.train(model.trial.fold, model.trial.curve_step)
+        settings, labels = model.trial.settings, data.labels.train(model.trial.fold, model.trial.curve_step)
         strengths, axes = spectra[model.kernel.gamma]
         # An absolute error curves, on average, in inverse proportion to the spread of the residuals.
-        curvature = 1 + model.trial.settings.cost * labels.count * abs(strengths) / (labels.sample_std + _SMOOTHING)
-        return Descent(model.weights, lambda gradient: axes @ (gradient @ axes / curvature), _TOLERANCE)
+        curvature = 1 + settings.cost * labels.count * abs(strengths) / (labels.sample_std + settings.smoothing)
+        return Descent(model.weights, lambda gradient: axes @ (gradient @ axes / curvature), settings.tolerance)
 
     return list(map(descent, models))
 
@@ -163,30 +184,30 @@ def _sum_per_model(
     models: Sequence[KernelRegressor],
     term: Callable[[SvrSettings, np.ndarray, np.ndarray], np.ndarray],
     length: int,
-    held_out: bool = False,
+    parts: Sequence[int],
 ) -> np.ndarray:
-    """Sum ``term(settings, mapped rows, residuals)`` over each model's training rows or held-out fold."""
-    sharing = defaultdict(list)
+    """Per model and part of its rows, the sum of ``term(settings, mapped rows, residuals)``, from one pass."""
+    sharing, shape = defaultdict(list), (len(models), len(parts), length)
     for index, model in enumerate(models):
         sharing[model.kernel, model.trial.fold, model.trial.curve_step].append((index, model))
 
     def terms(features: np.ndarray, labels: np.ndarray, folds: np.ndarray, curve_steps: np.ndarray) -> np.ndarray:
-        sums = np.zeros((len(models), length))
-        for (kernel, fold, curve_step), members in sharing.items():
-            chosen = folds == fold if held_out else (folds != fold) & (curve_steps <= curve_step)
+        sums = np.zeros(shape)
+        for ((kernel, fold, curve_step), members), (place, part) in product(sharing.items(), enumerate(parts)):
+            chosen = folds == fold if part == _HELD_OUT else (folds != fold) & (curve_steps <= curve_step)
             mapped = kernel(features[chosen])
             for index, model in members:
                 residuals = labels[chosen] - model.weights[-1] - mapped @ model.weights[:-1].astype(mapped.dtype)
-                sums[index] = term(model.trial.settings, mapped, residuals)
+                sums[index, place] = term(model.trial.settings, mapped, residuals)
         return sums
 
-    return sum_batches(rows, terms, (len(models), length))
+    return sum_batches(rows, terms, shape) if models else np.zeros(shape)
 
 
 def _loss_and_gradient(settings: SvrSettings, mapped: np.ndarray, residuals: np.ndarray) -> np.ndarray:
     excess = np.array([residuals, -residuals]) - settings.epsilon
-    slopes = np.clip((excess + _SMOOTHING) / (2 * _SMOOTHING), 0, 1)
-    loss = np.sum(slopes * (excess + _SMOOTHING * (1 - slopes)))
+    slopes = np.clip((excess + settings.smoothing) / (2 * settings.smoothing), 0, 1)
+    loss = np.sum(slopes * (excess + settings.smoothing * (1 - slopes)))
     pull = slopes[1] - slopes[0]
     return np.concatenate([[loss], pull.astype(mapped.dtype) @ mapped, [pull.sum()]])
 

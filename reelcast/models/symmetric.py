@@ -1,0 +1,75 @@
+"""A symmetric matrix that is too large for one machine, kept as a Spark table of its rows."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from reelcast.sources.workspace import materialize
+
+# A row lists the ``columns`` of its ``numbers``, or has all of them if that list is null.
+ROW_SCHEMA = "row int, columns array<int>, numbers array<double>"
+
+# No more numbers than this are held outside the executors, once for fetched rows and once for pending updates.
+PANEL_NUMBERS = 2**22
+
+
+class SymmetricTable:
+    """Takes rank-one updates, which are gathered into a panel and then applied to all rows in one Spark pass."""
+
+    def __init__(self, rows: DataFrame, size: int):
+        self._rows, self._size = rows, size
+        self._panel = max(PANEL_NUMBERS // size, 1)
+        self._fetched: dict[int, np.ndarray] = {}
+        self._vectors, self._weights = np.empty((self._panel, size)), []
+        self._discarded: list[int] = []
+
+    def row(self, row: int, likely_next: Callable[[], Sequence[int]] = tuple) -> np.ndarray:
+        """A row as it is now. If it has to be fetched, a panel of the ``likely_next`` rows comes along."""
+        if row not in self._fetched:
+            wanted = self._rows.where(_among([row, *likely_next()[: self._panel - 1]]))
+            self._fetched = {}
+            for batch in wanted.toArrow().to_batches():
+                self._fetched |= zip(batch["row"].to_pylist(), _dense(batch, self._size))
+        pending = self._vectors[: len(self._weights)]
+        return self._fetched[row] - (pending[:, row] * self._weights) @ pending
+
+    def discard(self, rows: Iterable[int]) -> None:
+        """These rows will not be asked for again, so later passes can leave them out."""
+        self._discarded.extend(rows)
+
+    def subtract(self, vector: np.ndarray, weight: float) -> None:
+        """Subtract ``weight`` times the outer product of ``vector`` with itself."""
+        self._vectors[len(self._weights)] = vector
+        self._weights.append(weight)
+        if len(self._weights) == self._panel:
+            self._apply_panel()
+
+    def _apply_panel(self) -> None:
+        vectors, weights, size, panel = self._vectors, np.array(self._weights), self._size, self._panel
+
+        def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch.slice(start, panel) for batch in batches for start in range(0, len(batch), panel)):
+                numbers = _dense(block, size) - (vectors[:, block["row"].to_numpy()].T * weights) @ vectors
+                every_column = pa.nulls(len(block), block["columns"].type)
+                yield pa.record_batch([block["row"], every_column, list(numbers)], block.schema.names)
+
+        remaining = self._rows.where(f"NOT {_among([-1, *self._discarded])}")
+        # Sparse rows take far less room than the dense ones that they become, so their files suggest too few tasks.
+        n_tasks = min(size // panel, remaining.sparkSession.sparkContext.defaultParallelism)
+        if remaining.rdd.getNumPartitions() < n_tasks:
+            remaining = remaining.repartition(n_tasks, "row")
+        self._rows = materialize(remaining.mapInArrow(updated, ROW_SCHEMA))
+        self._fetched, self._weights, self._discarded = {}, [], []
+
+
+def _among(rows: Iterable[int]) -> str:
+    return f"row IN ({', '.join(map(str, rows))})"
+
+
+def _dense(batch: pa.RecordBatch, size: int) -> np.ndarray:
+    matrix = np.zeros((len(batch), size))
+    for row, columns, numbers in zip(matrix, batch["columns"], batch["numbers"]):
+        row[columns.values.to_numpy() if columns.is_valid else slice(None)] = numbers.values.to_numpy()
+    return matrix

@@ -23,6 +23,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, whatever it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """An array or map literal. ``lit`` would make several calls to the JVM for each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -57,7 +62,8 @@ def only_split(frame: DataFrame, split: str) -> DataFrame:
 
 def null_non_finite(frame: DataFrame) -> DataFrame:
     """Null in place of NaN and infinities in every double column."""
-    return frame.withColumns({name: finite(F.col(name)) for name, kind in frame.dtypes if kind == "double"})
+    doubles = (name for name, kind in frame.dtypes if kind == "double")
+    return frame.withColumns({name: finite(F.col(quoted(name))) for name in doubles})
 
 
 def zero_non_finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,10 +72,11 @@ def zero_non_finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     def zeroed(name: str, kind: str) -> str:
         # Testing only the doubles keeps the generated code of a wide frame short enough for the JIT.
         if kind == "double":
-            return f"if(abs(`{name}`) < double('inf'), `{name}`, 0D) AS `{name}`"
-        return f"coalesce(double(`{name}`), 0D) AS `{name}`"
+            return f"if(abs({name}) < double('inf'), {name}, 0D) AS {name}"
+        return f"coalesce(double({name}), 0D) AS {name}"
 
-    return frame.selectExpr(*[zeroed(name, kind) if name in columns else f"`{name}`" for name, kind in frame.dtypes])
+    terms = (zeroed(quoted(name), kind) if name in columns else quoted(name) for name, kind in frame.dtypes)
+    return frame.selectExpr(*terms)
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -99,7 +106,7 @@ def with_row_statistics(
     ones = F.lit(0) if flags_set is None else flags_set
     mean = F.col("mean_samp")
     # Spelled out term by term, these sums would make the stage's generated method too long for the JIT.
-    values = F.expr(f"array({', '.join(f'`{name}`' for name in columns)})")
+    values = F.expr(f"array({', '.join(map(quoted, columns))})")
     total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value) + ones
     squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + (value - mean) ** 2)
     squares += ones * (1 - mean) ** 2 + (n_flags - ones) * mean**2

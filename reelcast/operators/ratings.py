@@ -3,12 +3,13 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.operators.frames import named
+from reelcast.operators.frames import named, quoted
 from reelcast.operators.groups import group_means
 from reelcast.operators.joins import join_lookup, join_matches
+from reelcast.sources.schemas import SIDE_PREFIX
 
 RATING_KEY = ["split", "imdb_id"]
 PEER_KEY = ["release_year", "original_language"]
@@ -20,13 +21,13 @@ MEASURES = list(DEFAULTS)
 
 def resolve(ratings: DataFrame) -> DataFrame:
     """One row per key: 'matched' with its values if all its rows agree, else 'conflict' without."""
-    n_rows = F.count("*")
+    n_rows, measures = F.count("*"), _measures(ratings)
     agreements = (
-        (F.count(name) == 0) | ((F.count(name) == n_rows) & (F.min(name) == F.max(name))) for name in MEASURES
+        (F.count(own) == 0) | ((F.count(own) == n_rows) & (F.min(own) == F.max(own))) for own in measures.values()
     )
     agreed = reduce(and_, agreements)
     return _keyed(ratings).groupBy(*RATING_KEY).agg(
-        *named({name: F.when(agreed, F.min(name)) for name in MEASURES}),
+        *named({name: F.when(agreed, F.min(own)) for name, own in measures.items()}),
         F.when(agreed, "matched").otherwise("conflict").alias("rating_status"),
     )
 
@@ -48,7 +49,7 @@ def attach_all(films: DataFrame, ratings: DataFrame) -> DataFrame:
 def conflicting_versions(ratings: DataFrame) -> DataFrame:
     """What to quarantine: each distinct row, with its ``copies``, of the keys whose rows differ."""
     status = resolve(ratings).select(*RATING_KEY, "rating_status")
-    versions = _versions(ratings).withColumn("_version", F.xxhash64(*MEASURES))
+    versions = _versions(ratings).withColumn("_version", F.xxhash64(*_measures(ratings).values()))
     judged = join_lookup(versions, status, RATING_KEY, spread_by="_version")
     return judged.where(F.col("rating_status") == "conflict").drop("rating_status", "_version")
 
@@ -98,9 +99,14 @@ def fill_defaults(films: DataFrame) -> DataFrame:
     return films.fillna(DEFAULTS)
 
 
+def _measures(ratings: DataFrame) -> dict[str, Column]:
+    """The columns that decide whether two rows agree: rating, votes and any side columns."""
+    return {name: F.col(quoted(name)) for name in ratings.columns if name in MEASURES or name.startswith(SIDE_PREFIX)}
+
+
 def _keyed(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("imdb_id").isNotNull())
 
 
 def _versions(ratings: DataFrame) -> DataFrame:
-    return _keyed(ratings).groupBy(*RATING_KEY, *MEASURES).agg(F.count("*").alias("copies"))
+    return _keyed(ratings).groupBy(*RATING_KEY, *_measures(ratings).values()).agg(F.count("*").alias("copies"))

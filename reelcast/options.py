@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from reelcast.operators.vocabulary import MIN_TRAIN_MENTIONS
 
+# Fewer shrunk trees than this hardly move a booster from the mean label.
+MIN_ROUNDS = 10
+
 
 @dataclass(frozen=True)
 class Options:
@@ -16,6 +19,7 @@ class Options:
         stack_rounds: the trees of the second-level booster, whose search takes 600 fits.
         min_train_mentions: how often training films must mention a name for it to become a feature.
         impute_from_peers: fill missing ratings from films of the same year and language before using constants.
+        use_corrections: apply the table of hand corrections. Without this, none has to exist.
         significance: features are removed until no p-value lies above this.
     """
 
@@ -25,16 +29,21 @@ class Options:
     stack_rounds: int = 100
     min_train_mentions: int = MIN_TRAIN_MENTIONS
     impute_from_peers: bool = True
+    use_corrections: bool = True
     significance: float = 0.05
 
     def __post_init__(self) -> None:
-        if min(self.round_limit, self.patience, self.search_rounds, self.stack_rounds, self.min_train_mentions) < 1:
-            raise ValueError("every number of trees or mentions must be at least 1")
+        if min(self.round_limit, self.search_rounds, self.stack_rounds) < MIN_ROUNDS:
+            raise ValueError(f"every number of trees must be at least {MIN_ROUNDS}")
+        if min(self.patience, self.min_train_mentions) < 1:
+            raise ValueError("patience and min_train_mentions must be at least 1")
+        if self.patience >= self.round_limit:
+            raise ValueError("patience must be below round_limit, or boosting could never stop early")
         if not 0 <= self.significance <= 1:
             raise ValueError("significance must lie between 0 and 1")
 
 
 FULL = Options()
 
-# The same rows, folds and candidates with few trees, because each level of each tree is a Spark job.
-QUICK = Options(round_limit=15, patience=5, search_rounds=10, stack_rounds=3)
+# The same rows, folds and candidates with few trees, because each level of each round is a Spark job.
+QUICK = Options(round_limit=15, patience=5, search_rounds=MIN_ROUNDS, stack_rounds=MIN_ROUNDS)

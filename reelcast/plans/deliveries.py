@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.concurrency import run_concurrently
-from reelcast.features.fitted import STATE, FittedFeatures
+from reelcast.features.drift import compare_matrices
+from reelcast.features.fitted import STATE, FittedFeatures, fit_and_store, profiles_of
 from reelcast.features.profile import film_profiles
 from reelcast.models.predictor import Predictor, with_revenue
 from reelcast.operators import ratings, vocabulary
 from reelcast.operators.groups import latest_per_key
-from reelcast.options import QUICK, Options
+from reelcast.options import FULL, Options
 from reelcast.sources import deliveries
 from reelcast.sources.deliveries import VERSION_ORDER
 from reelcast.sources.inputs import Inputs, as_test_films
 from reelcast.sources.keyed_table import KeyedTable
-from reelcast.sources.schemas import FILMS, NAME_FAMILIES
+from reelcast.sources.schemas import FILM_KEY, FILMS, NAME_FAMILIES
 from reelcast.sources.store import Store
 from reelcast.sources.workspace import materialize
 from reelcast.study import Study
@@ -63,14 +64,41 @@ def refresh_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | Non
     return vocabulary.changed_counts(*counts.changes_since(counts.first_version))
 
 
+def refresh_feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
+) -> DataFrame:
+    """Bring the stored feature matrix and its fitted state up to date with the deliveries, and report what moved.
+
+    The report compares with the matrix before any delivery, which is kept under ``before_deliveries``. The
+    profiles of all films are stored too, so a refresh parses only the delivered ones. If no film has changed
+    since the last refresh into ``output_dir``, the matrix stays as it is and that refresh's report is returned.
+    """
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    earlier = Store(spark, store.path("before_deliveries"))
+    if not earlier.has("profiles"):
+        earlier.write("profiles", profiles_of(inputs.films_for_parsing(), inputs, options))
+    films, profiles = _merge_deliveries(inputs, store), earlier.read("profiles")
+    # Each report is filed under the version of the films that the matrix was brought up to.
+    refreshed = store.last_batch("feature_changes")
+    if refreshed is None or not films.changes_since(refreshed)[1].isEmpty():
+        delivered = as_test_films(films.changes_since(films.first_version)[1])
+        arrived = materialize(profiles_of(delivered, inputs, options))
+        merged = materialize(profiles.join(arrived, FILM_KEY, "left_anti").unionByName(arrived))
+        before, after = run_concurrently(
+            spark, lambda: fit_and_store(profiles, earlier, options), lambda: fit_and_store(merged, store, options)
+        )
+        store.append("feature_changes", compare_matrices(before, after), batch=films.last_version)
+    return store.read("feature_changes")
+
+
 def featurize_delivered_films(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
 ) -> DataFrame:
     """Write the features of the delivered films from saved fitted state, and return the fitted ones among them."""
     study = Study(spark, data_dir, output_dir, options)
     profiles, _ = run_concurrently(spark, lambda: _delivered_profiles(study), lambda: study.matrix)
     fitted = FittedFeatures.load(spark, study.store.current(STATE).path)
-    return study.store.write("delivered_features", fitted.transform(profiles).rows).select(
+    return study.store.write("delivered_features", fitted.transform(profiles).rows.drop("rating_source")).select(
         "id",
         F.col("release_year").cast("int"),
         *ratings.MEASURES,
@@ -82,7 +110,7 @@ def featurize_delivered_films(
 
 
 def score_delivered_films(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
 ) -> DataFrame:
     """Train and save a predictor, load it again, and write the predicted revenue of the delivered films.
 
@@ -121,4 +149,5 @@ def _merge_deliveries(inputs: Inputs, store: Store) -> KeyedTable:
 
 def _delivered_profiles(study: Study) -> DataFrame:
     films = as_test_films(_latest_records(study.inputs, study.store))
-    return materialize(film_profiles(films, ratings.resolve(study.inputs.ratings()), carry=_RECORD_KEY))
+    resolved = ratings.resolve(study.inputs.ratings(with_side_columns=True))
+    return materialize(film_profiles(films, resolved, carry=_RECORD_KEY))

@@ -1,5 +1,7 @@
 """The feature matrix, and each group of its features as a table of its own."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,20 +10,41 @@ from reelcast.features.fitted import build_features
 from reelcast.functions import numeric
 from reelcast.functions.list_cells import record_marks
 from reelcast.operators import corrections, ratings
-from reelcast.operators.frames import ROW_STATISTICS, named, with_row_statistics, zero_non_finite
+from reelcast.operators.frames import ROW_STATISTICS, named, quoted, with_row_statistics, zero_non_finite
 from reelcast.operators.groups import approximate_median, exact_medians, group_means
-from reelcast.options import QUICK, Options
-from reelcast.sources.inputs import Inputs
+from reelcast.options import FULL, Options
+from reelcast.sources.inputs import Inputs, Source
 from reelcast.sources.schemas import FILM_KEY, LIST_FAMILIES
 from reelcast.sources.store import Store
 from reelcast.sources.workspace import materialize
 
 
 def feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
 ) -> DataFrame:
     """Fit all features over both splits and write the numeric table that the models learn from."""
-    return build_features(Inputs(spark, data_dir), Store(spark, output_dir), options).rows.drop("indicator_slots")
+    return build_features(Inputs(spark, data_dir), Store(spark, output_dir), options).table()
+
+
+def feature_matrix_constant_fill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
+) -> DataFrame:
+    """The feature matrix with missing ratings and vote counts filled by constants alone."""
+    return feature_matrix(spark, data_dir, output_dir, replace(options, impute_from_peers=False))
+
+
+def side_columns_as_features(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, options: Options = FULL
+) -> DataFrame:
+    """Write the feature matrix, and list each film's features that come from further columns of the ratings."""
+    matrix = build_features(Inputs(spark, data_dir), Store(spark, output_dir), options)
+    further = (
+        F.struct(F.lit(name), F.lit(slot), F.col(quoted(name)).alias("amount"))
+        for slot, name in enumerate(matrix.leading_features)
+        if name not in definitions.FIXED_FEATURES
+    )
+    entries = F.array(*further).cast("array<struct<feature: string, slot: int, amount: double>>")
+    return matrix.rows.select(*FILM_KEY, F.inline(entries), *ROW_STATISTICS)
 
 
 def release_date_features(spark: SparkSession, data_dir: str) -> DataFrame:

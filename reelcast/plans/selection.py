@@ -5,18 +5,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.models.batches import map_to_arrays
 from reelcast.models.moments import vector_moments
 from reelcast.models.scaling import Scaler
 from reelcast.models.selection import screen
 from reelcast.operators.frames import small_frame
-from reelcast.options import QUICK, Options
+from reelcast.options import FULL, Options
 from reelcast.sources.schemas import FILM_KEY
 from reelcast.study import Study
 
 
 def dependent_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
 ) -> DataFrame:
     """Which features are constant or linear in earlier ones, and would make least squares singular."""
     study = Study(spark, data_dir, output_dir, options)
@@ -26,7 +25,7 @@ def dependent_features(
 
 
 def ols_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
 ) -> DataFrame:
     """Each feature's coefficient and significance in the least-squares fit of log revenue."""
     study = Study(spark, data_dir, output_dir, options)
@@ -40,7 +39,7 @@ def ols_summary(
 
 
 def backward_elimination(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
 ) -> DataFrame:
     """Write the features that stay significant when the weakest is removed again and again; report on all."""
     study = Study(spark, data_dir, output_dir, options)
@@ -49,7 +48,7 @@ def backward_elimination(
 
 
 def assemble_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
 ) -> DataFrame:
     """Write every film's selected features as one vector, and return the vectors' non-zero entries."""
     data = Study(spark, data_dir, output_dir, options).dataset
@@ -57,13 +56,13 @@ def assemble_vectors(
     return (
         data.rows.select(*FILM_KEY, "label", F.posexplode(vector_to_array("features")).alias("slot", "amount"))
         .where(F.col("amount") != 0)
-        .join(F.broadcast(names), "slot")
+        .join(names, "slot")
         .select(*FILM_KEY, "slot", "feature", "amount", F.lit(len(data.feature_names)).alias("width"), "label")
     )
 
 
 def standardize_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
 ) -> DataFrame:
     """Write all features scaled by the labelled films' mean and spread, and show how far test values reach."""
     study = Study(spark, data_dir, output_dir, options)
@@ -72,7 +71,7 @@ def standardize_features(
     train, test = groups.get(("train", True)), groups.get(("test", False))
 
     scaler = Scaler.of(train) if train else Scaler.unfitted(len(names))
-    scaled = vectors.withColumn("features", map_to_arrays(vector_to_array("features"), scaler))
+    scaled = vectors.withColumn("features", scaler.of_arrays(vector_to_array("features")))
     study.store.write("scaled_features", scaled)
 
     unknown = [None] * len(names)

@@ -1,13 +1,19 @@
 """CSV files with a header, commas and doubled double quotes."""
 
+import csv
+import io
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from reelcast.functions.csv_text import null_if_missing
+from reelcast.operators.frames import quoted
+from reelcast.sources.files import Files
 from reelcast.sources.schemas import HEADER_ALIASES, conform
+from reelcast.sources.workspace import new_folder
 
 # Files with quoted line breaks cannot be split among tasks, so the writer keeps each one modest.
 ROWS_PER_FILE = 500_000
@@ -29,35 +35,60 @@ def read_csv(
     schema: StructType | None = None,
     missing: Sequence[str] = ("",),
     header: Sequence[str] | None = None,
+    side_columns: bool = False,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files that share one header.
+    """Read a CSV file, or a folder of files that share one header and one kind of line end.
 
     Columns are matched to ``schema`` by name, fields listed in ``missing`` become null, and a value
     that does not fit its type fails the job. Without a schema, Spark infers the types. Giving the
-    ``header`` spares looking it up. In a file whose lines end in CRLF, Spark reads a CRLF inside a field
-    as LF. :mod:`reelcast.sources.deliveries` keeps it, and also takes files that differ in layout.
+    ``header`` spares looking it up. ``side_columns`` keeps the undeclared columns that hold only numbers.
+
+    Line breaks inside quotes are kept as they are. A file that has none is split among tasks; finding
+    that out takes one more parallel scan. :mod:`reelcast.sources.deliveries` takes files that differ in layout.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    lines = spark.read.text(path, lineSep="\n")
+    reader = spark.read.options(**_DIALECT, enforceSchema=False)
+    if not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+        # Left to detect the line end itself, the reader would also turn a quoted CRLF into LF.
+        reader = reader.options(multiLine=True, lineSep="\r\n" if lines.first().value.endswith("\r") else "\n")
     if schema is None:
         return reader.csv(path, inferSchema=True)
     if header is not None:
         reader = reader.schema(StructType([StructField(name, StringType()) for name in header]))
     text = reader.csv(path).withColumnsRenamed(HEADER_ALIASES)
-    typed = text.select(*[_typed(field, missing) for field in schema if field.name in text.columns])
-    return conform(typed, schema, path)
+    fields = [field for field in schema if field.name in text.columns]
+    if side_columns:
+        fields += [StructField(name, DoubleType()) for name in _numeric_columns(text.drop(*schema.names), missing)]
+    return conform(text.select(*[_typed(field, missing) for field in fields]), schema, path, side_columns)
+
+
+def write_csv(frame: DataFrame, path: str, header: bool = True) -> None:
+    """Write a new folder of CSV files. Null and empty text become empty fields."""
+    options = _DIALECT | {"header": header, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": ROWS_PER_FILE}
+    frame.write.options(**options).csv(path)
 
 
-def write_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a new folder of CSV files. Null and empty text become empty fields.
+def publish_csv(frame: DataFrame, path: str) -> None:
+    """Make ``path`` one plain CSV file. Readers see the earlier file until the new one takes its place whole.
 
-    ``single_file`` sends all rows through one task and is meant for small results only.
+    The rows are written in parallel to the shared folder, and only their bytes are then strung together.
     """
-    writer = frame.repartition(1).write if single_file else frame.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**_DIALECT, emptyValue="", lineSep="\n").csv(path)
+    files, parts, header = Files(frame.sparkSession), new_folder(frame.sparkSession, "csv"), io.StringIO()
+    write_csv(frame, parts, header=False)
+    csv.writer(header, lineterminator="\n").writerow(frame.columns)
+    names = (name for name in files.names_in(parts) if name.startswith("part-"))
+    files.concatenate(header.getvalue().encode(), [f"{parts}/{name}" for name in names], path)
+
+
+def _numeric_columns(text: DataFrame, missing: Sequence[str]) -> list[str]:
+    """The columns with some value, all of which are numbers."""
+    values = [null_if_missing(F.col(quoted(name)), missing) for name in text.columns]
+    checks = [F.every(F.when(value.isNotNull(), value.try_cast("double").isNotNull())) for value in values]
+    return list(compress(text.columns, text.agg(*checks).first())) if checks else []
 
 
 def _typed(field: StructField, missing: Sequence[str]) -> Column:
-    text = null_if_missing(F.col(field.name), missing)
+    text = null_if_missing(F.col(quoted(field.name)), missing)
     if field.dataType == StringType():
         return text.alias(field.name)
     if field.dataType == LongType():

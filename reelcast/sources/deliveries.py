@@ -23,17 +23,17 @@ _NUMBER_READERS = {LongType(): to_integer, DoubleType(): to_double}
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a folder, identified by its path and dated by its modification time."""
+    """One row per file of a folder, identified by its content and dated by its modification time."""
     return spark.read.format("binaryFile").load(folder).select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.xxhash64("content").alias("file_id"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("sent_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
-    """Take a file that arrived twice only once."""
-    return files.dropDuplicates(["file_id"])
+    """Take a file that arrived twice only once, as of its first arrival."""
+    return files.groupBy("file_id").agg(F.min("sent_at").alias("sent_at"), F.first("csv_text").alias("csv_text"))
 
 
 def typed_records(files: DataFrame, schema: StructType = FILMS, key: str = "id") -> DataFrame:

@@ -1,5 +1,9 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +11,8 @@ class Files:
     """Paths are plain strings, such as ``hdfs://...``, ``s3a://...`` or ``/mnt/shared/...``."""
 
     def __init__(self, spark: SparkSession):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop, self._gateway = spark._jvm.org.apache.hadoop, spark.sparkContext._gateway
+        self._to_path = self._hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -29,11 +34,35 @@ class Files:
         system, target = self._resolve(path)
         system.createNewFile(target)
 
+    def read(self, path: str) -> bytes:
+        system, target = self._resolve(path)
+        with closing(system.open(target)) as content:
+            return bytes(content.readAllBytes())
+
+    def write(self, path: str, content: bytes) -> None:
+        system, target = self._resolve(path)
+        with closing(system.create(target, False)) as output:
+            output.write(content)
+
     def move(self, source: str, destination: str) -> None:
         system, target = self._resolve(source)
         if not system.rename(target, self._to_path(destination)):
             raise OSError(f"could not move {source} to {destination}")
 
+    def concatenate(self, start: bytes, parts: Sequence[str], path: str) -> None:
+        """Stream some bytes and then whole files into a draft, which replaces the file at ``path`` in one step."""
+        system, target = self._resolve(path)
+        draft = self._to_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+        with closing(system.create(draft, False)) as output:
+            output.write(start)
+            for own_system, part in map(self._resolve, parts):
+                with closing(own_system.open(part)) as content:
+                    self._hadoop.io.IOUtils.copyBytes(content, output, self._configuration, False)
+        overwrite = self._gateway.new_array(self._hadoop.fs.Options.Rename, 1)
+        overwrite[0] = self._hadoop.fs.Options.Rename.OVERWRITE
+        context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._configuration)
+        context.rename(system.makeQualified(draft), system.makeQualified(target), overwrite)
+
     def _resolve(self, path: str):
         target = self._to_path(path)
         return target.getFileSystem(self._configuration), target

@@ -10,7 +10,7 @@ from reelcast.operators.frames import null_non_finite, spread, stack_labelled
 from reelcast.sources.csv_files import read_csv
 from reelcast.sources.deliveries import read_landing_folder
 from reelcast.sources.files import Files
-from reelcast.sources.schemas import SPLITS, TABLES, conform
+from reelcast.sources.schemas import RATINGS, SPLITS, TABLES, conform
 
 # A folder that holds all tables, or the location of each by its name.
 Source = str | Mapping[str, str]
@@ -39,9 +39,8 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """One table, checked against its declared schema, with NaN and infinities read as null."""
-        if name not in self._tables:
-            self._tables[name] = null_non_finite(self._read(name, self._locate(name)))
-        return self._tables[name]
+        table = self._with_side_columns(name)
+        return table if table.columns == TABLES[name].names else table.select(*TABLES[name].names)
 
     def films(self) -> DataFrame:
         """The films of both splits, told apart by ``split``; test films have a null revenue."""
@@ -51,9 +50,13 @@ class Inputs:
         """The same films, in enough partitions to keep every core busy with their text."""
         return spread(self.films(), "id")
 
-    def ratings(self) -> DataFrame:
-        """The rating rows of both splits, told apart by ``split``."""
-        return self._both_splits("ratings")
+    def ratings(self, with_side_columns: bool = False) -> DataFrame:
+        """The rating rows of both splits, told apart by ``split``.
+
+        Side columns are the further numeric columns of either table, as doubles under ``SIDE_PREFIX``.
+        """
+        read = self._with_side_columns if with_side_columns else self.table
+        return stack_labelled({split: read(f"ratings_{split}") for split in SPLITS}, "split")
 
     def corrections(self) -> DataFrame:
         return self.table("corrections")
@@ -76,9 +79,15 @@ class Inputs:
             raise FileNotFoundError(f"found nothing at {' or '.join(candidates)}")
         return path
 
+    def _with_side_columns(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = null_non_finite(self._read(name, self._locate(name)))
+        return self._tables[name]
+
     def _read(self, name: str, path: str) -> DataFrame:
-        if path.endswith(".csv"):
-            return read_csv(self.spark, path, TABLES[name], MISSING_TOKENS)
-        if name == "film_files" and not path.endswith(".parquet"):
+        if name == "film_files" and not path.endswith((".parquet", ".csv")):
             return read_landing_folder(self.spark, path)
-        return conform(self.spark.read.parquet(path), TABLES[name], path)
+        is_side_table = TABLES[name] is RATINGS
+        if path.endswith(".csv"):
+            return read_csv(self.spark, path, TABLES[name], MISSING_TOKENS, side_columns=is_side_table)
+        return conform(self.spark.read.parquet(path), TABLES[name], path, side_columns=is_side_table)

@@ -5,12 +5,15 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
 )
 
+from reelcast.operators.frames import quoted
+
 SPLITS = ("train", "test")
 FILM_KEY = ["split", "id"]
 
@@ -64,13 +67,19 @@ TABLES = {
 # Other names under which CSV exports commonly hold a declared column.
 HEADER_ALIASES = {"Keywords": "keywords", "cast": "cast_list", "totalVotes": "total_votes"}
 
+# Further numeric columns of the ratings travel under this prefix, so that their names clash with nothing.
+SIDE_PREFIX = "side:"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in another type."""
 
 
-def conform(frame: DataFrame, declared: StructType, source: str) -> DataFrame:
-    """The declared columns of ``frame`` in declared order, or one error that lists every mismatch."""
+def conform(frame: DataFrame, declared: StructType, source: str, side_columns: bool = False) -> DataFrame:
+    """The declared columns of ``frame`` in declared order, or one error that lists every mismatch.
+
+    With ``side_columns``, all other numeric columns follow, as doubles under ``SIDE_PREFIX``.
+    """
     found = dict(frame.dtypes)
     problems = []
     for field in declared:
@@ -81,4 +90,9 @@ def conform(frame: DataFrame, declared: StructType, source: str) -> DataFrame:
             problems.append(f"column {field.name} is {found[field.name]}, not {expected}")
     if problems:
         raise SchemaError(f"{source}: {'; '.join(problems)}")
-    return frame if frame.columns == declared.names else frame.select(*declared.names)
+    further = [
+        frame[quoted(field.name)].cast("double").alias(SIDE_PREFIX + field.name)
+        for field in frame.schema
+        if side_columns and field.name not in declared.names and isinstance(field.dataType, NumericType)
+    ]
+    return frame if frame.columns == declared.names else frame.select(*declared.names, *further)

@@ -2,49 +2,65 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.concurrency import map_concurrently
 from reelcast.features.fitted import build_features
 from reelcast.features.matrix import FeatureMatrix
 from reelcast.functions.numeric import money_scale
-from reelcast.models.dataset import Dataset, in_stable_order, with_folds
+from reelcast.models.dataset import Dataset, with_folds
 from reelcast.models.diagnostics import FoldBoosters, save_boosters
-from reelcast.models.ensemble import FoldModels
+from reelcast.models.ensemble import FoldModels, prediction_table
 from reelcast.models.families import DEPTHWISE, Family, Model
-from reelcast.models.least_squares import LinearFit
+from reelcast.models.least_squares import Fit
+from reelcast.models.metrics import regression_metrics
 from reelcast.models.predictor import Predictor
 from reelcast.models.search import Search, grid_search
 from reelcast.models.selection import Selection, eliminate_backward, fit_all_features
 from reelcast.operators.frames import small_frame, stack_labelled
 from reelcast.options import FULL, Options
+from reelcast.sources.csv_files import publish_csv, read_csv
 from reelcast.sources.inputs import Inputs, Source
 from reelcast.sources.store import Store
 
 # A model that is trained on its own is validated on this fold.
 VALIDATION_FOLD = 0
 
+SUBMISSION_FILE = "submission_new.csv"
 
-class Study:
-    """Each stage runs when it is first needed, writes its result to ``store`` and is shared by later stages."""
 
-    def __init__(self, spark: SparkSession, source: Source, output_dir: str | None = None, options: Options = FULL):
+class Study:
+    """Each stage runs when it is first needed, writes its result to ``store`` and is shared by later stages.
+
+    ``withheld`` picks rows of the matrix whose labels no later stage may see.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        output_dir: str | None = None,
+        options: Options = FULL,
+        withheld: Column | None = None,
+    ):
         self.spark = spark
         self.inputs = Inputs(spark, source)
         self.store = Store(spark, output_dir)
         self.options = options
+        self._withheld = withheld
 
     @cached_property
     def matrix(self) -> FeatureMatrix:
         return build_features(self.inputs, self.store, self.options)
 
     @cached_property
-    def full_fit(self) -> LinearFit | None:
+    def full_fit(self) -> Fit | None:
         """Least squares on all features that can take part in it."""
-        return fit_all_features(self.matrix)
+        return fit_all_features(self._visible_matrix)
 
     @cached_property
     def selection(self) -> Selection:
@@ -59,8 +75,9 @@ class Study:
     def dataset(self) -> Dataset:
         """The selected features of all films as vectors, with label and fold."""
         slots = self.selection.slots
-        rows = self.store.write("model_input", in_stable_order(with_folds(self.matrix.vectors(slots))))
-        return Dataset(rows, [self.matrix.names[slot] for slot in slots])
+        # Sorting by split lets a scan for labelled rows skip the test films.
+        rows = with_folds(self._visible_matrix.vectors(slots)).sortWithinPartitions("split")
+        return Dataset(self.store.write("model_input", rows), [self.matrix.names[slot] for slot in slots])
 
     def tune(self, *families: Family) -> list[Search]:
         """Search each family's grid, and write the score of every candidate."""
@@ -90,12 +107,30 @@ class Study:
     def publish_predictor(self) -> Model:
         """Train one depth-wise booster and save it for :meth:`Predictor.load`."""
         booster = self.train_one(DEPTHWISE)
-        Predictor.save(self.store, self.selection.slots, booster)
+        Predictor.save(self.store, self.matrix.leading_features, self.selection.slots, booster)
         return booster
 
+    def tune_and_predict(self, family: Family) -> tuple[DataFrame, float | None]:
+        """Tune a family and train it on all folds; return its written prediction table and out-of-fold RMSE."""
+        (search,) = self.tune(family)
+        table = self.store.write("predictions", prediction_table(self.dataset.rows, self.train_folds(search.tuned)))
+        return table, regression_metrics(table, [], "oof_prediction").first().rmse
+
+    @property
+    def submission_path(self) -> str:
+        return self.store.path(SUBMISSION_FILE)
+
     def submit(self, test_films: DataFrame, prediction: Column) -> DataFrame:
-        """Write ``id, revenue`` as CSV from a log-scale prediction, and return the rows as read back."""
-        return self.store.write_csv("submission", test_films.select("id", money_scale(prediction).alias("revenue")))
+        """Publish ``id, revenue`` at :attr:`submission_path` from a log-scale prediction, and read the file back."""
+        rows = test_films.select("id", money_scale(prediction).alias("revenue"))
+        publish_csv(rows, self.submission_path)
+        return read_csv(self.spark, self.submission_path, rows.schema, header=rows.columns)
+
+    @cached_property
+    def _visible_matrix(self) -> FeatureMatrix:
+        if self._withheld is None:
+            return self.matrix
+        return replace(self.matrix, rows=self.matrix.rows.withColumn("label", F.when(~self._withheld, F.col("label"))))
 
     def _settle(self, families: Sequence[Family]) -> list[Family]:
         """Apply the run's limits to the families, and record the settings and seeds that they are trained with."""

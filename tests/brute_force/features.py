@@ -86,14 +86,14 @@ def own_features(film: dict) -> dict:
 class Fitted:
     """The films of a folder with all their features, and the means to give other films theirs."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, from_peers: bool = True):
         by_key = {(film["split"], film["id"]): film for film in films(folder)}
         for fix in sorted(table(folder, "corrections"), key=itemgetter("seq")):
             if fix["field_name"] == "budget" or (fix["field_name"], fix["split"]) == ("revenue", "train"):
                 by_key.get((fix["split"], fix["id"]), {})[fix["field_name"]] = fix["new_value"]
         rows = rated(folder, list(by_key.values()))
 
-        self._peers = grouped(rows, itemgetter("release_year", "original_language"))
+        self._peers = grouped(rows if from_peers else [], itemgetter("release_year", "original_language"))
         rows = list(map(self._imputed, rows))
         self._by_year = {year: self._of_year(same) for year, same in grouped(rows, itemgetter("release_year")).items()}
         self._by_rating = grouped(rows, lambda film: round(film["rating"], 6))

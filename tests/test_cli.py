@@ -1,3 +1,5 @@
+import inspect
+
 import pytest
 
 from reelcast import cli
@@ -27,6 +29,11 @@ def test_a_full_study_is_the_default_and_flags_change_it(spark, tmp_path, monkey
     assert received == [(FULL, None), (Options(patience=7, impute_from_peers=False), SVR)]
 
 
+def test_no_job_defaults_to_fewer_trees():
+    parameters = [inspect.signature(job).parameters.get("options") for job in cli.JOBS.values()]
+    assert {parameter.default for parameter in parameters if parameter} == {FULL}
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
@@ -36,6 +43,9 @@ def test_a_full_study_is_the_default_and_flags_change_it(spark, tmp_path, monkey
         (["kernel_svr", "--data", "x", "--family", "svr"], "takes no --family"),
         (["name_counts", "--data", "x", "--patience", "3"], "takes no modelling options"),
         (["predict_revenue", "--data", "x", "--patience", "0"], "must be at least 1"),
+        (["predict_revenue", "--data", "x", "--stack-rounds", "9"], "must be at least 10"),
+        (["predict_revenue", "--data", "x", "--round-limit", "500"], "patience must be below round_limit"),
+        (["predict_revenue", "--data", "x", "--first-hidden-year", "2000"], "takes no --first-hidden-year"),
         (["predict_revenue", "--table", "movies=x"], "expected NAME=PATH"),
     ],
 )

@@ -1,12 +1,23 @@
+import math
+from collections import Counter
+from statistics import fmean
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from reelcast.features import matrix
 from reelcast.features.fitted import STATE, build_features
 from reelcast.options import Options
-from reelcast.plans import film_features
+from reelcast.plans import deliveries, film_features
 from reelcast.sources.inputs import Inputs
+from reelcast.sources.schemas import TABLES
 from reelcast.sources.store import Store
+from reelcast.study import Study
+from tests import made_up
 from tests.brute_force import features as expected
+from tests.brute_force.deliveries import upsert_delivered_films
+from tests.brute_force.tables import table
 from tests.helpers import assert_rows
 
 FEATURE_GROUPS = [
@@ -55,7 +66,70 @@ def test_options_switch_off_peer_means_and_narrow_the_vocabulary(spark, odd_dir)
     assert built.names[52:-3] == ["production_companies_etc", "production_countries_etc", "spoken_languages_etc"]
 
 
-def test_a_matrix_too_wide_for_a_model_says_what_to_do(spark):
-    wide = matrix.FeatureMatrix(spark.range(0), spark.range(0), matrix.MAX_MODEL_WIDTH)
-    with pytest.raises(ValueError, match="min_train_mentions"):
-        wide.vectors()
+def test_the_constant_fill_matrix_matches_brute_force_in_every_column(spark, data_dir):
+    fitted = expected.Fitted(data_dir, from_peers=False)
+    found = film_features.feature_matrix_constant_fill(spark, data_dir)
+    assert len(found.columns) == 59
+    assert_rows(found, map(fitted.matrix_row, fitted.films))
+
+
+def test_further_numeric_rating_columns_become_features_whatever_their_names(spark, tmp_path):
+    films = [{"id": number, "imdb_id": key, "revenue": 5, "popularity": 2.0} for number, key in enumerate("abcd")]
+    folder = made_up.write_tables(tmp_path, films_train=films, films_test=films[:1])
+    paths = {name: f"{folder}/{name}.parquet" for name in TABLES} | {"ratings_test": f"{folder}/more.csv"}
+    usual = {"imdb_id": list("aabbc"), "rating": [7.0] * 5, "total_votes": [9.0] * 5}
+    further = {"n.screens": [3, 3, 1, 2, None], "note": list("vwxyz"), "popularity": [0.5, 0.5, 1, 1, math.inf]}
+    pq.write_table(pa.table(usual | further), paths["ratings_train"])
+    (tmp_path / "more.csv").write_text("imdb_id,rating,total_votes,`ads`,note,n.screens\na,7,9,4,x,6\nz,1,1,NA,y,1\n")
+
+    names = ["n.screens", "popularity_side", "`ads`"]
+    amounts = {("train", 0): [3, 0.5, 0], ("test", 0): [6, 0, 4]} | {("train", number): [0, 0, 0] for number in (1, 2, 3)}
+    listed = film_features.side_columns_as_features(spark, paths, f"{folder}/out")
+    long_form = [(*key, names[place], 4 + place, own[place]) for key, own in amounts.items() for place in range(3)]
+    assert_rows(listed.select("split", "id", "feature", "slot", "amount"), long_form)
+    assert {row.imdb_id for row in Store(spark, f"{folder}/out").read("quarantined_ratings").collect()} == {"b"}
+
+    study = Study(spark, paths)
+    assert study.matrix.names[3:8] == ["total_votes", *names, "release_month"] and len(study.selection.verdicts) == 58
+    for row in study.matrix.vectors().collect():
+        vector = row.features.toArray()
+        assert list(vector[4:7]) == amounts[row.split, row.id]
+        assert list(vector[-3:]) == pytest.approx(list(expected.across(vector[:-3]).values()))
+
+
+def test_without_further_rating_columns_none_is_listed(spark, odd_dir):
+    assert film_features.side_columns_as_features(spark, odd_dir).isEmpty()
+
+
+def test_a_refresh_reports_what_the_deliveries_moved_and_is_not_redone(spark, data_dir, tmp_path):
+    tables = {name: table(data_dir, name) for name in TABLES} | {"films_test": upsert_delivered_films(data_dir)}
+    folders = (data_dir, made_up.write_tables(tmp_path / "merged", **tables))
+    names = [expected.fitted(folder).feature_names for folder in folders]
+    before, after = ({(row["split"], row["id"]): row for row in expected.feature_matrix(folder)} for folder in folders)
+    report = []
+    for name in {*names[0], *names[1]}:
+        slots = [own.index(name) if name in own else None for own in names]
+        means = [fmean(row[name] for row in films.values()) if name in own else None for films, own in zip((before, after), names)]
+        values = ((key[0], row.get(name, 0), after[key].get(name, 0)) for key, row in before.items())
+        moved = Counter(split for split, old, new in values if abs(new - old) > 1e-6 * max(1, abs(old)))
+        status = "added" if slots[0] is None else "dropped" if slots[1] is None else "kept"
+        report.append((name, status, *slots, *means, moved["train"], moved["test"]))
+
+    store = Store(spark, str(tmp_path / "out"))
+    for _ in range(2):
+        assert_rows(deliveries.refresh_feature_matrix(spark, data_dir, store.root), report)
+    assert [len(list(store.versions(name))) for name in ("feature_matrix", STATE)] == [1, 1]
+    assert_rows(store.read("feature_matrix").drop("indicator_slots", "rating_source"), after.values())
+    assert_rows(store.read("feature_names"), enumerate(names[1]))
+
+
+def test_the_approximate_median_keeps_its_rank_bound_on_a_large_skewed_year(spark, tmp_path):
+    budgets = np.sort(np.random.default_rng(0).pareto(0.7, 40_000) * 1e4).astype(int)
+    budgets[:12_000] = 0
+    films = [{"id": at, "release_date": "1/1/16", "budget": int(budget)} for at, budget in enumerate(budgets)]
+    unknown = [{"id": -1, "release_date": "1/1/99", "budget": -1}]
+    folder = made_up.write_tables(tmp_path, films_train=films[:15_000], films_test=films[15_000:] + unknown)
+    found = {row.release_year: row[1:] for row in film_features.approx_median_budget_by_year(spark, folder).collect()}
+    (n_values, median), values = found[2016], np.log1p(budgets)
+    assert n_values == 40_000 and max(np.mean(values < median - 1e-9), np.mean(values > median + 1e-9)) <= 0.502
+    assert found[1999] == (0, None)

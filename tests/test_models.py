@@ -1,4 +1,5 @@
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from reelcast.models.metrics import regression_metrics
 from reelcast.models.resumable import FoldRun
 from reelcast.models.search import grid_search
 from reelcast.models.stacking import second_level_input
+from reelcast.models.trees import LEAF, Tree, fit_trees
 from reelcast.operators.folds import hold_out
 from reelcast.operators.frames import small_frame
 from reelcast.sources.store import Store
@@ -65,42 +67,76 @@ def test_patience_rule(errors, patience, stop):
     assert boosting.find_stop(errors, patience) == stop
 
 
-def test_an_overfitting_booster_stops_early_and_predicts_with_its_best_trees(data, tmp_path):
+def test_an_overfitting_booster_stops_early_and_predicts_with_its_best_trees(data, tmp_path, monkeypatch):
+    fits = []
+    monkeypatch.setattr(boosting, "fit_trees", lambda *arguments: fits.append(1) or fit_trees(*arguments))
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 3)
     family = DEPTHWISE.with_settings(max_depth=2, learning_rate=0.6).with_rounds(200, 2)
     booster, valid = family.fit(data, 0), hold_out(data.labelled, 0).valid
-    assert 6 < len(booster.valid_rmse) == booster.best_round + 2 == booster.grown.getNumTrees < 200
+    assert 6 < len(booster.valid_rmse) == booster.best_round + 2 == len(fits) < 200
     assert booster.best_round == 1 + np.argmin(booster.valid_rmse)
     booster.save(str(tmp_path / "booster"))
     for model in (booster, boosting.Booster.load(str(tmp_path / "booster"))):
         assert metrics_of(model, valid).rmse == pytest.approx(min(booster.valid_rmse))
 
 
-def test_a_later_tree_moves_predictions_by_the_learning_rate_times_the_mean_residual(data):
+def test_every_tree_from_the_first_moves_predictions_by_the_learning_rate_times_the_mean_residual(data):
     family = DEPTHWISE.with_settings(max_depth=1, learning_rate=0.3, row_sampling=1.0)
-    first, second = (predictions_of(family.with_rounds(n, None).fit(data, None), data) for n in (1, 2))
-    raised = second > first
-    assert (second - first)[raised] == pytest.approx(0.3 * np.mean((Y - first)[raised]))
-
-
-def test_leaf_limited_trees_keep_their_limit_at_any_depth(data):
-    booster = LEAF_LIMITED.with_settings(max_depth=10, min_leaf=1).with_rounds(2, None).fit(data, None)
-    assert 16 < max((tree.numNodes + 1) // 2 for tree in booster.kept.trees) <= 32
-
-
-def test_importance_counts_splits_and_shares_out_the_loss_that_each_removed(data, tmp_path):
+    stages = [np.full(N_ROWS, Y.mean()), *(predictions_of(family.with_rounds(n, None).fit(data, None), data) for n in (1, 2))]
+    for before, after in pairwise(stages):
+        raised = after > before
+        assert (after - before)[raised] == pytest.approx(0.3 * np.mean((Y - before)[raised]))
+
+
+@pytest.mark.parametrize("max_depth", [5, 7, 10])
+def test_leaf_limited_trees_keep_their_limit_and_use_their_depth(data, max_depth):
+    booster = LEAF_LIMITED.with_settings(max_depth=max_depth, min_leaf=1).with_rounds(2, None).fit(data, None)
+    assert {tree.n_leaves for tree in booster.trees} == {30}
+    assert min(max_depth, 6) <= max(tree.depth for tree in booster.trees) <= max_depth
+
+
+def test_a_leaf_limit_keeps_the_splits_that_growing_leaf_by_leaf_would_make():
+    leaf = (LEAF, 0.0, LEAF, 0.0, 0.0)
+    grown = Tree.of([(0, 1.5, 1, 0.0, 0.0), (0, 0.5, 3, 0.0, 0.0), (0, 2.5, 5, 0.0, 0.0), *[leaf] * 4])
+    tree, places = grown.settled(np.array([0, 0, 0, 1, 1, 1, 1]), np.array([0, 0, 0, 1.0, 2.0, 10.0, 20.0]), max_leaves=3)
+    assert list(tree(np.arange(4).reshape(4, 1))) == list(tree.value[places[3:]]) == [1.5, 1.5, 10, 20]
+    assert list(tree.gain) == [182.25, 0, 50, 0, 0]
+
+
+def test_trees_found_together_equal_those_found_alone(data):
+    rows = data.binned.rows.selectExpr(
+        "explode(sequence(0, 6)) AS problem", "id", "cast(bins AS array<double>) AS bins", "label"
+    ).selectExpr("*", "sin(label * (problem + 1) / 4) AS target")
+    # Problem 5 has too few rows to be split off, and problem 6 has none.
+    rows = rows.where("id % 7 != problem AND (problem < 5 OR problem = 5 AND id < 3)")
+    for problems in ([0, 1, 2, 3, 4], [0, 3, 5, 6]):
+        together = fit_trees(rows, problems, width=4, max_depth=3, min_leaf=20)
+        for problem in problems:
+            alone = fit_trees(rows, [problem], width=4, max_depth=3, min_leaf=20)[problem]
+            assert list(together[problem].nodes()) == list(alone.nodes()) and alone.depth == (3 if problem < 5 else 0)
+
+
+def test_one_seed_gives_one_model_on_any_layout(data, monkeypatch):
+    family = DEPTHWISE.with_settings(max_depth=8, min_leaf=1, learning_rate=0.3).with_rounds(3, None)
+    expected = predictions_of(family.fit(data, 0), data)
+    assert np.std(predictions_of(family.with_settings(seed=1).fit(data, 0), data) - expected) > 0.01
+    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", 50)
+    dealt_anew = Dataset(materialize(data.rows.repartition(7).sortWithinPartitions(F.desc("id"))), FEATURES)
+    assert predictions_of(family.fit(dealt_anew, 0), data) == pytest.approx(expected, rel=1e-12)
+
+
+def test_importance_counts_splits_and_shares_out_the_loss_that_each_removed(data):
     family = DEPTHWISE.with_settings(max_depth=1, learning_rate=0.7, row_sampling=1.0)
     booster = family.with_rounds(6, None).fit(data, 0)
     boosters = {"stumps": {0: booster}}
-    diagnostics.save_boosters(data.spark, boosters, str(tmp_path))
 
     curve = diagnostics.boosting_history(data, boosters).where("dataset = 'train'").orderBy("boost_round").collect()
     removed = -np.diff([Y[FOLD != 0].var(), *(row.rmse**2 for row in curve)])
-    tested = np.array([tree.featureImportances.indices[0] for tree in booster.kept.trees])
+    tested = np.array([tree.feature[0] for tree in booster.trees])
     rows = zip(FEATURES, np.bincount(tested, minlength=4), np.bincount(tested, removed, minlength=4) / removed.sum())
     ranked = enumerate(sorted(rows, key=lambda row: (-row[1], row[0])), start=1)
-    importance = diagnostics.feature_importance(data, boosters, str(tmp_path))
     assert len(set(tested)) > 1
-    assert_rows(importance, [("stumps", 0, *row, rank) for rank, row in ranked])
+    assert_rows(diagnostics.feature_importance(data, boosters), [("stumps", 0, *row, rank) for rank, row in ranked])
 
 
 def test_the_grids_have_their_full_size():
@@ -110,7 +146,8 @@ def test_the_grids_have_their_full_size():
 @pytest.mark.parametrize(
     ("family", "winner"),
     [
-        (replace(LEAF_LIMITED.with_settings(max_leaves=4), grid={"max_depth": (1, 1, 2, 7)}), {"max_depth": 2}),
+        (replace(LEAF_LIMITED.with_settings(max_leaves=3), grid={"max_depth": (1, 1, 2, 7)}), {"max_depth": 2}),
+        (replace(LEAF_LIMITED, grid={"learning_rate": (0.01, 0.6, 1.9)}), {"learning_rate": 0.6}),
         (replace(SVR, grid={"cost": (0.001, 10.0), "gamma": (0.001, 0.1)}), {"cost": 10.0, "gamma": 0.1}),
     ],
 )
@@ -161,16 +198,37 @@ def test_a_trial_is_scaled_and_judged_by_its_own_rows(data):
     own = (FOLD != 3) & np.array([hashed("curve", key) < 0.1 * 2**32 for key in range(N_ROWS)])
     squares = (predictions_of(model, data) - Y) ** 2
     assert model.kernel.scaler.std == pytest.approx(X[own].std(axis=0, ddof=1))
-    assert svr.evaluate(data, [model])[0] == pytest.approx((squares[own].mean(), squares[FOLD == 3].mean()), rel=1e-4)
+    assert svr.errors(data, [model.trial])[0] == pytest.approx((squares[own].mean(), squares[FOLD == 3].mean()), rel=1e-4)
     assert model.predict(data.rows.where("id <= 0"), "p").select("p").distinct().count() == 1
 
 
 def test_partial_sums_too_large_to_collect_are_added_by_spark(spark, monkeypatch):
     monkeypatch.setattr(batches, "MAX_COLLECTED_NUMBERS", 0)
+    monkeypatch.setattr(batches, "FAN_IN", 3)
     frame = small_frame(spark, zip(X[:5].tolist()), "x array<double>").repartition(7)
     assert batches.sum_batches(frame, lambda rows: rows.T @ rows, (4, 4)) == pytest.approx(X[:5].T @ X[:5])
 
 
+def test_no_group_of_partial_sums_grows_with_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_COLLECTED_NUMBERS", 3)
+    ones = spark.range(70, numPartitions=70).selectExpr("0 AS row", "array(1D) AS numbers")
+    assert_rows(batches._added_as_a_tree(ones, 70, 1).selectExpr("numbers[0]"), [(23.0,), (23.0,), (24.0,)])
+
+
+def test_all_passes_of_a_kernel_fit_read_one_cached_copy_on_all_cores(data, monkeypatch):
+    passes = []
+
+    def noted(rows, *arguments):
+        passes.append((id(rows), rows.is_cached, rows.rdd.getNumPartitions()))
+        return batches.sum_batches(rows, *arguments)
+
+    monkeypatch.setattr(svr, "sum_batches", noted)
+    monkeypatch.setattr(svr, "_ROWS_PER_TASK", 10)
+    one_file = Dataset(materialize(data.rows.coalesce(1)), FEATURES)
+    svr.errors(one_file, [svr.Trial(CURVED_SVR.settings, fold=0)])
+    assert len(passes) > 3 and set(passes) == {(passes[0][0], True, data.spark.sparkContext.defaultParallelism)}
+
+
 def test_each_labelled_film_gets_the_prediction_of_the_model_that_left_it_out(data):
     families = {"by_fold": {fold: Constant(float(fold)) for fold in range(10)}}
     labelled = [("train", key, float(FOLD[key])) for key in range(N_ROWS)]

@@ -3,11 +3,17 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 
+from reelcast.models import symmetric
+from reelcast.models.families import DEPTHWISE
 from reelcast.models.least_squares import LinearFit
 from reelcast.models.moments import Moments, flagged_moments, pairwise_moments, pooled
 from reelcast.models.selection import eliminate_backward, screen
 from reelcast.models.student_t import two_sided_p
+from reelcast.models.wide_fit import WideFit
+from reelcast.options import QUICK
 from reelcast.plans import selection
+from reelcast.study import Study
+from tests import made_up
 from tests.brute_force import regression as expected
 from tests.helpers import assert_rows
 
@@ -44,6 +50,31 @@ def test_without_labelled_films_no_feature_varies(spark, empty_dir):
     assert {row[1:] for row in selection.standardize_features(spark, empty_dir).collect()} == {(None, 0.0, None, None)}
 
 
+@pytest.mark.parametrize("job", JOBS[:3])
+@pytest.mark.usefixtures("shared_features")
+def test_job_gives_the_same_when_the_scatter_stays_in_spark(spark, odd_dir, job, monkeypatch):
+    monkeypatch.setattr(symmetric, "PANEL_NUMBERS", 3000)
+    assert_rows(job(spark, odd_dir), getattr(expected, job.__name__)(odd_dir), rel=1e-6)
+
+
+def test_selection_and_a_booster_take_more_than_eight_thousand_indicators(spark, tmp_path):
+    def film(number: int) -> dict:
+        """Each of 84 made-up studios credits its own hundred companies, and the first earns far more."""
+        studio = number % 84
+        companies = [{"name": f"{studio:02} {company}"} for company in range(100)]
+        revenue = int(np.exp(10 + 5 * (studio == 0) + chance.normal(0, 0.1)))
+        return {"id": number, "production_companies": repr(companies), "revenue": revenue}
+
+    chance = np.random.default_rng(6)
+    folder = made_up.write_tables(tmp_path, films_train=map(film, range(840)), films_test=map(film, range(84)))
+    study = Study(spark, folder, options=QUICK)
+    assert study.matrix.n_indicators == 8400 and isinstance(study.full_fit, WideFit) and len(study.full_fit.slots) == 83
+    assert "production_companies=00 0" in study.dataset.feature_names and len(study.dataset.feature_names) < 20
+    predicted = study.train_one(DEPTHWISE).predict(study.dataset.rows.where("split = 'test'"), "prediction")
+    best, second = predicted.orderBy("prediction", ascending=False).take(2)
+    assert best.id == 0 and best.prediction > second.prediction + 1
+
+
 def test_estimates_agree_with_mllib_at_full_rank(spark):
     x = np.random.default_rng(0).normal(size=(60, 4))
     y = x @ [1, 0.2, 0, 1]

@@ -1,4 +1,5 @@
 import csv
+import os
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,18 +7,20 @@ from types import SimpleNamespace
 import pytest
 
 from reelcast.operators.frames import small_frame
-from reelcast.plans import preparation
+from reelcast.plans import baseline, preparation
 from reelcast.sources import workspace
-from reelcast.sources.csv_files import read_csv, write_csv
+from reelcast.sources.csv_files import publish_csv, read_csv
+from reelcast.sources.deliveries import distinct_files, read_landing_folder
 from reelcast.sources.inputs import Inputs
 from reelcast.sources.keyed_table import KeyedTable
 from reelcast.sources.schemas import HEADER_ALIASES, TABLES, SchemaError
 from reelcast.sources.store import Store
+from reelcast.study import SUBMISSION_FILE
 from tests import made_up
 from tests.brute_force import features
 from tests.brute_force.deliveries import MISSING
 from tests.brute_force.tables import table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, settings
 
 
 def test_faults_are_counted_as_by_brute_force(spark, data_dir):
@@ -47,7 +50,7 @@ def test_only_contradictory_ratings_are_quarantined(spark, tmp_path):
 @pytest.mark.parametrize("name", ["films_train", "ratings_test", "corrections"])
 def test_csv_inputs_are_typed_by_header_name(spark, odd_dir, tmp_path, name, line_end):
     def as_read(value):
-        return None if value in MISSING else value.replace(line_end, "\n") if isinstance(value, str) else value
+        return None if value in MISSING else value
 
     rows, exported_as = table(odd_dir, name), {ours: theirs for theirs, ours in HEADER_ALIASES.items()}
     renamed = [{exported_as.get(column, column): value for column, value in row.items()} for row in rows]
@@ -66,12 +69,45 @@ def test_a_csv_value_of_the_wrong_type_fails_the_job(spark, tmp_path):
 
 def test_a_single_csv_file_reads_back_with_inferred_types(spark, tmp_path):
     frame = spark.range(9, numPartitions=3).selectExpr("int(id)", "id / 2 AS half", "concat('a,\"\n', id) AS text")
-    write_csv(frame, str(tmp_path / "out"), single_file=True)
-    loaded = read_csv(spark, str(tmp_path / "out"))
-    assert len(list(tmp_path.glob("out/*.csv"))) == 1 and loaded.dtypes == frame.dtypes
+    publish_csv(frame, str(tmp_path / "out.csv"))
+    loaded = read_csv(spark, str(tmp_path / "out.csv"))
+    assert (tmp_path / "out.csv").is_file() and loaded.dtypes == frame.dtypes
     assert_rows(loaded, frame.collect())
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_csv_file_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_path, line_end):
+    rows = [{"imdb_id": f'key, "{number}"', "rating": 7.5, "total_votes": float(number)} for number in range(2000)]
+    (tmp_path / "ratings_test.csv").write_text(made_up.csv_text(rows, list(rows[0]), line_end), newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        loaded = Inputs(spark, str(tmp_path)).table("ratings_test")
+        assert loaded.rdd.getNumPartitions() > 4
+        assert_rows(loaded, rows)
+
+
+def test_quoted_line_breaks_survive_in_a_crlf_file(spark, tmp_path):
+    texts = ["".join(parts) for size in (1, 2, 3) for parts in product('a ,"\r\n', repeat=size)]
+    rows = [{"first": text, "last": text} for text in texts]
+    (tmp_path / "texts.csv").write_text(made_up.csv_text(rows, ["first", "last"], "\r\n"), newline="")
+    assert_rows(read_csv(spark, str(tmp_path / "texts.csv")), rows)
+
+
+def test_a_rerun_replaces_the_one_submission_file(spark, tmp_path):
+    for revenue in (9, 99):
+        folder = made_up.write_tables(tmp_path / str(revenue), films_train=[{"id": 1, "revenue": revenue}], films_test=[{"id": revenue}])
+        assert_rows(baseline.baseline_submission(spark, folder, str(tmp_path / "out")), [(revenue, revenue)])
+    (written,) = tmp_path.glob("out/**/*.csv")
+    assert written == tmp_path / "out" / SUBMISSION_FILE and written.read_text().startswith("id,revenue\n99,")
+
+
+def test_a_file_that_lands_again_counts_once_as_of_its_first_arrival(spark, tmp_path):
+    for name, second, text in (("a.csv", 100, "id\n1\n"), ("b.csv", 200, "id\n2\n"), ("a again.csv", 300, "id\n1\n")):
+        (tmp_path / name).write_text(text)
+        os.utime(tmp_path / name, (second, second))
+    files = distinct_files(read_landing_folder(spark, str(tmp_path)))
+    assert_rows(files.selectExpr("unix_timestamp(sent_at)", "csv_text"), [(100, "id\n1\n"), (200, "id\n2\n")])
+
+
 def test_any_text_survives_a_csv_round_trip_and_other_readers_agree(spark, tmp_path):
     texts = ["".join(parts) for size in (1, 2, 3, 4) for parts in product('a ,"\\\r\n#\0', repeat=size)]
     rows = [(text, number, text) for number, text in enumerate([*texts, 'long "' * 200_000])]

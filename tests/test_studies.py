@@ -1,7 +1,9 @@
 """The modelling jobs from end to end, judged by their accuracy on held-out films."""
 
 import json
+from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,16 +14,21 @@ from reelcast.models.boosting import find_stop
 from reelcast.models.families import DEPTHWISE, SECOND_LEVEL
 from reelcast.models.predictor import Predictor
 from reelcast.options import Options
-from reelcast.plans import deliveries, streams, submission, training, tuning
+from reelcast.plans import deliveries, evaluation, quick, streams, submission, training, tuning
 from reelcast.sources.inputs import Inputs
 from reelcast.sources.schemas import TABLES
 from reelcast.sources.store import Store
+from reelcast.study import SUBMISSION_FILE
 from tests import made_up
 from tests.brute_force import features, regression
-from tests.brute_force.deliveries import latest_records
+from tests.brute_force.deliveries import MISSING, latest_records
 from tests.brute_force.tables import table
+from tests.helpers import assert_rows
 
-FEW_TREES = Options(round_limit=3, patience=2, search_rounds=1, stack_rounds=1)
+FEW_TREES = Options(round_limit=10, patience=2, search_rounds=10, stack_rounds=10)
+
+# At a learning rate of 0.01, it takes this many trees to explain a fifth of the variance.
+MORE_TREES = Options(round_limit=30, patience=5, search_rounds=30)
 
 
 def films_of(folder: str) -> pd.DataFrame:
@@ -44,22 +51,86 @@ def assert_follows_budget(predicted: pd.DataFrame, films: pd.DataFrame) -> None:
     assert funded["revenue"].rank().corr(funded["budget"].rank()) > 0.5
 
 
-def test_the_main_job_goes_from_csv_files_to_a_submission(spark, sample_dir, tmp_path):
-    for name in ("films_train", "films_test", "ratings_train", "ratings_test", "corrections"):
-        (tmp_path / f"{name}.csv").write_text(made_up.csv_text(table(sample_dir, name), TABLES[name].names), newline="")
-    family, films = replace(DEPTHWISE, grid={"max_depth": (1, 4)}), films_of(sample_dir)
-    result = submission.predict_revenue(spark, str(tmp_path), str(tmp_path / "out"), FEW_TREES, family).toPandas()
+def test_the_main_job_tunes_on_the_whole_grid_and_writes_its_submission(spark, sample_dir, tmp_path):
+    result, films = quick.predict_revenue(spark, sample_dir, str(tmp_path)).toPandas(), films_of(sample_dir)
     assert_follows_budget(result, films.query("split == 'test'"))
 
-    store = Store(spark, str(tmp_path / "out"))
-    predictions = store.read("predictions").toPandas()
-    written = pd.concat(map(pd.read_csv, tmp_path.glob("out/submission/*/*.csv")))
+    store = Store(spark, str(tmp_path))
+    predictions, scores = (store.read(name).toPandas() for name in ("predictions", "search_scores"))
+    written = pd.read_csv(tmp_path / SUBMISSION_FILE)
     assert list(written) == ["id", "revenue"] and len(written) == len(result)
     written = written.merge(predictions.query("split == 'test'"))
     assert written["revenue"].to_numpy() == pytest.approx(np.expm1(written["mean_prediction"]))
     assert list(result["cv_rmse"].unique()) == pytest.approx([rmse(predictions, "oof_prediction")])
     assert result["cv_rmse"][0] < 0.9 * films["label"].std()
-    assert json.loads(store.read("settings").first().settings)["max_depth"] == 4
+    settings, best = json.loads(store.read("settings").first().settings), scores.loc[scores["mean_r2"].idxmax()]
+    assert len(scores) == 160 and (settings["max_depth"], settings["min_leaf"]) == (best["max_depth"], best["min_leaf"])
+
+
+def test_the_main_job_goes_from_four_csv_files_to_one(spark, sample_dir, tmp_path):
+    tables = {name: table(sample_dir, name) for name in ("films_train", "films_test", "ratings_train", "ratings_test")}
+    for name, rows in tables.items():
+        (tmp_path / f"{name}.csv").write_text(made_up.csv_text(rows, TABLES[name].names), newline="")
+    family, output = replace(DEPTHWISE, grid={"max_depth": (1, 4)}), tmp_path / "out"
+    result = submission.predict_from_csv_files(spark, str(tmp_path), str(output), FEW_TREES, family).toPandas()
+
+    uncorrected = pd.DataFrame(features.feature_matrix(made_up.write_tables(tmp_path / "parquet", **tables)))
+    test_films = uncorrected.query("split == 'test'").set_index("id").loc[result["id"]].reset_index()
+    assert_follows_budget(result, test_films)
+    assert result["cv_rmse"][0] < 0.9 * uncorrected["label"].std()
+    assert set(zip(result["location"], result["n_labelled"])) == {(str(output / SUBMISSION_FILE), uncorrected["label"].count())}
+    assert result[["original_budget", "rating"]].to_numpy() == pytest.approx(test_films[["original_budget", "rating"]].to_numpy())
+    assert list(result["overview_length"].fillna(0)) == [0 if text in MISSING else len(text or "") for text in test_films["overview"]]
+    assert json.loads(Store(spark, str(output)).read("settings").first().settings)["max_depth"] == 4
+
+
+def test_a_backtest_beats_the_mean_and_never_sees_the_hidden_revenue(spark, sample_dir, tmp_path):
+    def backtest(folder):
+        family = replace(DEPTHWISE, grid={"max_depth": (3, 4)})
+        return evaluation.backtest_recent_films(spark, folder, None, FEW_TREES, family).orderBy("id").toPandas()
+
+    films = pd.DataFrame(features.fitted(sample_dir).films).dropna(subset="label").sort_values("id")
+    hidden, learned, result = films.query("release_year >= 2017"), films.query("release_year < 2017"), backtest(sample_dir)
+    assert result[["id", "release_year", "label"]].to_numpy() == pytest.approx(hidden[["id", "release_year", "label"]].to_numpy())
+    (figures,) = result[["n_learned", "holdout_rmse", "baseline_rmse"]].drop_duplicates().to_numpy()
+    naive = rmse(result.assign(naive=learned["label"].mean()), "naive")
+    assert figures == pytest.approx([len(learned), rmse(result, "prediction"), naive]) and figures[1] < 0.95 * naive
+
+    tables = {name: table(sample_dir, name) for name in TABLES}
+    for film in tables["films_train"]:
+        film["revenue"] = 7 if film["id"] in set(hidden["id"]) else film["revenue"]
+    altered = backtest(made_up.write_tables(tmp_path, **tables))
+    assert altered["prediction"].to_numpy() == pytest.approx(result["prediction"].to_numpy())
+    assert altered["holdout_rmse"][0] > 2 * naive
+
+
+@pytest.mark.usefixtures("shared_features")
+def test_a_backtest_that_hides_every_film_has_no_rows(spark, odd_dir):
+    result = evaluation.backtest_recent_films(spark, odd_dir, options=FEW_TREES, first_hidden_year=0)
+    assert result.isEmpty() and len(result.columns) == 9
+
+
+@pytest.mark.usefixtures("shared_features")
+def test_segments_sum_up_one_set_of_out_of_fold_predictions(spark, odd_dir, tmp_path):
+    report = evaluation.errors_by_segment(spark, odd_dir, str(tmp_path), FEW_TREES)
+    predicted = {row.id: row.oof_prediction for row in Store(spark, str(tmp_path)).read("predictions").collect()}
+    films, segments = features.feature_matrix(odd_dir), defaultdict(list)
+    rated_peers = {(film["release_year"], film["original_language"]) for film in films if film["own_rating"] is not None}
+    for film in (film for film in films if film["label"] is not None):
+        has_peers = film["original_language"] is not None and (film["release_year"], film["original_language"]) in rated_peers
+        own = {
+            "all": "all",
+            "release_year": str(int(film["release_year"])),
+            "budget": "known" if (film["budget"] or 0) > 0 else "unknown",
+            "rating_source": "own" if film["own_rating"] is not None else "group" if has_peers else "constant",
+        }
+        for key in [*own.items(), *(("indicator", name) for name in features.fitted(odd_dir).layout if film[name])]:
+            segments[key].append((film["id"], film["label"], predicted[film["id"]] - film["label"]))
+    expected = []
+    for key, members in segments.items():
+        (_, labels, errors), worst = np.transpose(members), min(members, key=lambda film: (-abs(film[2]), film[0]))
+        expected.append((*key, len(members), labels.mean(), errors.mean(), np.sqrt(np.mean(errors**2)), *worst[::2]))
+    assert_rows(report, expected)
 
 
 def test_an_experiment_writes_outputs_that_agree_with_each_other(spark, odd_dir, tmp_path):
@@ -83,7 +154,7 @@ def test_an_experiment_writes_outputs_that_agree_with_each_other(spark, odd_dir,
         own = predictions[(predictions["model"] == model) & (predictions["fold"] == fold)]
         assert (curve["rmse"].min(), curve["n_rows"].max()) == pytest.approx((rmse(own, "oof_prediction"), len(own)))
     assert set(importance["feature"]) == set(selected)
-    written = pd.concat(map(pd.read_csv, tmp_path.glob("submission/*/*.csv")))
+    written = pd.read_csv(outputs["submission"].location)
     written = written.merge(predictions.query("split == 'test' and model == 'depthwise'"))
     assert written["revenue"].to_numpy() == pytest.approx(np.expm1(written["mean_prediction"]))
 
@@ -101,22 +172,34 @@ def test_tuning_names_each_familys_winner(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "n_candidates"),
-    [(tuning.grid_search_depthwise, 16), (tuning.grid_search_leaf_limited, 12), (tuning.grid_search_svr, 20)],
+    ("job", "n_candidates", "options"),
+    [
+        (tuning.grid_search_depthwise, 16, FEW_TREES),
+        (tuning.grid_search_leaf_limited, 12, MORE_TREES),
+        (tuning.grid_search_svr, 20, FEW_TREES),
+    ],
 )
 @pytest.mark.usefixtures("shared_features")
-def test_a_search_finds_a_candidate_that_explains_held_out_films(spark, sample_dir, job, n_candidates):
-    scores = job(spark, sample_dir, options=FEW_TREES).toPandas()
+def test_a_search_finds_a_candidate_that_explains_held_out_films(spark, sample_dir, job, n_candidates, options):
+    scores = job(spark, sample_dir, options=options).toPandas()
     best = scores.query("is_best")
     assert len(scores) == 10 * n_candidates
     assert dict(zip(best["fold"], best["n_valid"])) == films_of(sample_dir)["fold"].value_counts().to_dict()
     assert 0.2 < best["r2"].mean() == pytest.approx(scores["mean_r2"].max())
+    if "learning_rate" in scores:
+        grid = scores.pivot_table("mean_r2", "learning_rate", "max_depth")
+        assert (grid.diff().dropna() > 0.05).all(axis=None)
+        assert (grid[7] != grid[5]).all() and (grid[10] != grid[5]).all()
 
 
-@pytest.mark.parametrize("job", [training.boost_depthwise, training.boost_leaf_limited, training.kernel_svr])
+@pytest.mark.parametrize(
+    "job", [quick.boost_depthwise, partial(training.boost_leaf_limited, options=MORE_TREES), training.kernel_svr]
+)
 @pytest.mark.usefixtures("shared_features")
-def test_a_single_model_beats_the_mean_on_its_validation_fold(spark, sample_dir, job):
-    scored = job(spark, sample_dir, options=FEW_TREES).toPandas()
+def test_a_single_model_beats_the_mean_on_its_validation_fold(spark, sample_dir, job, tmp_path):
+    scored = job(spark, sample_dir, str(tmp_path)).toPandas()
+    recorded = json.loads(Store(spark, str(tmp_path)).read("settings").first().settings)
+    assert recorded["seed"] == 2019 and {name for name, value in recorded.items() if value is None} <= {"max_leaves"}
     train, valid, films = scored.query("dataset == 'train'"), scored.query("dataset == 'valid'"), films_of(sample_dir)
     assert (len(scored), len(train), len(valid)) == (len(films), sum(films["fold"] > 0), sum(films["fold"] == 0))
     assert np.isfinite(scored["prediction"]).all()
@@ -126,7 +209,7 @@ def test_a_single_model_beats_the_mean_on_its_validation_fold(spark, sample_dir,
 @pytest.mark.usefixtures("shared_features")
 def test_all_families_beat_the_mean_out_of_fold_and_are_ranked_by_how_much(spark, sample_dir):
     films = films_of(sample_dir)
-    predictions = training.train_three_models(spark, sample_dir, options=FEW_TREES).toPandas()
+    predictions = training.train_three_models(spark, sample_dir, options=MORE_TREES).toPandas()
     assert len(predictions) == 3 * len(films) and np.isfinite(predictions["mean_prediction"]).all()
     assert predictions["oof_prediction"].isna().equals(predictions["label"].isna())
     assert all(rmse(own, "oof_prediction") < 0.9 * films["label"].std() for _, own in predictions.groupby("model"))
@@ -134,7 +217,7 @@ def test_all_families_beat_the_mean_out_of_fold_and_are_ranked_by_how_much(spark
     other_folds = films["fold"].map({fold: films["label"][films["fold"] != fold].mean() for fold in range(10)})
     naive = films.assign(model="mean", oof_prediction=other_folds)
     by_fold = pd.concat([predictions, naive]).groupby(["model", "fold"])
-    compared = training.compare_models(spark, sample_dir, options=FEW_TREES).toPandas()
+    compared = training.compare_models(spark, sample_dir, options=MORE_TREES).toPandas()
     for row in compared.itertuples():
         own = by_fold.get_group((row.model, row.fold))
         error, variance = rmse(own, "oof_prediction"), own["label"].var(ddof=0)
@@ -144,11 +227,12 @@ def test_all_families_beat_the_mean_out_of_fold_and_are_ranked_by_how_much(spark
 
 
 @pytest.mark.usefixtures("shared_features")
-def test_each_fold_stops_by_the_patience_rule(spark, odd_dir):
-    rounds = training.early_stopping(spark, odd_dir, options=Options(round_limit=6, patience=2)).toPandas()
-    assert rounds["fold"].nunique() == 10 and len(rounds) < 60
+def test_each_fold_stops_by_the_patience_rule(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(training, "DEPTHWISE", DEPTHWISE.with_settings(learning_rate=0.5))
+    rounds = training.early_stopping(spark, odd_dir, options=Options(round_limit=10, patience=2)).toPandas()
+    assert rounds["fold"].nunique() == 10 and len(rounds) < 100
     for _, own in rounds.sort_values("boost_round").groupby("fold"):
-        last, best = find_stop([*own["valid_rmse"], 0.0][:6], 2)
+        last, best = find_stop([*own["valid_rmse"], 0.0][:10], 2)
         assert list(own["boost_round"]) == list(range(1, last + 1))
         assert list(own.query("is_best")["boost_round"]) == [best]
 
@@ -180,12 +264,13 @@ def test_the_kernel_regressor_gains_from_more_films(spark, sample_dir):
 
 
 @pytest.mark.usefixtures("shared_features")
-def test_a_second_level_learns_from_the_three_families(spark, sample_dir):
-    second_level = replace(SECOND_LEVEL, grid={"max_depth": (1, 4), "min_leaf": (5,), "learning_rate": (0.1,)})
-    stacked = submission.stack_models(spark, sample_dir, options=FEW_TREES, second_level=second_level).toPandas()
-    films = films_of(sample_dir)
-    assert len(stacked.query("split == 'train'")) == films["label"].count()
-    assert set(stacked["max_depth"]) == {4} and rmse(stacked, "stacked") < 0.9 * films["label"].std()
+def test_a_second_level_learns_from_the_three_families(spark, sample_dir, tmp_path):
+    stacked, films = quick.stack_models(spark, sample_dir, str(tmp_path)).toPandas(), films_of(sample_dir)
+    scores, chosen = Store(spark, str(tmp_path)).read("second_level_scores").toPandas(), list(SECOND_LEVEL.grid)
+    assert len(stacked.query("split == 'train'")) == films["label"].count() and len(scores) == 600
+    assert stacked[chosen].drop_duplicates().values.tolist() == [list(scores.query("is_best")[chosen].iloc[0])]
+    assert scores.groupby("learning_rate")["mean_r2"].max().is_unique
+    assert rmse(stacked, "stacked") < 0.9 * films["label"].std()
     assert_follows_budget(stacked.query("split == 'test'"), films.query("split == 'test'"))
 
 
