@@ -3,7 +3,7 @@
 To run a job on a live folder instead, see :mod:`reelcast.streaming.jobs`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,9 @@ from reelcast.concurrency import run_concurrently
 from reelcast.models.predictor import Predictor, with_revenue
 from reelcast.operators import corrections, ratings
 from reelcast.operators.frames import only_split, stack_labelled
-from reelcast.options import QUICK, Options
+from reelcast.options import FULL, Options
 from reelcast.sources.inputs import Inputs
-from reelcast.sources.schemas import FILM_KEY, FILMS, SPLITS
+from reelcast.sources.schemas import FILM_KEY, FILMS, NAME_FAMILIES, SPLITS
 from reelcast.sources.store import Store
 from reelcast.sources.workspace import materialize
 from reelcast.streaming import jobs
@@ -43,16 +43,17 @@ def stream_corrections(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def stream_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Name counts and vocabulary membership, kept current as training and test films stream in."""
-    return _over_both_splits(jobs.keep_name_counts, Inputs(spark, data_dir), Store(spark, output_dir))
+    return _over_both_splits(jobs.keep_name_counts, NAME_FAMILIES, Inputs(spark, data_dir), Store(spark, output_dir))
 
 
 def stream_year_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each release year's film count and mean runtime, popularity and log budget, kept current as films stream in."""
-    return _over_both_splits(jobs.keep_year_statistics, Inputs(spark, data_dir), Store(spark, output_dir))
+    columns = ("release_date", "runtime", "popularity", "budget")
+    return _over_both_splits(jobs.keep_year_statistics, columns, Inputs(spark, data_dir), Store(spark, output_dir))
 
 
 def stream_score_films(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = QUICK
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Options = FULL
 ) -> DataFrame:
     """Predict revenue for test films as they stream in from a saved predictor, beside its batch result."""
     study = Study(spark, data_dir, output_dir, options)
@@ -61,8 +62,8 @@ def stream_score_films(
         spark,
         study.publish_predictor,
         lambda: Replay(inputs, ["films_test"]),
-        lambda: materialize(ratings.resolve(inputs.ratings())),
-        lambda: materialize(corrections.winning_corrections(inputs.corrections())),
+        lambda: materialize(ratings.resolve(inputs.ratings(with_side_columns=True))),
+        lambda: materialize(corrections.winning_corrections(inputs.corrections())) if options.use_corrections else None,
     )
     predictor = Predictor.load(study.store)
     job = partial(jobs.score_films, replay.stream("films_test"), predictor, resolved, fixes)
@@ -70,8 +71,10 @@ def stream_score_films(
     return replay.run(job, study.store).join(batch.select("id", "batch_revenue"), "id", "left")
 
 
-def _over_both_splits(keep: Callable[[DataFrame, Store], StreamingJob], inputs: Inputs, store: Store) -> DataFrame:
+def _over_both_splits(
+    keep: Callable[[DataFrame, Store], StreamingJob], columns: Sequence[str], inputs: Inputs, store: Store
+) -> DataFrame:
     tables = {split: f"films_{split}" for split in SPLITS}
-    replay = Replay(inputs, list(tables.values()))
+    replay = Replay(inputs, list(tables.values()), ["id", *columns])
     films = stack_labelled({split: replay.stream(table) for split, table in tables.items()}, "split")
     return replay.run(partial(keep, films), store)

@@ -4,11 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # The streaming vocabulary has one entry per person, which would outgrow the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression more than doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

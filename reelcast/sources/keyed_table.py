@@ -1,26 +1,32 @@
 """A stored table with one row per key that takes upserts without being rewritten."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Collection, Sequence
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelcast.operators.frames import stack
+from reelcast.operators.frames import estimated_bytes
 from reelcast.operators.groups import latest_per_key
-from reelcast.sources.store import WHOLE, Store, Version
+from reelcast.sources.files import Files
+from reelcast.sources.store import Store, batch_label
+
+_BYTES_PER_BUCKET = 128 * 2**20
+_LAYOUT = "_layout.json"
 
 
 class KeyedTable:
-    """A Parquet snapshot and the change sets written since; for each key, the newest row counts.
+    """Parquet, partitioned by a hash of the key. A bucket is a base and later changes, of which the newest count.
 
-    An upsert costs only as much as its own rows. Once ``max_change_sets`` have gathered, they are
-    folded into a new snapshot, which keeps reads short.
+    An upsert writes only its own rows, and a read for some keys opens only their buckets. A bucket gets a
+    new base when an upsert brings it to ``max_change_sets``. Each version lists every bucket's folders.
     """
 
     def __init__(self, store: Store, name: str, keys: Sequence[str], max_change_sets: int = 16):
-        self._store = store
-        self._name = name
+        self._store, self._files = store, Files(store.spark)
+        self._name, self._root = name, store.path(name)
         self._keys = list(keys)
         self._max_change_sets = max_change_sets
 
@@ -36,46 +42,73 @@ class KeyedTable:
     def last_batch(self) -> int | None:
         return self._store.last_batch(self._name)
 
-    def create_if_absent(self, rows: DataFrame) -> None:
+    def create_if_absent(self, rows: DataFrame, n_buckets: int | None = None) -> None:
+        """By default there is a bucket for each core, or more if the planner's size for ``rows`` asks for them."""
         if not self._store.has(self._name):
-            self._store.write(self._name, rows)
+            spark = self._store.spark
+            by_size = min(estimated_bytes(rows) // _BYTES_PER_BUCKET, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            layout = {"n_buckets": n_buckets or max(by_size, spark.sparkContext.defaultParallelism)}
+            with self._store.new_version(self._name) as path:
+                folders = {bucket: [folder] for bucket, folder in self._write(rows, layout, f"{path}/base").items()}
+                self._save(layout | {"schema": rows.schema.jsonValue(), "folders": folders}, path)
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Replace or insert whole rows; ``changes`` holds at most one per key. No ``batch`` is taken twice."""
-        if len(self._parts()[1]) >= self._max_change_sets:
-            self._store.write(self._name, self.read())
-        self._store.append(self._name, changes, batch)
+        if self._store.has_taken(self._name, batch):
+            return
+        layout, numbered = self._layout(), changes.withColumn("_version", F.lit(self.last_version))
+        folders = layout["folders"]
+        with self._store.new_version(self._name, batch_label(batch)) as path:
+            for bucket, folder in self._write(numbered, layout, f"{path}/changes").items():
+                folders.setdefault(bucket, []).append(folder)
+            if full := [own for own in folders.values() if len(own) > self._max_change_sets]:
+                bases = self._write(self._merge(layout, full), layout, f"{path}/base")
+                folders |= {bucket: [folder] for bucket, folder in bases.items()}
+            self._save(layout, path)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version."""
-        snapshot, change_sets = self._parts(as_of)
-        base = self._store.spark.read.parquet(snapshot.path)
-        if not change_sets:
-            return base
-        changes = self._numbered(change_sets, base)
-        return base.join(changes, self._keys, "left_anti").unionByName(self._newest(changes)).select(*base.columns)
+        layout = self._layout(as_of)
+        return self._merge(layout, layout["folders"].values())
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the buckets that these keys fall in."""
+        layout = self._layout()
+        buckets = keys.select(self._bucket(layout)).distinct().collect()
+        return self._merge(layout, [layout["folders"].get(f"bucket={bucket}", []) for (bucket,) in buckets])
 
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows upserted after a version: as they were then, if they existed, and as they are now."""
-        before = self.read(as_of=version)
         later = takewhile(lambda each: each.number > version, self._store.versions(self._name))
-        changes = self._numbered((each for each in later if each.label != WHOLE), before)
-        return before.join(changes, self._keys, "left_semi"), self._newest(changes)
-
-    def _parts(self, as_of: int | None = None) -> tuple[Version, list[Version]]:
-        change_sets = []
-        for version in self._store.versions(self._name):
-            if as_of is not None and version.number > as_of:
-                continue
-            if version.label == WHOLE:
-                return version, change_sets
-            change_sets.append(version)
-        raise FileNotFoundError(f"{self._store.path(self._name)} has not been created")
-
-    def _numbered(self, change_sets: Iterable[Version], like: DataFrame) -> DataFrame:
-        reader = self._store.spark.read.schema(like.schema)
-        parts = [reader.parquet(each.path).withColumn("_version", F.lit(each.number)) for each in change_sets]
-        return stack(parts) if parts else like.limit(0).withColumn("_version", F.lit(0))
+        changes = self._scan(self._layout(), [f"{each.path.removeprefix(self._root)}/changes" for each in later])
+        return self.read(as_of=version).join(changes, self._keys, "left_semi"), self._newest(changes)
+
+    def _bucket(self, layout: dict) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(layout["n_buckets"]))
+
+    def _layout(self, as_of: int | None = None) -> dict:
+        earlier = (each for each in self._store.versions(self._name) if each.number <= as_of)
+        version = self._store.current(self._name) if as_of is None else next(earlier)
+        return json.loads(self._files.read(f"{version.path}/{_LAYOUT}"))
+
+    def _save(self, layout: dict, path: str) -> None:
+        self._files.write(f"{path}/{_LAYOUT}", json.dumps(layout).encode())
+
+    def _write(self, rows: DataFrame, layout: dict, path: str) -> dict[str, str]:
+        rows.withColumn("bucket", self._bucket(layout)).repartition("bucket").write.partitionBy("bucket").parquet(path)
+        written = (name for name in self._files.names_in(path) if name.startswith("bucket="))
+        return {name: f"{path.removeprefix(self._root)}/{name}" for name in written}
+
+    def _scan(self, layout: dict, folders: Sequence[str]) -> DataFrame:
+        reader = self._store.spark.read.schema(StructType.fromJson(layout["schema"]).add("_version", "integer"))
+        return reader.parquet(*(self._root + folder for folder in folders), recursiveFileLookup=True)
+
+    def _merge(self, layout: dict, buckets: Collection[list[str]]) -> DataFrame:
+        base = self._scan(layout, [folder for own in buckets for folder in own[:1]]).drop("_version")
+        if not (later := [folder for own in buckets for folder in own[1:]]):
+            return base
+        changes = self._scan(layout, later)
+        return base.join(changes, self._keys, "left_anti").unionByName(self._newest(changes)).select(*base.columns)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self._keys, ["_version"]).drop("_version")

@@ -17,9 +17,6 @@ from reelcast.sources.csv_files import read_csv, write_csv
 from reelcast.sources.files import Files
 from reelcast.sources.workspace import new_folder
 
-# The label of a version that holds a whole output.
-WHOLE = "full"
-
 _COMPLETE = "_COMPLETE"
 _BATCH = "batch"
 _VERSION_NAME = re.compile(r"(\d+)-(\w+)-[0-9a-f]+")
@@ -31,6 +28,10 @@ class Version(NamedTuple):
     path: str
 
 
+def batch_label(batch: int | None) -> str:
+    return "part" if batch is None else f"{_BATCH}{batch}"
+
+
 class Store:
     """The outputs of a job. Each name must have one writer at a time.
 
@@ -63,8 +64,11 @@ class Store:
         labels = (version.label for version in self.versions(name))
         return next((int(label.removeprefix(_BATCH)) for label in labels if label.startswith(_BATCH)), None)
 
+    def has_taken(self, name: str, batch: int | None) -> bool:
+        return batch is not None and (last := self.last_batch(name)) is not None and batch <= last
+
     @contextmanager
-    def new_version(self, name: str, label: str = WHOLE) -> Iterator[str]:
+    def new_version(self, name: str, label: str = "full") -> Iterator[str]:
         """Yield a fresh path, which becomes the current version if the block ends without an error."""
         number = max((attempt.number for attempt in self._attempts(name)), default=0) + 1
         path = f"{self.path(name)}/{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
@@ -85,9 +89,8 @@ class Store:
 
     def append(self, name: str, frame: DataFrame, batch: int | None = None) -> None:
         """Add a part to a table. Numbering the batches makes a retry harmless: none is taken twice."""
-        last = None if batch is None else self.last_batch(name)
-        if last is None or batch > last:
-            with self.new_version(name, "part" if batch is None else f"{_BATCH}{batch}") as path:
+        if not self.has_taken(name, batch):
+            with self.new_version(name, batch_label(batch)) as path:
                 frame.write.parquet(path)
 
     def read(self, name: str) -> DataFrame:

@@ -48,10 +48,10 @@ def keep_latest_films(files: DataFrame, store: Store) -> StreamingJob:
         return deliveries.accepted(records).withColumn("n_versions", F.lit(1).cast("bigint"))
 
     def merge(batch: DataFrame, number: int) -> None:
-        new_files = deliveries.distinct_files(batch).join(taken.read(), "file_id", "left_anti")
+        new_files = deliveries.distinct_files(batch).join(taken.read_near(batch), "file_id", "left_anti")
         records = materialize(deliveries.typed_records(new_files))
         arrived = versions(records)
-        rivals = _rows_for(arrived, films.read(), ["id"]).unionByName(arrived)
+        rivals = _rows_for(arrived, films.read_near(arrived), ["id"]).unionByName(arrived)
         run_concurrently(
             store.spark,
             lambda: films.upsert(latest_per_key(rivals, ["id"], VERSION_ORDER, n_versions=F.sum("n_versions")), number),
@@ -70,8 +70,9 @@ def keep_films_corrected(fixes: DataFrame, films: DataFrame, store: Store) -> St
     """Apply corrections to stored films. The winners so far are the stream's state, so a late fix cannot win."""
 
     def merge(winners: DataFrame, number: int) -> None:
-        stored = table.read().select(*films.columns)
-        table.upsert(corrections.overwrite_cells(stored, materialize(winners), "inner"), number)
+        winners = materialize(winners)
+        stored = table.read_near(winners).select(*films.columns)
+        table.upsert(corrections.overwrite_cells(stored, winners, "inner"), number)
 
     winners = corrections.winning_corrections(fixes)
     table = KeyedTable(store, "corrected_films", FILM_KEY)
@@ -94,14 +95,14 @@ def keep_year_statistics(films: DataFrame, store: Store) -> StreamingJob:
 
 
 def score_films(
-    films: DataFrame, predictor: Predictor, resolved_ratings: DataFrame, winning_fixes: DataFrame, store: Store
+    films: DataFrame, predictor: Predictor, resolved_ratings: DataFrame, winning_fixes: DataFrame | None, store: Store
 ) -> StreamingJob:
     """Append the predicted revenue of raw films, computed by the very steps that batch scoring takes."""
 
     def score(batch: DataFrame, number: int) -> None:
         batch = as_test_films(batch)
         own_ratings = _rows_for(batch, resolved_ratings, RATING_KEY)
-        own_fixes = _rows_for(batch, winning_fixes, FILM_KEY)
+        own_fixes = None if winning_fixes is None else _rows_for(batch, winning_fixes, FILM_KEY)
         profiles = materialize(film_profiles(spread(batch, "id"), own_ratings, own_fixes))
         store.append("scored_films", predictor.score(profiles).select("id", "revenue"), number)
 

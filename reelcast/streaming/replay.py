@@ -14,9 +14,14 @@ from reelcast.streaming.jobs import StreamingJob
 
 
 class Replay:
-    """Tables dealt at random into waves, so that rows arrive out of order and copies arrive apart."""
+    """Tables dealt at random into waves, so that rows arrive out of order and copies arrive apart.
 
-    def __init__(self, inputs: Inputs, tables: Sequence[str], n_waves: int = 3, seed: int = 0):
+    Only ``columns`` are copied; the others are null in the stream.
+    """
+
+    def __init__(
+        self, inputs: Inputs, tables: Sequence[str], columns: Sequence[str] = ("*",), n_waves: int = 3, seed: int = 0
+    ):
         self._spark = inputs.spark
         self._files = Files(self._spark)
         self._folder = new_folder(self._spark, "replay")
@@ -24,7 +29,7 @@ class Replay:
         self._n_waves = n_waves
 
         def stage(table: str) -> None:
-            dealt = inputs.table(table).withColumn("wave", F.floor(F.rand(seed) * n_waves))
+            dealt = inputs.table(table).select(*columns).withColumn("wave", F.floor(F.rand(seed) * n_waves))
             dealt.write.partitionBy("wave").parquet(f"{self._folder}/staged/{table}")
             self._files.make_folder(f"{self._folder}/landed/{table}")
 

@@ -1,3 +1,6 @@
+from functools import partial
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -71,14 +74,14 @@ def test_a_crash_after_writing_and_a_file_sent_again_count_nothing_twice(spark,
 
 def test_an_aggregate_survives_a_crash_between_writing_and_committing(spark, tmp_path, monkeypatch):
     landing, store = Landing(spark, tmp_path, "films_test"), Store(spark, str(tmp_path))
-    job, append = jobs.keep_year_statistics(landing.stream, store), Store.append
+    job, upsert = jobs.keep_year_statistics(landing.stream, store), KeyedTable.upsert
 
-    def append_and_crash(*arguments):
-        append(*arguments)
+    def upsert_and_crash(*arguments):
+        upsert(*arguments)
         raise OSError("lost before the batch was committed")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Store, "append", append_and_crash)
+        patched.setattr(KeyedTable, "upsert", upsert_and_crash)
         landing.deliver(job, {"id": 1, "runtime": 90.0})
     landing.deliver(job, {"id": 2, "runtime": 120.0})
     assert_rows(job.result(), [(2000, 2, 105.0, None, None)])
@@ -91,3 +94,23 @@ def test_a_late_older_fix_does_not_undo_a_newer_one(spark, tmp_path):
     for seq in (5, 2):
         landing.deliver(job, {"seq": seq, "split": "train", "id": 1, "field_name": "budget", "new_value": seq * 100})
     assert_rows(job.result().select("budget", "revenue", "n_corrections", "budget_seq"), [(500, 20, 2, 5)])
+
+
+def test_a_one_row_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    def noted_scan(*arguments):
+        rows = scan(*arguments)
+        read.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    landing, scan, read = Landing(spark, tmp_path, "corrections"), KeyedTable._scan, set()
+    films = spark.range(100).selectExpr("'train' AS split", "id", "id AS budget", "id AS revenue")
+    monkeypatch.setattr(jobs, "KeyedTable", partial(KeyedTable, max_change_sets=1))
+    monkeypatch.setattr(KeyedTable, "_scan", noted_scan)
+    job = jobs.keep_films_corrected(landing.stream, films, Store(spark, str(tmp_path)))
+    landing.deliver(job, {"seq": 1, "split": "train", "id": 7, "field_name": "budget", "new_value": 700})
+
+    created, corrected = sorted((tmp_path / "corrected_films").iterdir())
+    written = {(folder.parent.name, folder.name) for folder in corrected.glob("*/bucket=*")}
+    assert len(list(created.glob("base/bucket=*"))) > 1 == len(read)
+    assert written == {("changes", *read), ("base", *read)}
+    assert_rows(job.result().select("id", "budget"), [(key, 700 if key == 7 else key) for key in range(100)])
