@@ -56,7 +56,7 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def widen(seen: Column, level: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(seen, lambda own, at: F.when(at < distance, own).otherwise(combine(own, seen[at - distance])))
+        return F.transform(seen, lambda own, at: combine(own, F.coalesce(F.get(seen, at - distance), F.lit(0))))
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))

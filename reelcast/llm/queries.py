@@ -126,4 +126,5 @@ def _span_report(found: DataFrame, forms: Sequence[Detector]) -> DataFrame:
 
 def _listed(ranges: str) -> Column:
     """A column of ranges as ``start:end``, joined by commas."""
-    return F.array_join(F.transform(ranges, lambda span: F.concat_ws(":", span["start"], span["end"])), ",").alias(ranges)
+    spelled = F.transform(ranges, lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return F.array_join(spelled, ",").alias(ranges)

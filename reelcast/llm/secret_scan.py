@@ -139,7 +139,10 @@ def randomness_tests(value: Column, encoding: Column) -> Column:
         )
 
     def centred(symbols: Column) -> Column:
-        ranks = let(alphabet, lambda known: F.transform(symbols, lambda one: F.instr(known, one) - (F.length(known) + 1) / 2))
+        def ranks_in(known: Column) -> Column:
+            return F.transform(symbols, lambda symbol: F.instr(known, symbol) - (F.length(known) + 1) / 2)
+
+        ranks = let(alphabet, ranks_in)
         return let(ranks, lambda bound: battery(symbols, bound))
 
     return let(F.split(value, ""), centred)

@@ -84,7 +84,8 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
 
 def listing(spans: Column) -> Column:
     """``kind:start:end`` for each span, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(spelled, ",")
 
 
 def redact(text: Column, ordered: Column) -> Column:

@@ -93,7 +93,8 @@ class TokenLedger:
         touched = stored(touched.distinct())
         # The range lets Parquet skip the row groups of other ids, which for new documents are usually all.
         low, high = touched.agg(F.min("doc"), F.max("doc")).first()
-        standing = _net(history.where(F.col("doc").between(low, high)).join(touched, "doc", "semi"), ["doc", "content", *GROUP])
+        concerned = history.where(F.col("doc").between(low, high)).join(touched, "doc", "semi")
+        standing = _net(concerned, ["doc", "content", *GROUP])
         recounted = F.col("tokenizer").isin(*self._tokenizers)
         unchanged = additions.selectExpr("doc AS same_doc", "content AS same_content")
         stays = F.expr("doc = same_doc AND content = same_content") & ~recounted

@@ -43,17 +43,21 @@ def site_rules(verdicts: Sequence[tuple[str, str]]) -> list[UrlRule]:
     for verdict, site in sorted(verdicts, key=lambda pair: -len(pair[1])):
         host, slash, path = site.partition("/")
         hosts = (escape(host.lower()), f"*.{escape(host.lower())}")
-        paths = (f"/{escape(path)}**",) if slash else ("", "/**")
-        rules.append(UrlRule(site, verdict, tuple(start + end for start in hosts for end in paths)))
+        globs = tuple(f"{own}/{escape(path)}**" for own in hosts) if slash else _with_any_path(*hosts)
+        rules.append(UrlRule(site, verdict, globs))
     return rules
 
 
+def _with_any_path(*globs: str) -> tuple[str, ...]:
+    return tuple(glob + rest for glob in globs for rest in ("", "/**"))
+
+
 # Addresses that rarely hold prose: no host, downloads and media, log-in and shop pages, gambling and adult hosts.
 LOW_VALUE_RULES = (
-    UrlRule("no host", BLOCK, ("", "/**")),
+    UrlRule("no host", BLOCK, _with_any_path("")),
     UrlRule("file", BLOCK, tuple(f"**/*.{kind}" for kind in "exe apk iso zip gz jpg jpeg png gif mp3 mp4 css".split())),
-    UrlRule("account", BLOCK, tuple(f"**/{page}{rest}" for page in ("login", "cart", "wp-admin") for rest in ("", "/**"))),
-    UrlRule("unsafe host", BLOCK, tuple(host + rest for host in ("*casino*", "*porn*", "*.xxx") for rest in ("", "/**"))),
+    UrlRule("account", BLOCK, _with_any_path("**/login", "**/cart", "**/wp-admin")),
+    UrlRule("unsafe host", BLOCK, _with_any_path("*casino*", "*porn*", "*.xxx")),
 )
 
 

@@ -110,7 +110,8 @@ def benchmark_hits(texts: Texts, items: Texts, width: int = 10) -> dict[int, tup
     lengths, result = {len(window) for window in holders}, {}
     for doc_id, text in texts.items():
         own = plain_words(text)
-        found = [(start, each) for length in lengths for start, each in enumerate(windows(own, length)) if each in holders]
+        placed = (entry for length in lengths for entry in enumerate(windows(own, length)))
+        found = [(start, window) for start, window in placed if window in holders]
         hit = {start + step for start, window in found for step in range(len(window))}
         result[doc_id] = (hit, sorted({item for _, window in found for item in holders[window]}))
     return result
@@ -132,7 +133,8 @@ def site_rule(url: str | None, sites: Iterable[str]) -> str | None:
 def glob_matches(pattern: str, text: str) -> bool:
     wildcards = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
     tokens = re.findall(r"\\.|\*\*|.", pattern, re.DOTALL)
-    return bool(re.fullmatch("".join(wildcards.get(token) or re.escape(token[-1]) for token in tokens), text, re.DOTALL))
+    expression = "".join(wildcards.get(token) or re.escape(token[-1]) for token in tokens)
+    return bool(re.fullmatch(expression, text, re.DOTALL))
 
 
 def _digits(match: re.Match) -> list[int]:

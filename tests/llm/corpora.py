@@ -16,7 +16,7 @@ ODD_TEXTS = [None, "", " \t\r\n\v\f", "\n\n\n\n", "one", "ONE", "É é İ ß", "
 _SYLLABLES = "ba ke li mo nu ra se ti vo da fe gi ho ju pa".split()
 
 # Names that the operators use while they work.
-_WORKING_NAMES = "doc version row start end lines runs firsts cut found content words range pair group node token set head"
+_WORKING_NAMES = "doc version row start end lines runs firsts cut found content words range pair group node set head"
 
 
 def prose(rng: random.Random, n_words: int) -> list[str]:

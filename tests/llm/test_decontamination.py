@@ -39,18 +39,21 @@ def test_agrees_with_brute_force_for_any_shards_and_blocks(spark, sizes):
     items = dict(enumerate([*map(" ".join, passages), " ".join(passages[5]), None, "...", "É, é", "ha " * 12]))
     texts = []
     for _ in range(120):
-        quoted = [word for passage in rng.sample(passages, 2) for word in corpora.edited(rng, passage, rng.randint(0, 1))]
+        one, other = (corpora.edited(rng, passage, rng.randint(0, 1)) for passage in rng.sample(passages, 2))
+        quoted = one + other
         words = corpora.prose(rng, rng.randint(0, 9)) + quoted[rng.randint(0, 25) :]
         texts.append("".join(rng.choice([word, word.upper()]) + rng.choice([" ", ",\n", "_"]) for word in words))
     halves = [" ".join(passages[2][:5]), " ".join(passages[2][5:])]
-    texts = dict(enumerate([*texts, *halves * 5, *corpora.ODD_TEXTS, "ha " * 50_000 + " ".join(corpora.prose(rng, 50_000))]))
+    very_long = "ha " * 50_000 + " ".join(corpora.prose(rng, 50_000))
+    texts = dict(enumerate([*texts, *halves * 5, *corpora.ODD_TEXTS, very_long]))
 
     expected = brute_force.benchmark_hits(texts, items)
     found = decontaminate(corpora.documents(spark, texts), benchmark(spark, items.items()), **sizes).collect()
     assert len(found) == len(texts)
     for row in found:
         words, (hit, item_ids) = brute_force.plain_words(texts[row.doc_id]), expected[row.doc_id]
-        assert (row.n_words, row.n_hit, row.hit_spans, row.items) == (len(words), len(hit), brute_force.ranges(hit), item_ids)
+        assert (row.n_words, row.n_hit, row.items) == (len(words), len(hit), item_ids)
+        assert row.hit_spans == brute_force.ranges(hit)
         assert brute_force.plain_words(row.text) == [word for at, word in enumerate(words) if at not in hit]
         assert hit or row.text == texts[row.doc_id]
 

@@ -89,7 +89,8 @@ def test_answers_derived_from_the_pivot_equal_direct_intersections():
         return Sets(np.array(nodes), np.ones(len(nodes), int), sizes, np.repeat(np.arange(len(nodes)), sizes), tokens)
 
     nodes, copies, _ = link_block(block(range(10)), block(range(30)), Fraction(3, 4))
-    pairs = [(a, b) for a, b in combinations(range(30), 2) if a < 10 and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    candidates = ((a, b) for a, b in combinations(range(30), 2) if a < 10)
+    pairs = [(a, b) for a, b in candidates if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
     assert 0 < len(pairs) < 200
     assert np.array_equal(np.bincount(nodes, copies, 30), np.bincount(np.ravel(pairs), minlength=30))
 

@@ -17,7 +17,8 @@ def findings(spark, texts, seeds=None):
 
 def test_seed_forms_agree_with_plain_regular_expressions(spark):
     rng = random.Random(1)
-    pieces = ["a", "_b", "@", "@x.test", ".", "-", " ", " ", "+", "+1 (555) ", "010-0199", "10.0.", "255", "256", "0001", "7"]
+    pieces = ["a", "_b", "@", "@x.test", ".", "-", " ", " ", "+", "+1 (555) ", "010-0199"]
+    pieces += ["10.0.", "255", "256", "0001", "7"]
     pieces += ["4111 1111 1111 1111", "4111111111111112", "192.0.2.1", "😀é", "\n", "٣"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(800)]
     texts = dict(enumerate([*texts, *corpora.ODD_TEXTS, "a@b.c_d@e.f", "é me@x.test, " * 10_000]))
@@ -30,7 +31,8 @@ def test_seed_forms_agree_with_plain_regular_expressions(spark):
 
 
 def test_very_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):
-    runs = ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "1." * 20_000, "+1" + " " * 200_000, "a-" * 100_000, "(1" * 50_000]
+    runs = ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "1." * 20_000]
+    runs += ["+1" + " " * 200_000, "a-" * 100_000, "(1" * 50_000]
     found = findings(spark, [f"{run}; me@x.test" for run in runs] + ["me@x" + ".y" * 100_000])
     assert all(spans[-1][0] == "email" for spans in found.values())
 
@@ -58,7 +60,8 @@ def test_patterns_find_held_out_identifiers_and_these_teach_further_patterns(spa
 
 
 def test_repeated_rows_teach_nothing_and_get_the_same_spans(spark):
-    rows = [(1, "ring +44 20 7946 0000 or me@x.test", None, None)] * 20 + [(None, "ring 7946 0001"), (None, None), (2, "")]
+    rows = [(1, "ring +44 20 7946 0000 or me@x.test", None, None)] * 20
+    rows += [(None, "ring 7946 0001"), (None, None), (2, "")]
     found = find_personal_data(corpora.with_clashing_columns(corpora.table(spark, rows), "spans", "kind", "instance"))
     expected = [(1, "ring [PHONE] or [EMAIL]")] * 20 + rows[20:]
     assert_rows(found.select("doc_id", "redacted"), expected)

@@ -26,7 +26,8 @@ def folder(spark, tmp_path_factory):
     }
     rows = [(doc_id, text, "en", ["books", "web", None][doc_id % 3]) for doc_id, text in texts.items()]
     docs = corpora.table(spark, [*rows, rows[5], (None, corpora.paragraphs(rng, 8), None, "web")])
-    corpora.with_clashing_columns(docs.withColumn("n_chars", F.length("text").cast("bigint"))).write.parquet(f"{path}/documents.parquet")
+    docs = corpora.with_clashing_columns(docs.withColumn("n_chars", F.length("text").cast("bigint")))
+    docs.write.parquet(f"{path}/documents.parquet")
     small_frame(spark, [(1, question)], "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")
     return path
 

@@ -64,7 +64,7 @@ def test_documents_are_judged_against_their_own_source_or_else_their_language(sp
     cases += [(style, "en", "news", False) for style in ("shouting", "looping", "short")]
     cases += [("markup", "en", "code", True)] * 35 + [("prose", "en", "code", False)]
     cases += [("prose", "en", None, True), ("markup", "en", None, False), ("markup", None, "news", True)]
-    rows = [(at, styles[style](corpora.paragraphs(rng, 6)), lang, source) for at, (style, lang, source, _) in enumerate(cases)]
+    rows = [(at, styles[case[0]](corpora.paragraphs(rng, 6)), *case[1:3]) for at, case in enumerate(cases)]
     verdicts = judge_quality(corpora.table(spark, rows)).select("doc_id", "base_failed", "kept")
     assert_rows(verdicts, [(at, case[0] in ("looping", "short"), case[3]) for at, case in enumerate(cases)])
 

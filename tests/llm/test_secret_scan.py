@@ -35,7 +35,8 @@ def test_known_forms_agree_with_plain_regular_expressions(spark):
     texts = dict(enumerate([*texts, *corpora.ODD_TEXTS, "é secret=12345678 " * 20_000, "a" * 300_000]))
     kinds = set()
     for row in scan_secrets(corpora.documents(spark, texts)).collect():
-        assert [span for span in row.spans if span.kind != "random"] == brute_force.form_spans(row.text, brute_force.SECRET_FORMS)
+        base = [span for span in row.spans if span.kind != "random"]
+        assert base == brute_force.form_spans(row.text, brute_force.SECRET_FORMS)
         assert [span.start for span in row.spans] == sorted(span.start for span in row.spans)
         kinds.update(span.kind for span in row.spans)
     assert kinds >= set(brute_force.SECRET_FORMS)
@@ -46,7 +47,8 @@ def test_each_test_is_calibrated_on_random_keys_and_catches_its_own_defect(spark
     means = battery(spark, [random_key(rng, "base62", 80) for _ in range(1500)]).groupBy().avg().first()
     assert list(means) == pytest.approx([1, 2, 1, 1], rel=0.15)
     few_symbols, few_letters = "".join(rng.choices("03569acf", k=200)), "".join(rng.choices(string.digits + "a", k=200))
-    symbols, classes, runs, serial = battery(spark, [few_symbols, few_letters, "0f1e2d3c4b5a6978" * 4, "0123456789abcdef" * 8]).collect()
+    zigzag, counting = "0f1e2d3c4b5a6978" * 4, "0123456789abcdef" * 8
+    symbols, classes, runs, serial = battery(spark, [few_symbols, few_letters, zigzag, counting]).collect()
     assert min(symbols.symbols, classes.classes, runs.runs, serial.serial) > 30 and runs.classes < 1e-9
 
 
@@ -56,7 +58,8 @@ def test_random_keys_are_found_among_ordinary_strings(spark):
     words = "get user account by identifier request handler factory http2 response service utf8 config index v1".split()
     phrases = [rng.sample(words, rng.randint(4, 8)) for _ in range(400)]
     ordinary = [glue.join(phrase) for phrase in phrases for glue in ("", "_", "/")]
-    ordinary += ["".join(map(str.capitalize, phrase)) for phrase in phrases] + [string.ascii_letters, "-" * 40, "Ab1" * 12]
+    ordinary += ["".join(map(str.capitalize, phrase)) for phrase in phrases]
+    ordinary += [string.ascii_letters, "-" * 40, "Ab1" * 12]
     found = flagged(spark, keys + ordinary)
     assert len(found & set(keys)) >= 0.9 * len(keys)
     assert len(found - set(keys)) <= 0.05 * len(found)

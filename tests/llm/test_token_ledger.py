@@ -17,6 +17,8 @@ from tests.llm import corpora
 
 
 def tokenizer_file(name: str) -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds the tokenizer files")
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -47,7 +49,8 @@ def ids(spark, *values):
 
 def test_totals_follow_inserts_revisions_and_deletes_and_ignore_replays(spark, bpe, recount, tmp_path):
     rng, current = random.Random(1), {}
-    texts = [*corpora.ODD_TEXTS, "<|endoftext|>", "long text " * 50_000, *(corpora.paragraphs(rng, 2) for _ in range(20))]
+    texts = [*corpora.ODD_TEXTS, "<|endoftext|>", "long text " * 50_000]
+    texts += [corpora.paragraphs(rng, 2) for _ in range(20)]
     for batch in range(3):
         labels = lambda: (rng.choice(["en", "fr", None]), rng.choice(["web", f"batch{batch}", None]))
         sent = {doc_id: (doc_id, rng.choice(texts), *labels()) for doc_id in rng.sample([None, *range(40)], 25)}
@@ -85,6 +88,7 @@ def test_a_new_tokenizer_is_filled_in_beside_the_old_one(spark, bpe, tmp_path):
 def test_all_three_file_formats_count_like_their_libraries(spark):
     text = "Hello, wörld! <|endoftext|> <s>  don't\n\n😀"
     names = ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model")
-    ranks, json, pieces = spark.range(1).select(*(Tokenizer.load(tokenizer_file(name)).count(F.lit(text)) for name in names)).first()
+    counts = (Tokenizer.load(tokenizer_file(name)).count(F.lit(text)) for name in names)
+    ranks, json, pieces = spark.range(1).select(*counts).first()
     assert ranks == json > 15
     assert pieces == len(sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(names[2]))).encode(text))

@@ -36,7 +36,8 @@ def test_escaped_wildcards_are_literal_and_no_pattern_matches_nothing():
 
 def test_the_longest_site_rule_wins(spark):
     hosts = ["org", "example.org", "A.B.Example.ORG", "badexample.org", "example.org:80", "x.com", "xcom", "", "É.net"]
-    paths = ["", "/", "/es", "/es/", "/ES/", "/en/1", "/en/12?x", "/fr/#y", "/de/a.org/", "?u=http://a.org/", "/.com/fr/"]
+    paths = ["", "/", "/es", "/es/", "/ES/", "/en/1", "/en/12?x", "/fr/#y"]
+    paths += ["/de/a.org/", "?u=http://a.org/", "/.com/fr/"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, None, "", "example.org/es/", "a://b://c.org/", "http://example.org/es/" + "long/" * 4000]
     verdicts = {site: verdict for verdict, site in SITE_POLICY}
