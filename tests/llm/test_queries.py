@@ -1,13 +1,16 @@
-"""The corpus jobs on the sample tables, against brute force."""
+"""The corpus jobs on the sample tables, against brute force in Python and in SQL."""
 
 import hashlib
 import re
 from collections import Counter
+from functools import partial
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from reelcast.llm import queries, steps
+from reelcast.llm import queries, sql, steps
+from reelcast.llm.__main__ import main
 from tests.helpers import assert_rows, plan_of
 from tests.llm import brute_force
 
@@ -20,6 +23,14 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def stated(sample_dir, job):
+    """What the job's SQL statement gives."""
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        return database.sql(sql.statement(job)).fetchall()
+
+
 @pytest.fixture(scope="module")
 def texts(sample_dir):
     return read(sample_dir, "documents", "doc_id", "text")
@@ -48,7 +59,8 @@ def test_source_mix(natively, texts):
     for row in rows:
         sizes[row.source] += len(brute_force.words(texts[row.doc_id]))
         taken[row.source] += row.taken
-    targets = brute_force.mix_targets(sizes, {source: (5, 2, 1)[at % 3] for at, source in enumerate(sorted(sizes))}, 1.5, 2)
+    weights = {source: (5, 2, 1)[at % 3] for at, source in enumerate(sorted(sizes))}
+    targets = brute_force.mix_targets(sizes, weights, 1.5, 2)
     assert len(rows) == len(texts) and all(row.taken <= 2 * row.size for row in rows)
     assert {row.source: row.target for row in rows} == pytest.approx(targets)
     for source, target in targets.items():
@@ -56,7 +68,9 @@ def test_source_mix(natively, texts):
 
 
 def test_jaccard_join(spark, sample_dir, texts):
-    assert_rows(queries.jaccard_join(spark, sample_dir), brute_force.jaccard(texts))
+    report = queries.jaccard_join(spark, sample_dir)
+    assert_rows(report, brute_force.jaccard(texts))
+    assert_rows(report, stated(sample_dir, "jaccard_join"))
 
 
 def test_token_counts(spark, sample_dir, texts):
@@ -80,13 +94,16 @@ def test_substring_dedup(spark, sample_dir, texts):
         words = brute_force.words(texts[doc_id])
         kept = " ".join(word for at, word in enumerate(words) if at not in removed)
         expected.append((doc_id, len(words), len(removed), sha256(kept)))
-    assert_rows(queries.substring_dedup(spark, sample_dir).drop("repeats"), expected)
+    report = queries.substring_dedup(spark, sample_dir)
+    assert_rows(report.drop("repeats"), expected)
+    assert_rows(report, stated(sample_dir, "substring_dedup"))
 
 
 def test_url_filter(spark, sample_dir):
     verdicts = {site: verdict for verdict, site in queries.SITE_POLICY}
+    fitting_rule = partial(brute_force.site_rule, sites=verdicts)
     expected = [
-        (page_id, *brute_force.url_parts(url), rule := brute_force.site_rule(url, verdicts), verdicts.get(rule, "allow"))
+        (page_id, *brute_force.url_parts(url), rule := fitting_rule(url), verdicts.get(rule, "allow"))
         for page_id, url in read(sample_dir, "pages", "page_id", "url").items()
     ]
     judged = queries.url_filter(spark, sample_dir)
@@ -102,6 +119,7 @@ def test_benchmark_decontamination(spark, sample_dir, texts):
     ]
     report = queries.benchmark_decontamination(spark, sample_dir)
     assert_rows(report.drop("hit_spans"), expected)
+    assert_rows(report, stated(sample_dir, "benchmark_decontamination"))
     assert any(row[-1] for row in expected) and "Exchange" not in plan_of(report)
 
 
@@ -118,3 +136,8 @@ def test_span_reports(natively, texts, job, forms):
         assert digest == sha256(",".join(listed)) and set(listed) <= set(spans.split(","))
         n_extended += spans != ",".join(listed)
     assert len(report) == len(texts) and n_extended <= 0.01 * len(texts)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["url_filter", "--data", sample_dir, "--output", str(tmp_path / "out")])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), queries.url_filter(spark, sample_dir).collect())
