@@ -18,11 +18,12 @@ _REPEAT_WIDTH = 3
 
 # The coordinates of a document. Shares get the arcsine root, which evens out their variance. Each is divided
 # by the least spread that a group is credited with, so that a tidy source does not reject every small blemish.
+# Repetition is measured as if a few clean lines were added, since one repeated heading says little about a short text.
 _COORDINATES = {
     "word_length": "ln(word_chars / n_words) / 0.08",
     "symbols": "asin(sqrt(n_symbols / word_chars)) / 0.05",
-    "dup_lines": "asin(sqrt(n_dup_lines / n_lines)) / 0.16",
-    "repeats": "asin(sqrt(n_repeat_words / n_words)) / 0.16",
+    "dup_lines": "asin(sqrt(n_dup_lines / (n_lines + 5))) / 0.16",
+    "repeats": "asin(sqrt(n_repeat_words / (n_words + 50))) / 0.16",
     "upper_case": "asin(sqrt(n_upper / word_chars)) / 0.08",
     "non_letters": "asin(sqrt(n_other / word_chars)) / 0.08",
 }
@@ -64,14 +65,16 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Null and empty texts count 0 everywhere and fail. Null is a language and a source like any other.
     Repeated rows each count and get the same verdict, ids may be null, and an empty table stays empty.
     """
-    return _verdicts(keyed(docs), rules).select("doc_id", "lang", "source", *STATISTICS, "base_failed", "distance", "kept")
+    verdicts = _verdicts(keyed(docs), rules)
+    return verdicts.select("doc_id", "lang", "source", *STATISTICS, "base_failed", "distance", "kept")
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns and no others."""
     rows = keyed(docs)
     rejected = stored(_verdicts(rows, rules).where("NOT kept").select(*KEY, "pair"))
-    return restored(rows.withColumn("pair", _group("row.lang", "row.source")).join(rejected, [*KEY, "pair"], "anti"), docs, {})
+    kept = rows.withColumn("pair", _group("row.lang", "row.source")).join(rejected, [*KEY, "pair"], "anti")
+    return restored(kept, docs, {})
 
 
 def text_statistics(text: Column) -> Column:
@@ -116,7 +119,8 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(windows, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_REPEAT_WIDTH))))
+        gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
+        return total(F.transform(gaps, lambda gap: F.least(gap, F.lit(_REPEAT_WIDTH))))
 
     windows = F.sort_array(F.transform(window_starts(words, _REPEAT_WIDTH), window))
     return let(let(windows, repeated_starts), covered)
@@ -135,7 +139,8 @@ def _verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
         rows.select(*KEY, *labels, F.inline(F.array(text_statistics(F.col("text")))))
         .withColumns({"base_failed": failed, "pair": _group("lang", "source"), "language": _group("lang")})
     )
-    placed = measured.selectExpr("*", *(f"if(base_failed, NULL, {term}) AS {name}" for name, term in _COORDINATES.items()))
+    terms = (f"if(base_failed, NULL, {term}) AS {name}" for name, term in _COORDINATES.items())
+    placed = measured.selectExpr("*", *terms)
     coordinates = list(_COORDINATES)
 
     judges, members = _groups(measured.where("NOT base_failed"), rules.min_group_size)
