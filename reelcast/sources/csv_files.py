@@ -46,11 +46,7 @@ def read_csv(
     Line breaks inside quotes are kept as they are. A file that has none is split among tasks; finding
     that out takes one more parallel scan. :mod:`reelcast.sources.deliveries` takes files that differ in layout.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    if not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
-        # Left to detect the line end itself, the reader would also turn a quoted CRLF into LF.
-        reader = reader.options(multiLine=True, lineSep="\r\n" if lines.first().value.endswith("\r") else "\n")
+    reader = spark.read.options(**_DIALECT, **_line_options(spark, path), enforceSchema=False)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     if header is not None:
@@ -80,6 +76,15 @@ def publish_csv(frame: DataFrame, path: str) -> None:
     files.concatenate(header.getvalue().encode(), [f"{parts}/{name}" for name in names], path)
 
 
+def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
+    """Nothing if every line is a record. Otherwise the line end, since detecting it would turn quoted CRLF into LF."""
+    lines, line = spark.read.text(path, lineSep="\n"), F.col("value")
+    if lines.where((F.regexp_count(line, F.lit('"')) % 2 == 1) | line.rlike(r"(?s)\r.")).isEmpty():
+        return {}
+    (from_return_on,) = lines.select(F.regexp_extract(line, r"(?s)\r.?", 0)).first()
+    return {"multiLine": True, "lineSep": {"": "\n", "\r": "\r\n"}.get(from_return_on, "\r")}
+
+
 def _numeric_columns(text: DataFrame, missing: Sequence[str]) -> list[str]:
     """The columns with some value, all of which are numbers."""
     values = [null_if_missing(F.col(quoted(name)), missing) for name in text.columns]

@@ -85,16 +85,18 @@ def test_a_csv_file_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_p
         assert_rows(loaded, rows)
 
 
-def test_quoted_line_breaks_survive_in_a_crlf_file(spark, tmp_path):
-    texts = ["".join(parts) for size in (1, 2, 3) for parts in product('a ,"\r\n', repeat=size)]
+@pytest.mark.parametrize(("line_end", "characters"), [("\r\n", 'a ,"\r\n'), ("\r\n", "a\r"), ("\r", "a,\r")])
+def test_quoted_line_breaks_survive_whatever_ends_a_line(spark, tmp_path, line_end, characters):
+    texts = ["".join(parts) for size in (1, 2, 3) for parts in product(characters, repeat=size)]
     rows = [{"first": text, "last": text} for text in texts]
-    (tmp_path / "texts.csv").write_text(made_up.csv_text(rows, ["first", "last"], "\r\n"), newline="")
+    (tmp_path / "texts.csv").write_text(made_up.csv_text(rows, ["first", "last"], line_end), newline="")
     assert_rows(read_csv(spark, str(tmp_path / "texts.csv")), rows)
 
 
 def test_a_rerun_replaces_the_one_submission_file(spark, tmp_path):
     for revenue in (9, 99):
-        folder = made_up.write_tables(tmp_path / str(revenue), films_train=[{"id": 1, "revenue": revenue}], films_test=[{"id": revenue}])
+        films = {"films_train": [{"id": 1, "revenue": revenue}], "films_test": [{"id": revenue}]}
+        folder = made_up.write_tables(tmp_path / str(revenue), **films)
         assert_rows(baseline.baseline_submission(spark, folder, str(tmp_path / "out")), [(revenue, revenue)])
     (written,) = tmp_path.glob("out/**/*.csv")
     assert written == tmp_path / "out" / SUBMISSION_FILE and written.read_text().startswith("id,revenue\n99,")
