@@ -44,7 +44,8 @@ def _dense_changes(matrices: dict[str, FeatureMatrix]) -> DataFrame:
     names = list(matrices["before"].dense_features)
     films = _paired(matrices, F.array(*map(quoted, names)))
     sides = (F.coalesce(side, F.array()).alias(side) for side in _SIDES)
-    return _changes(films.select("split", F.inline(F.arrays_zip(constant(names, "array<string>").alias("feature"), *sides))))
+    features = constant(names, "array<string>").alias("feature")
+    return _changes(films.select("split", F.inline(F.arrays_zip(features, *sides))))
 
 
 def _indicator_changes(matrices: dict[str, FeatureMatrix]) -> DataFrame:

@@ -97,7 +97,8 @@ class FittedFeatures:
         further = side_features(profiles.columns)
         leading, carried = leading_features(further.values()), map(quoted, leading_features(further))
         rows = films.withColumns(derived).select(*FILM_KEY, "label", *carried, *NOTES).withColumnsRenamed(further)
-        rows = with_row_statistics(zero_non_finite(rows, leading), leading, self.n_indicators, F.size("indicator_slots"))
+        rows = zero_non_finite(rows, leading)
+        rows = with_row_statistics(rows, leading, self.n_indicators, F.size("indicator_slots"))
         return FeatureMatrix(zero_non_finite(rows, ROW_STATISTICS), self.indicator_layout, self.n_indicators, leading)
 
 

@@ -76,13 +76,14 @@ class Booster:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         mean, trees = self.mean, self.trees
-        total = map_to_numbers(vector_to_array("features"), lambda features: sum(tree(features) for tree in trees) + mean)
+        total = map_to_numbers(vector_to_array("features"), lambda block: mean + sum(tree(block) for tree in trees))
         return rows.withColumn(name, total)
 
     def save(self, path: str) -> None:
         """Write one Parquet row per node. Tree 0 is the mean."""
         start = replace(Tree.without_splits(), value=np.array([self.mean]))
-        nodes = ((number, at, *node) for number, tree in enumerate([start, *self.trees]) for at, node in enumerate(tree.nodes()))
+        trees = enumerate([start, *self.trees])
+        nodes = ((number, at, *node) for number, tree in trees for at, node in enumerate(tree.nodes()))
         small_frame(SparkSession.active(), nodes, _NODES).coalesce(1).write.parquet(path)
 
     @classmethod
@@ -161,7 +162,8 @@ class _Team:
                 rows = checkpoint = rows.checkpoint()
                 since = number
             draw = f"pmod(xxhash64(id, '{self._settings.seed}:{number}'), 1000000) / 1e6"
-            rows = rows.selectExpr("bins", "residuals", "fold", f"{draw} < {self._settings.row_sampling} AS drawn").persist()
+            rows = rows.selectExpr("bins", "residuals", "fold", f"{draw} < {self._settings.row_sampling} AS drawn")
+            rows.persist()
             try:
                 self._add_trees(rows, self._find_trees(rows, going, number))
             finally:
@@ -187,7 +189,8 @@ class _Team:
                 residuals[:, member] -= tree(bins)
             return residuals
 
-        return rows.withColumn("residuals", map_to_arrays(F.col("residuals"), subtract, F.col("bins"))) if recent else rows
+        residuals = map_to_arrays(F.col("residuals"), subtract, F.col("bins"))
+        return rows.withColumn("residuals", residuals) if recent else rows
 
     def _find_trees(self, rows: DataFrame, members: Sequence[int], number: int) -> dict[int, Tree]:
         settings, width, labels = self._settings, len(self._data.binned.edges), self._data.labels.train(None)

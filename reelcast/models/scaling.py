@@ -36,7 +36,7 @@ class Scaler:
     def of_arrays(self, arrays: Column) -> Column:
         """The same scaling as a column expression, which stays in the JVM."""
         mean, std = (constant(values.tolist(), "array<double>") for values in (self.mean, self.std))
-        return F.transform(arrays, lambda value, slot: F.coalesce(F.try_divide(value - mean[slot], std[slot]), F.lit(0.0)))
+        return F.transform(arrays, lambda value, at: F.coalesce(F.try_divide(value - mean[at], std[at]), F.lit(0.0)))
 
     def __call__(self, rows: np.ndarray) -> np.ndarray:
         return np.divide(rows - self.mean, self.std, out=np.zeros(rows.shape), where=self.std > 0)

@@ -43,7 +43,8 @@ class Correlations(NamedTuple):
         own_rows = [(slot, slots, numbers) for slot, numbers in zip(slots, with_dense.T)]
         own_rows += [(slot, slots[:n_dense], numbers) for slot, numbers in zip(slots[n_dense:], with_dense[n_dense:])]
 
-        slot, scale = constant(slots[n_dense:].tolist(), "array<int>"), constant(scales[n_dense:].tolist(), "array<double>")
+        slot = constant(slots[n_dense:].tolist(), "array<int>")
+        scale = constant(scales[n_dense:].tolist(), "array<double>")
         flag, other = F.col("flag"), F.col("other")
         both_ways = "inline(array_distinct(array(struct(flag, other), struct(other AS flag, flag AS other))))"
         entry = F.struct(slot[other].alias("column"), (F.col("count") * scale[flag] * scale[other]).alias("number"))

@@ -77,7 +77,8 @@ def with_vector(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     # The assembler cannot take a name that needs quoting.
     plain = {name: f"_input_{place}" for place, name in enumerate(columns) if not name.isidentifier()}
     assembler = VectorAssembler(inputCols=[plain.get(name, name) for name in columns], outputCol="features")
-    assembled = assembler.transform(frame.withColumnsRenamed(plain)).withColumnsRenamed(dict(zip(plain.values(), plain)))
+    renamed = assembler.transform(frame.withColumnsRenamed(plain))
+    assembled = renamed.withColumnsRenamed({alias: name for name, alias in plain.items()})
     # The assembler describes every entry in the column's metadata, which each later task would have to carry.
     width = assembled.schema["features"].metadata["ml_attr"]["num_attrs"]
     return assembled.withMetadata("features", {"ml_attr": {"num_attrs": width}})

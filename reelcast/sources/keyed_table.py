@@ -46,7 +46,8 @@ class KeyedTable:
         """By default there is a bucket for each core, or more if the planner's size for ``rows`` asks for them."""
         if not self._store.has(self._name):
             spark = self._store.spark
-            by_size = min(estimated_bytes(rows) // _BYTES_PER_BUCKET, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            by_size = min(estimated_bytes(rows) // _BYTES_PER_BUCKET, partitions)
             layout = {"n_buckets": n_buckets or max(by_size, spark.sparkContext.defaultParallelism)}
             with self._store.new_version(self._name) as path:
                 folders = {bucket: [folder] for bucket, folder in self._write(rows, layout, f"{path}/base").items()}

@@ -18,7 +18,7 @@ def folder(tmp_path_factory):
     film, rating = "id imdb_id release_date original_language budget", "imdb_id rating total_votes"
     return made_up.write_tables(
         tmp_path_factory.mktemp("by_hand"),
-        films_train=rows(film, (1, "a", "1/1/08", "en", 99), (2, "b", "2/2/08", "en", None), (3, "b", "3/3/18", None, 0)),
+        films_train=rows(film, (1, "a", "1/1/8", "en", 99), (2, "b", "2/2/8", "en", None), (3, "b", "3/3/18", None, 0)),
         films_test=rows(film, (4, "a", "4/4/2008", "en", 9), (5, None, "5/5/18", "fr", -1)),
         ratings_train=rows(rating, ("a", 8.0, 1000.0), ("a", 8.0, 1000.0), ("b", 2.0, 5.0), ("b", 3.0, 5.0)),
         ratings_test=rows(rating, ("a", 4.0, math.nan), (None, 1.0, 1.0), ("z", math.inf, 1.0), ("z", None, 1.0)),
@@ -41,7 +41,8 @@ def test_corrections_audit(spark, folder):
 
 def test_enrich_ratings(spark, folder):
     contradicted = [("train", film, "b", rating, 5.0, 2) for film in (2, 3) for rating in (2.0, 3.0)]
-    others = [("train", 1, "a", 8.0, 1000.0, 2)] * 2 + [("test", 4, "a", 4.0, None, 1), ("test", 5, None, None, None, 0)]
+    others = [("train", 1, "a", 8.0, 1000.0, 2)] * 2
+    others += [("test", 4, "a", 4.0, None, 1), ("test", 5, None, None, None, 0)]
     assert_rows(preparation.enrich_ratings(spark, folder), contradicted + others)
 
 
@@ -52,7 +53,8 @@ def test_rating_key_conflicts(spark, folder):
 
 def test_yearly_summary(spark, folder):
     unrated = 6376 / 1006
-    expected = [(2008, 3, (14367 / 2000 + unrated + 6391 / 1006) / 3, 63.72, math.log(1000) / 2), (2018, 2, unrated, -0.5, 0)]
+    rating = (14367 / 2000 + unrated + 6391 / 1006) / 3
+    expected = [(2008, 3, rating, 63.72, math.log(1000) / 2), (2018, 2, unrated, -0.5, 0)]
     assert_rows(film_features.yearly_summary(spark, folder), expected)
 
 

@@ -83,7 +83,8 @@ def test_further_numeric_rating_columns_become_features_whatever_their_names(spa
     (tmp_path / "more.csv").write_text("imdb_id,rating,total_votes,`ads`,note,n.screens\na,7,9,4,x,6\nz,1,1,NA,y,1\n")
 
     names = ["n.screens", "popularity_side", "`ads`"]
-    amounts = {("train", 0): [3, 0.5, 0], ("test", 0): [6, 0, 4]} | {("train", number): [0, 0, 0] for number in (1, 2, 3)}
+    amounts = {("train", 0): [3, 0.5, 0], ("test", 0): [6, 0, 4]}
+    amounts |= {("train", number): [0, 0, 0] for number in (1, 2, 3)}
     listed = film_features.side_columns_as_features(spark, paths, f"{folder}/out")
     long_form = [(*key, names[place], 4 + place, own[place]) for key, own in amounts.items() for place in range(3)]
     assert_rows(listed.select("split", "id", "feature", "slot", "amount"), long_form)
@@ -109,7 +110,8 @@ def test_a_refresh_reports_what_the_deliveries_moved_and_is_not_redone(spark, da
     report = []
     for name in {*names[0], *names[1]}:
         slots = [own.index(name) if name in own else None for own in names]
-        means = [fmean(row[name] for row in films.values()) if name in own else None for films, own in zip((before, after), names)]
+        sides = zip((before, after), slots)
+        means = [None if slot is None else fmean(row[name] for row in films.values()) for films, slot in sides]
         values = ((key[0], row.get(name, 0), after[key].get(name, 0)) for key, row in before.items())
         moved = Counter(split for split, old, new in values if abs(new - old) > 1e-6 * max(1, abs(old)))
         status = "added" if slots[0] is None else "dropped" if slots[1] is None else "kept"

@@ -82,7 +82,8 @@ def test_an_overfitting_booster_stops_early_and_predicts_with_its_best_trees(dat
 
 def test_every_tree_from_the_first_moves_predictions_by_the_learning_rate_times_the_mean_residual(data):
     family = DEPTHWISE.with_settings(max_depth=1, learning_rate=0.3, row_sampling=1.0)
-    stages = [np.full(N_ROWS, Y.mean()), *(predictions_of(family.with_rounds(n, None).fit(data, None), data) for n in (1, 2))]
+    boosters = (family.with_rounds(n_trees, None).fit(data, None) for n_trees in (1, 2))
+    stages = [np.full(N_ROWS, Y.mean()), *(predictions_of(booster, data) for booster in boosters)]
     for before, after in pairwise(stages):
         raised = after > before
         assert (after - before)[raised] == pytest.approx(0.3 * np.mean((Y - before)[raised]))
@@ -98,7 +99,8 @@ def test_leaf_limited_trees_keep_their_limit_and_use_their_depth(data, max_depth
 def test_a_leaf_limit_keeps_the_splits_that_growing_leaf_by_leaf_would_make():
     leaf = (LEAF, 0.0, LEAF, 0.0, 0.0)
     grown = Tree.of([(0, 1.5, 1, 0.0, 0.0), (0, 0.5, 3, 0.0, 0.0), (0, 2.5, 5, 0.0, 0.0), *[leaf] * 4])
-    tree, places = grown.settled(np.array([0, 0, 0, 1, 1, 1, 1]), np.array([0, 0, 0, 1.0, 2.0, 10.0, 20.0]), max_leaves=3)
+    counts, sums = np.array([0, 0, 0, 1, 1, 1, 1]), np.array([0, 0, 0, 1.0, 2.0, 10.0, 20.0])
+    tree, places = grown.settled(counts, sums, max_leaves=3)
     assert list(tree(np.arange(4).reshape(4, 1))) == list(tree.value[places[3:]]) == [1.5, 1.5, 10, 20]
     assert list(tree.gain) == [182.25, 0, 50, 0, 0]
 
@@ -198,7 +200,8 @@ def test_a_trial_is_scaled_and_judged_by_its_own_rows(data):
     own = (FOLD != 3) & np.array([hashed("curve", key) < 0.1 * 2**32 for key in range(N_ROWS)])
     squares = (predictions_of(model, data) - Y) ** 2
     assert model.kernel.scaler.std == pytest.approx(X[own].std(axis=0, ddof=1))
-    assert svr.errors(data, [model.trial])[0] == pytest.approx((squares[own].mean(), squares[FOLD == 3].mean()), rel=1e-4)
+    (errors,) = svr.errors(data, [model.trial])
+    assert errors == pytest.approx((squares[own].mean(), squares[FOLD == 3].mean()), rel=1e-4)
     assert model.predict(data.rows.where("id <= 0"), "p").select("p").distinct().count() == 1
 
 

@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 from dataclasses import replace
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -78,9 +79,12 @@ def test_the_main_job_goes_from_four_csv_files_to_one(spark, sample_dir, tmp_pat
     test_films = uncorrected.query("split == 'test'").set_index("id").loc[result["id"]].reset_index()
     assert_follows_budget(result, test_films)
     assert result["cv_rmse"][0] < 0.9 * uncorrected["label"].std()
-    assert set(zip(result["location"], result["n_labelled"])) == {(str(output / SUBMISSION_FILE), uncorrected["label"].count())}
-    assert result[["original_budget", "rating"]].to_numpy() == pytest.approx(test_films[["original_budget", "rating"]].to_numpy())
-    assert list(result["overview_length"].fillna(0)) == [0 if text in MISSING else len(text or "") for text in test_films["overview"]]
+    assert set(result["location"]) == {str(output / SUBMISSION_FILE)}
+    assert set(result["n_labelled"]) == {uncorrected["label"].count()}
+    shown = ["original_budget", "rating"]
+    assert result[shown].to_numpy() == pytest.approx(test_films[shown].to_numpy())
+    lengths = [0 if text in MISSING else len(text or "") for text in test_films["overview"]]
+    assert list(result["overview_length"].fillna(0)) == lengths
     assert json.loads(Store(spark, str(output)).read("settings").first().settings)["max_depth"] == 4
 
 
@@ -90,8 +94,9 @@ def test_a_backtest_beats_the_mean_and_never_sees_the_hidden_revenue(spark, samp
         return evaluation.backtest_recent_films(spark, folder, None, FEW_TREES, family).orderBy("id").toPandas()
 
     films = pd.DataFrame(features.fitted(sample_dir).films).dropna(subset="label").sort_values("id")
-    hidden, learned, result = films.query("release_year >= 2017"), films.query("release_year < 2017"), backtest(sample_dir)
-    assert result[["id", "release_year", "label"]].to_numpy() == pytest.approx(hidden[["id", "release_year", "label"]].to_numpy())
+    hidden, learned = films.query("release_year >= 2017"), films.query("release_year < 2017")
+    result, given = backtest(sample_dir), ["id", "release_year", "label"]
+    assert result[given].to_numpy() == pytest.approx(hidden[given].to_numpy())
     (figures,) = result[["n_learned", "holdout_rmse", "baseline_rmse"]].drop_duplicates().to_numpy()
     naive = rmse(result.assign(naive=learned["label"].mean()), "naive")
     assert figures == pytest.approx([len(learned), rmse(result, "prediction"), naive]) and figures[1] < 0.95 * naive
@@ -115,9 +120,10 @@ def test_segments_sum_up_one_set_of_out_of_fold_predictions(spark, odd_dir, tmp_
     report = evaluation.errors_by_segment(spark, odd_dir, str(tmp_path), FEW_TREES)
     predicted = {row.id: row.oof_prediction for row in Store(spark, str(tmp_path)).read("predictions").collect()}
     films, segments = features.feature_matrix(odd_dir), defaultdict(list)
-    rated_peers = {(film["release_year"], film["original_language"]) for film in films if film["own_rating"] is not None}
+    peers = itemgetter("release_year", "original_language")
+    rated_peers = {peers(film) for film in films if film["own_rating"] is not None}
     for film in (film for film in films if film["label"] is not None):
-        has_peers = film["original_language"] is not None and (film["release_year"], film["original_language"]) in rated_peers
+        has_peers = film["original_language"] is not None and peers(film) in rated_peers
         own = {
             "all": "all",
             "release_year": str(int(film["release_year"])),
