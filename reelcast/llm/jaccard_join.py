@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelcast.llm.arrays import bounds_of, fields, pack, unpack
 from reelcast.llm.components import connected_components
+from reelcast.llm.fetching import with_texts
 from reelcast.llm.rows import KEY, keyed, restored
 from reelcast.llm.set_kernels import Sets, link_block, shingle_sets, skip_lists
 from reelcast.llm.steps import stored
@@ -144,7 +145,7 @@ def _tokens(rows: DataFrame, classes: DataFrame, settings: JoinSettings) -> Data
     def spell_out(texts: pa.Array) -> dict[str, pa.Array]:
         return {"tokens": pack(*shingle_sets(texts, settings.shingle_words))}
 
-    texts = rows.drop("row").join(classes.select("head.*", "node", "copies", "size"), KEY).dropDuplicates(KEY)
+    texts = with_texts(classes.select("head.*", "node", "copies", "size"), rows).dropDuplicates(KEY)
     tokens = text_function(spell_out, "tokens array<bigint>")("text")["tokens"]
     return stored(texts.select("node", "copies", "size", tokens.alias("tokens")))
 
