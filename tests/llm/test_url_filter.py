@@ -20,7 +20,7 @@ def test_the_automaton_agrees_with_regular_expressions_across_word_boundaries():
     tokens = ["a", "b", "/", "é", "😀", "?", "*", "**", r"\*"]
     patterns = ["".join(rng.choices(tokens, [9, 9, 4, 2, 1, 2, 2, 1, 1], k=rng.randint(4, 9))) for _ in range(150)]
     patterns = ["", "ab" * 70 + "*/", *sorted(patterns, key=lambda pattern: pattern.count("*"))]
-    strings = ["".join(rng.choices("aaabbb//é😀*z\n", k=rng.randint(0, 9))) for _ in range(1500)] + ["ab" * 75 + "/"]
+    strings = ["".join(rng.choices("aaabbb//é😀*z\n", k=rng.randint(0, 9))) for _ in range(5000)] + ["ab" * 75 + "/"]
     expected = [
         next((number for number, pattern in enumerate(patterns) if brute_force.glob_matches(pattern, string)), -1)
         for string in strings
