@@ -31,7 +31,8 @@ from reelcast.llm.words import bound_batches, in_portions, text_function
 
 Batches = Iterator[pa.RecordBatch]
 
-# A family's number is its leader's node times the number of tiers, plus its tier.
+# A leader's followers form up to three families: those certain to link with each other, those that may, and those
+# with too many tokens of their own to link with a set of their size. A family's number encodes leader and tier.
 _CORE, _LOOSE, _REMOTE = _TIERS = range(3)
 
 
@@ -84,6 +85,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
 
 def _classify(rows: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each row's results, and the key of its component's ``head``. Equal sets are one ``node`` with ``copies``."""
     bound_batches(rows.sparkSession)
     describe = text_function(partial(_describe, width=settings.shingle_words), "digest bigint, size bigint")
     described = rows.select(*KEY, F.col("row.doc_id").cast("bigint").alias("doc_id"), describe("text").alias("set"))
@@ -157,7 +159,8 @@ def _in_global_order(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     and ``led`` of its tokens have that leader, out of the ``pivot_size`` tokens that have it in all.
     """
     postings = sets.select("node", F.explode("tokens").alias("token"))
-    holders = postings.groupBy("token").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node")).alias("leader"))
+    leader = F.min_by("node", F.xxhash64("node")).alias("leader")
+    holders = postings.groupBy("token").agg(F.count("*").alias("n"), leader)
     shared = stored(holders.where("n > 1"))
     ordered = (
         postings.join(shared, "token")
@@ -210,7 +213,10 @@ def _candidate_families(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
     lists = entries.groupBy("token").agg(
-        F.col("token").alias("list"), F.count("*").alias("n"), F.min("size").alias("least"), F.max("reach").alias("most")
+        F.col("token").alias("list"),
+        F.count("*").alias("n"),
+        F.min("size").alias("least"),
+        F.max("reach").alias("most"),
     )
     # Each task gets two segments of a list, so every entry goes out once for each segment.
     n_segments = F.ceil(F.col("n") / settings.segment_entries)
@@ -245,7 +251,8 @@ def _verify(members: DataFrame, pairs: DataFrame, settings: JoinSettings) -> Dat
         .selectExpr("greatest(one, other).block AS block", "least(one, other) AS guest")
     )
     arrived = F.sum("guest.load").over(Window.partitionBy("block").orderBy("guest"))
-    batched = meetings.select("block", F.col("guest.block").alias("guest"), F.ceil(arrived / settings.block_sets**2).alias("batch"))
+    batch = F.ceil(arrived / settings.block_sets**2).alias("batch")
+    batched = meetings.select("block", F.col("guest.block").alias("guest"), batch)
     batches = stored(
         batched.join(blocks.selectExpr("block AS guest", "sets"), "guest")
         .groupBy("block", "batch")
