@@ -28,6 +28,8 @@ from reelcast.operators.frames import constant, small_frame
 # A team holds each row once per booster. Beyond this many rows, a fit fills the cluster without a team.
 _ROWS_PER_TEAM = 2_000_000
 _MAX_TEAM = 32
+
+# Every task sends statistics for every node, so a task gets this many rows, or a fifth of them while cores are idle.
 _ROWS_PER_TASK = 100_000
 
 # Residuals are checkpointed after so many rounds. In between, they follow from the trees since then.
@@ -126,15 +128,18 @@ def _fit(data: Dataset, trials: Sequence[Trial], keep_trees: bool) -> list[Boost
         alike[replace(settings, learning_rate=0.0)].append((settings, fold))
     size, binned = team_size(data), data.binned
     teams = [same[start : start + size] for same in alike.values() for start in range(0, len(same), size)]
+    cores = data.spark.sparkContext.defaultParallelism
 
     def train(team: Sequence[Trial]) -> dict[Trial, Booster]:
+        needed = len(team) * data.n_labelled / _ROWS_PER_TASK
+        n_tasks = math.ceil(max(needed, min(5 * needed, cores // len(teams))))
         return {
             trial: replace(booster, trees=list(map(binned.in_units, booster.trees)) if keep_trees else [])
-            for trial, booster in zip(team, _Team(data, team).train())
+            for trial, booster in zip(team, _Team(data, team).train(n_tasks))
         }
 
     # Enough teams to keep the cores busy. Each caches its own rows, so large ones run alone.
-    at_once = math.ceil(2 * data.spark.sparkContext.defaultParallelism / data.n_tasks(_ROWS_PER_TASK))
+    at_once = math.ceil(2 * cores / data.n_tasks(_ROWS_PER_TASK))
     trained = map_concurrently(data.spark, train, teams, at_once)
     boosters = {trial: booster for team in trained for trial, booster in team.items()}
     return [boosters[trial] for trial in trials]
@@ -149,10 +154,10 @@ class _Team:
         self._folds = [-1 if fold is None else fold for _, fold in trials]
         self._boosters = [Booster(data.labels.train(fold).mean.item()) for _, fold in trials]
 
-    def train(self) -> list[Booster]:
+    def train(self, n_tasks: int) -> list[Booster]:
         """The boosters as of their best rounds, with trees on bins."""
         means = constant([booster.mean for booster in self._boosters], "array<double>")
-        checkpoint = self._data.binned.rows.coalesce(self._data.n_tasks(_ROWS_PER_TASK // len(self._boosters))).select(
+        checkpoint = self._data.binned.rows.coalesce(n_tasks).select(
             "id", "fold", "bins", F.transform(means, lambda mean: F.col("label") - mean).alias("residuals")
         )
         going, since = list(range(len(self._boosters))), 0
