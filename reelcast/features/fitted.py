@@ -84,11 +84,12 @@ class FittedFeatures:
 
     def transform(self, profiles: DataFrame) -> FeatureMatrix:
         """The features of any films. Each row depends only on its own profile and the fitted tables."""
-        films = encoding.with_label_code(profiles, self.collection_codes, "collection_name", "collection_code")
-        films = ratings.impute(films, self.peer_means)
+        # The two lookups that grow with the data come last, so that finding their hot keys repeats no shuffle.
+        films = ratings.impute(profiles, self.peer_means)
         films = statistics.with_vote_statistics(films, self.votes_by_year, self.votes_by_rating)
         films = statistics.with_year_statistics(films, self.year_statistics)
-        films = encoding.with_indicators(films, CATEGORY_FAMILIES, self.indicator_layout)
+        films = encoding.with_label_code(films, self.collection_codes, "collection_name", "collection_code")
+        films = encoding.with_indicators(films, CATEGORY_FAMILIES, self.indicator_layout, stored=profiles)
 
         derived = ratio_columns() | {
             "weighted_rating": weighted_rating(F.col("rating"), F.col("total_votes")),

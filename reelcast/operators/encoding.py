@@ -48,16 +48,21 @@ def indicator_layout(counts: DataFrame, without_catch_all: Sequence[str] = ("gen
 
 
 def with_indicators(
-    films: DataFrame, families: Sequence[str], layout: DataFrame, max_in_memory: int = MAX_LAYOUT_IN_MEMORY
+    films: DataFrame,
+    families: Sequence[str],
+    layout: DataFrame,
+    max_in_memory: int = MAX_LAYOUT_IN_MEMORY,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Replace arrays of names by the sorted ``indicator_slots`` and ``indicator_names`` that they set.
 
-    A layout of up to ``max_in_memory`` rows is looked up in place. A larger one is joined to the mentions.
+    A layout of up to ``max_in_memory`` rows is looked up in place. A larger one is joined to the mentions,
+    which are read from ``stored`` if the same films and names lie there, so that ``films`` is computed once.
     """
     entries = layout.orderBy("slot").limit(max_in_memory + 1).collect()
     if 0 < len(entries) <= max_in_memory:
         return _look_up_indicators(films, families, entries).drop(*families)
-    return _join_indicators(films, families, layout).drop(*families)
+    return _join_indicators(films, mentions(films if stored is None else stored, families), layout).drop(*families)
 
 
 def indicator_vector(slots: Column, width: int) -> Column:
@@ -121,12 +126,12 @@ def _look_up_indicators(films: DataFrame, families: Sequence[str], entries: Sequ
     )
 
 
-def _join_indicators(films: DataFrame, families: Sequence[str], layout: DataFrame) -> DataFrame:
+def _join_indicators(films: DataFrame, mentioned: DataFrame, layout: DataFrame) -> DataFrame:
     entry = F.struct("slot", "indicator")
     by_name = layout.where(F.col("name").isNotNull()).select(*NAME_KEY, entry.alias("own"))
     one_per_family = layout.where(F.col("name").isNull()).select("family", entry.alias("shared"))
     per_film = (
-        join_lookup(mentions(films, families), by_name, NAME_KEY)
+        join_lookup(mentioned, by_name, NAME_KEY)
         .join(F.broadcast(one_per_family), "family", "left")
         .groupBy(*FILM_KEY)
         .agg(F.sort_array(F.collect_set(F.coalesce("own", "shared"))).alias("entries"))
