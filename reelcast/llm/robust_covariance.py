@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelcast.llm.distributions import chi_squared_cdf, chi_squared_quantile
 from reelcast.llm.steps import stored
+from reelcast.operators.frames import stack
 
 # Rows are ranked in bands of squared distance, so many per factor of e. The sums of a band can be formed
 # before the shuffle, so a step costs one pass and no group is ever sorted or gathered.
@@ -34,19 +35,17 @@ def fit_robust_estimates(
     n = len(coordinates)
     # The nearest rows of a normal sample have a smaller covariance than all of it, by this known factor.
     consistency = support / chi_squared_cdf(chi_squared_quantile(support, n), n + 2) if support < 1 else 1.0
-    moving, settled = stored(_starts(vectors, coordinates)), []
+    moving, settled = stored(_starts(vectors, coordinates).withColumn("key", F.col("group"))), []
     while True:
-        sums = _nearest_sums(vectors.join(moving, "group"), coordinates, support)
-        stepped = stored(_estimate(sums, n, consistency, ["group", "start", "previous"]))
+        sums = _nearest_sums(vectors.withColumnRenamed("group", "key").join(moving, "key"), coordinates, support)
+        estimates = _estimate(sums, n, consistency, ["group", "start", "previous"])
+        stepped = stored(estimates.withColumn("key", F.col("group")))
         settled.append(stepped.where(f"previous - log_determinant < {tolerance}"))
         moving = stepped.where(f"previous - log_determinant >= {tolerance}").drop("previous")
         if moving.isEmpty():
             break
-    candidates = settled[0]
-    for more in settled[1:]:
-        candidates = candidates.unionByName(more)
     rank = F.row_number().over(Window.partitionBy("group").orderBy("log_determinant", "start"))
-    return stored(candidates.withColumn("rank", rank).where("rank = 1").drop("rank", "start", "previous"))
+    return stored(stack(settled).withColumn("rank", rank).where("rank = 1").drop("rank", "key", "start", "previous"))
 
 
 def squared_distance(coordinates: Sequence[str]) -> Column:
