@@ -15,7 +15,7 @@ from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -205,7 +205,7 @@ class _Team:
         sampled = f"transform(array({', '.join(map(str, slots))}), slot -> double(bins[slot]))"
         problems = (
             rows.where("drawn")
-            .selectExpr("fold", "residuals", f"{sampled} AS bins")
+            .select("fold", "residuals", array_to_vector(F.expr(sampled)).alias("bins"))
             .selectExpr("fold", "bins", "posexplode(residuals) AS (problem, residual)")
             .where(f"fold != array({', '.join(map(str, self._folds))})[problem]")
             .withColumn("target", F.col("residual") / ((labels.high - labels.low).item() or 1.0))

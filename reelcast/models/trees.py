@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.errors import IllegalArgumentException
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,7 +110,9 @@ class Tree:
 
 
 def fit_trees(rows: DataFrame, problems: Sequence[int], width: int, max_depth: int, min_leaf: int) -> dict[int, Tree]:
-    """One tree without values for each ``problem`` of ``rows(problem, target, bins)``; targets lie within ±1.
+    """One tree without values for each ``problem`` of ``rows(problem, target, bins)``.
+
+    Targets lie between -1 and 1, and ``bins`` is a vector of ``width`` whole numbers.
 
     MLlib spends a Spark job on each level of a tree, however few its rows are. So the problems are fitted
     as one: their targets are moved far apart and their number becomes a feature. The top of the tree then
@@ -137,10 +139,12 @@ def _fit_as_one(rows: DataFrame, problems: Sequence[int], width: int, max_depth:
     number = f"double(array_position(array({', '.join(map(str, problems))}), problem) - 1)"
     label = f"rint({_TARGET_STEPS} * (least(greatest(target, -1), 1) + 4 * ({number} - {len(problems) // 2})))"
     kinds = {"ml_attr": {"num_attrs": width + 1, "attrs": {"nominal": [{"idx": 0, "num_vals": n_categories}]}}}
-    features = array_to_vector(F.expr(f"concat(array({number}), bins)")).alias("features", metadata=kinds)
+    bins = F.col("bins").alias("bins", metadata={"ml_attr": {"num_attrs": width}})
+    parts = rows.select(F.expr(label).alias("label"), F.expr(number).alias("number"), bins)
+    assembled = VectorAssembler(inputCols=["number", "bins"], outputCol="features").transform(parts)
     regressor = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=_MAX_BINS)
     try:
-        model = regressor.fit(rows.select(F.expr(label).alias("label"), features))
+        model = regressor.fit(assembled.select("label", F.col("features").alias("features", metadata=kinds)))
     except IllegalArgumentException:
         # MLlib refuses fewer rows than categories, which sampling can leave of a tiny table.
         if rows.count() >= n_categories:

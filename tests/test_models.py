@@ -106,8 +106,8 @@ def test_a_leaf_limit_keeps_the_splits_that_growing_leaf_by_leaf_would_make():
 
 
 def test_trees_found_together_equal_those_found_alone(data):
-    rows = data.binned.rows.selectExpr(
-        "explode(sequence(0, 6)) AS problem", "id", "cast(bins AS array<double>) AS bins", "label"
+    rows = data.binned.rows.select(
+        F.expr("explode(sequence(0, 6)) AS problem"), "id", "label", array_to_vector("bins").alias("bins")
     ).selectExpr("*", "sin(label * (problem + 1) / 4) AS target")
     # Problem 5 has too few rows to be split off, and problem 6 has none.
     rows = rows.where("id % 7 != problem AND (problem < 5 OR problem = 5 AND id < 3)")
