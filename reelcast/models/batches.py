@@ -1,15 +1,17 @@
 """Matrix arithmetic on the Arrow batches of a DataFrame."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import reelcast
 
@@ -50,6 +52,18 @@ def map_to_numbers(arrays: Column, function: Callable[[np.ndarray], np.ndarray])
     return mapped(arrays)
 
 
+def map_to_examples(frame: DataFrame, function: Callable[..., Iterable[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """MLlib's ``(label, features)``, from a function that takes the columns of ``frame`` to labels and matrices."""
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch):
+                for labels, features in function(*map(_to_numpy, block.columns)):
+                    yield pa.record_batch({"label": labels, "features": _to_sparse_vectors(features)})
+
+    return frame.mapInArrow(examples, StructType().add("label", "double").add("features", VectorUDT()))
+
+
 def sum_batches(frame: DataFrame, term: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum over all batches of ``term``, which gets the columns of ``frame`` as NumPy arrays.
 
@@ -99,3 +113,16 @@ def _to_lists(matrix: np.ndarray) -> pa.ListArray:
     """Each row of a matrix as one ``array<double>``."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64, copy=False).ravel())
+
+
+def _to_sparse_vectors(matrix: np.ndarray) -> pa.StructArray:
+    """Each row of a matrix in the stored form of an MLlib vector, where type 0 means sparse."""
+    (n_rows, width), (rows, slots) = matrix.shape, np.nonzero(matrix)
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+    parts = {
+        "type": np.zeros(n_rows, np.int8),
+        "size": np.full(n_rows, width, np.int32),
+        "indices": pa.ListArray.from_arrays(offsets, slots.astype(np.int32)),
+        "values": pa.ListArray.from_arrays(offsets, matrix[rows, slots].astype(np.float64)),
+    }
+    return pa.StructArray.from_arrays(list(parts.values()), list(parts))

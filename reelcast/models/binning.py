@@ -3,7 +3,8 @@
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +21,14 @@ FILMS_FOR_EDGES = 10_000
 
 @dataclass(frozen=True, eq=False)
 class Binned:
-    """Stored ``rows`` of ``(id, fold, label, bins)``. A value's bin is the number of its slot's ``edges`` below it."""
+    """Stored ``rows`` of ``(id, fold, label, bins)``. A value's bin is the number of its slot's ``edges`` below it.
+
+    The bins that occur in a slot all lie below its ``n_bins``.
+    """
 
     rows: DataFrame
     edges: list[np.ndarray]
+    n_bins: list[int]
 
     @classmethod
     def of(cls, labelled: DataFrame, n_rows: int, width: int) -> "Binned":
@@ -42,7 +47,9 @@ class Binned:
             return np.column_stack([np.searchsorted(own, amounts) for own, amounts in zip(edges, features.T)])
 
         binned = map_to_arrays(vector_to_array("features"), bins).cast("array<tinyint>").alias("bins")
-        return cls(materialize(labelled.select("id", "fold", "label", binned)), edges)
+        rows = materialize(labelled.select("id", "fold", "label", binned))
+        (highest,) = rows.agg(Summarizer.max(array_to_vector("bins"))).first()
+        return cls(rows, edges, [int(number) + 1 for number in highest])
 
     def in_units(self, tree: Tree) -> Tree:
         """A tree on bins as one that makes the same decisions on the features themselves."""

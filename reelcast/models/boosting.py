@@ -15,7 +15,7 @@ from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,20 +198,16 @@ class _Team:
         return rows.withColumn("residuals", residuals) if recent else rows
 
     def _find_trees(self, rows: DataFrame, members: Sequence[int], number: int) -> dict[int, Tree]:
-        settings, width, labels = self._settings, len(self._data.binned.edges), self._data.labels.train(None)
+        settings, n_bins, labels = self._settings, self._data.binned.n_bins, self._data.labels.train(None)
         chance = np.random.default_rng([settings.seed, number])
-        slots = np.sort(chance.choice(width, math.ceil(settings.column_sampling * width), replace=False))
-        # Numbers that change by round stand in array or text constants, which spares compiling new code for each.
-        sampled = f"transform(array({', '.join(map(str, slots))}), slot -> double(bins[slot]))"
-        problems = (
-            rows.where("drawn")
-            .select("fold", "residuals", array_to_vector(F.expr(sampled)).alias("bins"))
-            .selectExpr("fold", "bins", "posexplode(residuals) AS (problem, residual)")
-            .where(f"fold != array({', '.join(map(str, self._folds))})[problem]")
-            .withColumn("target", F.col("residual") / ((labels.high - labels.low).item() or 1.0))
+        slots = chance.choice(len(n_bins), math.ceil(settings.column_sampling * len(n_bins)), replace=False)
+        held_out = f"fold = array({', '.join(map(str, self._folds))})[member]"
+        target = f"if({held_out}, double('NaN'), residual / {(labels.high - labels.low).item() or 1.0}D)"
+        problems = rows.where("drawn").selectExpr(
+            "bins", f"transform(residuals, (residual, member) -> {target}) AS targets"
         )
-        found = fit_trees(problems, members, len(slots), settings.max_depth, settings.min_leaf)
-        return {member: tree.in_slots(slots) for member, tree in found.items()}
+        sampled = {slot: n_bins[slot] for slot in sorted(slots.tolist())}
+        return fit_trees(problems, members, sampled, settings.max_depth, settings.min_leaf)
 
     def _add_trees(self, rows: DataFrame, trees: dict[int, Tree]) -> None:
         """The count, sum and sum of squares of each leaf's residuals give its value and both new errors."""

@@ -2,15 +2,15 @@
 
 import heapq
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.errors import IllegalArgumentException
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from reelcast.models.batches import map_to_examples
 
 LEAF = -1
 
@@ -109,47 +109,65 @@ class Tree:
         return replace(self, feature=np.append(slots, LEAF)[self.feature])
 
 
-def fit_trees(rows: DataFrame, problems: Sequence[int], width: int, max_depth: int, min_leaf: int) -> dict[int, Tree]:
-    """One tree without values for each ``problem`` of ``rows(problem, target, bins)``.
+def fit_trees(
+    rows: DataFrame, problems: Sequence[int], n_bins: Mapping[int, int], max_depth: int, min_leaf: int
+) -> dict[int, Tree]:
+    """One tree without values for each problem, which is a place in the ``targets`` of ``rows(bins, targets)``.
 
-    Targets lie between -1 and 1, and ``bins`` is a vector of ``width`` whole numbers.
+    A target lies between -1 and 1, or is NaN if the row has no part in that problem. The trees may test the
+    slots of ``bins`` for which ``n_bins`` gives the number of values.
 
     MLlib spends a Spark job on each level of a tree, however few its rows are. So the problems are fitted
     as one: their targets are moved far apart and their number becomes a feature. The top of the tree then
     sorts the rows by problem, and below it each problem gets the subtree that it would get alone. One that
     has too few rows to be split off is fitted again by itself.
     """
-    top = (len(problems) - 1).bit_length()
-    root = _fit_as_one(rows.where(F.col("problem").isin(list(problems))), problems, width, top + max_depth, min_leaf)
+    top, slots = (len(problems) - 1).bit_length(), np.array(list(n_bins))
+    root = _fit_as_one(_examples(rows, problems, n_bins), max(len(problems), 2), top + max_depth, min_leaf)
     trees, pending = {}, [(root, set(range(len(problems))), 0)]
     while pending:
         node, numbers, depth = pending.pop()
         if len(numbers) == 1:
-            trees[problems[numbers.pop()]] = _as_tree(node, max_depth)
+            trees[problems[numbers.pop()]] = _as_tree(node, max_depth).in_slots(slots)
         elif node and node[0] == 0 and depth < top:
             pending += [(node[2], numbers & node[1], depth + 1), (node[3], numbers - node[1], depth + 1)]
         else:
             for unsorted in numbers:
-                trees |= fit_trees(rows, [problems[unsorted]], width, max_depth, min_leaf)
+                trees |= fit_trees(rows, [problems[unsorted]], n_bins, max_depth, min_leaf)
     return trees
 
 
-def _fit_as_one(rows: DataFrame, problems: Sequence[int], width: int, max_depth: int, min_leaf: int) -> tuple | None:
-    n_categories = max(len(problems), 2)
-    number = f"double(array_position(array({', '.join(map(str, problems))}), problem) - 1)"
-    label = f"rint({_TARGET_STEPS} * (least(greatest(target, -1), 1) + 4 * ({number} - {len(problems) // 2})))"
-    kinds = {"ml_attr": {"num_attrs": width + 1, "attrs": {"nominal": [{"idx": 0, "num_vals": n_categories}]}}}
-    bins = F.col("bins").alias("bins", metadata={"ml_attr": {"num_attrs": width}})
-    parts = rows.select(F.expr(label).alias("label"), F.expr(number).alias("number"), bins)
-    assembled = VectorAssembler(inputCols=["number", "bins"], outputCol="features").transform(parts)
+def _examples(rows: DataFrame, problems: Sequence[int], n_bins: Mapping[int, int]) -> DataFrame:
+    """Each row once for every problem that it has a part in, with the problem's number as its first feature."""
+    slots = list(n_bins)
+
+    def by_problem(bins: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        bins = bins[:, slots]
+        for number, problem in enumerate(problems):
+            own = ~np.isnan(targets[:, problem])
+            moved = targets[own, problem].clip(-1, 1) + 4 * (number - len(problems) // 2)
+            yield np.rint(_TARGET_STEPS * moved), np.insert(bins[own], 0, number, axis=1)
+
+    # Indicators are declared as categories, which spares MLlib searching all rows for their thresholds.
+    categories = [{"idx": 0, "num_vals": max(len(problems), 2)}]
+    categories += [{"idx": at, "num_vals": 2} for at, n in enumerate(n_bins.values(), start=1) if n <= 2]
+    kinds = {"ml_attr": {"num_attrs": len(slots) + 1, "attrs": {"nominal": categories}}}
+    return map_to_examples(rows.select("bins", "targets"), by_problem).withMetadata("features", kinds)
+
+
+def _fit_as_one(examples: DataFrame, n_categories: int, max_depth: int, min_leaf: int) -> tuple | None:
     regressor = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=_MAX_BINS)
+    # MLlib reads its input three times before it caches a copy of its own.
+    examples.persist()
     try:
-        model = regressor.fit(assembled.select("label", F.col("features").alias("features", metadata=kinds)))
+        model = regressor.fit(examples)
     except IllegalArgumentException:
         # MLlib refuses fewer rows than categories, which sampling can leave of a tiny table.
-        if rows.count() >= n_categories:
+        if examples.count() >= n_categories:
             raise
         return None
+    finally:
+        examples.unpersist()
     return _read_nodes(iter(model.toDebugString.splitlines()[1:]))
 
 
@@ -163,11 +181,15 @@ def _read_nodes(lines: Iterator[str]) -> tuple | None:
 
 
 def _as_tree(root: tuple | None, max_depth: int) -> Tree:
+    """MLlib sends either value of an indicator to the left. Here it is always 0."""
     queue, nodes = [(root, 0)], []
     for node, depth in queue:
         if node is None or depth == max_depth:
             nodes.append((LEAF, 0.0, LEAF, 0.0, 0.0))
-        else:
-            nodes.append((node[0] - 1, node[1], len(queue), 0.0, 0.0))
-            queue += [(node[2], depth + 1), (node[3], depth + 1)]
+            continue
+        feature, test, left, right = node
+        if test == {1}:
+            left, right = right, left
+        nodes.append((feature - 1, 0.5 if isinstance(test, set) else test, len(queue), 0.0, 0.0))
+        queue += [(left, depth + 1), (right, depth + 1)]
     return Tree.of(nodes)

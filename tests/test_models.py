@@ -106,18 +106,29 @@ def test_a_leaf_limit_keeps_the_splits_that_growing_leaf_by_leaf_would_make():
 
 
 def test_trees_found_together_equal_those_found_alone(data):
-    rows = data.binned.rows.select(
-        F.expr("explode(sequence(0, 6)) AS problem"), "id", "label", array_to_vector("bins").alias("bins")
-    ).selectExpr("*", "sin(label * (problem + 1) / 4) AS target")
     # Problem 5 has too few rows to be split off, and problem 6 has none.
-    rows = rows.where("id % 7 != problem AND (problem < 5 OR problem = 5 AND id < 3)")
+    takes_part = "id % 7 != problem AND (problem < 5 OR problem = 5 AND id < 3)"
+    target = f"if({takes_part}, sin(label * (problem + 1) / 4), double('NaN'))"
+    rows = data.binned.rows.selectExpr("bins", f"transform(sequence(0, 6), problem -> {target}) AS targets")
+    n_bins = dict(enumerate(data.binned.n_bins))
     for problems in ([0, 1, 2, 3, 4], [0, 3, 5, 6]):
-        together = fit_trees(rows, problems, width=4, max_depth=3, min_leaf=20)
+        together = fit_trees(rows, problems, n_bins, max_depth=3, min_leaf=20)
         for problem in problems:
-            alone = fit_trees(rows, [problem], width=4, max_depth=3, min_leaf=20)[problem]
+            alone = fit_trees(rows, [problem], n_bins, max_depth=3, min_leaf=20)[problem]
             assert list(together[problem].nodes()) == list(alone.nodes()) and alone.depth == (3 if problem < 5 else 0)
 
 
+def test_an_indicator_sends_its_zeros_left_whether_it_raises_or_lowers_the_target(spark):
+    # Slot 0 is not offered, slot 1 is the indicator, and slot 2 matters only where the indicator is set.
+    bins = np.array([(flag, flag, level) for flag in (0, 1) for level in range(4)])
+    targets = bins[:, 1] * np.where(bins[:, 2] > 2, 0.9, 0.7)
+    rows = zip(bins.tolist(), np.column_stack([targets, -targets]).tolist())
+    frame = small_frame(spark, rows, "bins array<tinyint>, targets array<double>")
+    for tree in fit_trees(frame, [0, 1], {1: 2, 2: 4}, max_depth=2, min_leaf=1).values():
+        assert list(tree.feature) == [1, LEAF, 2, LEAF, LEAF]
+        assert list(tree.leaves(bins)) == [1, 1, 1, 1, 3, 3, 3, 4]
+
+
 def test_one_seed_gives_one_model_on_any_layout(data, monkeypatch):
     family = DEPTHWISE.with_settings(max_depth=8, min_leaf=1, learning_rate=0.3).with_rounds(3, None)
     expected = predictions_of(family.fit(data, 0), data)
