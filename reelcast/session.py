@@ -15,6 +15,15 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression more than doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs run the same plans again and again, so their generated code is kept, under one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.sql.shuffle.partitions": "8",
+    # Batch jobs need throughput from the garbage collector, not short pauses.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m",
 }
 
 
@@ -25,5 +34,4 @@ def build_session(name: str = "reelcast", settings: Mapping[str, str] | None = N
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for tests and trials."""
-    local = {"spark.master": f"local[{cores}]", "spark.driver.memory": "8g", "spark.sql.shuffle.partitions": "8"}
-    return build_session(settings=local | dict(settings or {}))
+    return build_session(settings={"spark.master": f"local[{cores}]"} | _LOCAL_SETTINGS | dict(settings or {}))
