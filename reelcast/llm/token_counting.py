@@ -20,6 +20,11 @@ MAX_FILE_BYTES = 64 * 2**20
 
 _SUFFIXES = (".tiktoken", ".json", ".model")
 
+# Two ways to match the same white space. The first, which split patterns use, overflows tiktoken's stack at a
+# million characters. The second keeps one entry per block.
+_SPACE_RUN = r"\s+(?!\S)"
+_SPACE_RUN_IN_BLOCKS = r"(?:\s{4096})*\s+(?!\S)"
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -61,7 +66,8 @@ class Tokenizer:
             import tiktoken
 
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
-            encoding = tiktoken.Encoding(self.name, pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+            pattern = self.pattern.replace(_SPACE_RUN, _SPACE_RUN_IN_BLOCKS)
+            encoding = tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
             return encoding.encode_ordinary
         if self.name.endswith(".json"):
             import tokenizers

@@ -92,3 +92,10 @@ def test_all_three_file_formats_count_like_their_libraries(spark):
     ranks, json, pieces = spark.range(1).select(*counts).first()
     assert ranks == json > 15
     assert pieces == len(sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(names[2]))).encode(text))
+
+
+def test_runs_of_white_space_are_counted_exactly_however_long(spark, bpe, recount):
+    texts = ["a" + "\n" * length + end for length in (4095, 4096, 4097, 4098, 8193) for end in ("", "b", " b")]
+    rows = [(at, text, "en", str(at)) for at, text in enumerate([*texts, "\n" * 1_100_000 + "end"])]
+    counted = corpora.table(spark, rows).select("source", bpe.count(F.col("text")))
+    assert_rows(counted, [(source, n_tokens) for source, *_, n_tokens in recount(rows)])
