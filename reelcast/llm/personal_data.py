@@ -50,13 +50,18 @@ SEED_FORMS = (
 _UNKNOWN = "unknown"
 _AT = r"(?:@|\x20?[\[(]at[\])]\x20?)"
 _DOT = r"(?:\.|\x20?[\[(]dot[\])]\x20?)"
+_GAP = r"[\x20().-]{0,2}+"
+
+# A number is read group by group and ends before one that runs into a word, as in "555 0100 5pm". Giving it up
+# there instead would read a long table of numbers again from each of its cells.
+_DIGIT_GROUP = r"[0-9](?:[.-]{0,2}+[0-9])*+(?![\w:])"
 
 # What patterns may discover: disguised addresses, and numbers and codes with at least five digits.
 _IDENTIFIERS = Detector(
     _UNKNOWN,
     r"(?<![\w.:/+-])(?:"
     rf"[\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)*+"
-    r"|[+(]?[0-9](?:[\x20().-]{0,2}+[0-9]){4,}+(?![\w:])"
+    rf"|[+(]?(?=[0-9](?:{_GAP}[0-9]){{4}}){_DIGIT_GROUP}(?:{_GAP}{_DIGIT_GROUP})*+"
     r"|(?=[A-Za-z_.:/-]*+[0-9])\w++(?:[.:/-]{1,2}+\w++)*+)",
     lambda value: value.rlike(_AT) | (F.length(_digits(value)) >= 5),
 )

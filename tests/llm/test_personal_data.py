@@ -32,7 +32,7 @@ def test_seed_forms_agree_with_plain_regular_expressions(spark):
 
 def test_very_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "1." * 20_000]
-    runs += ["+1" + " " * 200_000, "a-" * 100_000, "(1" * 50_000]
+    runs += ["+1" + " " * 200_000, "a-" * 100_000, "(1" * 50_000, "1 " * 300_000 + "5pm"]
     found = findings(spark, [f"{run}; me@x.test" for run in runs] + ["me@x" + ".y" * 100_000])
     assert all(spans[-1][0] == "email" for spans in found.values())
 
@@ -48,6 +48,7 @@ def test_patterns_find_held_out_identifiers_and_these_teach_further_patterns(spa
     expected = {
         "Please call me at 555-0100.": [("likely_phone", "555-0100")],
         "Our fax: (202) 555-0188": [("likely_phone", "(202) 555-0188")],
+        "Our fax: (202) 555-0189 9am to 5pm": [("likely_phone", "(202) 555-0189")],
         "555 0103 turns up elsewhere": [("likely_phone", "555 0103")],
         "write to jo [at] mail [dot] test!": [("likely_email", "jo [at] mail [dot] test")],
         "Staff badge EMP-50010 was used": [("likely_staff", "EMP-50010")],
