@@ -1,5 +1,6 @@
 """Rejecting documents whose statistics are unusual for their language and source, with DataFrame functions only."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 _REPEAT_WIDTH = 3
 
+# Enough bits for any position in an array.
+_START_BITS = 31
+
 # The coordinates of a document. Shares get the arcsine root, which evens out their variance. Each is divided
 # by the least spread that a group is credited with, so that a tidy source does not reject every small blemish.
 # Repetition is measured as if a few clean lines were added, since one repeated heading says little about a short text.
@@ -87,43 +91,63 @@ def text_statistics(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, rest: Column) -> Column:
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(rest, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
-            "n_upper": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_other": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
+            "n_upper": F.regexp_count(rest, F.lit(r"\p{Lu}")),
+            "n_other": F.regexp_count(rest, F.lit(r"[^\p{L}\p{M}\s]")),
         }
         return F.struct(*named({name: value.cast("bigint") for name, value in values.items()}))
 
     filled_lines = F.filter(lines_of(text), lambda line: trimmed(line) != "")
-    return let(words_of(text), lambda words: let(filled_lines, lambda lines: counts(words, lines)))
+    # Most characters belong to no counted class. One cheap pass removes them, and the costly ones read the rest.
+    rest = F.regexp_replace(text, "[a-z ]+", "")
+    parts = F.struct(words_of(text).alias("words"), filled_lines.alias("lines"), rest.alias("rest"))
+    return let(parts, lambda bound: counts(bound["words"], bound["lines"], bound["rest"]))
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows by hash brings equal ones together, without comparing all pairs or leaving the row."""
+    """Sorting the windows brings equal ones together, without comparing all pairs or leaving the row.
 
-    def window(start: Column) -> Column:
-        digest = F.xxhash64(*(words[start + step] for step in range(_REPEAT_WIDTH)))
-        return F.struct(digest.alias("digest"), start.alias("start"))
+    Numbers sort much faster than structs. So all windows are first sorted as a short hash with their start
+    in the low bits, and only those that share their hash with another are then sorted by their words.
+    """
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-            return (own["digest"] == before["digest"]) | (own["digest"] == after["digest"])
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, _REPEAT_WIDTH))]
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def packed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
         return total(F.transform(gaps, lambda gap: F.least(gap, F.lit(_REPEAT_WIDTH))))
 
-    windows = F.sort_array(F.transform(window_starts(words, _REPEAT_WIDTH), window))
-    return let(let(windows, repeated_starts), covered)
+    numbers = F.transform(window_starts(words, _REPEAT_WIDTH), packed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda suspect: suspect["window"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Sorting the items must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return (key(own) == key(F.get(ordered, at - 1))) | (key(own) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among)
 
 
 def _group(*names: str) -> Column:

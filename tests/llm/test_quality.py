@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelcast.llm import quality
 from reelcast.llm.distributions import chi_squared_cdf, chi_squared_quantile
 from reelcast.llm.quality import judge_quality, keep_good_documents, text_statistics
 from reelcast.llm.robust_covariance import fit_robust_estimates, squared_distance
@@ -22,6 +23,13 @@ def test_statistics_agree_with_brute_force(spark):
     assert_rows(found.select(*expected[0]), expected)
 
 
+def test_windows_whose_hashes_collide_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_START_BITS", 62)
+    distinct = " ".join(f"w{number}" for number in range(100))
+    docs = corpora.documents(spark, {1: distinct, 2: f"{distinct} w7 w8 w9 w10", 3: "a bc d ab c d"})
+    assert_rows(docs.select("doc_id", text_statistics(F.col("text"))["n_repeat_words"]), [(1, 0), (2, 8), (3, 0)])
+
+
 def test_chi_squared_values_match_the_tables():
     assert chi_squared_quantile(0.95, 1) == pytest.approx(3.8415, abs=1e-4)
     assert chi_squared_quantile(0.999, 6) == pytest.approx(22.4577, abs=1e-4)
