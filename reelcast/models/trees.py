@@ -123,14 +123,15 @@ def fit_trees(
     has too few rows to be split off is fitted again by itself.
     """
     top, slots = (len(problems) - 1).bit_length(), np.array(list(n_bins))
-    root = _fit_as_one(_examples(rows, problems, n_bins), max(len(problems), 2), top + max_depth, min_leaf)
+    root = _fit_as_one(_examples(rows, problems, n_bins), top + max_depth, min_leaf)
     trees, pending = {}, [(root, set(range(len(problems))), 0)]
     while pending:
         node, numbers, depth = pending.pop()
         if len(numbers) == 1:
             trees[problems[numbers.pop()]] = _as_tree(node, max_depth).in_slots(slots)
         elif node and node[0] == 0 and depth < top:
-            pending += [(node[2], numbers & node[1], depth + 1), (node[3], numbers - node[1], depth + 1)]
+            lower = {number for number in numbers if number <= node[1]}
+            pending += [(node[2], lower, depth + 1), (node[3], numbers - lower, depth + 1)]
         else:
             for unsorted in numbers:
                 trees |= fit_trees(rows, [problems[unsorted]], n_bins, max_depth, min_leaf)
@@ -149,21 +150,21 @@ def _examples(rows: DataFrame, problems: Sequence[int], n_bins: Mapping[int, int
             yield np.rint(_TARGET_STEPS * moved), np.insert(bins[own], 0, number, axis=1)
 
     # Indicators are declared as categories, which spares MLlib searching all rows for their thresholds.
-    categories = [{"idx": 0, "num_vals": max(len(problems), 2)}]
-    categories += [{"idx": at, "num_vals": 2} for at, n in enumerate(n_bins.values(), start=1) if n <= 2]
+    # The problem's number is not: every row is tested on it at every level, and a threshold is the faster test.
+    categories = [{"idx": at, "num_vals": 2} for at, n in enumerate(n_bins.values(), start=1) if n <= 2]
     kinds = {"ml_attr": {"num_attrs": len(slots) + 1, "attrs": {"nominal": categories}}}
     return map_to_examples(rows.select("bins", "targets"), by_problem).withMetadata("features", kinds)
 
 
-def _fit_as_one(examples: DataFrame, n_categories: int, max_depth: int, min_leaf: int) -> tuple | None:
+def _fit_as_one(examples: DataFrame, max_depth: int, min_leaf: int) -> tuple | None:
     regressor = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=_MAX_BINS)
     # MLlib reads its input three times before it caches a copy of its own.
     examples.persist()
     try:
         model = regressor.fit(examples)
     except IllegalArgumentException:
-        # MLlib refuses fewer rows than categories, which sampling can leave of a tiny table.
-        if examples.count() >= n_categories:
+        # MLlib refuses fewer than two rows, which sampling can leave of a tiny table.
+        if examples.count() >= 2:
             raise
         return None
     finally:
