@@ -17,6 +17,9 @@ JOBS = (
     queries.benchmark_decontamination,
     queries.secret_scan,
     queries.personal_data,
+    queries.embedding_whitening,
+    queries.web_archive,
+    queries.spelling_variants,
 )
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.llm.content_archive import ContentArchive
 from reelcast.llm.decontamination import decontaminate
 from reelcast.llm.expressions import words_of
 from reelcast.llm.jaccard_join import jaccard_components
@@ -16,10 +17,16 @@ from reelcast.llm.personal_data import SEED_FORMS, find_personal_data
 from reelcast.llm.quality import judge_quality
 from reelcast.llm.secret_scan import KNOWN_FORMS, scan_secrets
 from reelcast.llm.spans import Detector, listing, of_kinds
+from reelcast.llm.spelling import SpellingRules, group_spellings, word_occurrences
+from reelcast.llm.steps import stored
 from reelcast.llm.substring_dedup import remove_repeated_passages
 from reelcast.llm.token_counting import Tokenizer
 from reelcast.llm.token_ledger import TokenLedger
 from reelcast.llm.url_filter import ALLOW, BLOCK, LOW_VALUE_RULES, judge_urls, site_rules
+from reelcast.llm.warc_files import read_warc, write_warc
+from reelcast.llm.warc_records import PAGE_ID, base32, field, response_records
+from reelcast.llm.whitening import fit_whitening
+from reelcast.sources.workspace import new_folder
 
 # The sites that the crawl policy names.
 SITE_POLICY = (
@@ -114,6 +121,46 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _span_report(find_personal_data(read_table(spark, sf_dir, "documents")), SEED_FORMS)
 
 
+def embedding_whitening(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as its eight leading principal components, each with a variance of 1."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return fit_whitening(embeddings).apply(embeddings).select("vec_id", "whitened")
+
+
+def web_archive(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages by content, export the archive as WARC files without repeats, and list what these hold.
+
+    ``output_dir`` gets the folders ``archive`` and ``warc``. Sizes and digests are measured on the payloads
+    that are read back, for a revisit on that of the response which it refers to.
+    """
+    output_dir = output_dir or new_folder(spark, "web-archive")
+    archive = ContentArchive(spark, f"{output_dir}/archive")
+    archive.add(response_records(read_table(spark, sf_dir, "pages")), crawl=sf_dir)
+    write_warc(archive.deduplicated_records(), f"{output_dir}/warc")
+
+    header = F.col("header")
+    found = stored(
+        read_warc(spark, f"{output_dir}/warc").select(
+            field(header, PAGE_ID).cast("bigint").alias("page_id"),
+            field(header, "WARC-Type").alias("record_type"),
+            F.coalesce(field(header, "WARC-Refers-To"), field(header, "WARC-Record-ID")).alias("holder"),
+            F.length("payload").cast("bigint").alias("payload_bytes"),
+            F.sha1("payload").alias("sha1"),
+        )
+    )
+    responses = found.where("record_type = 'response'").drop("record_type").withColumnRenamed("page_id", "held_by")
+    resolved = found.select("page_id", "record_type", "holder").join(stored(responses.distinct()), "holder", "left")
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("held_by")).alias("refers_to")
+    digest = base32(F.col("sha1")).alias("payload_digest")
+    return resolved.select("page_id", "payload_bytes", digest, "record_type", refers_to)
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every long and frequent word, with the far commoner spelling that lies one edit away, if there is one."""
+    rules = SpellingRules()
+    return group_spellings(word_occurrences(read_table(spark, sf_dir, "documents"), rules.min_length), rules)
+
+
 def _span_report(found: DataFrame, forms: Sequence[Detector]) -> DataFrame:
     spans, kinds = F.col("spans"), [form.kind for form in forms]
     return found.select(

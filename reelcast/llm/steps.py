@@ -1,10 +1,24 @@
 """Ending one step of a long job, so that the next starts from a stored table."""
 
-from pyspark.sql import DataFrame
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import DataFrame, SparkSession
+
+from reelcast.llm.words import PORTION_BYTES
 from reelcast.sources.workspace import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What a step needs of its session, unless the session has a value of its own.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's default of 64 MB is held several times over outside the JVM's heap, where nothing can spill.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(PORTION_BYTES * 15 // 16),
+}
+
+_lock = threading.Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -18,10 +32,24 @@ def stored(frame: DataFrame) -> DataFrame:
     execution needs in order to split a hot key over many tasks. It does not split a join that is followed
     by an aggregate on the same column, so such aggregates group by a stored copy of the key.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with as_step(frame.sparkSession):
         return materialize(frame)
+
+
+@contextmanager
+def as_step(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the ``STEP_SETTINGS`` that it lacks. Of steps in several threads, the last takes them back."""
+    with _lock:
+        lent = [name for name in STEP_SETTINGS if _borrowers[spark, name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, STEP_SETTINGS[name])
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        with _lock:
+            for name in lent:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)

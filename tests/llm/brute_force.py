@@ -169,3 +169,19 @@ def form_spans(text: str | None, forms: Mapping[str, tuple]) -> list[tuple[int,
         if check(match)
     )
     return sorted(found, key=lambda span: span[0])
+
+
+def spelling_groups(counts, min_length=6, min_count=5, dominance=5):
+    """Rows of word, form, root, n, n_near and form_n, found by trying every edit of every word."""
+    counts = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
+    letters, forms, n_near = {"", *"".join(counts)}, {}, {}
+    for word, n in counts.items():
+        cuts = [(word[:at], word[at + skipped :]) for at in range(len(word) + 1) for skipped in (0, 1)]
+        near = {start + letter + end for start, end in cuts for letter in letters if start + letter + end in counts}
+        best, n_near[word] = min(near - {word}, key=lambda other: (-counts[other], other), default=None), len(near) - 1
+        forms[word] = best if counts.get(best, 0) >= dominance * n else None
+
+    def root(word):
+        return root(forms[word]) if forms[word] else word
+
+    return [(word, forms[word], root(word), n, n_near[word], counts.get(forms[word])) for word, n in counts.items()]

@@ -26,7 +26,7 @@ def sha256(text):
 def stated(sample_dir, job):
     """What the job's SQL statement gives."""
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "pages"):
             database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         return database.sql(sql.statement(job)).fetchall()
 
@@ -138,6 +138,16 @@ def test_span_reports(natively, texts, job, forms):
     assert len(report) == len(texts) and n_extended <= 0.01 * len(texts)
 
 
+def test_web_archive(spark, sample_dir):
+    assert_rows(queries.web_archive(spark, sample_dir), stated(sample_dir, "web_archive"))
+
+
+def test_spelling_variants(natively, sample_dir):
+    expected = stated(sample_dir, "spelling_variants")
+    assert_rows(natively(queries.spelling_variants), expected)
+    assert any(form for _, form, *_ in expected)
+
+
 def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
     main(["url_filter", "--data", sample_dir, "--output", str(tmp_path / "out")])
     assert_rows(spark.read.parquet(str(tmp_path / "out")), queries.url_filter(spark, sample_dir).collect())
