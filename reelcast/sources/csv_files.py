@@ -4,18 +4,20 @@ import csv
 import io
 from collections.abc import Sequence
 from itertools import compress
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from reelcast.functions.csv_text import null_if_missing
+from reelcast.functions.csv_text import null_if_missing, split_fields
 from reelcast.operators.frames import quoted
+from reelcast.sources.csv_records import opens_quotes, read_records
 from reelcast.sources.files import Files
-from reelcast.sources.schemas import HEADER_ALIASES, conform
+from reelcast.sources.schemas import HEADER_ALIASES, SchemaError, conform
 from reelcast.sources.workspace import new_folder
 
-# Files with quoted line breaks cannot be split among tasks, so the writer keeps each one modest.
+# Other readers cannot split a file with quoted line breaks among tasks, so the writer keeps each one modest.
 ROWS_PER_FILE = 500_000
 
 _DIALECT = {
@@ -43,15 +45,19 @@ def read_csv(
     that does not fit its type fails the job. Without a schema, Spark infers the types. Giving the
     ``header`` spares looking it up. ``side_columns`` keeps the undeclared columns that hold only numbers.
 
-    Line breaks inside quotes are kept as they are. A file that has none is split among tasks; finding
-    that out takes one more parallel scan. :mod:`reelcast.sources.deliveries` takes files that differ in layout.
+    Every file is split among tasks. Line breaks inside quotes are kept as they are, and a file that has any is first
+    cut into records by :mod:`reelcast.sources.csv_records`. Spark's parser reads the fields either way.
+    :mod:`reelcast.sources.deliveries` takes files that differ in layout.
     """
-    reader = spark.read.options(**_DIALECT, **_line_options(spark, path), enforceSchema=False)
+    line_end = _line_end_if_quoted(spark, path)
+    if line_end is None:
+        reader = spark.read.options(**_DIALECT, enforceSchema=False, inferSchema=schema is None)
+        text = (reader.schema(_as_text(header)) if header and schema else reader).csv(path)
+    else:
+        text = _parsed(read_records(spark, path, line_end), path, infer_types=schema is None)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    if header is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in header]))
-    text = reader.csv(path).withColumnsRenamed(HEADER_ALIASES)
+        return text
+    text = text.withColumnsRenamed(HEADER_ALIASES)
     fields = [field for field in schema if field.name in text.columns]
     if side_columns:
         fields += [StructField(name, DoubleType()) for name in _numeric_columns(text.drop(*schema.names), missing)]
@@ -64,25 +70,53 @@ def write_csv(frame: DataFrame, path: str, header: bool = True) -> None:
     frame.write.options(**options).csv(path)
 
 
-def publish_csv(frame: DataFrame, path: str) -> None:
-    """Make ``path`` one plain CSV file. Readers see the earlier file until the new one takes its place whole.
-
-    The rows are written in parallel to the shared folder, and only their bytes are then strung together.
-    """
-    files, parts, header = Files(frame.sparkSession), new_folder(frame.sparkSession, "csv"), io.StringIO()
-    write_csv(frame, parts, header=False)
-    csv.writer(header, lineterminator="\n").writerow(frame.columns)
-    names = (name for name in files.names_in(parts) if name.startswith("part-"))
-    files.concatenate(header.getvalue().encode(), [f"{parts}/{name}" for name in names], path)
+def publish_csv(frame: DataFrame, path: str, single_file: bool = False) -> None:
+    """Make ``path`` a folder of CSV files, each with the header, in place of whatever was published there.
 
+    The executors write a hidden draft, which takes the place of the earlier folder once it is complete. So a
+    reader never finds parts of two runs, and a failed run changes nothing.
 
-def _line_options(spark: SparkSession, path: str) -> dict[str, object]:
-    """Nothing if every line is a record. Otherwise the line end, since detecting it would turn quoted CRLF into LF."""
+    For a ``single_file`` the parts are also written in parallel, but their bytes then pass through one stream.
+    """
+    files = Files(frame.sparkSession)
+    draft = files.hidden_beside(path, "draft")
+    if single_file:
+        parts, header = new_folder(frame.sparkSession, "csv"), io.StringIO()
+        write_csv(frame, parts, header=False)
+        csv.writer(header, lineterminator="\n").writerow(frame.columns)
+        names = (name for name in files.names_in(parts) if name.startswith("part-"))
+        files.concatenate(header.getvalue().encode(), [f"{parts}/{name}" for name in names], draft)
+    else:
+        write_csv(frame, draft)
+    files.put_in_place(draft, path)
+
+
+def _line_end_if_quoted(spark: SparkSession, path: str) -> str | None:
+    """None if every line is a record. Otherwise the last character of what ends the first line."""
     lines, line = spark.read.text(path, lineSep="\n"), F.col("value")
-    if lines.where((F.regexp_count(line, F.lit('"')) % 2 == 1) | line.rlike(r"(?s)\r.")).isEmpty():
-        return {}
-    (from_return_on,) = lines.select(F.regexp_extract(line, r"(?s)\r.?", 0)).first()
-    return {"multiLine": True, "lineSep": {"": "\n", "\r": "\r\n"}.get(from_return_on, "\r")}
+    if lines.where(opens_quotes(line) | line.rlike(r"(?s)\r.")).isEmpty():
+        return None
+    return "\r" if lines.select(line.rlike(r"(?s)\r.")).first()[0] else "\n"
+
+
+def _parsed(records: DataFrame, path: str, infer_types: bool) -> DataFrame:
+    """The fields of records, named by their files' common header as Spark's reader would name them."""
+    headers = records.where("is_header").select(split_fields(F.col("record"))).distinct().take(2)
+    if len(headers) > 1:
+        raise SchemaError(f"the files at {path} differ in their headers")
+    given = headers[0][0]
+    names = [name if name and given.count(name) == 1 else f"{name or '_c'}{at}" for at, name in enumerate(given)]
+    options = {name: str(value) for name, value in (_DIALECT | {"header": False}).items()}
+    body, schema = records.where("NOT is_header"), _as_text([f"_c{at}" for at in range(len(names))])
+    if infer_types:
+        # The reader infers types from strings only if it gets them as an RDD.
+        inferred = records.sparkSession.read.options(**options).csv(body.rdd.map(itemgetter(1)), inferSchema=True)
+        schema = StructType([*inferred.schema, *schema[len(inferred.columns) :]][: len(names)])
+    return body.select(F.inline(F.array(F.from_csv("record", schema.simpleString(), options)))).toDF(*names)
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _numeric_columns(text: DataFrame, missing: Sequence[str]) -> list[str]:

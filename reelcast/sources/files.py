@@ -50,18 +50,40 @@ class Files:
             raise OSError(f"could not move {source} to {destination}")
 
     def concatenate(self, start: bytes, parts: Sequence[str], path: str) -> None:
-        """Stream some bytes and then whole files into a draft, which replaces the file at ``path`` in one step."""
+        """Stream some bytes and then whole files into a new file."""
         system, target = self._resolve(path)
-        draft = self._to_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        with closing(system.create(draft, False)) as output:
+        with closing(system.create(target, False)) as output:
             output.write(start)
             for own_system, part in map(self._resolve, parts):
                 with closing(own_system.open(part)) as content:
                     self._hadoop.io.IOUtils.copyBytes(content, output, self._configuration, False)
-        overwrite = self._gateway.new_array(self._hadoop.fs.Options.Rename, 1)
-        overwrite[0] = self._hadoop.fs.Options.Rename.OVERWRITE
-        context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._configuration)
-        context.rename(system.makeQualified(draft), system.makeQualified(target), overwrite)
+
+    def hidden_beside(self, path: str, purpose: str) -> str:
+        """A new path in the same folder, with the leading underscore that makes readers of the folder skip it."""
+        return self._to_path(self._to_path(path).getParent(), f"_{purpose}-{uuid.uuid4().hex}").toString()
+
+    def put_in_place(self, draft: str, path: str) -> None:
+        """Move a finished file or folder to ``path``. One file replaces another in a single step.
+
+        No file system does that for a folder. So otherwise, what lies there is first moved to a hidden name beside
+        it, where it stays, or from where it comes back if the draft cannot be moved.
+        """
+        (system, source), target = self._resolve(draft), self._to_path(path)
+        if not system.exists(target):
+            self.move(draft, path)
+        elif system.getFileStatus(source).isFile() and system.getFileStatus(target).isFile():
+            overwrite = self._gateway.new_array(self._hadoop.fs.Options.Rename, 1)
+            overwrite[0] = self._hadoop.fs.Options.Rename.OVERWRITE
+            context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._configuration)
+            context.rename(system.makeQualified(source), system.makeQualified(target), overwrite)
+        else:
+            earlier = self.hidden_beside(path, "replaced")
+            self.move(path, earlier)
+            try:
+                self.move(draft, path)
+            except BaseException:
+                self.move(earlier, path)
+                raise
 
     def _resolve(self, path: str):
         target = self._to_path(path)

@@ -4,7 +4,9 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,6 +21,11 @@ def assert_rows(frame: DataFrame, expected: Iterable[Mapping | Sequence], rel: f
         assert not wrong, f"(found, expected) {wrong} in the row that starts with {got[:3]}"
 
 
+def read_parts(folder: str | Path) -> pd.DataFrame:
+    """A published folder of CSV files, read without Spark."""
+    return pd.concat(filter(len, map(pd.read_csv, Path(folder).glob("part-*.csv"))))
+
+
 def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain(mode)

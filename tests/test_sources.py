@@ -1,16 +1,19 @@
 import csv
 import os
+import random
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from reelcast.operators.frames import small_frame
 from reelcast.plans import baseline, preparation
 from reelcast.sources import workspace
 from reelcast.sources.csv_files import publish_csv, read_csv
 from reelcast.sources.deliveries import distinct_files, read_landing_folder
+from reelcast.sources.files import Files
 from reelcast.sources.inputs import Inputs
 from reelcast.sources.keyed_table import KeyedTable
 from reelcast.sources.schemas import HEADER_ALIASES, TABLES, SchemaError
@@ -20,7 +23,7 @@ from tests import made_up
 from tests.brute_force import features
 from tests.brute_force.deliveries import MISSING
 from tests.brute_force.tables import table
-from tests.helpers import assert_rows, settings
+from tests.helpers import assert_rows, read_parts, settings
 
 
 def test_faults_are_counted_as_by_brute_force(spark, data_dir):
@@ -69,7 +72,7 @@ def test_a_csv_value_of_the_wrong_type_fails_the_job(spark, tmp_path):
 
 def test_a_single_csv_file_reads_back_with_inferred_types(spark, tmp_path):
     frame = spark.range(9, numPartitions=3).selectExpr("int(id)", "id / 2 AS half", "concat('a,\"\n', id) AS text")
-    publish_csv(frame, str(tmp_path / "out.csv"))
+    publish_csv(frame, str(tmp_path / "out.csv"), single_file=True)
     loaded = read_csv(spark, str(tmp_path / "out.csv"))
     assert (tmp_path / "out.csv").is_file() and loaded.dtypes == frame.dtypes
     assert_rows(loaded, frame.collect())
@@ -93,13 +96,52 @@ def test_quoted_line_breaks_survive_whatever_ends_a_line(spark, tmp_path, line_e
     assert_rows(read_csv(spark, str(tmp_path / "texts.csv")), rows)
 
 
-def test_a_rerun_replaces_the_one_submission_file(spark, tmp_path):
+@pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", 700), ("\r\n", 1501)])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end, split_bytes):
+    chance, pieces = random.Random(1), ["é", "word", ",", '"', '""', "\n", "\n\n", "\r\n", '\n7,"x","y"\n']
+    texts = ["".join(chance.choices(pieces, k=chance.choice([1, 4, 9, 9, 9]))) for _ in range(400)]
+    texts[50], texts[51] = "runs through several splits\n" * 200, "a" * 4000
+    rows = [{"id": str(at), "first": texts[at], "last": texts[-at]} for at in range(200)]
+    text = made_up.csv_text(rows, list(rows[0]), line_end).replace(f"{line_end}90,", f'{line_end * 3}9" disk,')
+    (tmp_path / "texts.csv").write_text("\ufeff" + text.removesuffix(line_end), newline="")
+    rows[90]["id"] = '9" disk'
+    small = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, small):
+        loaded = read_csv(spark, str(tmp_path), StructType.fromDDL("id string, first string, last string"))
+    assert len(loaded.inputFiles()) > 10
+    assert_rows(loaded, rows)
+
+
+def test_files_with_quoted_line_breaks_must_share_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(',x,x\n1,"a\nb",2\n3,"never closed\n')
+    (tmp_path / "b.csv").write_text('\n"","x",x\n4,c,5\n')
+    loaded = read_csv(spark, str(tmp_path))
+    assert loaded.dtypes == [("_c0", "int"), ("x1", "string"), ("x2", "int")]
+    assert_rows(loaded, [(1, "a\nb", 2), (3, "never closed", None), (4, "c", 5)])
+    (tmp_path / "c.csv").write_text("x,,x\nd,6,7\n")
+    with pytest.raises(SchemaError, match="differ in their headers"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_rerun_replaces_the_submission_and_no_row_passes_through_one_stream(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Files, "concatenate")
     for revenue in (9, 99):
         films = {"films_train": [{"id": 1, "revenue": revenue}], "films_test": [{"id": revenue}]}
         folder = made_up.write_tables(tmp_path / str(revenue), **films)
         assert_rows(baseline.baseline_submission(spark, folder, str(tmp_path / "out")), [(revenue, revenue)])
-    (written,) = tmp_path.glob("out/**/*.csv")
-    assert written == tmp_path / "out" / SUBMISSION_FILE and written.read_text().startswith("id,revenue\n99,")
+    assert list(read_parts(tmp_path / "out" / SUBMISSION_FILE)["id"]) == [99]
+    everything = spark.read.csv(str(tmp_path / "out"), header=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    assert_rows(everything.select("id"), [("99",)])
+
+
+def test_folders_and_files_replace_each_other_and_a_failed_run_changes_nothing(spark, tmp_path):
+    path = tmp_path / "out.csv"
+    for n_rows, single_file in enumerate([True, True, False, False, True], start=3):
+        publish_csv(spark.range(n_rows, numPartitions=8 - n_rows), str(path), single_file)
+        with pytest.raises(Exception, match="broken"):
+            publish_csv(spark.range(1).selectExpr("string(raise_error('broken')) AS id"), str(path), not single_file)
+        assert path.is_file() == single_file
+        assert_rows(spark.read.csv(str(path), "id int", header=True), zip(range(n_rows)))
 
 
 def test_a_file_that_lands_again_counts_once_as_of_its_first_arrival(spark, tmp_path):
