@@ -12,6 +12,7 @@ from reelcast.options import FULL, QUICK, Options
 from reelcast.plans import (
     baseline,
     deliveries,
+    effects,
     evaluation,
     film_features,
     names,
@@ -33,6 +34,7 @@ _MODULES = (
     film_features,
     names,
     selection,
+    effects,
     baseline,
     tuning,
     training,

@@ -24,7 +24,7 @@ DEPENDENT_BELOW = 1e-9
 _PERFECT_BELOW = 1e-13
 
 # Features whose strengths differ by less than this share are tied, and the earlier one counts as weaker.
-_TIE_WITHIN = 1e-9
+TIE_WITHIN = 1e-9
 
 # Smaller p-values are reported as 0.
 SMALLEST_P_VALUE = 1e-12
@@ -61,8 +61,21 @@ class Fit(ABC):
         """A new fit on some of the features."""
 
     @abstractmethod
+    def solve(self, scatter: np.ndarray) -> np.ndarray:
+        """The coefficients for another label of the same rows, given its scatter with each feature."""
+
+    @abstractmethod
+    def _removals(self) -> Iterator[tuple[int, float]]:
+        """As :func:`removals`, by slot."""
+
     def weakest_first(self) -> Iterator[tuple[int, float]]:
         """The slot with the largest p-value and that value, then the same for the fit without it, and so on."""
+        if self.residual_variance is None:
+            return
+        squares = self.residual_variance * self.residual_df
+        for degrees, (slot, loss) in enumerate(self._removals(), start=self.residual_df):
+            yield slot, two_sided_p(math.sqrt(loss * degrees / squares), degrees)
+            squares += loss
 
     @property
     def intercept(self) -> float:
@@ -105,32 +118,21 @@ class LinearFit(Fit):
 
     @classmethod
     def of(cls, moments: Moments, candidates: Iterable[int] | None = None) -> "LinearFit":
-        """The fit on all features, or on the given slots, except those that are constant or linear in earlier ones.
-
-        Features are made orthonormal one after another. What the earlier ones leave of a feature's
-        variance decides whether it joins them, and the finished basis gives the inverse.
-        """
-        scatter, varies, slots = moments.scatter, moments.varies, []
-        basis = np.zeros_like(scatter)
-        for slot in range(len(scatter) - 1) if candidates is None else candidates:
-            rank = len(slots)
-            if rank == moments.count - 1:
-                break
-            explained = basis[:rank, :rank] @ scatter[slots, slot]
-            unexplained = scatter[slot, slot] - explained @ explained
-            if varies[slot] and unexplained >= DEPENDENT_BELOW * scatter[slot, slot]:
-                basis[rank, : rank + 1] = np.append(-explained @ basis[:rank, :rank], 1) / np.sqrt(unexplained)
-                slots.append(slot)
-        basis = basis[: len(slots), : len(slots)]
+        """The fit on all features, or on the given slots, less those that are constant or linear in earlier ones."""
+        floors = np.where(moments.varies, DEPENDENT_BELOW * moments.squares, np.inf)
+        offered = range(len(floors) - 1) if candidates is None else candidates
+        slots, basis = orthonormalized(moments.scatter, offered, floors, moments.count - 1)
         return cls(moments, slots, basis.T @ basis)
 
     @cached_property
     def coefficients(self) -> np.ndarray:
+        return self.solve(self.moments.scatter[:-1, -1])
+
+    def solve(self, scatter: np.ndarray) -> np.ndarray:
         """A second solve takes out the rounding error of the first."""
-        scatter = self.moments.scatter
-        coefficients = np.zeros(len(scatter) - 1)
+        coefficients = np.zeros(len(scatter))
         for _ in range(2):
-            unexplained = scatter[:-1, -1] - scatter[:-1, :-1] @ coefficients
+            unexplained = scatter - self.moments.scatter[:-1, :-1] @ coefficients
             coefficients[self.slots] += self.inverse @ unexplained[self.slots]
         return coefficients
 
@@ -155,29 +157,49 @@ class LinearFit(Fit):
         bias = rows.mean @ contrast - self.intercept
         return float(max(contrast @ rows.scatter @ contrast, 0.0) / rows.count + bias**2)
 
-    def weakest_first(self) -> Iterator[tuple[int, float]]:
-        """Leaving out a feature subtracts one outer product from the inverse.
+    def _removals(self) -> Iterator[tuple[int, float]]:
+        return ((self.slots[place], loss) for place, loss in removals(self.inverse, self.coefficients[self.slots]))
 
-        Only the columns that are needed are brought up to date, so a step costs far less than a new fit.
-        """
-        if self.residual_variance is None:
-            return
-        coefficients, factors = self.coefficients[self.slots], self.inverse.diagonal().copy()
-        squares = self.residual_variance * self.residual_df
-        remaining, updates = list(range(len(self.slots))), np.zeros_like(self.inverse)
-        for step in range(len(self.slots)):
-            losses = coefficients[remaining] ** 2 / factors[remaining]
-            weakest = remaining.pop(first_weakest(losses))
-            loss, degrees = coefficients[weakest] ** 2 / factors[weakest], self.residual_df + step
-            yield self.slots[weakest], two_sided_p(math.sqrt(loss * degrees / squares), degrees)
-
-            column = self.inverse[weakest] - updates[:step, weakest] @ updates[:step]
-            updates[step] = column / math.sqrt(column[weakest])
-            coefficients -= column * (coefficients[weakest] / column[weakest])
-            factors -= updates[step] ** 2
-            squares += loss
+
+def orthonormalized(
+    products: np.ndarray, candidates: Iterable[int], floors: np.ndarray | None = None, max_rank: float = math.inf
+) -> tuple[list[int], np.ndarray]:
+    """Make columns orthonormal one after another, knowing only their pairwise ``products``.
+
+    With ``floors``, a column joins only if the earlier ones leave at least its floor of its square. Returns those
+    that joined and the inverse of their Cholesky factor.
+    """
+    joined, basis = [], np.zeros_like(products)
+    for column in candidates:
+        rank = len(joined)
+        if rank >= max_rank:
+            break
+        explained = basis[:rank, :rank] @ products[joined, column]
+        unexplained = products[column, column] - explained @ explained
+        if floors is None or unexplained >= floors[column]:
+            basis[rank, : rank + 1] = np.append(-explained @ basis[:rank, :rank], 1) / math.sqrt(unexplained)
+            joined.append(column)
+    return joined, basis[: len(joined), : len(joined)]
+
+
+def removals(inverse: np.ndarray, coefficients: np.ndarray) -> Iterator[tuple[int, float]]:
+    """The place of the feature whose removal adds the least squared error, and that loss; then the next, and so on.
+
+    Leaving out a feature subtracts one outer product from the inverse. Only the columns that are needed are
+    brought up to date, so a step costs far less than a new fit.
+    """
+    coefficients, factors = coefficients.copy(), inverse.diagonal().copy()
+    remaining, updates = list(range(len(inverse))), np.zeros_like(inverse)
+    for step in range(len(inverse)):
+        weakest = remaining.pop(first_weakest(coefficients[remaining] ** 2 / factors[remaining]))
+        yield weakest, coefficients[weakest] ** 2 / factors[weakest]
+
+        column = inverse[weakest] - updates[:step, weakest] @ updates[:step]
+        updates[step] = column / math.sqrt(column[weakest])
+        coefficients -= column * (coefficients[weakest] / column[weakest])
+        factors -= updates[step] ** 2
 
 
 def first_weakest(losses: np.ndarray) -> int:
     """The position of the feature whose removal adds the least squared error; of tied ones, the first."""
-    return int(np.argmax(losses <= losses.min() * (1 + _TIE_WITHIN)))
+    return int(np.argmax(losses <= losses.min() * (1 + TIE_WITHIN)))

@@ -108,42 +108,24 @@ def pairwise_moments(frame: DataFrame, vector: str) -> Moments | None:
     return replace(single, scatter=scatter)
 
 
-@dataclass(frozen=True, eq=False)
-class FlagSummary:
-    """A dense vector's pairwise moments, how many rows set each 0/1 flag, and the scatter ``across`` the two.
+def means_by_flag(frame: DataFrame, vector: str, flags: str) -> DataFrame:
+    """For each ``flag``, the ``count`` of the rows that set it and their ``mean`` vector.
 
     Flags are many and nearly all 0. A row lists those it sets, in order, and costs only as much as they do.
     """
+    by_flag = frame.select(vector, F.explode(flags).alias("flag")).groupBy("flag")
+    return by_flag.agg(F.count("*").alias("count"), Summarizer.mean(F.col(vector)).alias("mean"))
 
-    dense: Moments
-    counts: np.ndarray
-    across: np.ndarray
-
-    @classmethod
-    def of(cls, frame: DataFrame, vector: str, flags: str, n_flags: int) -> "FlagSummary | None":
-        by_flag = frame.select(vector, F.explode(flags).alias("flag")).groupBy("flag")
-        dense, means = run_concurrently(
-            frame.sparkSession,
-            lambda: pairwise_moments(frame, vector),
-            by_flag.agg(F.count("*"), Summarizer.mean(F.col(vector))).collect,
-        )
-        if dense is None:
-            return None
-        counts, across = np.zeros(n_flags), np.zeros((n_flags, len(dense.mean)))
-        for flag, count, mean in means:
-            counts[flag], across[flag] = count, count * (mean.toArray() - dense.mean)
-        return cls(dense, counts, across)
-
-    def single(self) -> Moments:
-        """The moments of each column by itself: the vector's entries, then the flags."""
-        dense, counts = self.dense, self.counts
-        return Moments(
-            dense.count,
-            np.append(dense.mean, counts / dense.count),
-            np.append(dense.squares, counts - counts * (counts / dense.count)),
-            np.append(dense.low, counts == dense.count),
-            np.append(dense.high, counts > 0),
-        )
+
+def with_flags(dense: Moments, counts: np.ndarray) -> Moments:
+    """The moments of each column by itself: a dense vector's entries, then 0/1 flags that so many rows set."""
+    return Moments(
+        dense.count,
+        np.append(dense.mean, counts / dense.count),
+        np.append(dense.squares, counts - counts * (counts / dense.count)),
+        np.append(dense.low, counts == dense.count),
+        np.append(dense.high, counts > 0),
+    )
 
 
 def flag_meetings(frame: DataFrame, flags: str) -> DataFrame:
@@ -155,14 +137,18 @@ def flag_meetings(frame: DataFrame, flags: str) -> DataFrame:
 
 def flagged_moments(frame: DataFrame, vector: str, flags: str, n_flags: int) -> Moments | None:
     """Pairwise moments of a dense vector followed by so few flags that their square fits in memory."""
-    summary, meetings = run_concurrently(
-        frame.sparkSession, lambda: FlagSummary.of(frame, vector, flags, n_flags), flag_meetings(frame, flags).toArrow
+    dense, means, meetings = run_concurrently(
+        frame.sparkSession,
+        lambda: pairwise_moments(frame, vector),
+        means_by_flag(frame, vector, flags).collect,
+        flag_meetings(frame, flags).toArrow,
     )
-    if summary is None:
+    if dense is None:
         return None
-    together = np.zeros((n_flags, n_flags))
+    counts, across, together = np.zeros(n_flags), np.zeros((n_flags, len(dense.mean))), np.zeros((n_flags, n_flags))
+    for flag, count, mean in means:
+        counts[flag], across[flag] = count, count * (mean.toArray() - dense.mean)
     first, second, times = (column.to_numpy() for column in meetings.columns)
     together[first, second] = together[second, first] = times
-    together -= np.outer(summary.counts, summary.counts / summary.dense.count)
-    scatter = np.block([[summary.dense.scatter, summary.across.T], [summary.across, together]])
-    return replace(summary.single(), scatter=scatter)
+    together -= np.outer(counts, counts / dense.count)
+    return replace(with_flags(dense, counts), scatter=np.block([[dense.scatter, across.T], [across, together]]))

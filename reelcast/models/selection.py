@@ -1,5 +1,6 @@
 """Choosing features by their significance in a least-squares fit of the label."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
@@ -8,12 +9,14 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelcast.features.matrix import FeatureMatrix
-from reelcast.models import symmetric
 from reelcast.models.least_squares import Fit, LinearFit
 from reelcast.models.moments import flagged_moments
-from reelcast.models.wide_fit import Correlations, WideFit
+from reelcast.models.wide_fit import Products, WideFit
 from reelcast.operators.encoding import with_vector
 
+# The scatter of at most so many columns is collected, which takes 32 MB.
+MAX_COLLECTED_WIDTH = 2048
+
 
 class Verdict(NamedTuple):
     """What became of one feature, in which elimination step, and its p-value at that point."""
@@ -34,20 +37,20 @@ class Selection:
         return [slot for slot, verdict in enumerate(self.verdicts) if verdict.status == "selected"]
 
 
-def fit_all_features(matrix: FeatureMatrix) -> Fit | None:
-    """Least squares over all labelled films, or None if there are none.
+def fit_all_features(matrix: FeatureMatrix, candidates: Iterable[int] | None = None) -> Fit | None:
+    """Least squares over all labelled films, or None if there are none, on all slots or on the ``candidates``.
 
-    The features' scatter is collected only if it is no larger than a panel. Otherwise it stays in Spark.
+    The features' scatter is collected only if it is small. Otherwise it stays in Spark, and the fit is the same.
     """
     labelled = with_vector(matrix.rows.where(F.isnotnull("label")), [*matrix.dense_features, "label"])
     columns = (labelled, "features", "indicator_slots", matrix.n_indicators)
     label_slot = matrix.width
     slots = np.array([*matrix.dense_slots, label_slot, *matrix.indicator_range], np.int32)
-    if len(slots) ** 2 <= symmetric.PANEL_NUMBERS:
+    if len(slots) <= MAX_COLLECTED_WIDTH:
         moments = flagged_moments(*columns)
-        return moments and LinearFit.of(moments.reordered(np.argsort(slots)))
-    correlations = Correlations.of(*columns, slots)
-    return correlations and WideFit(correlations)
+        return moments and LinearFit.of(moments.reordered(np.argsort(slots)), candidates)
+    products = Products.of(*columns, slots)
+    return products and WideFit(products, candidates)
 
 
 def screen(fit: Fit | None, width: int) -> list[str]:

@@ -1,127 +1,122 @@
 """Least squares for more features than a features-by-features table on one machine allows.
 
-The scatter matrix stays in Spark, at first as sparse as the indicators are. It is inverted in place by the
-sweep operator (Goodnight, 1979): one rank-one update takes a feature into the fit, and another takes it
-out again. Outside the executors there are only a panel of rows, the diagonal and the label's column.
+The features' products stay in Spark, as sparse as the indicators are, and are factored there. Outside the
+executors there are only a few tiles of fixed size, and vectors with one number per feature.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.models.least_squares import DEPENDENT_BELOW, Fit, first_weakest
-from reelcast.models.moments import FlagSummary, Moments, flag_meetings
-from reelcast.models.student_t import two_sided_p
-from reelcast.models.symmetric import ROW_SCHEMA, SymmetricTable
-from reelcast.operators.frames import constant, small_frame
+from reelcast.concurrency import run_concurrently
+from reelcast.models import tiles
+from reelcast.models.cholesky import factorize
+from reelcast.models.least_squares import DEPENDENT_BELOW, Fit
+from reelcast.models.moments import Moments, flag_meetings, means_by_flag, pairwise_moments, with_flags
+from reelcast.models.wide_elimination import wide_removals
+from reelcast.operators.frames import constant, small_frame, stack
 from reelcast.sources.workspace import materialize
 
+# The positions in a factor that precede those of the features.
+_INTERCEPT, _LABEL, _FIRST_FEATURE = range(3)
 
-class Correlations(NamedTuple):
-    """The correlation matrix of features and label: the table ``products`` less the outer product of ``offsets``.
 
-    Leaving the indicators uncentred keeps the table sparse. ``moments`` describes each column alone.
+class Products(NamedTuple):
+    """Sums of products over all rows, as stored ``entries(slot, other, amount)``, and each column's own ``moments``.
+
+    The label is followed by a slot of ones. Dense columns are centred, but indicators are not, which keeps the
+    table sparse; the ones make up for it.
     """
 
     moments: Moments
-    products: DataFrame
-    offsets: np.ndarray
+    entries: DataFrame
 
     @classmethod
-    def of(cls, frame: DataFrame, vector: str, flags: str, n_flags: int, slots: np.ndarray) -> "Correlations | None":
+    def of(cls, frame: DataFrame, vector: str, flags: str, n_flags: int, slots: np.ndarray) -> "Products | None":
         """Like :func:`~reelcast.models.moments.flagged_moments`; ``slots`` says where each column goes."""
-        summary = FlagSummary.of(frame, vector, flags, n_flags)
-        if summary is None:
-            return None
-        single, n_dense = summary.single(), len(summary.dense.mean)
-        scales = _scales(single)
-        with_dense = np.vstack([summary.dense.scatter, summary.across]) * scales[:, None] * scales[:n_dense]
-        own_rows = [(slot, slots, numbers) for slot, numbers in zip(slots, with_dense.T)]
-        own_rows += [(slot, slots[:n_dense], numbers) for slot, numbers in zip(slots[n_dense:], with_dense[n_dense:])]
-
-        slot = constant(slots[n_dense:].tolist(), "array<int>")
-        scale = constant(scales[n_dense:].tolist(), "array<double>")
-        flag, other = F.col("flag"), F.col("other")
-        both_ways = "inline(array_distinct(array(struct(flag, other), struct(other AS flag, flag AS other))))"
-        entry = F.struct(slot[other].alias("column"), (F.col("count") * scale[flag] * scale[other]).alias("number"))
-        meetings = flag_meetings(frame, flags).selectExpr("count", both_ways)
-        products = (
-            small_frame(frame.sparkSession, own_rows, ROW_SCHEMA)
-            .join(meetings.groupBy(slot[flag].alias("row")).agg(F.collect_list(entry).alias("met")), "row", "left")
-            .selectExpr(
-                "row",
-                "concat(columns, coalesce(met.column, array())) AS columns",
-                "concat(numbers, coalesce(met.number, array())) AS numbers",
-            )
+        spark, ones = frame.sparkSession, len(slots)
+        dense, by_flag = run_concurrently(
+            spark, lambda: pairwise_moments(frame, vector), lambda: materialize(means_by_flag(frame, vector, flags))
         )
-        offsets = np.append(np.zeros(n_dense), summary.counts) * scales / math.sqrt(single.count)
-        in_slot_order = np.argsort(slots)
-        return cls(single.reordered(in_slot_order), materialize(products), offsets[in_slot_order])
+        if dense is None:
+            return None
+        counts, n_dense = np.zeros(n_flags), len(dense.mean)
+        counts.put(*(values.to_numpy() for values in by_flag.select("flag", "count").toArrow().columns))
+
+        known = [(i, j, dense.scatter[i, j]) for i, j in zip(*np.triu_indices(n_dense))] + [(ones, ones, dense.count)]
+        overall = constant(dense.mean.tolist(), "array<double>")
+        shifts = F.posexplode(F.zip_with(vector_to_array("mean"), overall, lambda own, common: own - common))
+        flag = f"flag + {n_dense} AS i"
+        parts = [
+            small_frame(spark, known, "i int, j int, amount double"),
+            by_flag.select("*", shifts).selectExpr(flag, "pos AS j", "count * col AS amount"),
+            by_flag.selectExpr(flag, f"{ones} AS j", "count AS amount"),
+            flag_meetings(frame, flags).selectExpr(flag, f"other + {n_dense} AS j", "count AS amount"),
+        ]
+        slot = constant([*slots.tolist(), ones], "array<int>")
+        entries = stack(parts).select(slot[F.col("i")].alias("slot"), slot[F.col("j")].alias("other"), "amount")
+        return cls(with_flags(dense, counts).reordered(np.argsort(slots)), materialize(entries))
+
+    def among(self, slots: np.ndarray) -> DataFrame:
+        """The whole symmetric matrix of some slots as ``(i, j, amount)``, by their positions in ``slots``."""
+        positions = np.full(len(self.moments.mean) + 1, -1)
+        positions[slots] = range(len(slots))
+        position = constant(positions.tolist(), "array<int>")
+        placed = self.entries.withColumns({"i": position[F.col("slot")], "j": position[F.col("other")]})
+        both_ways = "inline(array_distinct(array(struct(i, j), struct(j AS i, i AS j))))"
+        return placed.where("least(i, j) >= 0").selectExpr(both_ways, "amount")
 
 
 class WideFit(Fit):
-    """The fit that :class:`~reelcast.models.least_squares.LinearFit` makes. ``weakest_first`` can run only once."""
-
-    def __init__(self, correlations: Correlations, candidates: Iterable[int] | None = None):
-        moments, products, offsets = self._correlations = correlations
-        self.moments, self.slots, scales, label = moments, [], _scales(moments), len(offsets) - 1
-        self._table = SymmetricTable(products, len(offsets))
-        self._table.subtract(offsets, 1.0)
-        self._diagonal = moments.varies.astype(float)
-        self._to_label, self._to_mean, self.mean_leverage = self._table.row(label), moments.mean * scales, 0.0
-
-        waiting = np.fromiter(range(label) if candidates is None else candidates, int)
-        self._table.discard(np.setdiff1d(range(label + 1), waiting))
-        while len(self.slots) < moments.count - 1:
-            independent = self._diagonal[waiting] >= DEPENDENT_BELOW
-            self._table.discard(waiting[~independent])
-            if not independent.any():
-                break
-            (slot,), waiting = np.split(waiting[independent], [1])
-            self.mean_leverage += self._to_mean[slot] ** 2 / self._diagonal[slot]
-            self._sweep(slot, waiting.tolist)
-            self.slots.append(int(slot))
-
-        self.coefficients = np.zeros(label)
-        self.coefficients[self.slots] = (self._to_label * scales)[self.slots] * math.sqrt(moments.squares[label])
-        self.residual_squares = max(self._diagonal[label], 0.0) * moments.squares[label]
-        self._factors = -self._diagonal * scales**2
+    """The fit that :class:`~reelcast.models.least_squares.LinearFit` makes, for any number of features."""
+
+    def __init__(self, products: Products, candidates: Iterable[int] | None = None):
+        self._products, self.moments = products, products.moments
+        label, varies, squares = len(self.moments.mean) - 1, self.moments.varies, self.moments.squares
+        offered = np.fromiter(range(label) if candidates is None else candidates, int)
+        self._offered = offered[varies[offered]]
+        self._features = slice(_FIRST_FEATURE, _FIRST_FEATURE + len(self._offered))
+
+        floors = np.full(self._features.stop + -self._features.stop % tiles.SIDE, np.inf)
+        floors[_INTERCEPT], floors[self._features] = 0.0, DEPENDENT_BELOW * squares[self._offered]
+        entries = products.among(np.array([label + 1, label, *self._offered]))
+        self._factor = factor = factorize(entries, floors, _LABEL, self.moments.count)
+        self._coefficients, self._variances = run_concurrently(
+            entries.sparkSession, lambda: factor.root_times(factor.passive), factor.inverse_diagonal
+        )
+        self.slots = self._offered[factor.kept[self._features]].tolist()
+        self.coefficients, self._factors = self._by_slot(self._coefficients), self._by_slot(self._variances)
+        self.residual_squares = max(squares[label] - sum(part @ part for part in factor.passive.values()), 0.0)
+
+    @cached_property
+    def mean_leverage(self) -> float:
+        parts = self._factor.transposed_root_times(self._by_position(self.moments.mean))
+        return sum(part @ part for part in parts.values())
 
     def variance_factor(self, slot: int) -> float:
         return self._factors[slot]
 
+    def solve(self, scatter: np.ndarray) -> np.ndarray:
+        return self._by_slot(self._factor.root_times(self._factor.transposed_root_times(self._by_position(scatter))))
+
     def restricted(self, slots: Iterable[int]) -> "WideFit":
-        return WideFit(self._correlations, slots)
-
-    def weakest_first(self) -> Iterator[tuple[int, float]]:
-        if self.residual_variance is None:
-            return
-        remaining = np.array(self.slots, int)
-        for degrees in range(self.residual_df, self.residual_df + len(self.slots)):
-            losses = self._to_label[remaining] ** 2 / -self._diagonal[remaining]
-            weakest = first_weakest(losses)
-            slot = int(remaining[weakest])
-            yield slot, two_sided_p(math.sqrt(losses[weakest] * degrees / self._diagonal[-1]), degrees)
-
-            self._sweep(slot, lambda: remaining[np.argsort(losses)])
-            self._table.discard([slot])
-            remaining = np.delete(remaining, weakest)
-
-    def _sweep(self, slot: int, likely_next: Callable[[], Sequence[int]]) -> None:
-        row, pivot = self._table.row(slot, likely_next), self._diagonal[slot]
-        # With this entry, the one update also divides the slot's own row and column by the pivot.
-        row[slot] = pivot - 1
-        for border in (self._to_label, self._to_mean):
-            border -= border[slot] / pivot * row
-        self._diagonal -= row**2 / pivot
-        self._diagonal[slot] = -1 / pivot
-        self._table.subtract(row, 1 / pivot)
-
-
-def _scales(moments: Moments) -> np.ndarray:
-    """What brings each column's sum of squared deviations to 1; 0 for a constant one."""
-    return moments.varies / np.sqrt(np.where(moments.varies, moments.squares, 1.0))
+        return WideFit(self._products, slots)
+
+    def _removals(self) -> Iterator[tuple[int, float]]:
+        for position, loss in wide_removals(self._factor, self._features, self._coefficients, self._variances):
+            yield int(self._offered[position - _FIRST_FEATURE]), loss
+
+    def _by_position(self, by_slot: np.ndarray) -> np.ndarray:
+        vector = np.zeros(len(self._factor.kept))
+        vector[self._features] = by_slot[self._offered]
+        return vector
+
+    def _by_slot(self, by_position: np.ndarray) -> np.ndarray:
+        vector = np.zeros(len(self.moments.mean) - 1)
+        vector[self._offered] = by_position[self._features]
+        return vector

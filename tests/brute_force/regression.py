@@ -8,7 +8,9 @@ from itertools import product
 
 import numpy as np
 
+from reelcast.sources.schemas import SPARSE_FAMILIES
 from tests.brute_force import features
+from tests.brute_force.names import counts_by_split, kept_names, mention_counts
 from tests.brute_force.tables import films
 
 
@@ -162,3 +164,23 @@ def linear_learning_curve(folder: str) -> Iterator[tuple]:
 @cache
 def _quadrature() -> tuple[np.ndarray, np.ndarray]:
     return np.polynomial.legendre.leggauss(200)
+
+
+def credit_and_keyword_effects(folder: str, penalty: float) -> list[tuple]:
+    """Ridge regression as plain least squares, with one further row per name that draws its effect towards 0."""
+    kept = [key for key in kept_names(*counts_by_split(folder)) if key[0] in SPARSE_FAMILIES]
+    raw = {film["id"]: mention_counts([film]) for film in films(folder) if film["split"] == "train"}
+    keys = [row["id"] for row in features.feature_matrix(folder) if row["label"] is not None]
+    mentioned = np.array([[name in raw[key] for name in kept] for key in keys])
+    (_, x, y), train = labelled_matrix(folder), np.array([fold_of(key) != 0 for key in keys])
+    x = x[:, [row[1] == "selected" for row in backward_elimination(folder)]]
+    x = np.column_stack([np.ones(len(x)), x[:, [status == "kept" for status in statuses(x[train])]]])
+
+    def solve(indicators: np.ndarray) -> tuple[np.ndarray, float]:
+        design = np.column_stack([x / np.linalg.norm(x, axis=0), indicators])
+        pulls = math.sqrt(penalty) * np.eye(design.shape[1])[x.shape[1] :]
+        solution = np.linalg.lstsq(np.vstack([design[train], pulls]), np.append(y[train], np.zeros(len(pulls))))[0]
+        return solution[x.shape[1] :], math.sqrt(np.mean((design @ solution - y)[~train] ** 2))
+
+    (effects, error), (_, baseline) = solve(mentioned), solve(mentioned[:, :0])
+    return [(*name, n, effect, error, baseline) for name, n, effect in zip(kept, mentioned[train].sum(axis=0), effects)]

@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 
-from reelcast.models import symmetric
+from reelcast.models import tiles
 from reelcast.models.families import DEPTHWISE
 from reelcast.models.least_squares import LinearFit
 from reelcast.models.moments import Moments, flagged_moments, pairwise_moments, pooled
@@ -53,7 +53,8 @@ def test_without_labelled_films_no_feature_varies(spark, empty_dir):
 @pytest.mark.parametrize("job", JOBS[:3])
 @pytest.mark.usefixtures("shared_features")
 def test_job_gives_the_same_when_the_scatter_stays_in_spark(spark, odd_dir, job, monkeypatch):
-    monkeypatch.setattr(symmetric, "PANEL_NUMBERS", 3000)
+    monkeypatch.setattr("reelcast.models.selection.MAX_COLLECTED_WIDTH", 0)
+    monkeypatch.setattr(tiles, "SIDE", 32)
     assert_rows(job(spark, odd_dir), getattr(expected, job.__name__)(odd_dir), rel=1e-6)
 
 
