@@ -1,6 +1,6 @@
 """Submitting independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -25,6 +25,11 @@ def map_concurrently(
         pool.shutdown(cancel_futures=True)
 
 
+def batched(items: Sequence[Item], size: int) -> list[Sequence[Item]]:
+    """Consecutive slices of ``size`` items; the last may have fewer."""
+    return [items[start : start + size] for start in range(0, len(items), size)]
+
+
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """The results of jobs that take no arguments, in order."""
     return map_concurrently(spark, lambda job: job(), jobs)

@@ -1,17 +1,18 @@
-"""Features reduced to a few ordered bins, once for all the trees that are fitted on them."""
+"""Features reduced to a few values each, so that trees have few thresholds to choose from."""
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.hashing import uniform_draw
-from reelcast.models.batches import map_to_arrays
+from reelcast.functions.vectors import nonzero_entries
 from reelcast.models.trees import LEAF, Tree
-from reelcast.sources.workspace import materialize
+from reelcast.operators.encoding import of_width, with_vector
+from reelcast.operators.frames import constant
 
 N_BINS = 32
 
@@ -20,38 +21,44 @@ FILMS_FOR_EDGES = 10_000
 
 
 @dataclass(frozen=True, eq=False)
-class Binned:
-    """Stored ``rows`` of ``(id, fold, label, bins)``. A value's bin is the number of its slot's ``edges`` below it.
+class Bins:
+    """The sorted ``edges`` of each slot. A test at an edge decides alike for a value and for its rounded form."""
 
-    The bins that occur in a slot all lie below its ``n_bins``.
-    """
-
-    rows: DataFrame
     edges: list[np.ndarray]
-    n_bins: list[int]
+
+    @cached_property
+    def is_flag(self) -> np.ndarray:
+        """The slots whose only edge is 0, which rounding leaves with the values 0 and 1."""
+        return np.array([len(edges) == 1 for edges in self.edges])
 
     @classmethod
-    def of(cls, labelled: DataFrame, n_rows: int, width: int) -> "Binned":
-        """Zero is always an edge, so an indicator can be split on however rare it is."""
+    def of(cls, labelled: DataFrame, n_rows: int, width: int) -> "Bins":
+        """Zero is always an edge, so vectors stay sparse and an indicator can be split on however rare it is."""
         quantiles = (
             labelled.where(uniform_draw(F.col("id"), "bins") < FILMS_FOR_EDGES / n_rows)
-            .select(F.posexplode(vector_to_array("features")).alias("slot", "amount"))
-            .where("amount != 0")
+            .select(F.inline(nonzero_entries("features")))
             .groupBy("slot")
-            .agg(F.array_distinct(F.percentile("amount", [step / N_BINS for step in range(1, N_BINS)])))
+            .agg(F.array_distinct(F.percentile("amount", [step / N_BINS for step in range(1, N_BINS + 1)])))
         )
-        found = dict(quantiles.collect())
-        edges = [np.union1d(found.get(slot, []), [0.0]) for slot in range(width)]
+        # An edge at the largest value would separate nothing.
+        found = {slot: edges[:-1] for slot, edges in quantiles.collect()}
+        return cls([np.union1d(found.get(slot, []), [0.0]) for slot in range(width)])
+
+    def rounded(self, rows: DataFrame) -> DataFrame:
+        """Round all ``features`` up to the next edge, and those beyond the last edge to one value above it."""
+        tops = constant([[*edges.tolist(), 2 * edges[-1].item() + 1] for edges in self.edges], "array<array<double>>")
+
+        def round_up(amount: Column, own: Column) -> Column:
+            return own[F.least(F.size(F.filter(own, lambda top: top < amount)), F.size(own) - 1)]
+
+        amounts = array_to_vector(F.zip_with(vector_to_array("features"), tops, round_up))
+        rows = rows.select("*", amounts.alias("_rounded", metadata=of_width(len(self.edges)))).drop("features")
+        return with_vector(rows, ["_rounded"]).drop("_rounded")
 
-        def bins(features: np.ndarray) -> np.ndarray:
-            return np.column_stack([np.searchsorted(own, amounts) for own, amounts in zip(edges, features.T)])
+    def on_edges(self, tree: Tree) -> Tree:
+        """A tree for rounded rows, with each threshold lowered to an edge so that it also fits unrounded ones."""
 
-        binned = map_to_arrays(vector_to_array("features"), bins).cast("array<tinyint>").alias("bins")
-        rows = materialize(labelled.select("id", "fold", "label", binned))
-        (highest,) = rows.agg(Summarizer.max(array_to_vector("bins"))).first()
-        return cls(rows, edges, [int(number) + 1 for number in highest])
+        def lowered(slot: int, threshold: float) -> float:
+            return 0.0 if slot == LEAF else self.edges[slot][self.edges[slot].searchsorted(threshold, "right") - 1]
 
-    def in_units(self, tree: Tree) -> Tree:
-        """A tree on bins as one that makes the same decisions on the features themselves."""
-        tests = zip(tree.feature.tolist(), tree.threshold.astype(int).tolist())
-        return replace(tree, threshold=np.array([0.0 if slot == LEAF else self.edges[slot][at] for slot, at in tests]))
+        return replace(tree, threshold=np.array(list(map(lowered, tree.feature.tolist(), tree.threshold.tolist()))))

@@ -2,115 +2,44 @@
 
 A booster starts from the mean label and adds one shrunk tree per round, which MLlib's
 ``DecisionTreeRegressor`` fits to the residuals. MLlib's own booster would not do: it does not shrink its
-first tree, knows no limit on leaves, samples rows by their position, and cannot be continued.
+first tree, knows no leaf limit or penalty, samples rows by their position, and cannot be continued.
 
-Boosters whose trees have the same limits advance together, as a *team*: in each round one fit finds all
-their trees, and one pass measures them.
+Boosters whose trees have the same limits advance together, as a *team*: one fit finds several of their trees, and
+one pass measures them all.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from threading import Semaphore
 
-import numpy as np
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reelcast.concurrency import map_concurrently
-from reelcast.models.batches import map_to_arrays, map_to_numbers, sum_batches
+from reelcast.concurrency import batched, map_concurrently
+from reelcast.models.booster import Booster, BoosterSettings
 from reelcast.models.dataset import Dataset
-from reelcast.models.trees import Tree, fit_trees
-from reelcast.operators.frames import constant, small_frame
+from reelcast.models.round_log import RoundLog
+from reelcast.models.team import ROWS_PER_TASK, Opening, Team, Trial
 
-# A team holds each row once per booster. Beyond this many rows, a fit fills the cluster without a team.
-_ROWS_PER_TEAM = 2_000_000
+# A team holds a residual per film and booster. Beyond this many, one booster fills the cluster without a team.
+_RESIDUALS_PER_TEAM = 2_000_000
 _MAX_TEAM = 32
 
-# Every task sends statistics for every node, so a task gets this many rows, or a fifth of them while cores are idle.
-_ROWS_PER_TASK = 100_000
 
-# Residuals are checkpointed after so many rounds. In between, they follow from the trees since then.
-_ROUNDS_PER_CHECKPOINT = 25
+def fit_folds(
+    data: Dataset,
+    settings: BoosterSettings,
+    folds: Sequence[int | None],
+    log: RoundLog | None = None,
+    pause_after: float = math.inf,
+) -> list[Booster]:
+    """For each fold, a booster that learns from the labelled rows outside it, and stops early on it if it has any.
 
-_NODES = "tree int, node int, feature int, threshold double, left int, value double, gain double"
-
-
-@dataclass(frozen=True)
-class BoosterSettings:
-    """Without ``patience``, all ``round_limit`` trees are grown and kept. Columns are sampled per tree."""
-
-    max_depth: int
-    min_leaf: int
-    learning_rate: float
-    row_sampling: float
-    column_sampling: float
-    max_leaves: int | None = None
-    round_limit: int = 5000
-    patience: int | None = 500
-    seed: int = 2019
-
-
-Trial = tuple[BoosterSettings, int | None]
-
-
-class Stop(NamedTuple):
-    """Where boosting ends and which trees it keeps, both counted from 1."""
-
-    last_round: int
-    best_round: int
-
-
-@dataclass(frozen=True)
-class Booster:
-    """``mean`` plus the ``trees`` predicts. The error curves also cover the later trees that did not help."""
-
-    mean: float
-    trees: list[Tree] = field(default_factory=list)
-    train_rmse: list[float] = field(default_factory=list)
-    valid_rmse: list[float] = field(default_factory=list)
-
-    @property
-    def best_round(self) -> int:
-        return len(self.trees)
-
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        mean, trees = self.mean, self.trees
-        total = map_to_numbers(vector_to_array("features"), lambda block: mean + sum(tree(block) for tree in trees))
-        return rows.withColumn(name, total)
-
-    def save(self, path: str) -> None:
-        """Write one Parquet row per node. Tree 0 is the mean."""
-        start = replace(Tree.without_splits(), value=np.array([self.mean]))
-        trees = enumerate([start, *self.trees])
-        nodes = ((number, at, *node) for number, tree in trees for at, node in enumerate(tree.nodes()))
-        small_frame(SparkSession.active(), nodes, _NODES).coalesce(1).write.parquet(path)
-
-    @classmethod
-    def load(cls, path: str) -> "Booster":
-        by_tree = defaultdict(list)
-        for number, _, *node in sorted(SparkSession.active().read.schema(_NODES).parquet(path).collect()):
-            by_tree[number].append(node)
-        start, *trees = map(Tree.of, by_tree.values())
-        return cls(start.value.item(), trees)
-
-
-def find_stop(errors: Sequence[float], patience: int) -> Stop:
-    """Stop ``patience`` trees after the first lowest error so far, or at the end. A tie is no improvement."""
-    best = 1
-    for current, error in enumerate(errors, start=1):
-        if error < errors[best - 1]:
-            best = current
-        elif current - best >= patience:
-            return Stop(current, best)
-    return Stop(len(errors), best)
-
-
-def fit_folds(data: Dataset, settings: BoosterSettings, folds: Sequence[int | None]) -> list[Booster]:
-    """For each fold, a booster that learns from the labelled rows outside it, and stops early on it if it has any."""
-    return _fit(data, [(settings, fold) for fold in folds], keep_trees=True)
+    With a ``log``, the boosters go on from the rounds in it and add their new ones. They then may pause at the
+    end of the stride that reaches round ``pause_after``.
+    """
+    return _fit(data, [(settings, fold) for fold in folds], log, pause_after)
 
 
 def validation_errors(data: Dataset, trials: Sequence[Trial]) -> list[float]:
@@ -119,114 +48,76 @@ def validation_errors(data: Dataset, trials: Sequence[Trial]) -> list[float]:
 
 
 def team_size(data: Dataset) -> int:
-    return min(max(_ROWS_PER_TEAM // data.n_labelled, 1), _MAX_TEAM)
-
-
-def _fit(data: Dataset, trials: Sequence[Trial], keep_trees: bool) -> list[Booster]:
+    return min(max(_RESIDUALS_PER_TEAM // data.n_labelled, 1), _MAX_TEAM)
+
+
+def _fit(
+    data: Dataset,
+    trials: Sequence[Trial],
+    log: RoundLog | None = None,
+    pause_after: float = math.inf,
+    keep_trees: bool = True,
+) -> list[Booster]:
+    saved = log.boosters() if log else {}
+    boosters = {(own, fold): saved.get(fold) or Booster(data.labels.train(fold).mean.item()) for own, fold in trials}
+    teams = _teams([trial for trial, booster in boosters.items() if not booster.has_ended(trial[0])], data)
+    if teams:
+        n_tasks = data.n_tasks(ROWS_PER_TASK)
+        # Enough fits to keep the cores busy. Each caches its own examples, so large ones run alone.
+        at_once = math.ceil(data.spark.sparkContext.defaultParallelism / n_tasks)
+        fits = Semaphore(at_once)
+        films = data.bins.rounded(data.labelled.select("id", "fold", "label", "features"))
+        films = films.repartition(n_tasks, "id").sortWithinPartitions("id").persist()
+
+        def train(members: Sequence[Trial]) -> None:
+            team = Team(data, films, {trial: boosters[trial] for trial in members}, fits)
+            folds = [fold for _, fold in members]
+            while (going := team.going) and len(team.boosters[going[0]].trees) < pause_after:
+                team.advance(going, openings.get(_opening_kind(members[0][0])))
+                if log:
+                    log.save_if_due(dict(zip(folds, team.boosters)))
+            if log:
+                log.save(dict(zip(folds, team.boosters)))
+            boosters.update(zip(members, (own if keep_trees else replace(own, trees=[]) for own in team.boosters)))
+
+        try:
+            # Filling the cache first lets every later plan see how it is partitioned.
+            films.count()
+            openings = _shared_openings(data, films, boosters, fits)
+            map_concurrently(data.spark, train, teams, at_once)
+        finally:
+            films.unpersist()
+    return [boosters[trial].at_its_best(trial[0]) for trial in trials]
+
+
+def _shared_openings(
+    data: Dataset, films: DataFrame, boosters: Mapping[Trial, Booster], fits: Semaphore
+) -> dict[BoosterSettings, Opening]:
+    """Candidates that differ only in depth and learning rate start from the same residuals.
+
+    So the splits of their first stride are the same, as far down as each may grow, and are found only once.
+    """
+    kinds = defaultdict(set)
+    for settings, _ in boosters:
+        kinds[_opening_kind(settings)].add(settings)
+    shared = [kind for kind, alike in kinds.items() if len(alike) > 1]
+
+    def opening(kind: BoosterSettings) -> Opening:
+        slowest = min(kinds[kind], key=lambda own: own.learning_rate)
+        deepest = replace(slowest, max_depth=max(own.max_depth for own in kinds[kind]))
+        starts = {(deepest, fold): booster for (own, fold), booster in boosters.items() if own in kinds[kind]}
+        return Team(data, films, starts, fits).opening()
+
+    return dict(zip(shared, map_concurrently(data.spark, opening, shared)))
+
+
+def _opening_kind(settings: BoosterSettings) -> BoosterSettings:
+    return replace(settings, max_depth=0, learning_rate=0.0)
+
+
+def _teams(trials: Sequence[Trial], data: Dataset) -> list[Sequence[Trial]]:
+    """The deepest come first, since they take longest."""
     alike = defaultdict(list)
-    for settings, fold in sorted(dict.fromkeys(trials), key=lambda trial: -trial[0].max_depth):
-        alike[replace(settings, learning_rate=0.0)].append((settings, fold))
-    size, binned = team_size(data), data.binned
-    teams = [same[start : start + size] for same in alike.values() for start in range(0, len(same), size)]
-    cores = data.spark.sparkContext.defaultParallelism
-
-    def train(team: Sequence[Trial]) -> dict[Trial, Booster]:
-        needed = len(team) * data.n_labelled / _ROWS_PER_TASK
-        n_tasks = math.ceil(max(needed, min(5 * needed, cores // len(teams))))
-        return {
-            trial: replace(booster, trees=list(map(binned.in_units, booster.trees)) if keep_trees else [])
-            for trial, booster in zip(team, _Team(data, team).train(n_tasks))
-        }
-
-    # Enough teams to keep the cores busy. Each caches its own rows, so large ones run alone.
-    at_once = math.ceil(2 * cores / data.n_tasks(_ROWS_PER_TASK))
-    trained = map_concurrently(data.spark, train, teams, at_once)
-    boosters = {trial: booster for team in trained for trial, booster in team.items()}
-    return [boosters[trial] for trial in trials]
-
-
-class _Team:
-    """Boosters that differ only in fold and learning rate. Each row carries one residual per booster."""
-
-    def __init__(self, data: Dataset, trials: Sequence[Trial]):
-        self._data, self._settings = data, trials[0][0]
-        self._rates = [settings.learning_rate for settings, _ in trials]
-        self._folds = [-1 if fold is None else fold for _, fold in trials]
-        self._boosters = [Booster(data.labels.train(fold).mean.item()) for _, fold in trials]
-
-    def train(self, n_tasks: int) -> list[Booster]:
-        """The boosters as of their best rounds, with trees on bins."""
-        means = constant([booster.mean for booster in self._boosters], "array<double>")
-        checkpoint = self._data.binned.rows.coalesce(n_tasks).select(
-            "id", "fold", "bins", F.transform(means, lambda mean: F.col("label") - mean).alias("residuals")
-        )
-        going, since = list(range(len(self._boosters))), 0
-        for number in range(self._settings.round_limit):
-            rows = self._brought_up_to_date(checkpoint, going, since)
-            if number - since == _ROUNDS_PER_CHECKPOINT:
-                rows = checkpoint = rows.checkpoint()
-                since = number
-            draw = f"pmod(xxhash64(id, '{self._settings.seed}:{number}'), 1000000) / 1e6"
-            rows = rows.selectExpr("bins", "residuals", "fold", f"{draw} < {self._settings.row_sampling} AS drawn")
-            rows.persist()
-            try:
-                self._add_trees(rows, self._find_trees(rows, going, number))
-            finally:
-                rows.unpersist()
-            if not (going := [member for member in going if not self._has_stalled(self._boosters[member])]):
-                break
-        return [replace(booster, trees=booster.trees[: self._best_round(booster)]) for booster in self._boosters]
-
-    def _best_round(self, booster: Booster) -> int:
-        if self._settings.patience is None or not booster.valid_rmse:
-            return len(booster.trees)
-        return find_stop(booster.valid_rmse, self._settings.patience).best_round
-
-    def _has_stalled(self, booster: Booster) -> bool:
-        return len(booster.trees) - self._best_round(booster) == self._settings.patience
-
-    def _brought_up_to_date(self, rows: DataFrame, members: Sequence[int], since: int) -> DataFrame:
-        recent = [(member, tree) for member in members for tree in self._boosters[member].trees[since:]]
-
-        def subtract(residuals: np.ndarray, bins: np.ndarray) -> np.ndarray:
-            residuals = residuals.copy()
-            for member, tree in recent:
-                residuals[:, member] -= tree(bins)
-            return residuals
-
-        residuals = map_to_arrays(F.col("residuals"), subtract, F.col("bins"))
-        return rows.withColumn("residuals", residuals) if recent else rows
-
-    def _find_trees(self, rows: DataFrame, members: Sequence[int], number: int) -> dict[int, Tree]:
-        settings, n_bins, labels = self._settings, self._data.binned.n_bins, self._data.labels.train(None)
-        chance = np.random.default_rng([settings.seed, number])
-        slots = chance.choice(len(n_bins), math.ceil(settings.column_sampling * len(n_bins)), replace=False)
-        held_out = f"fold = array({', '.join(map(str, self._folds))})[member]"
-        target = f"if({held_out}, double('NaN'), residual / {(labels.high - labels.low).item() or 1.0}D)"
-        problems = rows.where("drawn").selectExpr(
-            "bins", f"transform(residuals, (residual, member) -> {target}) AS targets"
-        )
-        sampled = {slot: n_bins[slot] for slot in sorted(slots.tolist())}
-        return fit_trees(problems, members, sampled, settings.max_depth, settings.min_leaf)
-
-    def _add_trees(self, rows: DataFrame, trees: dict[int, Tree]) -> None:
-        """The count, sum and sum of squares of each leaf's residuals give its value and both new errors."""
-        held_out, n_nodes = self._folds, max(len(tree.left) for tree in trees.values())
-
-        def by_leaf(bins: np.ndarray, residuals: np.ndarray, folds: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-            sums = []
-            for member, tree in trees.items():
-                cells = tree.leaves(bins) + n_nodes * np.where(folds == held_out[member], 2, drawn)
-                sums.append([np.bincount(cells, residuals[:, member] ** power, 3 * n_nodes) for power in range(3)])
-            return np.array(sums)
-
-        totals = sum_batches(rows, by_leaf, (len(trees), 3, 3 * n_nodes))
-        for (member, grown), own in zip(trees.items(), totals):
-            booster = self._boosters[member]
-            undrawn, drawn, valid = (part[:, : len(grown.left)] for part in np.hsplit(own, 3))
-            tree, places = grown.settled(drawn[0], drawn[1], self._settings.max_leaves)
-            booster.trees.append(replace(tree, value=tree.value * self._rates[member]))
-            step = booster.trees[-1].value[places]
-            for curve, (counts, sums, squares) in ((booster.train_rmse, undrawn + drawn), (booster.valid_rmse, valid)):
-                if counts.any():
-                    curve.append(math.sqrt(max(np.sum(squares - 2 * step * sums + step**2 * counts), 0) / counts.sum()))
+    for settings, fold in sorted(trials, key=lambda trial: -trial[0].max_depth):
+        alike[replace(settings, learning_rate=0.0), settings.stride].append((settings, fold))
+    return [team for same in alike.values() for team in batched(same, team_size(data))]

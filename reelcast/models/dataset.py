@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.functions.hashing import N_FOLDS, hashed_fold, uniform_draw
-from reelcast.models.binning import Binned
+from reelcast.models.binning import Bins
 from reelcast.models.moments import Moments, column_moments, pooled
 
 FOLDS = range(N_FOLDS)
@@ -76,9 +76,14 @@ class Dataset:
         return self.labels.train(None).count
 
     @cached_property
-    def binned(self) -> Binned:
-        """The labelled rows as all boosters see them. Without features, a vector holds one constant."""
-        return Binned.of(self.labelled, self.n_labelled, max(len(self.feature_names), 1))
+    def label_range(self) -> float:
+        labels = self.labels.train(None)
+        return (labels.high - labels.low).item()
+
+    @cached_property
+    def bins(self) -> Bins:
+        """The thresholds that all boosters choose from. Without features, a vector holds one constant."""
+        return Bins.of(self.labelled, self.n_labelled, max(len(self.feature_names), 1))
 
     def n_tasks(self, rows_per_task: int) -> int:
         """Iterative fits pay for every task in every pass, so they take no more than their rows are worth."""

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from reelcast.concurrency import map_concurrently
 from reelcast.models import svr
 from reelcast.models.baseline import Baseline
-from reelcast.models.boosting import Booster
+from reelcast.models.booster import Booster
 from reelcast.models.dataset import CURVE_FRACTIONS, FOLDS, Dataset, FoldMoments
 from reelcast.models.metrics import Errors, mean_of_known, regression_metrics, row_count
 from reelcast.models.trees import LEAF
-from reelcast.operators.frames import small_frame
+from reelcast.operators.frames import constant, named, small_frame
 
 FoldBoosters = Mapping[str, Mapping[int, Booster]]
 
@@ -55,6 +55,30 @@ def feature_importance(data: Dataset, families: FoldBoosters) -> DataFrame:
     return small_frame(data.spark, rows, schema)
 
 
+def tree_table(data: Dataset, booster: Booster) -> DataFrame:
+    """A booster's kept trees, one row per ``boost_round`` and ``node``, complete enough to redo every prediction.
+
+    Node 0 is a tree's root. A film goes to ``left_node`` if its ``feature`` is at most ``threshold``, and its
+    prediction is ``base_value`` plus one ``leaf_value`` per round. ``n_rows`` and ``residual_sum`` are those of the
+    round's sampled films, and ``valid_rmse`` is the error once the round's tree is added.
+    """
+    is_inner = F.col("left") != LEAF
+    columns = {
+        "boost_round": F.col("tree"),
+        "node": F.col("node"),
+        "feature": F.get(constant(list(data.feature_names), "array<string>"), F.col("feature")),
+        "threshold": F.when(is_inner, F.col("threshold")),
+        "left_node": F.when(is_inner, F.col("left")),
+        "right_node": F.when(is_inner, F.col("left") + 1),
+        "n_rows": F.col("n_rows"),
+        "residual_sum": F.col("residual_sum"),
+        "leaf_value": F.when(~is_inner, F.col("value")),
+        "base_value": F.lit(booster.mean),
+        "valid_rmse": F.get(constant(booster.valid_rmse, "array<double>"), F.col("tree") - 1),
+    }
+    return booster.node_table(data.spark).where("tree > 0").select(*named(columns))
+
+
 def linear_learning_curve(baseline: Baseline) -> DataFrame:
     """The baseline's errors by the share of the training rows that it learns from."""
     errors = {point: baseline.errors(*point) for point in _curve_points(baseline.moments)}

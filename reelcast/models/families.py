@@ -8,7 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from reelcast.models import boosting, svr
-from reelcast.models.boosting import BoosterSettings
+from reelcast.models.booster import BoosterSettings
 from reelcast.models.dataset import Dataset
 from reelcast.models.svr import SvrSettings
 
@@ -42,11 +42,12 @@ class Family:
     def with_settings(self, **changes: float | None) -> "Family":
         return replace(self, settings=replace(self.settings, **changes))
 
-    def with_rounds(self, round_limit: int, patience: int | None) -> "Family":
-        """Set how many trees are grown, if this family grows any."""
+    def with_rounds(self, round_limit: int, patience: int | None, lookahead: float | None = None) -> "Family":
+        """Set how many trees are grown, and if given how far ahead their splits are found, if this family has any."""
         if not isinstance(self.settings, BoosterSettings):
             return self
-        return self.with_settings(round_limit=round_limit, patience=patience)
+        lookahead = self.settings.lookahead if lookahead is None else lookahead
+        return self.with_settings(round_limit=round_limit, patience=patience, lookahead=lookahead)
 
     def fit(self, data: Dataset, fold: int | None) -> Model:
         """One model that learns from all labelled rows outside ``fold``."""
@@ -63,13 +64,21 @@ class Family:
 DEPTHWISE = Family(
     "depthwise",
     boosting,
-    BoosterSettings(max_depth=5, min_leaf=5, learning_rate=0.04, row_sampling=0.75, column_sampling=0.8),
+    BoosterSettings(max_depth=5, min_leaf=5, learning_rate=0.04, row_sampling=0.75, column_sampling=0.8, l2_penalty=2),
     {"max_depth": (3, 5, 8, 10), "min_leaf": (3, 5, 7, 10)},
 )
 LEAF_LIMITED = Family(
     "leaf_limited",
     boosting,
-    BoosterSettings(max_depth=5, min_leaf=10, learning_rate=0.01, row_sampling=0.9, column_sampling=0.9, max_leaves=30),
+    BoosterSettings(
+        max_depth=5,
+        min_leaf=10,
+        learning_rate=0.01,
+        row_sampling=0.9,
+        column_sampling=0.9,
+        max_leaves=30,
+        l1_penalty=0.2,
+    ),
     {"learning_rate": (0.001, 0.005, 0.01), "max_depth": (3, 5, 7, 10)},
 )
 SVR = Family(

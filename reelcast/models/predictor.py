@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelcast.concurrency import run_concurrently
 from reelcast.features.fitted import STATE, FittedFeatures
 from reelcast.functions.numeric import money_scale
-from reelcast.models.boosting import Booster
+from reelcast.models.booster import Booster
 from reelcast.models.families import Model
 from reelcast.operators.frames import small_frame
 from reelcast.sources.store import Store

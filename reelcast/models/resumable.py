@@ -1,57 +1,92 @@
 """Ten-fold training that can stop at any moment and go on from what it has saved."""
 
 import json
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.concurrency import map_concurrently
+from reelcast.concurrency import batched, map_concurrently
 from reelcast.models import boosting
-from reelcast.models.boosting import Booster, BoosterSettings
+from reelcast.models.booster import Booster, BoosterSettings
 from reelcast.models.dataset import Dataset
-from reelcast.operators.frames import only_split, small_frame
+from reelcast.models.round_log import RoundLog
+from reelcast.operators.frames import only_split, small_frame, stack_labelled
 from reelcast.sources.store import Store
 
 _PLAN = "plan"
 _ATTEMPTS = "attempts"
 
 
-class FoldRun:
-    """A run that lives in a store of its own. A fold counts only once its model and predictions are both saved."""
+def has_begun(store: Store) -> bool:
+    return store.has(_PLAN)
+
+
+def begin(store: Store, input_path: str, feature_names: Sequence[str], settings: Mapping[str, BoosterSettings]) -> None:
+    """Pin the stored model input and each family's settings, so that all attempts train on the same terms."""
+    plan = [(input_path, list(feature_names), json.dumps({name: asdict(own) for name, own in settings.items()}))]
+    schema = "input_path string, feature_names array<string>, settings string"
+    store.write(_PLAN, small_frame(store.spark, plan, schema))
+
+
+class _Run:
+    """A run that lives in a store of its own, where it logs the rounds of every fit."""
 
     def __init__(self, store: Store):
-        """Open a run that :meth:`begin` has set up, in this process or in another."""
+        """Open a run that :func:`begin` has set up, in this process or in another."""
         plan = store.read(_PLAN).first()
         self._store = store
-        self._settings = BoosterSettings(**json.loads(plan.settings))
-        self._data = Dataset(store.spark.read.parquet(plan.input_path), plan.feature_names)
+        self.settings = {name: BoosterSettings(**own) for name, own in json.loads(plan.settings).items()}
+        self.data = Dataset(store.spark.read.parquet(plan.input_path), plan.feature_names)
+
+    def _number_attempt(self, folds: Sequence[int]) -> int:
+        self._store.write(_ATTEMPTS, small_frame(self._store.spark, zip(folds), "fold int"))
+        return self._store.current(_ATTEMPTS).number
+
+    def _log(self, family: str, attempt: int = 0) -> RoundLog:
+        return RoundLog(self._store, f"rounds_{family}", attempt)
+
 
-    @staticmethod
-    def has_begun(store: Store) -> bool:
-        return store.has(_PLAN)
+class BoostingRun(_Run):
+    """Several families, on every fold that has both labelled films of its own and others to learn from."""
 
-    @staticmethod
-    def begin(store: Store, input_path: str, feature_names: list[str], settings: BoosterSettings) -> None:
-        """Pin the stored model input and the settings, so that all attempts train on the same terms."""
-        plan = [(input_path, feature_names, json.dumps(asdict(settings)))]
-        schema = "input_path string, feature_names array<string>, settings string"
-        store.write(_PLAN, small_frame(store.spark, plan, schema))
+    @property
+    def folds(self) -> list[int]:
+        return [fold for fold in self.data.folds if self.data.labels.valid(fold)]
+
+    def attempt(self, pause_after: float = math.inf) -> dict[str, dict[int, Booster]]:
+        """Take every fit to its end or to round ``pause_after``, and return all boosters as of their best rounds."""
+        folds, number = self.folds, self._number_attempt(self.folds)
+
+        def train(name: str) -> dict[int, Booster]:
+            log = self._log(name, number)
+            return dict(zip(folds, boosting.fit_folds(self.data, self.settings[name], folds, log, pause_after)))
+
+        return dict(zip(self.settings, map_concurrently(self._store.spark, train, self.settings)))
+
+    def rounds(self) -> DataFrame:
+        """The logs of all families, told apart by ``model``."""
+        return stack_labelled({name: self._log(name).rounds() for name in self.settings}, "model")
+
+
+class FoldRun(_Run):
+    """One family, fold by fold. A fold counts only once its model and its predictions are both saved."""
 
     @property
     def pending(self) -> list[int]:
-        return [fold for fold in self._data.folds if not self._store.has(_fold_name(fold))]
+        return [fold for fold in self.data.folds if not self._store.has(_fold_name(fold))]
 
     def attempt(self, max_folds: int | None = None) -> None:
         """Train the pending folds, or only the first ``max_folds`` of them."""
         folds = self.pending[:max_folds]
         if not folds:
             return
-        self._store.write(_ATTEMPTS, small_frame(self._store.spark, zip(folds), "fold int"))
-        number = self._store.current(_ATTEMPTS).number
+        ((name, settings),), number = self.settings.items(), self._number_attempt(folds)
 
         def save(fold: int, booster: Booster) -> None:
-            predictions = booster.predict(only_split(self._data.rows, "test"), "prediction").select(
+            predictions = booster.predict(only_split(self.data.rows, "test"), "prediction").select(
                 "id", F.lit(fold).alias("fold"), F.lit(number).alias("attempt"), "prediction"
             )
             with self._store.new_version(_fold_name(fold)) as path:
@@ -59,15 +94,13 @@ class FoldRun:
                 predictions.write.parquet(f"{path}/predictions")
 
         # Folds are saved as soon as their team is done. On large tables a team is one fold.
-        size = boosting.team_size(self._data)
-        for start in range(0, len(folds), size):
-            team = folds[start : start + size]
-            boosters = boosting.fit_folds(self._data, self._settings, team)
+        for team in batched(folds, boosting.team_size(self.data)):
+            boosters = boosting.fit_folds(self.data, settings, team, self._log(name, number))
             map_concurrently(self._store.spark, lambda trained: save(*trained), zip(team, boosters))
 
     def predictions(self) -> DataFrame:
         """Rows of ``(id, fold, attempt, prediction)`` for the test films, from the folds finished by now."""
-        finished = sorted(set(self._data.folds) - set(self.pending))
+        finished = sorted(set(self.data.folds) - set(self.pending))
         paths = (f"{self._store.current(_fold_name(fold)).path}/predictions" for fold in finished)
         return self._store.spark.read.schema("id bigint, fold int, attempt int, prediction double").parquet(*paths)
 

@@ -1,89 +1,100 @@
-"""Regression trees: found by MLlib, several in one fit, and kept as plain arrays."""
+"""Regression trees as plain arrays, and as column expressions that look their nodes up in those arrays."""
 
 import heapq
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.errors import IllegalArgumentException
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from reelcast.models.batches import map_to_examples
+from reelcast.functions.vectors import let
+from reelcast.operators.frames import constant
 
 LEAF = -1
 
-# Targets are given to MLlib as whole numbers of at most this size. Sums of whole numbers do not depend on
-# the order in which tasks add them, so equally good splits are told apart alike on every layout of the rows.
-_TARGET_STEPS = 2**12
+NODE_FIELDS = "feature int, threshold double, left int, value double, gain double, n_rows bigint, residual_sum double"
 
-# MLlib looks for thresholds in this many rows squared. With fewer, it would draw a sample by position.
-_MAX_BINS = 46_000
 
-_TEST = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S+)\})\)")
+class Node(NamedTuple):
+    """A row goes to ``left`` if its value in slot ``feature`` is at most ``threshold``, else to ``left + 1``.
+
+    ``gain`` is the loss that the split removes. ``n_rows`` and ``residual_sum`` describe the rows that the tree
+    learned from.
+    """
+
+    feature: int = LEAF
+    threshold: float = 0.0
+    left: int = LEAF
+    value: float = 0.0
+    gain: float = 0.0
+    n_rows: int = 0
+    residual_sum: float = 0.0
 
 
 @dataclass(frozen=True, eq=False)
 class Tree:
-    """Nodes in arrays, parents before their children.
-
-    A row goes to ``left`` if its value in slot ``feature`` is at most ``threshold``, else to ``left + 1``.
-    ``gain`` is the squared error that a split explains.
-    """
+    """One array for each field of :class:`Node`, with parents before their children."""
 
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
     value: np.ndarray
     gain: np.ndarray
+    n_rows: np.ndarray
+    residual_sum: np.ndarray
 
     @classmethod
     def of(cls, nodes: Sequence[Sequence]) -> "Tree":
         return cls(*map(np.array, zip(*nodes)))
 
-    @classmethod
-    def without_splits(cls) -> "Tree":
-        return cls.of([(LEAF, 0.0, LEAF, 0.0, 0.0)])
-
-    def nodes(self) -> Iterator[tuple]:
-        return zip(*(values.tolist() for values in vars(self).values()))
+    def nodes(self) -> Iterator[Node]:
+        return map(Node, *(getattr(self, name).tolist() for name in Node._fields))
 
     @property
     def n_leaves(self) -> int:
         return (len(self.left) + 1) // 2
 
+    @cached_property
+    def _level_ends(self) -> list[int]:
+        """How many nodes lie within each depth."""
+        level, ends = np.array([0]), [1]
+        while len(firsts := self.left[level][self.left[level] != LEAF]):
+            level = np.append(firsts, firsts + 1)
+            ends.append(ends[-1] + len(level))
+        return ends
+
     @property
     def depth(self) -> int:
-        depths = np.zeros(len(self.left), int)
-        for node in np.flatnonzero(self.left != LEAF):
-            depths[self.left[node] : self.left[node] + 2] = depths[node] + 1
-        return int(depths.max())
-
-    def leaves(self, rows: np.ndarray) -> np.ndarray:
-        """The node in which each row ends."""
-        nodes, going = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        while len(going := going[self.left[nodes[going]] != LEAF]):
-            at = nodes[going]
-            nodes[going] = self.left[at] + (rows[going, self.feature[at]] > self.threshold[at])
-        return nodes
-
-    def __call__(self, rows: np.ndarray) -> np.ndarray:
-        return self.value[self.leaves(rows)]
-
-    def settled(self, counts: np.ndarray, sums: np.ndarray, max_leaves: int | None) -> tuple["Tree", np.ndarray]:
-        """The tree with each node's mean target as its value, given the count and sum of each leaf.
-
-        Splits are taken best first until there are ``max_leaves``, which gives the tree that growing leaf
-        by leaf would. Also returns, for each old node, the new one that it ends in.
+        return len(self._level_ends) - 1
+
+    def cut_at(self, depth: int) -> "Tree":
+        """The upper levels of a tree whose nodes are numbered level by level."""
+        end = self._level_ends[min(depth, self.depth)]
+        return Tree.of([node if node.left < end else Node() for node in islice(self.nodes(), end)])
+
+    def settled(
+        self, counts: np.ndarray, sums: np.ndarray, max_leaves: int | None, l1: float = 0.0, l2: float = 0.0
+    ) -> tuple["Tree", np.ndarray]:
+        """The tree with its values, given the count and the sum of each leaf's residuals.
+
+        A value is the sum moved towards 0 by ``l1``, over the count plus ``l2``. Splits that lower the loss so
+        penalised are taken best first until there are ``max_leaves``, which gives the tree that growing leaf by
+        leaf would. Also returns, for each old node, the new one that it ends in.
         """
-        left, counts, sums = self.left.tolist(), counts.tolist(), sums.tolist()
+        left, counts, sums = self.left.tolist(), counts.astype(np.int64), sums.copy()
         inner = [node for node, child in enumerate(left) if child != LEAF]
         for node in reversed(inner):
             for totals in (counts, sums):
                 totals[node] = totals[left[node]] + totals[left[node] + 1]
-        means = np.divide(sums, np.maximum(counts, 1))
-        explained = means * sums
+        shrunk = np.sign(sums) * np.maximum(np.abs(sums) - l1, 0)
+        values = shrunk / np.maximum(counts + l2, 1)
+        explained = values * shrunk
         gains = np.where(self.left == LEAF, 0.0, explained[self.left] + explained[self.left + 1] - explained)
 
         kept, children, frontier = [0], {}, [(-gains[0], 0)]
@@ -101,96 +112,54 @@ class Tree:
 
         new_left = np.array([children.get(node, LEAF) for node in kept])
         split = new_left != LEAF
-        feature = np.where(split, self.feature[kept], LEAF)
-        return Tree(feature, self.threshold[kept], new_left, means[kept], gains[kept] * split), places
+        tests = np.where(split, self.feature[kept], LEAF), self.threshold[kept] * split, new_left
+        return Tree(*tests, values[kept], gains[kept] * split, counts[kept], sums[kept]), places
 
-    def in_slots(self, slots: np.ndarray) -> "Tree":
+    def in_slots(self, slots: Sequence[int]) -> "Tree":
         """The tree for wider rows, of which it was fitted on the given slots."""
         return replace(self, feature=np.append(slots, LEAF)[self.feature])
 
 
-def fit_trees(
-    rows: DataFrame, problems: Sequence[int], n_bins: Mapping[int, int], max_depth: int, min_leaf: int
-) -> dict[int, Tree]:
-    """One tree without values for each problem, which is a place in the ``targets`` of ``rows(bins, targets)``.
+class Forest:
+    """Trees whose nodes are numbered through, each from its entry in ``roots``.
 
-    A target lies between -1 and 1, or is NaN if the row has no part in that problem. The trees may test the
-    slots of ``bins`` for which ``n_bins`` gives the number of values.
-
-    MLlib spends a Spark job on each level of a tree, however few its rows are. So the problems are fitted
-    as one: their targets are moved far apart and their number becomes a feature. The top of the tree then
-    sorts the rows by problem, and below it each problem gets the subtree that it would get alone. One that
-    has too few rows to be split off is fitted again by itself.
+    Their expressions have one size however many trees there are. Nested conditions would have to be compiled
+    anew for every round, and a thousand trees are more than the JVM takes in one class.
     """
-    top, slots = (len(problems) - 1).bit_length(), np.array(list(n_bins))
-    root = _fit_as_one(_examples(rows, problems, n_bins), top + max_depth, min_leaf)
-    trees, pending = {}, [(root, set(range(len(problems))), 0)]
-    while pending:
-        node, numbers, depth = pending.pop()
-        if len(numbers) == 1:
-            trees[problems[numbers.pop()]] = _as_tree(node, max_depth).in_slots(slots)
-        elif node and node[0] == 0 and depth < top:
-            lower = {number for number in numbers if number <= node[1]}
-            pending += [(node[2], lower, depth + 1), (node[3], numbers - lower, depth + 1)]
-        else:
-            for unsorted in numbers:
-                trees |= fit_trees(rows, [problems[unsorted]], n_bins, max_depth, min_leaf)
-    return trees
-
-
-def _examples(rows: DataFrame, problems: Sequence[int], n_bins: Mapping[int, int]) -> DataFrame:
-    """Each row once for every problem that it has a part in, with the problem's number as its first feature."""
-    slots = list(n_bins)
-
-    def by_problem(bins: np.ndarray, targets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        bins = bins[:, slots]
-        for number, problem in enumerate(problems):
-            own = ~np.isnan(targets[:, problem])
-            moved = targets[own, problem].clip(-1, 1) + 4 * (number - len(problems) // 2)
-            yield np.rint(_TARGET_STEPS * moved), np.insert(bins[own], 0, number, axis=1)
-
-    # Indicators are declared as categories, which spares MLlib searching all rows for their thresholds.
-    # The problem's number is not: every row is tested on it at every level, and a threshold is the faster test.
-    categories = [{"idx": at, "num_vals": 2} for at, n in enumerate(n_bins.values(), start=1) if n <= 2]
-    kinds = {"ml_attr": {"num_attrs": len(slots) + 1, "attrs": {"nominal": categories}}}
-    return map_to_examples(rows.select("bins", "targets"), by_problem).withMetadata("features", kinds)
-
-
-def _fit_as_one(examples: DataFrame, max_depth: int, min_leaf: int) -> tuple | None:
-    regressor = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_leaf, maxBins=_MAX_BINS)
-    # MLlib reads its input three times before it caches a copy of its own.
-    examples.persist()
-    try:
-        model = regressor.fit(examples)
-    except IllegalArgumentException:
-        # MLlib refuses fewer than two rows, which sampling can leave of a tiny table.
-        if examples.count() >= 2:
-            raise
-        return None
-    finally:
-        examples.unpersist()
-    return _read_nodes(iter(model.toDebugString.splitlines()[1:]))
-
-
-def _read_nodes(lines: Iterator[str]) -> tuple | None:
-    """MLlib's description of a tree, its only form in Python, as nested ``(feature, test, left, right)``."""
-    test = _TEST.search(next(lines))
-    if test is None:
-        return None
-    left, _, right = _read_nodes(lines), next(lines), _read_nodes(lines)
-    return int(test[1]), float(test[2]) if test[2] else {int(float(each)) for each in test[3].split(",")}, left, right
-
-
-def _as_tree(root: tuple | None, max_depth: int) -> Tree:
-    """MLlib sends either value of an indicator to the left. Here it is always 0."""
-    queue, nodes = [(root, 0)], []
-    for node, depth in queue:
-        if node is None or depth == max_depth:
-            nodes.append((LEAF, 0.0, LEAF, 0.0, 0.0))
-            continue
-        feature, test, left, right = node
-        if test == {1}:
-            left, right = right, left
-        nodes.append((feature - 1, 0.5 if isinstance(test, set) else test, len(queue), 0.0, 0.0))
-        queue += [(left, depth + 1), (right, depth + 1)]
-    return Tree.of(nodes)
+
+    def __init__(self, trees: Sequence[Tree]):
+        self._trees = trees
+        self.roots = np.cumsum([0, *(len(tree.left) for tree in trees[:-1])]).tolist()
+
+    def with_leaves(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the node in which ``features`` ends, for each tree. Only the slots that some tree tests are read."""
+        feature, threshold, left = map(self._joined, ("feature", "threshold", "left"))
+        inner = left != LEAF
+        tested, places = np.unique(feature.clip(0), return_inverse=True)
+        own_numbers = np.concatenate([np.arange(len(tree.left)) for tree in self._trees])
+        # A leaf sends every row to itself, so all trees can take as many steps as the deepest.
+        skip = constant(((left - own_numbers) * inner).tolist(), "array<int>")
+        bar = constant(np.where(inner, threshold, np.inf).tolist(), "array<double>")
+        place, roots = constant(places.tolist(), "array<int>"), constant(self.roots, "array<int>")
+        steps = constant([0] * max(tree.depth for tree in self._trees), "array<int>")
+
+        def descend(amounts: Column) -> Column:
+            def step(node: Column, _: Column) -> Column:
+                return node + skip[node] + (amounts[place[node]] > bar[node]).cast("int")
+
+            return F.transform(roots, lambda root: F.aggregate(steps, root, step))
+
+        sliced = VectorSlicer(inputCol="features", outputCol="_tested", indices=tested.tolist()).transform(rows)
+        return sliced.withColumn(name, let(vector_to_array("_tested"), descend)).drop("_tested")
+
+    def total(self, leaves: Column) -> Column:
+        """The sum of the values of some nodes."""
+        return total_of(self._joined("value"), leaves)
+
+    def _joined(self, name: str) -> np.ndarray:
+        return np.concatenate([getattr(tree, name) for tree in self._trees])
+
+
+def total_of(values: np.ndarray, nodes: Column) -> Column:
+    by_node = constant(values.tolist(), "array<double>")
+    return F.aggregate(nodes, F.lit(0.0), lambda total, node: total + by_node[node])

@@ -86,7 +86,12 @@ def with_vector(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     assembled = renamed.withColumnsRenamed({alias: name for name, alias in plain.items()})
     # The assembler describes every entry in the column's metadata, which each later task would have to carry.
     width = assembled.schema["features"].metadata["ml_attr"]["num_attrs"]
-    return assembled.withMetadata("features", {"ml_attr": {"num_attrs": width}})
+    return assembled.withMetadata("features", of_width(width))
+
+
+def of_width(width: int) -> dict:
+    """The metadata that tells MLlib how long a column's vectors are, so that it need not look at a row."""
+    return {"ml_attr": {"num_attrs": width}}
 
 
 def sparse_counts(mentioned: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ same key, which is how nearly every lookup is made.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.operators.frames import constant, estimated_bytes
@@ -21,10 +21,14 @@ MAX_HOT_KEYS = 5000
 _SALTS_PER_PARTITION = 16
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the planner's size for ``frame`` is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= threshold
+    return estimated_bytes(frame) <= broadcast_threshold(frame.sparkSession)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str = "id") -> DataFrame:

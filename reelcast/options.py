@@ -17,20 +17,27 @@ class Options:
         patience: boosting stops after this many trees without a lower validation error.
         search_rounds: the trees that every candidate of a grid search grows.
         stack_rounds: the trees of the second-level booster, whose search takes 600 fits.
+        lookahead: how much learning rate may pass between two searches for splits; see ``BoosterSettings``.
+            By default, five depth-wise or twenty leaf-limited rounds are searched at once. With 0, each is alone.
         min_train_mentions: how often training films must mention a name for it to become a feature.
         impute_from_peers: fill missing ratings from films of the same year and language before using constants.
         use_corrections: apply the table of hand corrections. Without this, none has to exist.
         significance: features are removed until no p-value lies above this.
+        name_penalty: how strongly the effects of keywords and people are drawn towards 0.
+        single_file: publish the submission as one file, through one stream, and not as a folder of parts.
     """
 
     round_limit: int = 5000
     patience: int = 500
     search_rounds: int = 100
     stack_rounds: int = 100
+    lookahead: float = 0.2
     min_train_mentions: int = MIN_TRAIN_MENTIONS
     impute_from_peers: bool = True
     use_corrections: bool = True
     significance: float = 0.05
+    name_penalty: float = 100.0
+    single_file: bool = False
 
     def __post_init__(self) -> None:
         if min(self.round_limit, self.search_rounds, self.stack_rounds) < MIN_ROUNDS:
@@ -41,9 +48,11 @@ class Options:
             raise ValueError("patience must be below round_limit, or boosting could never stop early")
         if not 0 <= self.significance <= 1:
             raise ValueError("significance must lie between 0 and 1")
+        if not 0 <= self.lookahead <= 1 or self.name_penalty <= 0:
+            raise ValueError("lookahead must lie between 0 and 1, and name_penalty must be positive")
 
 
 FULL = Options()
 
-# The same rows, folds and candidates with few trees, because each level of each round is a Spark job.
+# The same rows, folds and candidates with few trees, for trying the jobs out.
 QUICK = Options(round_limit=15, patience=5, search_rounds=MIN_ROUNDS, stack_rounds=MIN_ROUNDS)

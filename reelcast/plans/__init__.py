@@ -2,5 +2,5 @@
 
 Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Those that write also
 take ``output_dir``, and those that select features or train models take ``options``. Called without
-options they grow few trees; pass ``reelcast.options.FULL`` for a full study.
+options they run at full length; :mod:`reelcast.plans.quick` has them with few trees.
 """

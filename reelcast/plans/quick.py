@@ -36,6 +36,7 @@ compare_models = _quick(training.compare_models)
 early_stopping = _quick(training.early_stopping)
 boosting_history = _quick(training.boosting_history)
 feature_importance = _quick(training.feature_importance)
+export_boosted_trees = _quick(training.export_boosted_trees)
 
 backtest_recent_films = _quick(evaluation.backtest_recent_films)
 errors_by_segment = _quick(evaluation.errors_by_segment)

@@ -5,6 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.functions.vectors import nonzero_entries
 from reelcast.models.moments import vector_moments
 from reelcast.models.scaling import Scaler
 from reelcast.models.selection import screen
@@ -54,8 +55,7 @@ def assemble_vectors(
     data = Study(spark, data_dir, output_dir, options).dataset
     names = small_frame(spark, enumerate(data.feature_names), "slot int, feature string")
     return (
-        data.rows.select(*FILM_KEY, "label", F.posexplode(vector_to_array("features")).alias("slot", "amount"))
-        .where(F.col("amount") != 0)
+        data.rows.select(*FILM_KEY, "label", F.inline(nonzero_entries("features")))
         .join(names, "slot")
         .select(*FILM_KEY, "slot", "feature", "amount", F.lit(len(data.feature_names)).alias("width"), "label")
     )

@@ -13,6 +13,8 @@ _SETTINGS = {
     # The streaming vocabulary has one entry per person, which would outgrow the default store on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Boosting checkpoints its residuals after every stride, and Spark then removes those that it no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression more than doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs run the same plans again and again, so their generated code is kept, under one class loader.

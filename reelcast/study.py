@@ -12,6 +12,7 @@ from reelcast.concurrency import map_concurrently
 from reelcast.features.fitted import build_features
 from reelcast.features.matrix import FeatureMatrix
 from reelcast.functions.numeric import money_scale
+from reelcast.models import resumable
 from reelcast.models.dataset import Dataset, with_folds
 from reelcast.models.diagnostics import FoldBoosters, save_boosters
 from reelcast.models.ensemble import FoldModels, prediction_table
@@ -82,6 +83,7 @@ class Study:
     def tune(self, *families: Family) -> list[Search]:
         """Search each family's grid, and write the score of every candidate."""
         data, n_trees = self.dataset, self.options.search_rounds
+        families = [family.with_rounds(n_trees, None, self.options.lookahead) for family in families]
         searches = map_concurrently(self.spark, lambda family: grid_search(data, family, n_trees), families)
         tables = {search.family.name: search.table() for search in searches}
         self.store.write("search_scores", stack_labelled(tables, "model"))
@@ -89,8 +91,13 @@ class Study:
 
     def train_one(self, family: Family) -> Model:
         """One model, which leaves out ``VALIDATION_FOLD``."""
-        (family,) = self._settle([family])
-        return family.fit(self.dataset, VALIDATION_FOLD)
+        return self.train_one_each(family)[family.name]
+
+    def train_one_each(self, *families: Family) -> dict[str, Model]:
+        """Per family, the model that leaves out ``VALIDATION_FOLD``."""
+        data, families = self.dataset, self._settle(families)
+        models = map_concurrently(self.spark, lambda family: family.fit(data, VALIDATION_FOLD), families)
+        return {family.name: model for family, model in zip(families, models)}
 
     def train_folds(self, *families: Family) -> dict[str, FoldModels]:
         """Per family, one model for each fold."""
@@ -98,6 +105,14 @@ class Study:
         models = map_concurrently(self.spark, lambda family: family.fit_folds(data), families)
         return {family.name: by_fold for family, by_fold in zip(families, models)}
 
+    def resumable_state(self, name: str, *families: Family) -> Store:
+        """The store of a run that can be resumed. If it is new, the input and the settings are pinned in it."""
+        state = Store(self.spark, self.store.path(name))
+        if not resumable.has_begun(state):
+            names, settings = self.dataset.feature_names, {own.name: own.settings for own in self._settle(families)}
+            resumable.begin(state, self.store.current("model_input").path, names, settings)
+        return state
+
     def save_boosters(self, boosters: FoldBoosters) -> str:
         """Save fold models, each as of its best tree, and return their folder."""
         with self.store.new_version("boosters") as folder:
@@ -123,7 +138,7 @@ class Study:
     def submit(self, test_films: DataFrame, prediction: Column) -> DataFrame:
         """Publish ``id, revenue`` at :attr:`submission_path` from a log-scale prediction, and read the file back."""
         rows = test_films.select("id", money_scale(prediction).alias("revenue"))
-        publish_csv(rows, self.submission_path)
+        publish_csv(rows, self.submission_path, self.options.single_file)
         return read_csv(self.spark, self.submission_path, rows.schema, header=rows.columns)
 
     @cached_property
@@ -134,7 +149,8 @@ class Study:
 
     def _settle(self, families: Sequence[Family]) -> list[Family]:
         """Apply the run's limits to the families, and record the settings and seeds that they are trained with."""
-        families = [family.with_rounds(self.options.round_limit, self.options.patience) for family in families]
+        limits = (self.options.round_limit, self.options.patience, self.options.lookahead)
+        families = [family.with_rounds(*limits) for family in families]
         rows = [(family.name, json.dumps(asdict(family.settings))) for family in families]
         self.store.write("settings", small_frame(self.spark, rows, "model string, settings string"))
         return families

@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def sample_dir() -> str:
     """Tables with 1,000 training films."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

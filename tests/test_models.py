@@ -6,19 +6,23 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from reelcast.models import batches, boosting, diagnostics, svr
+from reelcast.models import batches, boosting, diagnostics, resumable, svr, team
+from reelcast.models.booster import Booster, find_stop
 from reelcast.models.dataset import Dataset, with_folds
 from reelcast.models.ensemble import prediction_table
 from reelcast.models.families import DEPTHWISE, FAMILIES, LEAF_LIMITED, SECOND_LEVEL, SVR
 from reelcast.models.metrics import regression_metrics
 from reelcast.models.resumable import FoldRun
 from reelcast.models.search import grid_search
+from reelcast.models.splits import find_splits
 from reelcast.models.stacking import second_level_input
-from reelcast.models.trees import LEAF, Tree, fit_trees
+from reelcast.models.trees import LEAF, Node, Tree
+from reelcast.operators.encoding import of_width
 from reelcast.operators.folds import hold_out
 from reelcast.operators.frames import small_frame
 from reelcast.sources.store import Store
 from reelcast.sources.workspace import materialize
+from tests.brute_force.boosting import leaves_of
 from tests.brute_force.regression import fold_of, hashed
 from tests.helpers import assert_rows
 
@@ -64,24 +68,23 @@ def data(spark) -> Dataset:
     [([5, 4, 4.5, 4.2, 3], 2, (4, 2)), ([5, 4, 4.5, 4.2, 3], 3, (5, 5)), ([2, 2, 2, 1], 2, (3, 1)), ([1], 5, (1, 1))],
 )
 def test_patience_rule(errors, patience, stop):
-    assert boosting.find_stop(errors, patience) == stop
+    assert find_stop(errors, patience) == stop
 
 
 def test_an_overfitting_booster_stops_early_and_predicts_with_its_best_trees(data, tmp_path, monkeypatch):
     fits = []
-    monkeypatch.setattr(boosting, "fit_trees", lambda *arguments: fits.append(1) or fit_trees(*arguments))
-    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(team, "find_splits", lambda *arguments: fits.append(1) or find_splits(*arguments))
     family = DEPTHWISE.with_settings(max_depth=2, learning_rate=0.6).with_rounds(200, 2)
     booster, valid = family.fit(data, 0), hold_out(data.labelled, 0).valid
     assert 6 < len(booster.valid_rmse) == booster.best_round + 2 == len(fits) < 200
     assert booster.best_round == 1 + np.argmin(booster.valid_rmse)
     booster.save(str(tmp_path / "booster"))
-    for model in (booster, boosting.Booster.load(str(tmp_path / "booster"))):
+    for model in (booster, Booster.load(str(tmp_path / "booster"))):
         assert metrics_of(model, valid).rmse == pytest.approx(min(booster.valid_rmse))
 
 
 def test_every_tree_from_the_first_moves_predictions_by_the_learning_rate_times_the_mean_residual(data):
-    family = DEPTHWISE.with_settings(max_depth=1, learning_rate=0.3, row_sampling=1.0)
+    family = DEPTHWISE.with_settings(max_depth=1, learning_rate=0.3, row_sampling=1.0, l2_penalty=0)
     boosters = (family.with_rounds(n_trees, None).fit(data, None) for n_trees in (1, 2))
     stages = [np.full(N_ROWS, Y.mean()), *(predictions_of(booster, data) for booster in boosters)]
     for before, after in pairwise(stages):
@@ -91,55 +94,59 @@ def test_every_tree_from_the_first_moves_predictions_by_the_learning_rate_times_
 
 @pytest.mark.parametrize("max_depth", [5, 7, 10])
 def test_leaf_limited_trees_keep_their_limit_and_use_their_depth(data, max_depth):
-    booster = LEAF_LIMITED.with_settings(max_depth=max_depth, min_leaf=1).with_rounds(2, None).fit(data, None)
+    family = LEAF_LIMITED.with_settings(max_depth=max_depth, min_leaf=1, l1_penalty=0)
+    booster = family.with_rounds(2, None).fit(data, None)
     assert {tree.n_leaves for tree in booster.trees} == {30}
     assert min(max_depth, 6) <= max(tree.depth for tree in booster.trees) <= max_depth
 
 
 def test_a_leaf_limit_keeps_the_splits_that_growing_leaf_by_leaf_would_make():
-    leaf = (LEAF, 0.0, LEAF, 0.0, 0.0)
-    grown = Tree.of([(0, 1.5, 1, 0.0, 0.0), (0, 0.5, 3, 0.0, 0.0), (0, 2.5, 5, 0.0, 0.0), *[leaf] * 4])
+    grown = Tree.of([Node(0, 1.5, 1), Node(0, 0.5, 3), Node(0, 2.5, 5), *[Node()] * 4])
     counts, sums = np.array([0, 0, 0, 1, 1, 1, 1]), np.array([0, 0, 0, 1.0, 2.0, 10.0, 20.0])
     tree, places = grown.settled(counts, sums, max_leaves=3)
-    assert list(tree(np.arange(4).reshape(4, 1))) == list(tree.value[places[3:]]) == [1.5, 1.5, 10, 20]
+    assert list(leaves_of(tree, np.arange(4).reshape(4, 1))) == list(places[3:])
+    assert list(tree.value[places[3:]]) == [1.5, 1.5, 10, 20]
     assert list(tree.gain) == [182.25, 0, 50, 0, 0]
 
 
 def test_trees_found_together_equal_those_found_alone(data):
-    # Problem 5 has too few rows to be split off, and problem 6 has none.
-    takes_part = "id % 7 != problem AND (problem < 5 OR problem = 5 AND id < 3)"
-    target = f"if({takes_part}, sin(label * (problem + 1) / 4), double('NaN'))"
-    rows = data.binned.rows.selectExpr("bins", f"transform(sequence(0, 6), problem -> {target}) AS targets")
-    n_bins = dict(enumerate(data.binned.n_bins))
-    for problems in ([0, 1, 2, 3, 4], [0, 3, 5, 6]):
-        together = fit_trees(rows, problems, n_bins, max_depth=3, min_leaf=20)
-        for problem in problems:
-            alone = fit_trees(rows, [problem], n_bins, max_depth=3, min_leaf=20)[problem]
-            assert list(together[problem].nodes()) == list(alone.nodes()) and alone.depth == (3 if problem < 5 else 0)
+    def found(tasks):
+        # Task 5 has too few rows to be split off, and task 6 has none.
+        takes_part = "id % 7 != task AND (task < 5 OR task = 5 AND id < 3)"
+        rows = rounded.select("*", F.posexplode(F.lit(tasks)).alias("problem", "task")).where(takes_part)
+        examples = rows.selectExpr("problem", "sin(label * (task + 1) / 4) AS target", "features AS inputs")
+        return find_splits(examples, len(tasks), max_depth=3, min_leaf=20)
+
+    rounded = data.bins.rounded(data.labelled)
+    alone = [found([task])[0] for task in range(7)]
+    assert [tree.depth for tree in alone] == [3] * 5 + [0] * 2
+    for tasks in ([0, 1, 2, 3, 4], [0, 3, 5, 6]):
+        assert [list(tree.nodes()) for tree in found(tasks)] == [list(alone[task].nodes()) for task in tasks]
 
 
 def test_an_indicator_sends_its_zeros_left_whether_it_raises_or_lowers_the_target(spark):
-    # Slot 0 is not offered, slot 1 is the indicator, and slot 2 matters only where the indicator is set.
-    bins = np.array([(flag, flag, level) for flag in (0, 1) for level in range(4)])
-    targets = bins[:, 1] * np.where(bins[:, 2] > 2, 0.9, 0.7)
-    rows = zip(bins.tolist(), np.column_stack([targets, -targets]).tolist())
-    frame = small_frame(spark, rows, "bins array<tinyint>, targets array<double>")
-    for tree in fit_trees(frame, [0, 1], {1: 2, 2: 4}, max_depth=2, min_leaf=1).values():
-        assert list(tree.feature) == [1, LEAF, 2, LEAF, LEAF]
-        assert list(tree.leaves(bins)) == [1, 1, 1, 1, 3, 3, 3, 4]
+    # Slot 0 is the indicator, and slot 1 matters only where it is set.
+    inputs = np.array([(flag, level) for flag in (0.0, 1.0) for level in range(4)])
+    targets = inputs[:, 0] * np.where(inputs[:, 1] > 2, 0.9, 0.7)
+    rows = [(problem, (-1) ** problem * own, row.tolist()) for problem in (0, 1) for own, row in zip(targets, inputs)]
+    frame = small_frame(spark, rows, "problem int, target double, amounts array<double>")
+    examples = frame.select("*", array_to_vector("amounts").alias("inputs", metadata=of_width(2)))
+    for tree in find_splits(examples, 2, max_depth=2, min_leaf=1):
+        assert list(tree.feature) == [0, LEAF, 1, LEAF, LEAF]
+        assert list(leaves_of(tree, inputs)) == [1, 1, 1, 1, 3, 3, 3, 4]
 
 
 def test_one_seed_gives_one_model_on_any_layout(data, monkeypatch):
     family = DEPTHWISE.with_settings(max_depth=8, min_leaf=1, learning_rate=0.3).with_rounds(3, None)
     expected = predictions_of(family.fit(data, 0), data)
     assert np.std(predictions_of(family.with_settings(seed=1).fit(data, 0), data) - expected) > 0.01
-    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 50)
     dealt_anew = Dataset(materialize(data.rows.repartition(7).sortWithinPartitions(F.desc("id"))), FEATURES)
     assert predictions_of(family.fit(dealt_anew, 0), data) == pytest.approx(expected, rel=1e-12)
 
 
 def test_importance_counts_splits_and_shares_out_the_loss_that_each_removed(data):
-    family = DEPTHWISE.with_settings(max_depth=1, learning_rate=0.7, row_sampling=1.0)
+    family = DEPTHWISE.with_settings(max_depth=1, learning_rate=0.7, row_sampling=1.0, l2_penalty=0)
     booster = family.with_rounds(6, None).fit(data, 0)
     boosters = {"stumps": {0: booster}}
 
@@ -256,7 +263,7 @@ def test_each_labelled_film_gets_the_prediction_of_the_model_that_left_it_out(da
 def test_a_run_retrains_a_half_written_fold_and_no_finished_one(data, tmp_path):
     store = Store(data.spark, str(tmp_path))
     store.write("input", data.rows)
-    FoldRun.begin(store, store.current("input").path, FEATURES, DEPTHWISE.with_rounds(1, 1).settings)
+    resumable.begin(store, store.current("input").path, FEATURES, {"only": DEPTHWISE.with_rounds(1, 1).settings})
     FoldRun(store).attempt(max_folds=2)
     with pytest.raises(KeyboardInterrupt), store.new_version("fold_2") as path:
         FoldRun(store).predictions().write.parquet(f"{path}/predictions")

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from reelcast.features.fitted import build_features
-from reelcast.models.boosting import find_stop
+from reelcast.models.booster import find_stop
 from reelcast.models.families import DEPTHWISE, SECOND_LEVEL
 from reelcast.models.predictor import Predictor
 from reelcast.options import Options
@@ -24,7 +24,7 @@ from tests import made_up
 from tests.brute_force import features, regression
 from tests.brute_force.deliveries import MISSING, latest_records
 from tests.brute_force.tables import table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, read_parts
 
 FEW_TREES = Options(round_limit=10, patience=2, search_rounds=10, stack_rounds=10)
 
@@ -58,7 +58,7 @@ def test_the_main_job_tunes_on_the_whole_grid_and_writes_its_submission(spark, s
 
     store = Store(spark, str(tmp_path))
     predictions, scores = (store.read(name).toPandas() for name in ("predictions", "search_scores"))
-    written = pd.read_csv(tmp_path / SUBMISSION_FILE)
+    written = read_parts(tmp_path / SUBMISSION_FILE)
     assert list(written) == ["id", "revenue"] and len(written) == len(result)
     written = written.merge(predictions.query("split == 'test'"))
     assert written["revenue"].to_numpy() == pytest.approx(np.expm1(written["mean_prediction"]))
@@ -160,7 +160,7 @@ def test_an_experiment_writes_outputs_that_agree_with_each_other(spark, odd_dir,
         own = predictions[(predictions["model"] == model) & (predictions["fold"] == fold)]
         assert (curve["rmse"].min(), curve["n_rows"].max()) == pytest.approx((rmse(own, "oof_prediction"), len(own)))
     assert set(importance["feature"]) == set(selected)
-    written = pd.read_csv(outputs["submission"].location)
+    written = read_parts(outputs["submission"].location)
     written = written.merge(predictions.query("split == 'test' and model == 'depthwise'"))
     assert written["revenue"].to_numpy() == pytest.approx(np.expm1(written["mean_prediction"]))
 
@@ -232,6 +232,27 @@ def test_all_families_beat_the_mean_out_of_fold_and_are_ranked_by_how_much(spark
     assert len(compared) == 40 and ranking.is_monotonic_increasing and ranking.index[-1] == (4, "mean")
 
 
+@pytest.mark.usefixtures("shared_features")
+def test_the_quick_leaf_limited_jobs_still_beat_the_mean(spark, sample_dir):
+    scored = quick.boost_leaf_limited(spark, sample_dir).toPandas()
+    valid = scored.query("dataset == 'valid'").assign(naive=scored.query("dataset == 'train'")["label"].mean())
+    assert rmse(valid, "prediction") < 0.95 * rmse(valid, "naive")
+    scores = quick.grid_search_leaf_limited(spark, sample_dir).toPandas()
+    grid = scores.pivot_table("mean_r2", "learning_rate", "max_depth")
+    assert grid.max(axis=None) > 0.05 and (grid[7] != grid[5]).all() and (grid[10] != grid[5]).all()
+    errors = quick.compare_models(spark, sample_dir).toPandas().groupby("model")["rmse"].mean()
+    assert (errors.drop("mean") < 0.95 * errors["mean"]).all()
+
+
+def test_the_main_job_runs_on_films_without_any_category_or_flag(spark, odd_dir, tmp_path):
+    texts = ("belongs_to_collection", "homepage", "tagline", "original_language", "status", "title")
+    tables, gaps = {name: table(odd_dir, name) for name in TABLES}, dict.fromkeys([*CATEGORY_FAMILIES, *texts])
+    tables |= {name: [film | gaps for film in tables[name]] for name in ("films_train", "films_test")}
+    folder, family = made_up.write_tables(tmp_path, **tables), replace(DEPTHWISE, grid={"max_depth": (2,)})
+    result = submission.predict_revenue(spark, folder, None, FEW_TREES, family).toPandas()
+    assert_follows_budget(result, films_of(folder).query("split == 'test'"))
+
+
 @pytest.mark.usefixtures("shared_features")
 def test_each_fold_stops_by_the_patience_rule(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(training, "DEPTHWISE", DEPTHWISE.with_settings(learning_rate=0.5))
