@@ -2,13 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcast.functions.vectors import let
 from reelcast.llm.distributions import chi_squared_quantile
-from reelcast.llm.expressions import let, lines_of, total, trimmed, window_starts, words_of
-from reelcast.llm.robust_covariance import fit_robust_estimates, squared_distance
+from reelcast.llm.expressions import lines_of, total, trimmed, window_starts, words_of
+from reelcast.llm.robust_covariance import fit_robust_estimates, shrunk, squared_distance
 from reelcast.llm.rows import KEY, keyed, restored
 from reelcast.llm.steps import stored
 from reelcast.operators.frames import named
@@ -42,15 +44,15 @@ class QualityRules:
         max_repeat_percent: so do those with more of their words in repeated three-word windows.
         outlier_rate: the share of a normally distributed group that the distance threshold would reject.
         support: the share of a group that its estimate rests on; the rest may be junk without harm.
-        min_group_size: a smaller pair of language and source is judged by the estimate of its whole language.
-            If that is too small as well, only the two outright rules apply.
+        even_at: a group's estimate is blended with that of the larger group around it. Their weights are as the
+            squares of the group's documents and of this number, since few documents say little about a covariance.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     outlier_rate: float = 0.001
     support: float = 0.5
-    min_group_size: int = 30
+    even_at: float = 10.0
 
     def __post_init__(self) -> None:
         if self.min_words < 1 or not 0.5 <= self.support <= 1 or not 0 < self.outlier_rate < 1:
@@ -60,14 +62,16 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """A verdict for every row, with the figures behind it. Texts are read once and never shuffled.
 
-    The documents that pass the outright rules give each language and source a minimum-covariance-determinant
-    estimate. A document is kept if its squared Mahalanobis distance is within the chi-squared threshold.
+    The documents that pass the outright rules give each pair of language and source a minimum-covariance-determinant
+    estimate. It is shrunk towards that of the language, and this towards that of the corpus, so groups of every size
+    are judged by one rule. A document is kept if its squared Mahalanobis distance is within the chi-squared threshold.
 
     Columns: ``doc_id``, ``lang``, ``source``; the counts of :func:`text_statistics`; ``base_failed``;
-    ``distance``, null where no estimate applies; and ``kept``. Other input columns are ignored.
+    ``distance``, null only where ``base_failed``; and ``kept``. Other input columns are ignored, whatever their names.
 
-    Null and empty texts count 0 everywhere and fail. Null is a language and a source like any other.
-    Repeated rows each count and get the same verdict, ids may be null, and an empty table stays empty.
+    Null and empty texts count 0 everywhere and fail, and long ones are read whole. A document exactly at a limit
+    passes it. Null is a language and a source like any other. Repeated rows each count and get the same verdict,
+    ids may be null, and an empty table stays empty.
     """
     verdicts = _verdicts(keyed(docs), rules)
     return verdicts.select("doc_id", "lang", "source", *STATISTICS, "base_failed", "distance", "kept")
@@ -165,25 +169,22 @@ def _verdicts(rows: DataFrame, rules: QualityRules) -> DataFrame:
     )
     terms = (f"if(base_failed, NULL, {term}) AS {name}" for name, term in _COORDINATES.items())
     placed = measured.selectExpr("*", *terms)
-    coordinates = list(_COORDINATES)
-
-    judges, members = _groups(measured.where("NOT base_failed"), rules.min_group_size)
-    vectors = stored(placed.where("NOT base_failed").join(members, "pair").select("group", *coordinates))
-    estimates = stored(judges.join(fit_robust_estimates(vectors, coordinates, rules.support), "group"))
-    threshold = chi_squared_quantile(1 - rules.outlier_rate, len(coordinates))
+    estimates = _estimates(placed.where("NOT base_failed").withColumn("corpus", F.lit(0)), rules)
+    threshold = chi_squared_quantile(1 - rules.outlier_rate, len(_COORDINATES))
     return (
-        placed.join(estimates, "pair", "left")
-        .withColumn("distance", F.sqrt(squared_distance(coordinates)))
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") ** 2 <= threshold, F.lit(True)))
+        placed.join(estimates.withColumnRenamed("group", "pair"), "pair", "left")
+        .withColumn("distance", F.sqrt(squared_distance(list(_COORDINATES))))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") ** 2 <= threshold))
     )
 
 
-def _groups(passed: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
-    """Two tables of ``(pair, group)``: the group that judges each pair, and the groups that it helps to fit."""
-    pairs = stored(passed.groupBy("language", "pair").count())
-    large = F.col("count") >= min_size
-    languages = pairs.groupBy("language").agg(F.sum("count").alias("count"), F.every(large).alias("all_large"))
-    pooled = pairs.join(languages.where(large & ~F.col("all_large")), "language", "semi")
-    own = pairs.where(large).selectExpr("pair", "pair AS group")
-    judges = own.unionByName(pooled.where(~large).selectExpr("pair", "language AS group"))
-    return judges, stored(own.unionByName(pooled.selectExpr("pair", "language AS group")))
+def _estimates(passed: DataFrame, rules: QualityRules) -> DataFrame:
+    """The shrunk estimate of every pair. The groups of all three levels are fitted in the same passes."""
+    coordinates, levels = list(_COORDINATES), ["corpus", "language", "pair"]
+    vectors = stored(passed.select(F.explode(F.array(*levels)).alias("group"), *coordinates))
+    nesting = stored(passed.select(levels).distinct())
+    estimates = fitted = fit_robust_estimates(vectors, coordinates, rules.support)
+    for wider, level in pairwise(levels):
+        own = fitted.join(nesting.selectExpr(f"{level} AS group", f"{wider} AS wider").distinct(), "group")
+        estimates = stored(shrunk(own, estimates, len(coordinates), rules.even_at))
+    return estimates

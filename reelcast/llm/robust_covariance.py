@@ -30,7 +30,8 @@ def fit_robust_estimates(
     """One estimate per value of ``group``, from the share ``support`` of all its rows.
 
     Steps go on until the logarithm of the determinant falls by less than ``tolerance``. It cannot fall
-    below 0, so they end. Besides ``group`` and ``log_determinant``, the columns are for :func:`squared_distance`.
+    below 0, so they end. Besides ``group``, ``n_rows`` and ``log_determinant``, the columns are for
+    :func:`shrunk` and :func:`squared_distance`.
     """
     n = len(coordinates)
     # The nearest rows of a normal sample have a smaller covariance than all of it, by this known factor.
@@ -38,7 +39,7 @@ def fit_robust_estimates(
     moving, settled = stored(_starts(vectors, coordinates).withColumn("key", F.col("group"))), []
     while True:
         sums = _nearest_sums(vectors.withColumnRenamed("group", "key").join(moving, "key"), coordinates, support)
-        estimates = _estimate(sums, n, consistency, ["group", "start", "previous"])
+        estimates = _estimate(sums, n, consistency, ["group", "start", "previous", "n_rows"])
         stepped = stored(estimates.withColumn("key", F.col("group")))
         settled.append(stepped.where(f"previous - log_determinant < {tolerance}"))
         moving = stepped.where(f"previous - log_determinant >= {tolerance}").drop("previous")
@@ -48,6 +49,18 @@ def fit_robust_estimates(
     return stored(stack(settled).withColumn("rank", rank).where("rank = 1").drop("rank", "key", "start", "previous"))
 
 
+def shrunk(estimates: DataFrame, wider: DataFrame, n: int, even_at: float) -> DataFrame:
+    """Blend each estimate of ``n`` coordinates with that of the group which its column ``wider`` names.
+
+    The weights are as the squares of its ``n_rows`` and of ``even_at``.
+    """
+    names = _location_and_scatter(n)
+    paired = estimates.join(wider.selectExpr("group AS wider", f"struct({', '.join(names)}) AS theirs"), "wider")
+    weight = f"n_rows * n_rows / (n_rows * n_rows + {even_at**2}D)"
+    blends = (f"theirs.{name} + {weight} * ({name} - theirs.{name}) AS {name}" for name in names)
+    return _with_inverse_root(paired.selectExpr("group", *blends), n, ["group"])
+
+
 def squared_distance(coordinates: Sequence[str]) -> Column:
     """The squared Mahalanobis distance, in a frame that holds both the coordinates and an estimate."""
     offsets = [f"({name} - mean_{i})" for i, name in enumerate(coordinates)]
@@ -59,6 +72,10 @@ def _lower_triangle(n: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(n) for j in range(i + 1)]
 
 
+def _location_and_scatter(n: int) -> list[str]:
+    return [*(f"mean_{i}" for i in range(n)), *(f"scatter_{i}_{j}" for i, j in _lower_triangle(n))]
+
+
 def _moments(coordinates: Sequence[str]) -> dict[str, str]:
     """The terms whose sums give a mean and a covariance."""
     singles = {f"sum_{i}": name for i, name in enumerate(coordinates)}
@@ -78,7 +95,7 @@ def _starts(vectors: DataFrame, coordinates: Sequence[str]) -> DataFrame:
         *(f"{name} AS mean_{i}" for i, name in enumerate(coordinates)),
         *(f"{float(i == j)}D AS white_{i}_{j}" for i, j in _lower_triangle(n)),
     )
-    return classical.drop("log_determinant").unionByName(ball).withColumn("log_determinant", F.lit(math.inf))
+    return classical.select(ball.columns).union(ball).withColumn("log_determinant", F.lit(math.inf))
 
 
 def _nearest_sums(paired: DataFrame, coordinates: Sequence[str], support: float) -> DataFrame:
@@ -92,18 +109,24 @@ def _nearest_sums(paired: DataFrame, coordinates: Sequence[str], support: float)
     return (
         banded.withColumn("share", F.least(F.greatest(missing / F.col("n"), F.lit(0.0)), F.lit(1.0)))
         .groupBy(estimate)
-        .agg(*(F.expr(f"sum(share * {name}) AS {name}") for name in moments))
+        .agg(F.sum("n").alias("n_rows"), *(F.expr(f"sum(share * {name}) AS {name}") for name in moments))
     )
 
 
 def _estimate(sums: DataFrame, n: int, consistency: float, carried: Sequence[str]) -> DataFrame:
-    """The mean, the inverse ``white`` of the covariance's Cholesky factor ``root``, and the determinant."""
-    frame = sums.selectExpr("*", *(f"sum_{i} / n AS mean_{i}" for i in range(n)))
+    means = sums.selectExpr("*", *(f"sum_{i} / n AS mean_{i}" for i in range(n)))
+    scatter = (
+        f"{consistency}D * (sum_{i}_{j} / n - mean_{i} * mean_{j}) + {int(i == j)} AS scatter_{i}_{j}"
+        for i, j in _lower_triangle(n)
+    )
+    return _with_inverse_root(means.selectExpr("*", *scatter), n, carried)
+
+
+def _with_inverse_root(frame: DataFrame, n: int, carried: Sequence[str]) -> DataFrame:
+    """Mean and scatter, the inverse ``white`` of the scatter's Cholesky factor ``root``, and the determinant."""
     for j in range(n):
         rests = {
-            i: f"({consistency}D * (sum_{i}_{j} / n - mean_{i} * mean_{j}) + {int(i == j)}"
-            + "".join(f" - root_{i}_{k} * root_{j}_{k}" for k in range(j))
-            + ")"
+            i: f"(scatter_{i}_{j}" + "".join(f" - root_{i}_{k} * root_{j}_{k}" for k in range(j)) + ")"
             for i in range(j, n)
         }
         frame = frame.selectExpr("*", *(f"{rest} / sqrt({rests[j]}) AS root_{i}_{j}" for i, rest in rests.items()))
@@ -114,7 +137,7 @@ def _estimate(sums: DataFrame, n: int, consistency: float, carried: Sequence[str
         )
     return frame.selectExpr(
         *carried,
-        *(f"mean_{i}" for i in range(n)),
+        *_location_and_scatter(n),
         *(f"white_{i}_{j}" for i, j in _lower_triangle(n)),
         " + ".join(f"2 * ln(root_{i}_{i})" for i in range(n)) + " AS log_determinant",
     )

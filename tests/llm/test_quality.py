@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -59,7 +60,7 @@ def test_the_estimate_ignores_a_cluster_that_masks_itself_from_the_classical_one
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_documents_are_judged_against_their_own_source_or_else_their_language(spark):
+def test_documents_are_judged_against_their_own_source_as_far_as_it_is_large(spark):
     rng = random.Random(2)
     styles = {
         "prose": lambda text: text,
@@ -71,12 +72,37 @@ def test_documents_are_judged_against_their_own_source_or_else_their_language(sp
     cases = [("prose", "en", "news", True)] * 90 + [("markup", "en", "news", False)] * 8
     cases += [(style, "en", "news", False) for style in ("shouting", "looping", "short")]
     cases += [("markup", "en", "code", True)] * 35 + [("prose", "en", "code", False)]
-    cases += [("prose", "en", None, True), ("markup", "en", None, False), ("markup", None, "news", True)]
+    cases += [("prose", "en", None, True), ("markup", "en", None, False), ("markup", None, "news", False)]
     rows = [(at, styles[case[0]](corpora.paragraphs(rng, 6)), *case[1:3]) for at, case in enumerate(cases)]
     verdicts = judge_quality(corpora.table(spark, rows)).select("doc_id", "base_failed", "kept")
     assert_rows(verdicts, [(at, case[0] in ("looping", "short"), case[3]) for at, case in enumerate(cases)])
 
 
+def test_junk_is_rejected_and_prose_kept_in_languages_of_every_size(spark):
+    rng, rows = random.Random(3), []
+    junk = corpora.paragraphs(rng, 6).replace(" ", "### ")
+    for size in (1, 2, 3, 5, 10, 29, 30, 31):
+        rows += [(at, corpora.paragraphs(rng, 6) if at else junk, f"lang{size}", "web") for at in range(size)]
+    verdicts = judge_quality(corpora.table(spark, rows)).where("distance IS NOT NULL")
+    assert_rows(verdicts.select("doc_id", "lang", "kept"), [(at, lang, at > 0) for at, _, lang, _ in rows])
+
+
+def test_small_groups_get_the_subset_that_an_exhaustive_search_finds(spark):
+    rng, factor = np.random.default_rng(4), 0.75 / chi_squared_cdf(chi_squared_quantile(0.75, 2), 4)
+    outliers = np.repeat([[0, 0], [60, -90]], [9, 3], axis=0)
+    groups = [rng.normal(size=(12, 2)) @ [[9, 6], [0, 4]] + outliers for _ in range(8)]
+    rows = [(group, *point) for group, points in enumerate(groups) for point in points]
+    found = fit_robust_estimates(small_frame(spark, rows, "group int, x double, y double"), ["x", "y"], 0.75, 1e-9)
+
+    def exhaustively(points):
+        subsets = (np.array(subset) for subset in combinations(points, 9))
+        estimates = ((subset.mean(axis=0), factor * np.cov(subset.T, bias=True) + np.eye(2)) for subset in subsets)
+        return min((np.linalg.slogdet(scatter)[1], *mean, *scatter[np.tril_indices(2)]) for mean, scatter in estimates)
+
+    columns = ["log_determinant", "mean_0", "mean_1", "scatter_0_0", "scatter_1_0", "scatter_1_1"]
+    assert_rows(found.select(columns), map(exhaustively, groups))
+
+
 def test_limits_identical_rows_and_null_ids(spark):
     fifty = [f"w{number}" for number in range(50)]
     half_repeated = " ".join([*fifty[:15], *fifty[:45]])
