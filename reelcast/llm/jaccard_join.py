@@ -6,9 +6,11 @@ It distributes the two ideas of Wang, Qin, Lin, Zhang and Chang (2017):
   a block at the first entry which fails the position filter.
 * A set's answers are derived from those of a highly similar set, through the tokens in which they differ.
 
-To that end equal sets are collapsed, and similar ones are gathered in *families*. The index lists families
-and not sets, so a group of near copies is one entry. Families only steer the work; any choice of them gives
-the same links.
+To that end equal sets are collapsed, and sets that prove to be close to a common pivot form a *family*. Every other
+set is a family by itself. The index lists families, so a group of near copies is one entry, while documents that
+merely share boilerplate keep their own prefixes and positions. Pairs that pass those filters are then tested on
+bitmap signatures (Sandes, Teodoro and Melo, 2020), which also tell sets apart whose tokens are all common.
+Families and filters only steer the work; none of them loses a link.
 """
 
 from collections.abc import Iterator
@@ -23,18 +25,22 @@ from pyspark.sql import functions as F
 
 from reelcast.llm.arrays import bounds_of, fields, pack, unpack
 from reelcast.llm.components import connected_components
+from reelcast.llm.expressions import total
 from reelcast.llm.fetching import with_texts
 from reelcast.llm.rows import KEY, keyed, restored
-from reelcast.llm.set_kernels import Sets, link_block, shingle_sets, skip_lists
+from reelcast.llm.set_kernels import Sets, Signatures, close_groups, link_block, shingle_sets, skip_lists
 from reelcast.llm.steps import stored
-from reelcast.llm.words import bound_batches, in_portions, text_function
+from reelcast.llm.words import in_portions, text_function
 
 Batches = Iterator[pa.RecordBatch]
 
-# A leader's followers form up to three families: those certain to link with each other, those that may, and those
-# with too many tokens of their own to link with a set of their size. A family's number encodes leader and tier.
+# A leader's followers form up to three circles: those certain to link with each other, those that may, and those
+# with too many tokens of their own to link with a set of their size. A circle's number encodes leader and tier.
 _CORE, _LOOSE, _REMOTE = _TIERS = range(3)
 
+_SET = "struct<node: bigint, copies: bigint, size: bigint, tokens: array<bigint>>"
+_BLOCK = f"family bigint, block bigint, may_link boolean, signature array<bigint>, slack double, sets array<{_SET}>"
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -50,7 +56,7 @@ class JoinSettings:
     shingle_words: int = 5
     threshold: Fraction = Fraction(3, 4)
     block_sets: int = 1024
-    segment_entries: int = 2**16
+    segment_entries: int = 2**13
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator(10_000))
@@ -65,11 +71,12 @@ def jaccard_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     than a shingle is one shingle. Shingles are compared by 64-bit hash.
 
     One row per input row: ``doc_id``; ``n_shingles``; ``component_id``, the smallest id that it reaches,
-    itself included; and ``n_links``, the other rows that it links to. Other input columns are ignored.
+    itself included; and ``n_links``, the other rows that it links to. Other columns are ignored, even namesakes.
 
-    Null and wordless texts have an empty set and link to nothing. A pair exactly at the threshold is linked.
-    Every row is judged by its own text, so repeated rows link to each other. Rows with a null id link like
-    others, but never name a component that has an id. An empty table stays empty.
+    Null and wordless texts have an empty set and link to nothing, and long texts count with all their shingles.
+    A pair exactly at the threshold is linked. Every row is judged by its own text, so repeated rows link to each
+    other. Rows with a null id link like others, but never name a component that has an id. An empty table stays
+    empty.
     """
     return _classify(keyed(docs), settings).select("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -86,7 +93,6 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
 def _classify(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each row's results, and the key of its component's ``head``. Equal sets are one ``node`` with ``copies``."""
-    bound_batches(rows.sparkSession)
     describe = text_function(partial(_describe, width=settings.shingle_words), "digest bigint, size bigint")
     described = rows.select(*KEY, F.col("row.doc_id").cast("bigint").alias("doc_id"), describe("text").alias("set"))
     members = stored(described.select(*KEY, "doc_id", "set.*"))
@@ -180,69 +186,72 @@ def _links(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows of ``(node, linked_copies, other)``: they add up to each set's links, and connect what links connect.
 
     Two sets with one leader share at least ``led + led - pivot_size`` tokens. Those for which that is always
-    enough form the core family, whose links are counted without a comparison, however many they are.
+    enough form a core, whose links are counted without a comparison, however many they are. A core is one family.
+    The other circles are cut into blocks, and each block is sorted into families by what its sets really share.
     """
     size, n_shared = F.col("size"), F.size("tokens").cast("bigint")
     is_core = _reach(2 * F.col("led") - F.col("pivot_size"), settings) >= size
     tier = F.when(is_core, _CORE).when(_reach(n_shared, settings) >= size, _LOOSE).otherwise(_REMOTE)
-    # A set costs a row of the block's matrix of overlaps, and its tokens.
-    sets = sets.withColumns({"family": F.col("leader") * len(_TIERS) + tier, "load": settings.block_sets + n_shared})
-    families = stored(
-        sets.groupBy("family").agg(
-            F.ceil(F.sum("load") / settings.block_sets**2).alias("n_blocks"),
-            F.sum("copies").alias("family_copies"),
+    sets = sets.withColumn("circle", F.col("leader") * len(_TIERS) + tier)
+    circles = stored(
+        sets.groupBy("circle").agg(
+            F.ceil(F.sum(_load(F.col("tokens"), settings)) / settings.block_sets**2).alias("n_blocks"),
+            F.sum("copies").alias("circle_copies"),
             F.min("node").alias("first_node"),
-            ((F.count("*") > 1) & (F.min(size) <= F.max(_reach(n_shared, settings)))).alias("may_link"),
+            ((F.col("circle") % len(_TIERS) == _CORE) & (F.count("*") > 1)).alias("is_core"),
         )
     )
-    members, core = sets.join(families, "family"), F.col("family") % len(_TIERS) == _CORE
-    inner_pairs = families.where(F.col("may_link") & ~core).selectExpr("family", "family AS partner")
-    verified = _verify(members, _candidate_families(sets, settings).unionByName(inner_pairs), settings)
-    certain = members.where(core).selectExpr("node", "family_copies - copies AS linked_copies", "first_node AS other")
-    return stored(verified.unionByName(certain))
+    members = sets.join(circles, "circle")
+    blocks = stored(
+        members.groupBy("first_node", "is_core", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
+        .agg(F.collect_list(F.struct("node", "copies", "size", "tokens")).alias("sets"))
+        .mapInArrow(partial(_form_families, threshold=settings.threshold), _BLOCK)
+        .withColumn("load", total(F.transform("sets.tokens", lambda tokens: _load(tokens, settings))))
+    )
+    inner_pairs = blocks.where("may_link").selectExpr("family", "family AS partner")
+    verified = _verify(blocks, _candidate_families(blocks, settings).unionByName(inner_pairs), settings)
+    certain = members.where("is_core").selectExpr("node", "circle_copies - copies", "first_node")
+    return stored(verified.union(certain))
 
 
-def _candidate_families(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The pairs of different families that pass the prefix, length and position filters."""
+def _candidate_families(blocks: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The pairs of different families that pass the prefix, length, position and signature filters."""
     n_shared = F.size("tokens")
     prefix = F.slice("tokens", 1, (n_shared - _least_overlap(settings) + 1).cast("int"))
+    extremes = (F.min("size").alias("size"), F.max("reach").alias("reach"))
     entries = stored(
-        sets.select("family", "size", n_shared.alias("n_shared"), F.posexplode(prefix).alias("position", "token"))
+        blocks.select("family", F.inline("sets"))
+        .select("family", "size", n_shared.alias("n_shared"), F.posexplode(prefix).alias("position", "token"))
         .withColumn("reach", _reach(F.col("n_shared") - F.col("position"), settings))
         .groupBy("token", "family")
-        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .agg(*extremes)
     )
+    # The tokens of a shared passage all have the same holders. Naming a list after those makes them one list.
     lists = entries.groupBy("token").agg(
-        F.col("token").alias("list"),
+        F.bit_xor(F.xxhash64("family")).alias("list"),
         F.count("*").alias("n"),
         F.min("size").alias("least"),
         F.max("reach").alias("most"),
     )
+    listed = entries.join(stored(lists.where("n > 1 AND least <= most")), "token")
+    merged = stored(listed.where("reach >= least AND size <= most").groupBy("list", "n", "family").agg(*extremes))
+    signatures = stored(blocks.groupBy("family").agg(*(F.max(name).alias(name) for name in ("signature", "slack"))))
     # Each task gets two segments of a list, so every entry goes out once for each segment.
     n_segments = F.ceil(F.col("n") / settings.segment_entries)
     own, other = F.pmod(F.xxhash64("family"), n_segments), F.col("segment")
     return (
-        entries.join(stored(lists.where("n > 1 AND least <= most")), "token")
-        .where("reach >= least AND size <= most")
+        merged.join(signatures, "family")
         .withColumn("segment", F.explode(F.sequence(F.lit(0).cast("bigint"), n_segments - 1)))
-        .groupBy("list", F.least(own, other), F.greatest(own, other))
-        .agg(F.collect_list(F.struct("family", "size", "reach")).alias("entries"))
+        .groupBy("list", "n", F.least(own, other), F.greatest(own, other))
+        .agg(F.collect_list(F.struct("family", "size", "reach", "signature", "slack")).alias("entries"))
         .select("entries")
         .mapInArrow(_probe, "family bigint, partner bigint")
         .distinct()
     )
 
 
-def _verify(members: DataFrame, pairs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _verify(blocks: DataFrame, pairs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Compare the blocks of paired families. The lighter block travels to the heavier, in batches of bounded load."""
-    blocks = stored(
-        members.groupBy("first_node", F.pmod(F.xxhash64("node"), F.col("n_blocks")).alias("part")).agg(
-            F.min("family").alias("family"),
-            F.min("node").alias("block"),
-            F.sum("load").alias("load"),
-            F.collect_list(F.struct("node", "copies", "size", "tokens")).alias("sets"),
-        )
-    )
     meetings = (
         stored(pairs)
         .join(blocks.selectExpr("family", "struct(load, block) AS one"), "family")
@@ -263,6 +272,11 @@ def _verify(members: DataFrame, pairs: DataFrame, settings: JoinSettings) -> Dat
     return tasks.mapInArrow(compare, "node bigint, linked_copies bigint, other bigint")
 
 
+def _load(tokens: Column, settings: JoinSettings) -> Column:
+    """A set costs a row of its block's matrix of overlaps, and its tokens."""
+    return settings.block_sets + F.size(tokens).cast("bigint")
+
+
 def _least_overlap(settings: JoinSettings) -> Column:
     """The tokens that a set shares with any partner: the threshold's share of its size, rounded up."""
     numerator, denominator = settings.threshold.as_integer_ratio()
@@ -310,12 +324,29 @@ def _order_and_vote(batches: Batches, threshold: Fraction) -> Batches:
         yield pa.record_batch(carried | {"tokens": ordered, "leader": leaders, "led": led})
 
 
+def _form_families(batches: Batches, threshold: Fraction) -> Batches:
+    for batch in batches:
+        rows, members = [], []
+        for first_node, is_core, block in zip(*fields(batch, "first_node", "is_core"), batch["sets"]):
+            sets = Sets.of(block.values)
+            # Other blocks of a core would have other pivots, so it gets none, and with that no signature.
+            whole = [(np.arange(len(sets.nodes)), np.zeros(0, np.int64))]
+            for own, pivot in whole if is_core else close_groups(sets, threshold):
+                name, may_link = sets.nodes[own].min(), not is_core and sets.may_link(own, threshold)
+                rows.append((first_node if is_core else name, name, may_link, *sets.signature(own, pivot, threshold)))
+                members.append(block.values.take(own))
+        columns = [*map(pa.array, zip(*rows)), pack(list(map(len, members)), pa.concat_arrays(members))]
+        yield pa.record_batch(columns, ["family", "block", "may_link", "signature", "slack", "sets"])
+
+
 def _probe(batches: Batches) -> Batches:
     for batch in batches:
         lengths, entries = unpack(batch["entries"])
-        families, sizes, reaches = fields(entries, "family", "size", "reach")
+        families, sizes, reaches, slacks = fields(entries, "family", "size", "reach", "slack")
+        signatures = Signatures(entries.field("signature"))
         for probes, found in skip_lists(np.repeat(np.arange(len(batch)), lengths), sizes, reaches):
-            one, other = families[probes], families[found]
+            near = signatures.distances(probes, found) <= slacks[probes] + slacks[found]
+            one, other = families[probes[near]], families[found[near]]
             yield pa.record_batch({"family": np.minimum(one, other), "partner": np.maximum(one, other)})
 
 

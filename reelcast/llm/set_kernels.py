@@ -11,7 +11,14 @@ from reelcast.llm.arrays import RangeHasher, bounds_of, expand, fields, portions
 from reelcast.llm.words import CASELESS, Words
 
 # No temporary array of pairs or matrix cells grows beyond this.
-_CELLS = 2**21
+_CELLS = 2**20
+
+# A set is close to a pivot if their overlap is at least this much of the threshold's share of either. Beyond that,
+# so many sets of a block link that comparing them all is cheaper than sending them out in pairs.
+_CLOSENESS = 0.85
+
+# A signature has more bits than its set has tokens, up to so many words of 64.
+_MAX_SIGNATURE_WORDS = 128
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +74,77 @@ class Sets(NamedTuple):
         owners = np.repeat(np.arange(len(records)), lengths)
         return cls(*fields(records, "node", "copies", "size"), owners, tokens.to_numpy())
 
+    def tokens_of(self, member: int) -> np.ndarray:
+        return self.tokens[slice(*self.owners.searchsorted([member, member + 1]))]
+
+    def may_link(self, members: np.ndarray, threshold: Fraction) -> bool:
+        """Whether one of several sets shares enough tokens to link with the smallest of them."""
+        n_shared = self.owners.searchsorted(members, "right") - self.owners.searchsorted(members)
+        unions = self.sizes[members] + self.sizes[members].min() - n_shared
+        return len(members) > 1 and bool(np.any(threshold.denominator * n_shared >= threshold.numerator * unions))
+
+    def signature(self, members: np.ndarray, pivot: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, float]:
+        """A family's signature and its slack. Linked families differ in no more bits than their slacks add up to.
+
+        Tokens are dealt out to the bits by hash, and a bit holds the parity of those in the pivot. Sets differ in
+        at least as many tokens as bits. The threshold allows each set some differences; its tokens that no other
+        set has use some up, and the bits in which it departs from the pivot are granted on top.
+        """
+        n_bits = 64 * min(1 << (3 * len(pivot) // 128).bit_length(), _MAX_SIGNATURE_WORDS) if len(pivot) else 0
+
+        def parities(tokens: np.ndarray) -> np.ndarray:
+            return np.bincount(tokens % n_bits, minlength=n_bits) % 2 == 1 if n_bits else np.zeros(0, bool)
+
+        def slack(size: int, tokens: np.ndarray) -> float:
+            return size * allowance - (size - len(tokens)) + np.count_nonzero(parities(tokens) != bits)
+
+        bits, allowance = parities(pivot), float((1 - threshold) / (1 + threshold)) + 1e-12
+        slacks = (slack(self.sizes[member], self.tokens_of(member)) for member in members)
+        return np.packbits(bits).view(np.int64), max(slacks)
+
+
+class Signatures:
+    """Signatures of several lengths, all powers of two. Laying its halves over each other makes one shorter."""
+
+    def __init__(self, signatures: pa.ListArray):
+        self._lengths, words = unpack(signatures)
+        owners, places = expand(np.zeros(len(signatures), np.int64), self._lengths)
+        self._by_length = {}
+        for length in np.unique(self._lengths[self._lengths > 0]).tolist():
+            long_enough = self._lengths >= length
+            columns, own = np.cumsum(long_enough) - 1, long_enough[owners]
+            folded = np.zeros((length, long_enough.sum()), np.int64)
+            np.bitwise_xor.at(folded, (places[own] % length, columns[owners[own]]), words.to_numpy()[own])
+            self._by_length[length] = columns, folded.view(np.uint64)
+
+    def distances(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The bits in which pairs differ, at the length of the shorter."""
+        distances, shorter = np.zeros(len(ones), np.uint16), np.minimum(self._lengths[ones], self._lengths[others])
+        for length, (columns, folded) in self._by_length.items():
+            pairs = np.flatnonzero(shorter == length)
+            one, other = columns[ones[pairs]], columns[others[pairs]]
+            distances[pairs] = sum((np.bitwise_count(word[one] ^ word[other]) for word in folded), np.uint16(0))
+        return distances
+
+
+def close_groups(sets: Sets, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sort a block into groups, each with a pivot that all its members are close to.
+
+    The pivot holds the tokens that most of the remaining sets have. Once fewer than two are close to it, each of
+    the rest is a group and a pivot by itself.
+    """
+    universe, places = np.unique(sets.tokens, return_inverse=True)
+    n_shared, remaining = np.bincount(sets.owners), np.ones(len(sets.nodes), bool)
+    while remaining.sum() > 1:
+        pivot = 2 * np.bincount(places[remaining[sets.owners]], minlength=len(universe)) > remaining.sum()
+        overlaps = np.bincount(sets.owners, pivot[places])
+        close = remaining & (overlaps >= _CLOSENESS * threshold * np.maximum(n_shared, pivot.sum()))
+        if close.sum() < 2:
+            break
+        yield np.flatnonzero(close), universe[pivot]
+        remaining &= ~close
+    yield from ((np.array([member]), sets.tokens_of(member)) for member in np.flatnonzero(remaining))
+
 
 def link_block(block: Sets, partners: Sets, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Link a block of similar sets with its candidate partners, which may include its own sets.

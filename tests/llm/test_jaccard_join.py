@@ -1,14 +1,16 @@
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelcast.llm import jaccard_join
 from reelcast.llm.components import connected_components
 from reelcast.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_components
-from reelcast.llm.set_kernels import Sets, link_block, skip_lists
+from reelcast.llm.set_kernels import Sets, Signatures, close_groups, link_block, skip_lists
 from reelcast.operators.frames import small_frame
 from tests.helpers import assert_rows
 from tests.llm import brute_force, corpora
@@ -53,6 +55,42 @@ def test_a_large_group_of_near_copies_is_counted_without_comparing_pairs(spark,
     assert_rows(found.drop("doc_id").distinct(), [(97, 0, 2999)])
 
 
+def test_documents_made_of_stock_paragraphs_are_hardly_ever_compared(spark, monkeypatch):
+    def counted(blocks, pairs, settings, verify=jaccard_join._verify):
+        n_sets = dict(blocks.groupBy("family").agg(F.sum(F.size("sets"))).collect())
+        compared.extend(n_sets[family] * n_sets[partner] for family, partner in pairs.collect())
+        return verify(blocks, pairs, settings)
+
+    rng, compared = random.Random(6), []
+    monkeypatch.setattr(jaccard_join, "_verify", counted)
+    stock = [" ".join(corpora.prose(rng, 25)) for _ in range(40)]
+    choices = [rng.sample(stock, 6) for _ in range(960)]
+    choices += [rng.sample(own, 6) for own in choices[:20]] + [[*own[:5], rng.choice(stock)] for own in choices[10:30]]
+    texts = dict(enumerate(map(" ".join, choices)))
+    expected = brute_force.jaccard(texts)
+    assert_rows(jaccard_components(corpora.documents(spark, texts)), expected)
+    assert 20 <= sum(row[-1] for row in expected) / 2 <= sum(compared) < 0.005 * 1000 * 999 / 2
+
+
+def test_signatures_of_any_length_rule_out_no_linked_families_and_most_others():
+    rng, threshold, families = random.Random(7), Fraction(3, 4), []
+    tokens = [rng.getrandbits(64) - 2**63 for _ in range(400)]
+    for _ in range(60):
+        start, size = rng.choice([0, 3, 30, 100]), rng.choice([40, 44, 80, 90, 100, 160, 180])
+        sets = [set(rng.sample(tokens[start : start + size], size - rng.randint(0, 4))) for _ in range(3)]
+        sizes, flat = np.array(list(map(len, sets))), np.array([token for own in sets for token in own])
+        block = Sets(np.arange(3), np.ones(3), sizes, np.repeat(range(3), sizes), flat)
+        for members, pivot in close_groups(block, threshold):
+            families.append(([sets[member] for member in members], *block.signature(members, pivot, threshold)))
+    members, signatures, slacks = zip(*families)
+    ones, others = np.triu_indices(len(families), 1)
+    passes = Signatures(pa.array(signatures)).distances(ones, others) <= np.add.outer(slacks, slacks)[ones, others]
+    pairs = (product(members[one], members[other]) for one, other in zip(ones, others))
+    linked = np.array([any(len(a & b) >= threshold * len(a | b) for a, b in own) for own in pairs])
+    assert len(set(map(len, signatures))) > 2 and linked.sum() > 100
+    assert passes[linked].all() and passes[~linked].mean() < 0.5
+
+
 def test_ties_repeated_rows_and_null_ids(spark):
     three, four, five = "a b c d e f g", "A b c d e f g h", "a b c d e f g y z"
     rows = [(9, three, None, None), (4, four), (4, four), (None, three), (6, five), (7, None), (7, None), (None, "q")]
