@@ -5,6 +5,9 @@ with its rough shape, are its *patterns*. Patterns and strings form a bipartite
 which is scored in turns, as in Snowball (Agichtein and Gravano, 2000): a pattern is as reliable as the
 strings that it surrounds, and a string as reliable as its best pattern. So "call me at" learns from numbers
 with a country code to find those without one, and these in turn teach further patterns.
+
+A string that is not known yet is unlabelled, not wrong. It may well be what the pattern is there to find. So a
+pattern is also judged by how far the share of known strings in it exceeds that among all others of its shape.
 """
 
 from dataclasses import dataclass
@@ -12,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.llm.expressions import let, total
+from reelcast.functions.vectors import let
+from reelcast.llm.expressions import total
 from reelcast.llm.rows import KEY, keyed, restored
 from reelcast.llm.spans import SPANS, Detector, all_matches, by_start, redact, without_covered
 from reelcast.llm.steps import stored
@@ -75,20 +79,26 @@ class Bootstrapping:
     """How readily patterns are believed.
 
     Attributes:
-        min_confidence: a pattern is used once the mean confidence of its distinct strings in one kind reaches this.
+        min_confidence: a pattern is used once its confidence in one kind reaches this.
         min_support: and once it surrounds so many distinct strings of that kind.
-        doubt: so many strings of no kind are added to every pattern's mean.
+        doubt: so many strings of no kind are added to every share, and so many standard errors are taken off a
+            pattern's known strings before they are compared with the background.
+        known_share: at least so much of a kind is taken to be known. A pattern with less is believed in proportion.
         damping: a discovered string has its pattern's confidence times this, which ends drift from the seeds.
+        tolerance: turns go on until no string gains this much confidence.
     """
 
     min_confidence: float = 0.6
     min_support: int = 5
     doubt: float = 2.0
+    known_share: float = 0.1
     damping: float = 0.95
+    tolerance: float = 0.02
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_confidence <= 1 and 0 < self.damping < 1) or self.doubt < 0:
-            raise ValueError("min_confidence and damping must lie between 0 and 1, and doubt must not be negative")
+        shares = (self.min_confidence, self.known_share, self.damping, self.tolerance)
+        if not all(0 < share < 1 for share in shares) or self.doubt <= 0:
+            raise ValueError("doubt must be positive, and the other fractions must lie between 0 and 1")
 
 
 def find_personal_data(
@@ -101,9 +111,9 @@ def find_personal_data(
     digits) are found by form. Every other mention of a seed or a discovered string has its kind after
     ``likely_``; between kinds of equal confidence, the last in the alphabet wins.
 
-    Null and empty texts have no spans, and seeds with a null are ignored. The graph counts distinct strings,
-    so repeated rows teach nothing more; they get the same spans. Ids may be null, other columns pass
-    through, and an empty table stays empty.
+    Null and empty texts have no spans, long ones are read whole, and seeds with a null are ignored. The graph
+    counts distinct strings, so repeated rows teach nothing more; they get the same spans. Ids may be null, other
+    columns pass through unless named like a result, and an empty table stays empty.
     """
     rows = keyed(docs)
     mentions = stored(rows.select(*KEY, F.inline(_mentions(F.col("text")))))
@@ -176,27 +186,50 @@ def _patterns(match: Column) -> Column:
 
 
 def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """``(instance, kind, confidence)`` for the seeds and all that they lead to. Turns go on while they find more."""
+    """``(instance, kind, confidence)`` for the seeds and all that they lead to.
+
+    Every turn scores all patterns and then all strings anew. A string keeps the best that it has had, so turns end.
+    """
     known = stored(seeds.groupBy("instance").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence")))
+    edges = edges.withColumn("shape", F.regexp_extract("pattern", "<(.*)>", 1))
+    strings = stored(edges.select("shape", "instance").distinct())
+    shapes = strings.groupBy("shape").agg(F.count("*").alias("n_in_shape"))
     # A pattern can discover something only if it has more strings than it needs for its support.
-    patterns = stored(edges.groupBy("pattern").count().where(F.col("count") > settings.min_support))
-    edges = stored(edges.join(patterns, "pattern"))
+    patterns = edges.groupBy("pattern", "shape").count().where(F.col("count") > settings.min_support)
+    edges = stored(edges.drop("shape").join(stored(patterns.join(shapes, "shape")), "pattern"))
     while True:
-        reliable = stored(
-            edges.join(known, "instance")
-            .groupBy("pattern", "count", "kind")
-            .agg(F.count("*").alias("support"), F.sum("confidence").alias("evidence"))
-            .withColumn("confidence", F.round(F.col("evidence") / (F.col("count") + settings.doubt), 9))
-            .where((F.col("support") >= settings.min_support) & (F.col("confidence") >= settings.min_confidence))
-            .select("pattern", "kind", "confidence")
-        )
-        discovered = stored(
-            edges.join(reliable, "pattern")
+        offered = F.struct((F.col("confidence") * settings.damping).alias("confidence"), "kind")
+        risen = stored(
+            edges.join(stored(_reliable_patterns(edges, strings, known, settings)), "pattern")
             .groupBy("instance")
-            .agg(F.max(F.struct("confidence", "kind")).alias("best"))
-            .join(known, "instance", "anti")
-            .select("instance", "best.kind", (F.col("best.confidence") * settings.damping).alias("confidence"))
+            .agg(F.max(offered).alias("best"))
+            .join(known, "instance", "left")
+            .where(F.col("best.confidence") >= F.zeroifnull("confidence") + settings.tolerance)
+            .select("instance", "best.kind", "best.confidence")
         )
-        if discovered.isEmpty():
+        if risen.isEmpty():
             return known
-        known = known.unionByName(discovered)
+        known = stored(known.join(risen, "instance", "anti").unionByName(risen))
+
+
+def _reliable_patterns(edges: DataFrame, strings: DataFrame, known: DataFrame, settings: Bootstrapping) -> DataFrame:
+    """``(pattern, kind, confidence)``, by the better of two arguments.
+
+    One holds even if every unknown string is wrong: the pattern's mean confidence. The other is the part of its
+    known strings that the background rate does not explain.
+    """
+    evidence, count = F.col("evidence"), F.col("count")
+    by_shape = strings.join(known, "instance").groupBy("shape", "kind").agg(F.sum("confidence").alias("in_shape"))
+    background = (F.col("in_shape") - evidence) / (F.col("n_in_shape") - count + settings.doubt)
+    mean = evidence / (count + settings.doubt)
+    surely = F.greatest(evidence - settings.doubt * F.sqrt(evidence), F.lit(0)) / count
+    unexplained = (1 - F.try_divide(background, surely)) * F.least(mean / settings.known_share, F.lit(1))
+    return (
+        edges.join(known, "instance")
+        .groupBy("pattern", "shape", "count", "n_in_shape", "kind")
+        .agg(F.count("*").alias("support"), F.sum("confidence").alias("evidence"))
+        .where(F.col("support") >= settings.min_support)
+        .join(by_shape, ["shape", "kind"])
+        .select("pattern", "kind", F.round(F.greatest(mean, unexplained), 9).alias("confidence"))
+        .where(F.col("confidence") >= settings.min_confidence)
+    )

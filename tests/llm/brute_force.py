@@ -185,3 +185,25 @@ def spelling_groups(counts, min_length=6, min_count=5, dominance=5):
         return root(forms[word]) if forms[word] else word
 
     return [(word, forms[word], root(word), n, n_near[word], counts.get(forms[word])) for word, n in counts.items()]
+
+
+def bootstrapped(edges, seeds, settings):
+    """Each string's confidence and kind, from edges such as ``(17, "call <number>")`` and the seeds' kinds."""
+    known, patterns = {string: (1.0, kind) for string, kind in seeds.items()}, {pattern for _, pattern in edges}
+    while True:
+        offers = {}
+        for pattern, kind in ((pattern, kind) for pattern in patterns for kind in set(seeds.values())):
+            inside = {string for string, own in edges if own == pattern}
+            outside = {string for string, own in edges if own.split("<")[1] == pattern.split("<")[1]} - inside
+            of_kind = {string: confidence for string, (confidence, own) in known.items() if own == kind}
+            evidence, elsewhere = (sum(of_kind.get(string, 0) for string in part) for part in (inside, outside))
+            confidence = mean = evidence / (len(inside) + settings.doubt)
+            if (surely := (evidence - settings.doubt * evidence**0.5) / len(inside)) > 0:
+                unexplained = 1 - elsewhere / (len(outside) + settings.doubt) / surely
+                confidence = max(mean, unexplained * min(mean / settings.known_share, 1))
+            if len(inside & of_kind.keys()) >= settings.min_support and confidence >= settings.min_confidence:
+                offers |= {key: max(offers.get(key, ()), (confidence * settings.damping, kind)) for key in inside}
+        risen = {key: offer for key, offer in offers.items() if offer[0] >= known.get(key, [0])[0] + settings.tolerance}
+        if not risen:
+            return known
+        known |= risen

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from reelcast.llm.personal_data import find_personal_data
+from reelcast.llm.personal_data import Bootstrapping, _bootstrap, find_personal_data
 from reelcast.operators.frames import small_frame
 from tests.helpers import assert_rows
 from tests.llm import brute_force, corpora
@@ -60,6 +60,28 @@ def test_patterns_find_held_out_identifiers_and_these_teach_further_patterns(spa
     assert {text: found[text] for text in expected} == expected
 
 
+@pytest.mark.parametrize("n_unseen", [70, 200])
+def test_a_pattern_finds_more_unseen_numbers_than_it_has_seeds(spark, n_unseen):
+    seeded = [f"Call me at +1 202 555 0{number} today" for number in range(100, 200)]
+    unseen = {f"Call me at 555-1{at:03} today": [("likely_phone", f"555-1{at:03}")] for at in range(n_unseen)}
+    clean = {f"Invoice number {number}": [] for number in range(700000, 700100)}
+    found = findings(spark, [*seeded, *unseen, *clean, "Invoice number +1 202 555 0100"])
+    assert {text: found[text] for text in unseen | clean} == unseen | clean
+
+
+def test_scores_agree_with_plain_python_and_a_tie_goes_to_the_later_kind(spark):
+    rng = random.Random(2)
+    pools = {"a": range(100), "b": range(60, 160), "c": range(130, 230), "d": range(900), "e": range(300, 400)}
+    edges = {(number, f"{word} <number>") for word, pool in pools.items() for number in pool if rng.random() < 0.9}
+    edges |= {(number, "either <code>") for number in range(1000, 1021)}
+    seeds = dict.fromkeys([*range(0, 50, 2), *range(1000, 1010)], "phone") | dict.fromkeys(range(1010, 1020), "staff")
+    frames = small_frame(spark, edges, "instance bigint, pattern string")
+    found = _bootstrap(frames, small_frame(spark, seeds.items(), "instance bigint, kind string"), Bootstrapping())
+    expected = brute_force.bootstrapped(edges, seeds, Bootstrapping())
+    assert_rows(found, [(number, kind, confidence) for number, (confidence, kind) in expected.items()], rel=1e-7)
+    assert expected[1020][1] == "staff" and expected.keys() & range(100, 160) and not expected.keys() & range(230, 900)
+
+
 def test_repeated_rows_teach_nothing_and_get_the_same_spans(spark):
     rows = [(1, "ring +44 20 7946 0000 or me@x.test", None, None)] * 20
     rows += [(None, "ring 7946 0001"), (None, None), (2, "")]
