@@ -1,7 +1,7 @@
 """Finding and removing benchmark passages in training documents, with one FM-index per shard."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -10,15 +10,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.llm.arrays import RangeHasher, bounds_of, expand, fields, pack, unpack
+from reelcast.concurrency import batched
+from reelcast.llm.arrays import expand, fields, pack, run_starts, unpack
 from reelcast.llm.fm_index import FMIndex
 from reelcast.llm.rows import keyed, restored
 from reelcast.llm.steps import stored
 from reelcast.llm.words import ALPHANUMERIC, CUT_FIELDS, Words, text_function
+from reelcast.operators.frames import stack
 
 SHARD_BYTES = 2 * 2**20
 BLOCK_BYTES = 16 * 2**20
 
+# Executors hold blocks with at most this much text at a time. Their windows take about five times as much.
+BYTES_PER_PASS = 64 * 2**20
+
 _FOUND = f"{CUT_FIELDS}, items array<string>"
 
 
@@ -34,9 +39,10 @@ def decontaminate(
     A word is a run of digits, letters and non-ASCII characters, with A to Z in lower case. A window is
     ``width`` consecutive words of an item, or all the words of a shorter item.
 
-    Each task cuts its documents into shards of ``shard_bytes``, indexes all their words and searches for
-    all windows; no text is shuffled. The benchmark is sent to the executors in blocks of about
-    ``block_bytes``, and each block takes one pass over the documents. Neither size changes the result.
+    Each task cuts its documents into shards of ``shard_bytes`` and indexes each shard once. The benchmark is
+    prepared in blocks of about ``block_bytes``, and all blocks are searched in that one index, so the corpus is read
+    once and neither shuffled nor rewritten. Only a benchmark beyond ``BYTES_PER_PASS`` takes further passes, which
+    store their finds and have them joined back. No size changes the result.
 
     ``text`` is replaced by what remains. Results: ``n_words``; ``n_hit``, the words removed; ``hit_spans``,
     the merged word ranges as zero-based ``(start, end)`` with the end excluded; and ``items``, the distinct
@@ -44,7 +50,8 @@ def decontaminate(
 
     Null and empty texts have no words, in documents and items alike. An item with a null id is removed but
     not listed. A document longer than a shard is a shard of its own. Each row is judged alone, whatever
-    its id; other columns pass through, and either table may be empty.
+    its id, so repeated rows agree. Other columns pass through unless named like a result, and either table may
+    be empty.
     """
     results = {
         "n_words": F.col("found.n_words"),
@@ -66,28 +73,34 @@ def _search_all(docs: DataFrame, benchmark: DataFrame, width: int, shard_bytes:
     if min(width, shard_bytes, block_bytes) < 1:
         raise ValueError("the window, shard and block sizes must be positive")
     nothing = {"spans": "array<struct<start: bigint, end: bigint>>", "items": "array<string>"}
-    rows = keyed(docs).select("text", "row", *(F.array().cast(kind).alias(name) for name, kind in nothing.items()))
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            rows = stored(rows.drop("found"))
-        search = text_function(partial(_search, _Windows(items, width)), _FOUND, shard_bytes)
-        rows = rows.withColumn("found", search("text", "spans")).withColumns(
-            {"spans": F.col("found.spans"), "items": F.array_union("items", "found.items")}
-        )
-    return rows
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The benchmark's items, fetched one block of measured size at a time."""
+    rows = keyed(docs).withColumns({name: F.array().cast(kind) for name, kind in nothing.items()})
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     n_blocks = math.ceil((n_bytes or 1) / block_bytes)
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
+
+    def searched(rows: DataFrame, numbers: Sequence[int]) -> DataFrame:
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
+        blocks = [_Windows(items.where(block == number).toArrow(), width) for number in numbers]
+        search = text_function(partial(_search, blocks), _FOUND, shard_bytes)
+        return rows.withColumn("found", search("text", "spans")).withColumns(
+            {"spans": F.col("found.spans"), "items": F.array_union("items", "found.items")}
+        )
+
+    *earlier, last = batched(range(n_blocks), max(BYTES_PER_PASS // block_bytes, 1))
+    if earlier:
+        passes = (searched(rows, numbers).where("found.n_removed > 0") for numbers in earlier)
+        finds = stack(stored(found.select("version", *nothing).distinct()) for found in passes)
+        merged = finds.groupBy("version").agg(*(F.flatten(F.collect_list(name)).alias(f"{name}_") for name in nothing))
+        rows = rows.join(stored(merged), "version", "left")
+        rows = rows.withColumns({name: F.coalesce(f"{name}_", name) for name in nothing})
+    return searched(rows, last)
 
 
 class _Windows:
-    """The distinct windows of some benchmark items, as ranges of ``symbols``, and the items that hold each."""
+    """The distinct windows of some benchmark items, as ranges of ``symbols``, and the items that hold each.
+
+    They are sorted by their words from last to first, which lays them out as the leaves of a trie.
+    """
 
     def __init__(self, items: pa.Table, width: int):
         words = Words(items["text"].combine_chunks(), ALPHANUMERIC)
@@ -96,37 +109,43 @@ class _Windows:
         lengths = np.minimum(words.counts, width)
         owners, starts = expand(words.bounds[:-1], (words.counts - lengths + 1) * (lengths > 0))
         stops = starts + lengths[owners]
-        hashes = RangeHasher(words.hashes())(starts, stops)
-        _, firsts, windows = np.unique(hashes, return_index=True, return_inverse=True)
-        self.starts, self.stops = starts[firsts], stops[firsts]
-        windows, self._holders = _distinct_pairs(windows, owners)
-        self._n_holders = np.bincount(windows, minlength=len(firsts))
-        self._first_holders = bounds_of(self._n_holders)
-
-    def items_by_text(self, texts: np.ndarray, windows: np.ndarray, n_texts: int) -> pa.ListArray:
-        """The ids of the items behind the windows that were found in each text."""
+        from_the_end = (stops - back for back in range(1, width + 1))
+        backwards = [np.where(at >= starts, self.symbols[at.clip(0)], -1) for at in from_the_end]
+        order = np.lexsort(backwards[::-1])
+        self._first_holders = np.append(run_starts(*(symbols[order] for symbols in backwards)), len(order))
+        self._holders, firsts = owners[order].astype(np.int32), order[self._first_holders[:-1]]
+        self.starts, self.stops = starts[firsts].astype(np.int32), stops[firsts].astype(np.int32)
+
+    def items_by_text(self, texts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The distinct pairs of a text and the id of an item behind the windows that were found in it."""
         texts, windows = _distinct_pairs(texts, windows)
-        finds, places = expand(self._first_holders[windows], self._n_holders[windows])
+        firsts = self._first_holders[windows]
+        finds, places = expand(firsts, self._first_holders[windows + 1] - firsts)
         texts, items = _distinct_pairs(texts[finds], self._holders[places])
-        return pack(np.bincount(texts, minlength=n_texts), self.item_ids.take(items))
+        return texts, self.item_ids.take(items)
 
 
-def _search(windows: _Windows, texts: pa.Array, earlier_spans: pa.Array) -> dict[str, pa.Array]:
-    """Index one shard, and merge what is found in it with the spans of earlier blocks."""
+def _search(blocks: Sequence[_Windows], texts: pa.Array, earlier_spans: pa.Array) -> dict[str, pa.Array]:
+    """Index one shard, search it for all blocks, and merge what is found with the spans of earlier passes."""
     words = Words(texts, ALPHANUMERIC)
     symbols, vocabulary = words.encode()
     # A symbol of its own ends each text, so that no occurrence spans two.
     index = FMIndex(np.insert(symbols, words.bounds[1:], len(vocabulary)))
-    in_shard = pc.index_in(windows.vocabulary, value_set=vocabulary).fill_null(-1).to_numpy()
-    found, positions = index.occurrences(in_shard[windows.symbols], windows.starts, windows.stops)
-    hit_texts = np.searchsorted(words.bounds + np.arange(len(words.bounds)), positions, "right") - 1
-    starts = positions - hit_texts
-    stops = starts + windows.stops[found] - windows.starts[found]
 
+    def find(windows: _Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        in_shard = pc.index_in(windows.vocabulary, value_set=vocabulary).fill_null(-1).to_numpy()
+        found, positions = index.occurrences(in_shard[windows.symbols], windows.starts, windows.stops)
+        hit_texts = np.searchsorted(words.bounds + np.arange(len(words.bounds)), positions, "right") - 1
+        starts = positions - hit_texts
+        return starts, starts + windows.stops[found] - windows.starts[found], *windows.items_by_text(hit_texts, found)
+
+    starts, stops, holders, item_ids = zip(*map(find, blocks))
     n_earlier, earlier = unpack(earlier_spans)
     old_starts, old_stops = (edge + np.repeat(words.bounds[:-1], n_earlier) for edge in fields(earlier, "start", "end"))
-    cut = words.cut(np.append(starts, old_starts), np.append(stops, old_stops))
-    return cut | {"items": windows.items_by_text(hit_texts, found, len(texts))}
+    cut = words.cut(np.concatenate([*starts, old_starts]), np.concatenate([*stops, old_stops]))
+    holders = np.concatenate(holders)
+    by_text = pa.concat_arrays(item_ids).take(np.argsort(holders))
+    return cut | {"items": pack(np.bincount(holders, minlength=len(texts)), by_text)}
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reelcast.llm.arrays import expand
+from reelcast.llm.arrays import bounds_of, expand, run_starts
 
 
 class FMIndex:
@@ -25,22 +25,27 @@ class FMIndex:
     def occurrences(self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of the phrases ``symbols[start:stop]``, as the phrase's number and the position.
 
-        A negative symbol stands for one that the sequence lacks.
+        A negative symbol stands for one that the sequence lacks, and phrases with one are not searched at all.
+        Neighbouring phrases share the search for their common end, so it pays to sort them from last symbol to first.
         """
-        low, high = self._search(symbols + 1, starts, stops)
+        n_lacking = bounds_of((symbols < 0) | (symbols + 1 >= len(self._first_rows)))
+        possible = np.flatnonzero(n_lacking[starts] == n_lacking[stops])
+        low, high = self._search(symbols, starts[possible], stops[possible])
         phrases, rows = expand(low, high - low)
-        return phrases, self._locate(rows)
+        return possible[phrases], self._locate(rows)
 
     def _search(self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Narrow each phrase's range of sorted suffixes, from its last symbol to its first."""
+        """Narrow each phrase's range of sorted suffixes, from its last symbol to its first.
+
+        A run of phrases that agree so far is one node of a trie. It is ranked once, and if it is empty, all end.
+        """
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self._n_rows)
         running, positions = np.arange(len(starts)), stops - 1
         while len(running):
-            symbol = symbols[positions]
-            known = (symbol > 0) & (symbol < len(self._first_rows))
-            symbol = np.where(known, symbol, 0)
-            ranks = self._transform.rank(symbol, np.stack([low[running], high[running]]))
-            low[running], high[running] = (self._first_rows[symbol] + ranks) * known
+            symbol, ranges = symbols[positions] + 1, np.stack([low[running], high[running]])
+            nodes = run_starts(symbol, *ranges)
+            narrowed = self._first_rows[symbol[nodes]] + self._transform.rank(symbol[nodes], ranges[:, nodes])
+            low[running], high[running] = np.repeat(narrowed, np.diff(nodes, append=len(running)), axis=1)
             going_on = (low[running] < high[running]) & (positions > starts[running])
             running, positions = running[going_on], positions[going_on] - 1
         return low, high

@@ -3,11 +3,12 @@ import random
 import numpy as np
 import pytest
 
+from reelcast.llm import decontamination
 from reelcast.llm.arrays import bounds_of
 from reelcast.llm.decontamination import decontaminate, drop_contaminated
 from reelcast.llm.fm_index import FMIndex
 from reelcast.operators.frames import small_frame
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 from tests.llm import brute_force, corpora
 
 
@@ -32,8 +33,9 @@ def test_the_index_locates_every_occurrence(length, n_symbols, sample_rate):
     assert sorted(zip(*found)) == expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700, "block_bytes": 900}])
-def test_agrees_with_brute_force_for_any_shards_and_blocks(spark, sizes):
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700, "block_bytes": 300}])
+def test_agrees_with_brute_force_for_any_shards_blocks_and_passes(spark, sizes, monkeypatch):
+    monkeypatch.setattr(decontamination, "BYTES_PER_PASS", 900)
     rng = random.Random(1)
     passages = [corpora.prose(rng, n_words) for n_words in (3, 9, 10, 11, *[30] * 9)]
     items = dict(enumerate([*map(" ".join, passages), " ".join(passages[5]), None, "...", "É, é", "ha " * 12]))
@@ -58,6 +60,15 @@ def test_agrees_with_brute_force_for_any_shards_and_blocks(spark, sizes):
         assert hit or row.text == texts[row.doc_id]
 
 
+def test_a_benchmark_of_several_blocks_takes_one_search_of_the_corpus_and_stores_nothing(spark, monkeypatch):
+    monkeypatch.delattr(decontamination, "stored")
+    items = benchmark(spark, [(number, f"question {number} of many") for number in range(8)])
+    docs = corpora.documents(spark, {1: "question 2 of many question 7 of many!"})
+    found = decontaminate(docs, items, block_bytes=40)
+    assert plan_of(found, "simple").count("ArrowEvalPython") == 1
+    assert_rows(found.select("text", "hit_spans", "items"), [("!", [(0, 8)], ["2", "7"])])
+
+
 def test_null_and_repeated_ids_in_both_tables(spark):
     rows = [(1, "So: Big Cat!", None, None), (1, "So: Big Cat!"), (None, "a red dog"), (2, None), (2, "big dog")]
     docs = corpora.with_clashing_columns(corpora.table(spark, rows), "items", "spans")
