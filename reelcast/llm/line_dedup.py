@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.llm.expressions import let, lines_of, total, trimmed, window_starts
+from reelcast.functions.vectors import let
+from reelcast.llm.expressions import lines_of, total, trimmed, window_starts
 from reelcast.llm.rows import KEY, keyed, restored
 
 

@@ -13,7 +13,8 @@ word, which splits the list of even the commonest bigram into small ones.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.llm.expressions import let, window_starts
+from reelcast.functions.vectors import let
+from reelcast.llm.expressions import window_starts
 from reelcast.llm.steps import stored
 
 # Shorter words have no room for two pivots.

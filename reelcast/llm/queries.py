@@ -22,7 +22,7 @@ from reelcast.llm.steps import stored
 from reelcast.llm.substring_dedup import remove_repeated_passages
 from reelcast.llm.token_counting import Tokenizer
 from reelcast.llm.token_ledger import TokenLedger
-from reelcast.llm.url_filter import ALLOW, BLOCK, LOW_VALUE_RULES, judge_urls, site_rules
+from reelcast.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, low_value_rules, site_rules
 from reelcast.llm.warc_files import read_warc, write_warc
 from reelcast.llm.warc_records import PAGE_ID, base32, field, response_records
 from reelcast.llm.whitening import fit_whitening
@@ -64,13 +64,14 @@ def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, sf_dir, "documents"))
 
 
-def token_counts(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Documents, bytes and tokens by source, language and tokenizer, as the first batch of a new ledger.
+def standard_tokenizer() -> Tokenizer:
+    """The byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
+    return Tokenizer.load(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
-    The tokenizer defaults to the byte-level BPE in the folder that ``TOKENIZER_DIR`` names.
-    """
-    tokenizer = Tokenizer.load(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    ledger = TokenLedger(spark, [tokenizer])
+
+def token_counts(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Documents, bytes and tokens by source, language and tokenizer, as the first batch of a new ledger."""
+    ledger = TokenLedger(spark, [Tokenizer.load(tokenizer_path) if tokenizer_path else standard_tokenizer()])
     ledger.commit(read_table(spark, sf_dir, "documents"), batch_id=sf_dir)
     return ledger.totals()
 
@@ -89,12 +90,16 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest, _listed("repeats"))
 
 
-def url_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every page's verdict: by the site policy's ``rule``, or else by a ``heuristic`` for low-value addresses."""
-    judged = judge_urls(read_table(spark, sf_dir, "pages"), [*site_rules(SITE_POLICY), *LOW_VALUE_RULES])
-    rule, by_policy = F.col("rule"), F.col("rule").isin([site for _, site in SITE_POLICY])
-    policy, heuristic = F.when(by_policy, rule).alias("rule"), F.when(~by_policy, rule).alias("heuristic")
-    return judged.select("page_id", "host", "path", policy, "verdict", heuristic)
+def url_filter(spark: SparkSession, sf_dir: str, heuristics: Sequence[UrlRule] | None = None) -> DataFrame:
+    """Every page's verdict: by the site policy's ``rule``, or else by a ``heuristic`` for low-value addresses.
+
+    The policy applies to addresses as they are written, and the heuristics to their canonical form.
+    """
+    guessed = judge_urls(read_table(spark, sf_dir, "pages"), low_value_rules() if heuristics is None else heuristics)
+    guessed = guessed.selectExpr("page_id", "url", "rule AS heuristic", "verdict AS guess")
+    judged = judge_urls(guessed, site_rules(SITE_POLICY), canonical=False)
+    by_policy = ("rule", "nvl2(rule, verdict, guess) AS verdict", "nvl2(rule, NULL, heuristic) AS heuristic")
+    return judged.selectExpr("page_id", "host", "path", *by_policy)
 
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:

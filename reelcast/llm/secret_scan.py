@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcast.functions.vectors import let
 from reelcast.llm.distributions import chi_squared_quantile
-from reelcast.llm.expressions import let, window_starts
+from reelcast.llm.expressions import window_starts
 from reelcast.llm.rows import keyed, restored
 from reelcast.llm.spans import Detector, all_matches, as_spans, by_start, redact, without_covered
 from reelcast.operators.frames import constant

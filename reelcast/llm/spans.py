@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelcast.llm.expressions import let, running, window_starts
+from reelcast.functions.vectors import let
+from reelcast.llm.expressions import running, window_starts
 
 SPANS = "array<struct<start: int, end: int, kind: string>>"
 

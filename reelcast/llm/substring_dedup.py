@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.llm.arrays import RangeHasher, bounds_of, expand, fields, pack, portions, run_starts, unpack
+from reelcast.llm.fetching import with_texts
 from reelcast.llm.rows import KEY, keyed, restored
 from reelcast.llm.steps import stored
-from reelcast.llm.words import CUT_FIELDS, VERBATIM, Words, bound_batches, in_portions, text_function
+from reelcast.llm.words import CUT_FIELDS, VERBATIM, Words, in_portions, text_function
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,7 +50,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
-    bound_batches(docs.sparkSession)
     rows = keyed(docs)
     texts = rows.select(*KEY, "text")
     seeds = stored(texts.mapInArrow(partial(_winnow, min_words=min_words, anchor_words=anchor_words), _SEED))
@@ -61,8 +61,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     spans = whole.unionByName(partial_spans).groupBy(KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     cut = rows.join(stored(spans), KEY, "left").withColumn("cut", text_function(_cut, CUT_FIELDS)("text", "spans"))
-    results = {"n_words": F.col("cut.n_words"), "n_removed": F.col("cut.n_removed"), "repeats": F.col("cut.spans")}
-    return restored(cut.withColumn("text", F.coalesce("cut.rest", "text")), docs, results)
+    cut = stored(cut.selectExpr("row", "coalesce(cut.rest, text) AS text", "cut.n_words", "cut.n_removed", "cut.spans"))
+    results = {"n_words": F.col("n_words"), "n_removed": F.col("n_removed"), "repeats": F.col("spans")}
+    return restored(cut, docs, results)
 
 
 def _match_origins(seeds: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def _match_origins(seeds: DataFrame) -> DataFrame:
 def _extend_matches(texts: DataFrame, seeds: DataFrame, min_words: int) -> DataFrame:
     """The repeated spans within seeds that differ from their origin. ``seeds`` also holds those origins."""
     wanted = F.collect_list(F.struct("anchor", "start", "offset", "length", "later", "alike")).alias("seeds")
-    spelled = stored(texts.join(seeds.groupBy(KEY).agg(wanted), KEY).mapInArrow(_spell_out, _SEED_WORDS))
+    spelled = stored(with_texts(stored(seeds.groupBy(KEY).agg(wanted)), texts).mapInArrow(_spell_out, _SEED_WORDS))
     origins = spelled.where("alike").selectExpr("anchor", "offset AS origin_offset", "words AS origin_words")
     pairs = spelled.where("NOT alike").join(stored(origins.dropDuplicates(["anchor"])), "anchor")
     extended = stored(pairs.mapInArrow(partial(_extend, min_words=min_words), _EXTENSION))

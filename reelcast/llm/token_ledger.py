@@ -68,6 +68,18 @@ class TokenLedger:
             _net(before.unionByName(deltas), GROUP).write.parquet(f"{path}/totals")
         return True
 
+    def follow(self, changes: DataFrame) -> DataFrame:
+        """Commit a feed of changes, batch by batch in the order of their ``arrival``, and return the totals.
+
+        A change is a document with its ``arrival``, its ``batch_id`` and whether it is ``deleted``; null means that
+        it is not. A batch that arrives again is skipped, and so are changes without arrival or batch id.
+        """
+        batch, deleted = ["arrival", "batch_id"], F.col("deleted").eqNullSafe(True)
+        for arrival, batch_id in changes.select(batch).dropna().distinct().orderBy(batch).toLocalIterator():
+            own = changes.where((F.col("arrival") == arrival) & (F.col("batch_id") == batch_id))
+            self.commit(own.where(~deleted), batch_id, deletes=own.where(deleted))
+        return self.totals()
+
     def _count(self, docs: DataFrame) -> DataFrame:
         text = F.col("text")
         source, lang = (F.col(f"row.{name}").cast("string").alias(name) for name in ("source", "lang"))

@@ -1,7 +1,10 @@
 """Allowing and blocking pages by their address."""
 
+import re
 import string
 from collections.abc import Sequence
+from importlib.resources import files
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcast.llm.canonical_urls import canonical_address
 from reelcast.llm.glob_automaton import GlobAutomaton, escape
 from reelcast.llm.rows import column
 from reelcast.operators.frames import constant, named
@@ -52,18 +56,34 @@ def _with_any_path(*globs: str) -> tuple[str, ...]:
     return tuple(glob + rest for glob in globs for rest in ("", "/**"))
 
 
-# Addresses that rarely hold prose: no host, downloads and media, log-in and shop pages, gambling and adult hosts.
-LOW_VALUE_RULES = (
-    UrlRule("no host", BLOCK, _with_any_path("")),
-    UrlRule("file", BLOCK, tuple(f"**/*.{kind}" for kind in "exe apk iso zip gz jpg jpeg png gif mp3 mp4 css".split())),
-    UrlRule("account", BLOCK, _with_any_path("**/login", "**/cart", "**/wp-admin")),
-    UrlRule("unsafe host", BLOCK, _with_any_path("*casino*", "*porn*", "*.xxx")),
-)
+def parse_rules(text: str) -> list[UrlRule]:
+    """The rules of a list in which a line such as ``[block shop]`` is followed by its globs, one per line.
 
+    ``{a,b}`` in a glob stands for each of its alternatives. Blank lines and those that start with ``#`` are skipped.
+    """
+    listed: list[tuple[str, str, list[str]]] = []
+    for line in filter(None, (line.strip() for line in text.splitlines() if not line.startswith("#"))):
+        if heading := re.fullmatch(r"\[(\w+) (.+)]", line):
+            listed.append((heading[2], heading[1], []))
+        elif listed:
+            choices = (part[1:-1].split(",") if part[:1] == "{" else [part] for part in re.split("({.*?})", line))
+            listed[-1][2].extend(map("".join, product(*choices)))
+        else:
+            raise ValueError(f"the glob {line} comes before the first rule")
+    return [UrlRule(name, verdict, tuple(globs)) for name, verdict, globs in listed]
+
+
+def low_value_rules() -> list[UrlRule]:
+    """The library's own list: downloads and media, accounts and shops, feeds, and adult and gambling hosts."""
+    return parse_rules(files(__package__).joinpath("url_rules.txt").read_text("utf-8"))
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
+
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, canonical: bool = True) -> DataFrame:
     """Judge each ``url`` by the first rule that fits it. All rules are tried in one pass, without a shuffle.
 
+    They see the :func:`~reelcast.llm.canonical_urls.canonical_address`, and so must be in lower case. Without
+    ``canonical`` they see ``host`` and ``path`` as written.
+
     Results: ``host``, what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case;
     ``path``, the rest up to ``?`` or ``#``; ``rule``, the rule's name or null; and ``verdict``, which is
     ``default`` without a rule.
@@ -83,12 +103,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
 
     @F.arrow_udf("int")
     def first_rule(addresses: pa.Array) -> pa.Array:
-        return pa.array(rule_of_glob[automaton.first_matches(addresses.to_pylist())])
+        strings = list(map(canonical_address, addresses.to_pylist())) if canonical else addresses.to_pylist()
+        return pa.array(rule_of_glob[automaton.first_matches(strings)])
 
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _PARTS, 1), string.ascii_uppercase, string.ascii_lowercase)
     path = F.regexp_extract(url, _PARTS, 2)
-    number = first_rule(F.concat(host, path))
+    number = first_rule(url if canonical else F.concat(host, path))
     results = {
         "host": host,
         "path": path,

@@ -3,9 +3,10 @@ from itertools import product
 
 import pytest
 
+from reelcast.llm.canonical_urls import canonical_address
 from reelcast.llm.glob_automaton import GlobAutomaton, escape
 from reelcast.llm.queries import SITE_POLICY
-from reelcast.llm.url_filter import ALLOW, BLOCK, LOW_VALUE_RULES, glob_rule, judge_urls, site_rules
+from reelcast.llm.url_filter import ALLOW, BLOCK, glob_rule, judge_urls, low_value_rules, parse_rules, site_rules
 from reelcast.operators.frames import small_frame
 from tests.helpers import assert_rows, plan_of
 from tests.llm import brute_force, corpora
@@ -45,21 +46,21 @@ def test_the_longest_site_rule_wins(spark):
         (url, *brute_force.url_parts(url), rule := brute_force.site_rule(url, verdicts), verdicts.get(rule, BLOCK))
         for url in urls
     ]
-    judged = judge_urls(pages(spark, urls), site_rules(SITE_POLICY), default=BLOCK)
+    judged = judge_urls(pages(spark, urls), site_rules(SITE_POLICY), default=BLOCK, canonical=False)
     assert_rows(judged, expected)
     assert {row[3] for row in expected} == {None, *verdicts}
     assert "Exchange" not in plan_of(judged) and plan_of(judged, "simple").count("first_rule(") == 1
 
 
 def test_the_first_rule_decides(spark):
-    rules = [glob_rule(ALLOW, "docs.*/v?/**"), *site_rules([(BLOCK, "Bad.test")]), *LOW_VALUE_RULES]
+    rules = [glob_rule(ALLOW, "docs.*/v?/**"), *site_rules([(BLOCK, "Bad.test")]), *low_value_rules()]
     expected = {
         "http://docs.a.test/v2/x/login": ("docs.*/v?/**", ALLOW),
         "http://docs.a.test/v10/login": ("account", BLOCK),
         "http://www.bad.test": ("Bad.test", BLOCK),
         "http://bad.testing/": (None, ALLOW),
         "http://a.test/files/setup.exe?v=1": ("file", BLOCK),
-        "http://mycasino.test": ("unsafe host", BLOCK),
+        "http://mycasino.test": ("gambling host", BLOCK),
         "http://a.test/history-of-the-casino": (None, ALLOW),
         "mailto:nobody": ("no host", BLOCK),
     }
@@ -68,8 +69,38 @@ def test_the_first_rule_decides(spark):
     corpora.assert_clashing_columns_survive(judged.collect())
 
 
+@pytest.mark.parametrize(
+    ("url", "address"),
+    [
+        (" HTTP://me:pw@A.Test.:8080?x=/y#z ", "a.test/"),
+        ("http://a.test//b/./c/../%44;id=7/", "a.test/b/d/"),
+        ("http://a.test/b/%2e%2E/../..", "a.test/"),
+        ("http:\\\\ａ。te\tst\\b", "a.test/b"),
+        ("http://[::1]:80/%ff", "[::1]/\ufffd"),
+        ("a.test/b", ""),
+        (None, ""),
+    ],
+)
+def test_canonical_addresses(url, address):
+    assert canonical_address(url) == address
+
+
+def test_no_spelling_of_an_address_changes_its_verdict(spark):
+    blocked = ["a.xxx/", "a.xxx:80/", "a.xxx./", "a.%78xx", "a.test@a.xxx", "a.test/%6cogin", "a.test/x%2Eexe"]
+    blocked += ["a.test/b/../LOGIN.php;s=1", "a.test//robots.txt", "online-poker.test"]
+    allowed = ["casino@a.net/story", "a.test/login/../story", "a.test/?u=/login", "sussex.test", "a.test/cartography"]
+    judged = judge_urls(pages(spark, [f"http://{address}" for address in blocked + allowed]), low_value_rules())
+    assert [row.verdict for row in judged.collect()] == [BLOCK] * len(blocked) + [ALLOW] * len(allowed)
+
+
+def test_rules_are_read_from_a_list():
+    rules = parse_rules("# a comment\n[allow own site]\n{a,b}.test/{,x/**}\n\n[block rest]\n**")
+    globs = ("a.test/", "a.test/x/**", "b.test/", "b.test/x/**")
+    assert rules == [("own site", ALLOW, globs), ("rest", BLOCK, ("**",))]
+
+
 def test_empty_tables_and_unknown_verdicts(spark):
-    assert judge_urls(pages(spark, []), LOW_VALUE_RULES).collect() == []
+    assert judge_urls(pages(spark, []), low_value_rules()).collect() == []
     assert judge_urls(pages(spark, ["http://a.test"]), []).first().verdict == ALLOW
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(pages(spark, []), [glob_rule("maybe", "**")])
