@@ -18,7 +18,8 @@ from reelcast.llm.steps import stored
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, null and empty ones among them, and outliers of their language and source.
 
-    Repeated rows share their verdict.
+    Long texts are measured whole, and one exactly at a limit passes. Repeated rows share their verdict. Further
+    columns pass through whatever their names, and an empty table stays empty.
     """
     return keep_good_documents(docs)
 
@@ -26,7 +27,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove three-line windows seen before, and the documents that this leaves without a word.
 
-    Null, empty and repeated rows pass. ``n_chars``, if there, is brought up to date.
+    Of equal windows, that in the smallest id and then on the earliest line stays. Null, empty and repeated rows pass,
+    and long texts are read whole. ``n_chars``, if there, is brought up to date. Further columns pass through
+    whatever their names, and an empty table stays empty.
     """
     cleaned = keep_new_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
@@ -35,7 +38,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows.
 
-    Null and wordless texts resemble nothing and stay.
+    Null and wordless texts resemble nothing and stay. Long texts are compared whole, and a pair exactly at the
+    threshold is linked. Further columns pass through whatever their names, and an empty table stays empty.
     """
     return drop_near_duplicates(docs)
 
@@ -43,7 +47,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that quotes the benchmark, since the text around a quotation may give its answer away.
 
-    Null and empty texts stay.
+    Null and empty texts stay, and long ones are searched whole. Each row is judged alone, so there are no ties and
+    repeated rows agree. Further columns pass through whatever their names, and an empty table stays empty.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -51,7 +56,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per copy in the mix, with its ``size``, ``epoch`` and the ``stream_offset`` that orders training.
 
-    Null and wordless texts are not taken, and null is a source like any other.
+    Null and wordless texts are not taken, and null is a source like any other. A long text is taken whole or not
+    at all. Equal finish times go by source and then by id, and repeated rows are each a document to take. Further
+    columns pass through unless named like a result, and an empty table gives an empty mix.
     """
     return standard_mix(docs).stream
 
