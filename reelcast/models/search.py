@@ -66,7 +66,12 @@ def grid_search(data: Dataset, family: Family, n_trees: int = 100) -> Search:
     trials = [(searched.with_settings(**choice).settings, fold) for choice, fold in product(choices, held_out)]
     errors = iter(family.trainer.validation_errors(data, trials))
     candidates = [
-        Candidate(choice, {fold: r_squared(next(errors), labels) for fold, labels in held_out.items()})
+        Candidate(choice, {fold: _rounded(r_squared(next(errors), labels)) for fold, labels in held_out.items()})
         for choice in choices
     ]
     return Search(data, family, candidates)
+
+
+def _rounded(score: float | None) -> float | None:
+    """Candidates that grow the same trees add their errors in another order. This lets them tie nonetheless."""
+    return score and round(score, 12)

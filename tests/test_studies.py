@@ -17,7 +17,7 @@ from reelcast.models.predictor import Predictor
 from reelcast.options import Options
 from reelcast.plans import deliveries, evaluation, quick, streams, submission, training, tuning
 from reelcast.sources.inputs import Inputs
-from reelcast.sources.schemas import TABLES
+from reelcast.sources.schemas import CATEGORY_FAMILIES, TABLES
 from reelcast.sources.store import Store
 from reelcast.study import SUBMISSION_FILE
 from tests import made_up
