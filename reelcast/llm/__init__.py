@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 They read a table of documents with an integer ``doc_id`` and a ``text``; some also read ``lang`` and
-``source``. Unless an operator says otherwise:
+``source``, and a few read web pages or embeddings instead. Unless an operator says otherwise:
 
 * it returns one row per input row, with all input columns followed by its results;
 * an input column that has the name of a result is replaced, and no other name is reserved;

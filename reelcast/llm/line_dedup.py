@@ -20,7 +20,8 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
 
     Null texts and texts shorter than a window stay as they are. Rows with equal id and text do not remove
     each other's lines; different texts under one id are ordered by their hash, and null ids come last.
-    Other columns pass through, and an empty table stays empty.
+    Long texts are read whole, other columns pass through unless named like a result, and an empty table
+    stays empty.
     """
     runs = F.col("runs")
     results = {

@@ -82,10 +82,11 @@ def scan_secrets(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> Da
     Results: ``spans``, ordered by start, and ``redacted``, the text with a mark in their place. Kinds are
     ``assign`` (a whole assignment of 8 or more characters to a password, secret, token or API key), ``access``
     (an access key id), ``hex`` (32 or more hexadecimal digits) and ``random`` (a discovery of the battery that
-    lies in none of those).
+    lies in none of those). Spans with one start come in that order of kinds.
 
-    Null and empty texts have no spans. Repeated rows each count towards the thresholds and get the same
-    spans. Ids are not read, other columns pass through, and an empty table stays empty.
+    Null and empty texts have no spans, and long ones are read whole. Repeated rows each count towards the
+    thresholds and get the same spans. Ids are not read, other columns pass through unless named like a result,
+    and an empty table stays empty.
     """
     rows, text = keyed(docs), F.col("text")
     candidates = Detector("random", f"[A-Za-z0-9+/_-]{{{settings.min_length},}}+")

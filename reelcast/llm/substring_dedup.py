@@ -45,8 +45,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     ``repeats``, the maximal removed word ranges as zero-based ``(start, end)`` with the end excluded.
 
     Null texts and texts shorter than ``min_words`` stay as they are. Repeats within one document stay, and
-    so do those between rows of equal id. Null ids come last. Other columns pass through, and an empty table
-    stays empty.
+    so do those between rows of equal id. Null ids come last. Long texts are read whole, other columns pass
+    through unless named like a result, and an empty table stays empty.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")

@@ -1,12 +1,15 @@
 """Every key, token and password here is made up for the tests."""
 
+import math
 import random
 import string
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelcast.llm.secret_scan import ALPHABETS, inferred_encoding, randomness_tests, scan_secrets
+from reelcast.llm import secret_scan
+from reelcast.llm.secret_scan import ALPHABETS, ScanSettings, inferred_encoding, randomness_tests, scan_secrets
 from reelcast.operators.frames import small_frame
 from tests.helpers import assert_rows
 from tests.llm import brute_force, corpora
@@ -84,3 +87,39 @@ def test_overlapping_spans_are_redacted_once_in_odd_rows(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert scan_secrets(corpora.table(spark, [])).collect() == []
+
+
+def test_the_battery_agrees_with_its_textbook_formulas(spark):
+    def by_hand(value, alphabet):
+        def chi_squared(groups):
+            expected = [(group, len(value) * len(group) / len(alphabet)) for group in groups if group]
+            return sum((sum(map(value.count, group)) - mean) ** 2 / mean for group, mean in expected)
+
+        degrees, ranks = len(alphabet) - 1, np.arange(len(alphabet))
+        scores = (np.array(list(map(alphabet.index, value))) - ranks.mean()) / ranks.std()
+        products, spread = scores[1:] * scores[:-1], 2 / (9 * degrees)
+        classes = (string.digits, string.ascii_uppercase, string.ascii_lowercase, "+/_-")
+        return (
+            ((chi_squared(alphabet) / degrees) ** (1 / 3) - 1 + spread) ** 2 / spread,
+            chi_squared(set(own) & set(alphabet) for own in classes),
+            (np.sum(products < 0) - len(products) / 2) ** 2 / (len(products) / 4),
+            len(products) * products.mean() ** 2,
+        )
+
+    rng = random.Random(8)
+    rows = [(random_key(rng, encoding, length), encoding) for encoding in ALPHABETS for length in (2, 20, 150)]
+    tests = F.inline(F.array(randomness_tests(F.col("value"), F.col("encoding"))))
+    found = small_frame(spark, rows, "value string, encoding string").select("value", "encoding", tests)
+    assert_rows(found, [(value, encoding, *by_hand(value, ALPHABETS[encoding])) for value, encoding in rows], rel=1e-6)
+
+
+def test_thresholds_are_those_of_the_step_up_rule_in_each_stratum(spark):
+    rng, expected = random.Random(9), {}
+    strata = {str(top): [rng.choice([0, rng.randrange(top)]) for _ in range(200)] for top in (20, 45, 60, 90, 300)}
+    for name, levels in strata.items():
+        for rank, level in enumerate(sorted(levels, reverse=True), start=1):
+            if math.exp(-level / 8) <= 0.05 * rank / len(levels):
+                expected[name] = level
+    rows = [(name, level) for name, levels in strata.items() for level in levels]
+    thresholds = secret_scan._thresholds(small_frame(spark, rows, "stratum string, level bigint"), ScanSettings())
+    assert spark.range(1).select(thresholds).first()[0] == expected and 1 < len(expected) < len(strata)

@@ -8,6 +8,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+from reelcast.llm import queries
 from reelcast.llm.token_counting import Tokenizer
 from reelcast.llm.token_ledger import TokenLedger
 from reelcast.operators.frames import small_frame
@@ -99,3 +100,17 @@ def test_runs_of_white_space_are_counted_exactly_however_long(spark, bpe, recoun
     rows = [(at, text, "en", str(at)) for at, text in enumerate([*texts, "\n" * 1_100_000 + "end"])]
     counted = corpora.table(spark, rows).select("source", bpe.count(F.col("text")))
     assert_rows(counted, [(source, n_tokens) for source, *_, n_tokens in recount(rows)])
+
+
+def test_a_feed_is_committed_in_the_order_of_arrival_and_no_batch_twice(spark, bpe, recount):
+    first = [(1, "a draft", "en", "web"), (2, "to be taken down", "en", "web")]
+    changes = [(*row, arrival, "first", None) for row in first for arrival in (1, 3)]
+    changes += [(1, "the final text", "en", None, 2, "edits", False), (2, None, None, None, 2, "edits", True)]
+    changes += [(3, "of no batch", "en", "web", 4, None, False)]
+    feed = small_frame(spark, changes, f"{corpora.SCHEMA}, arrival int, batch_id string, deleted boolean")
+    assert_rows(TokenLedger(spark, [bpe]).follow(feed), recount([(1, "the final text", "en", None)]))
+
+
+def test_the_job_counts_exactly_the_tokens_of_another_library(spark, sample_dir, recount):
+    docs = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text", "lang", "source")
+    assert_rows(queries.token_counts(spark, sample_dir), recount(docs.collect()))
