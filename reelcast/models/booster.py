@@ -19,7 +19,7 @@ _NODES = f"tree int, node int, {NODE_FIELDS}"
 
 @dataclass(frozen=True)
 class BoosterSettings:
-    """How trees are grown. Rows and columns are sampled anew for every tree.
+    """How trees are grown. Rows are sampled anew for every tree, and columns for every stride.
 
     Attributes:
         l1_penalty: moves each leaf's sum of residuals towards 0.
@@ -28,6 +28,7 @@ class BoosterSettings:
         lookahead: rounds whose learning rates add up to this much form a *stride*, and have their splits found
             at once, from the residuals before the first of them. Leaf values always come from the residuals of
             their own round. Small rates hardly move the residuals, so long fits save most of their Spark jobs.
+            With 0, every round is a stride.
     """
 
     max_depth: int

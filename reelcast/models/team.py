@@ -3,11 +3,11 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from itertools import product, zip_longest
+from itertools import chain, product
 from threading import Semaphore
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +29,9 @@ _TreeKey = tuple[int, int]
 Opening = dict[tuple[int, int], Tree]
 
 # A fit holds each film once per tree, and every task sends statistics for every node. So a task gets about this
-# many rows, and small tables fill one with several trees.
+# many rows, and small tables fill one with several trees. Small teams make smaller fits, which run side by side.
 ROWS_PER_TASK = 100_000
+_ROWS_PER_MEMBER = 16_000
 _MAX_TREES_PER_FIT = 32
 
 # One pass counts the rows in all pairs of at most so many of a booster's leaves, or takes a single tree.
@@ -123,37 +124,33 @@ class Team:
 
     def _find_shapes(self, members: Sequence[int], numbers: range) -> dict[_TreeKey, Tree]:
         settings, bins = self._settings, self._data.bins
-        slots, n_flags = _draw_slots(settings, bins.is_flag, numbers)
+        chance, width = np.random.default_rng([settings.seed, numbers[0]]), len(bins.edges)
+        drawn = chance.choice(width, math.ceil(settings.column_sampling * width), replace=False)
+        slots, n_flags = sorted(drawn.tolist(), key=lambda slot: (~bins.is_flag[slot], slot)), bins.is_flag[drawn].sum()
+        sliced = VectorSlicer(inputCol="features", outputCol="inputs", indices=slots).transform(self._rows)
 
         def fit(keys: Sequence[_TreeKey]) -> list[Tree]:
             with self._fits:
-                examples = self._examples(keys, slots)
-                found = find_splits(examples, len(keys), settings.max_depth, settings.min_leaf, n_flags)
-            return [bins.on_edges(tree.in_slots(slots[number])) for (_, number), tree in zip(keys, found)]
+                examples = self._examples(sliced, keys).withMetadata("inputs", of_width(len(slots)))
+                return find_splits(examples, len(keys), settings.max_depth, settings.min_leaf, n_flags)
 
+        n_rows = min(len(members) * _ROWS_PER_MEMBER, ROWS_PER_TASK)
         # With a power of two, all trees of a fit start at the same depth and none grows a level in vain.
-        size = min(1 << (ROWS_PER_TASK // self._data.n_labelled // 2).bit_length(), _MAX_TREES_PER_FIT)
-        by_round = [(member, number) for number in numbers for member in members]
-        fits = map_concurrently(self._data.spark, fit, batched(by_round, size))
-        shapes = dict(zip(by_round, (tree for trees in fits for tree in trees)))
-        return {key: shapes[key] for key in product(members, numbers)}
-
-    def _examples(self, keys: Sequence[_TreeKey], slots: Mapping[int, list[int]]) -> DataFrame:
-        """Each film once for every tree that learns from it, with the slots that the tree may test."""
-        rounds = {number: {"number": number, "slots": slots[number], "trees": []} for _, number in keys}
-        for problem, (member, number) in enumerate(keys):
-            rounds[number]["trees"].append({"problem": problem, "member": member, "held_out": self._folds[member]})
-        trees = "array<struct<problem: int, member: int, held_out: int>>"
-        listed = constant(list(rounds.values()), f"array<struct<number: int, slots: array<int>, trees: {trees}>>")
-        inputs = array_to_vector(F.expr("transform(slots, slot -> amounts[slot])"))
-        amounts = F.concat(vector_to_array("features"), F.expr("array(0D)"))
+        size = min(1 << (n_rows // self._data.n_labelled // 2).bit_length(), _MAX_TREES_PER_FIT)
+        every_key = list(product(members, numbers))
+        found = chain.from_iterable(map_concurrently(self._data.spark, fit, batched(every_key, size)))
+        return {key: bins.on_edges(tree.in_slots(slots)) for key, tree in zip(every_key, found)}
+
+    def _examples(self, rows: DataFrame, keys: Sequence[_TreeKey]) -> DataFrame:
+        """Each film once for every tree that learns from it."""
+        trees = [
+            {"problem": problem, "member": member, "number": number, "held_out": self._folds[member]}
+            for problem, (member, number) in enumerate(keys)
+        ]
+        listed = constant(trees, "array<struct<problem: int, member: int, number: int, held_out: int>>")
         return (
-            self._rows.select("id", "fold", "residuals", amounts.alias("amounts"))
-            .select("*", F.inline(listed))
-            .where(self._is_drawn("number"))
-            .select("fold", "residuals", "trees", inputs.alias("inputs", metadata=of_width(len(slots[keys[0][1]]))))
-            .selectExpr("*", "inline(trees)")
-            .where("fold != held_out")
+            rows.select("id", "fold", "residuals", "inputs", F.inline(listed))
+            .where(f"fold != held_out AND {self._is_drawn('number')}")
             .selectExpr("problem", f"residuals[member] / {self._data.label_range or 1.0}D AS target", "inputs")
         )
 
@@ -205,15 +202,6 @@ class _Cells:
         return [np.bincount(places, term, len(_ROLES) * n_nodes).reshape(-1, n_nodes) for term in terms]
 
 
-def _draw_slots(settings: BoosterSettings, is_flag: np.ndarray, numbers: range) -> tuple[dict[int, list[int]], int]:
-    """Each round's slots, and how many flags come first. A slot of zeros pads both kinds to one length."""
-    n_slots = math.ceil(settings.column_sampling * len(is_flag))
-    draws = (np.random.default_rng([settings.seed, number]).choice(len(is_flag), n_slots, False) for number in numbers)
-    by_kind = zip(*((drawn[is_flag[drawn]], drawn[~is_flag[drawn]]) for drawn in map(np.sort, draws)))
-    flags, others = (list(zip_longest(*kind, fillvalue=len(is_flag))) for kind in by_kind)
-    return dict(zip(numbers, np.transpose(flags + others).tolist())), len(flags)
-
-
 def _less(total: Callable[[Column], Column]) -> Column:
     """Each member's residual, less the ``total`` of the leaves on its path."""
     return F.zip_with("residuals", "paths", lambda residual, path: residual - total(path))
