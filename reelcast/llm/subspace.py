@@ -48,7 +48,7 @@ def leading_eigenpairs(
 
         # Embeddings often have a narrow spectrum far from 0, so its lower end is estimated. If that comes out too
         # high, the directions below it grow into the block, and their values then correct it.
-        floor = max(min(floor, (values - 2 * residuals).min()), 0.0)
+        floor = max(min(floor, values[-1] - np.median(residuals)), 0.0)
         # The damped interval ends at the block's last value, but short of a wanted one that is tied with that.
         width = min(values[-1] - floor, _CLEARANCE * (values[:n_wanted][-1] - floor))
         reach = max(width / 2, tolerance * values[0])
