@@ -19,7 +19,7 @@ _NODES = f"tree int, node int, {NODE_FIELDS}"
 
 @dataclass(frozen=True)
 class BoosterSettings:
-    """How trees are grown. Rows are sampled anew for every tree, and columns for every stride.
+    """How trees are grown. Rows are sampled anew for every tree, and so are columns, up to five times per stride.
 
     Attributes:
         l1_penalty: moves each leaf's sum of residuals towards 0.

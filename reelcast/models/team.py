@@ -17,7 +17,6 @@ from reelcast.models.dataset import Dataset
 from reelcast.models.splits import find_splits
 from reelcast.models.trees import Forest, Tree, total_of
 from reelcast.operators.encoding import of_width
-from reelcast.operators.frames import constant
 from reelcast.operators.joins import broadcast_threshold
 
 Trial = tuple[BoosterSettings, int | None]
@@ -34,6 +33,9 @@ ROWS_PER_TASK = 100_000
 _ROWS_PER_MEMBER = 16_000
 _MAX_TREES_PER_FIT = 32
 
+# Each draw of columns adds a step to the plan, so neighbouring rounds of a long stride share one.
+_COLUMN_DRAWS_PER_STRIDE = 5
+
 # One pass counts the rows in all pairs of at most so many of a booster's leaves, or takes a single tree.
 _LEAVES_PER_PASS = 1024
 
@@ -124,34 +126,41 @@ class Team:
 
     def _find_shapes(self, members: Sequence[int], numbers: range) -> dict[_TreeKey, Tree]:
         settings, bins = self._settings, self._data.bins
-        chance, width = np.random.default_rng([settings.seed, numbers[0]]), len(bins.edges)
-        drawn = chance.choice(width, math.ceil(settings.column_sampling * width), replace=False)
-        slots, n_flags = sorted(drawn.tolist(), key=lambda slot: (~bins.is_flag[slot], slot)), bins.is_flag[drawn].sum()
-        sliced = VectorSlicer(inputCol="features", outputCol="inputs", indices=slots).transform(self._rows)
+        sliced, slots = self._rows, {}
+        for draw in dict.fromkeys(map(self._column_draw, numbers)):
+            slots[draw], n_flags = _draw_slots(settings, bins.is_flag, draw)
+            slicer = VectorSlicer(inputCol="features", outputCol=f"inputs_{draw}", indices=slots[draw])
+            sliced = slicer.transform(sliced)
 
         def fit(keys: Sequence[_TreeKey]) -> list[Tree]:
             with self._fits:
-                examples = self._examples(sliced, keys).withMetadata("inputs", of_width(len(slots)))
+                examples = self._examples(sliced, keys, len(slots[draw]))
                 return find_splits(examples, len(keys), settings.max_depth, settings.min_leaf, n_flags)
 
         n_rows = min(len(members) * _ROWS_PER_MEMBER, ROWS_PER_TASK)
         # With a power of two, all trees of a fit start at the same depth and none grows a level in vain.
         size = min(1 << (n_rows // self._data.n_labelled // 2).bit_length(), _MAX_TREES_PER_FIT)
-        every_key = list(product(members, numbers))
-        found = chain.from_iterable(map_concurrently(self._data.spark, fit, batched(every_key, size)))
-        return {key: bins.on_edges(tree.in_slots(slots)) for key, tree in zip(every_key, found)}
-
-    def _examples(self, rows: DataFrame, keys: Sequence[_TreeKey]) -> DataFrame:
-        """Each film once for every tree that learns from it."""
-        trees = [
-            {"problem": problem, "member": member, "number": number, "held_out": self._folds[member]}
+        by_round = [(member, number) for number in numbers for member in members]
+        fits = map_concurrently(self._data.spark, fit, batched(by_round, size))
+        found = sorted(zip(by_round, chain.from_iterable(fits)))
+        return {key: bins.on_edges(tree.in_slots(slots[self._column_draw(key[1])])) for key, tree in found}
+
+    def _column_draw(self, number: int) -> int:
+        return number // math.ceil(self._settings.stride / _COLUMN_DRAWS_PER_STRIDE)
+
+    def _examples(self, rows: DataFrame, keys: Sequence[_TreeKey], width: int) -> DataFrame:
+        """Each film once for every tree that learns from it, with the columns that were drawn for the tree."""
+        draws = sorted({self._column_draw(number) for _, number in keys})
+        trees = (
+            f"struct({problem}, {member}, {number}, {self._folds[member]}, {draws.index(self._column_draw(number))})"
             for problem, (member, number) in enumerate(keys)
-        ]
-        listed = constant(trees, "array<struct<problem: int, member: int, number: int, held_out: int>>")
+        )
+        inputs = F.expr(f"CASE draw {' '.join(f'WHEN {at} THEN inputs_{draw}' for at, draw in enumerate(draws))} END")
+        target = F.expr(f"residuals[member] / {self._data.label_range or 1.0}D AS target")
         return (
-            rows.select("id", "fold", "residuals", "inputs", F.inline(listed))
+            rows.selectExpr("*", f"inline(array({', '.join(trees)})) AS (problem, member, number, held_out, draw)")
             .where(f"fold != held_out AND {self._is_drawn('number')}")
-            .selectExpr("problem", f"residuals[member] / {self._data.label_range or 1.0}D AS target", "inputs")
+            .select("problem", target, inputs.alias("inputs", metadata=of_width(width)))
         )
 
     def _count_cells(self, placed: DataFrame, start: int, numbers: range) -> DataFrame:
@@ -202,6 +211,14 @@ class _Cells:
         return [np.bincount(places, term, len(_ROLES) * n_nodes).reshape(-1, n_nodes) for term in terms]
 
 
+def _draw_slots(settings: BoosterSettings, is_flag: np.ndarray, draw: int) -> tuple[list[int], int]:
+    """A sample of the slots, and how many flags come first in it. Every sample has equally many of both kinds."""
+    chance, n_slots = np.random.default_rng([settings.seed, draw]), math.ceil(settings.column_sampling * len(is_flag))
+    n_flags = round(n_slots * is_flag.mean())
+    kinds = ((np.flatnonzero(is_flag), n_flags), (np.flatnonzero(~is_flag), n_slots - n_flags))
+    return [slot for own, n in kinds for slot in sorted(chance.permutation(own)[:n].tolist())], n_flags
+
+
 def _less(total: Callable[[Column], Column]) -> Column:
     """Each member's residual, less the ``total`` of the leaves on its path."""
     return F.zip_with("residuals", "paths", lambda residual, path: residual - total(path))
