@@ -40,8 +40,8 @@ class Bins:
             .groupBy("slot")
             .agg(F.array_distinct(F.percentile("amount", [step / N_BINS for step in range(1, N_BINS + 1)])))
         )
-        # An edge at the largest value would separate nothing.
-        found = {slot: edges[:-1] for slot, edges in quantiles.collect()}
+        # An edge at the largest value would separate nothing, unless that lies below 0.
+        found = {slot: edges[:-1] if edges[-1] > 0 else edges for slot, edges in quantiles.collect()}
         return cls([np.union1d(found.get(slot, []), [0.0]) for slot in range(width)])
 
     def rounded(self, rows: DataFrame) -> DataFrame:

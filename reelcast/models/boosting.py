@@ -21,6 +21,7 @@ from reelcast.models.booster import Booster, BoosterSettings
 from reelcast.models.dataset import Dataset
 from reelcast.models.round_log import RoundLog
 from reelcast.models.team import ROWS_PER_TASK, Opening, Team, Trial
+from reelcast.sources.workspace import shared_folder
 
 # A team holds a residual per film and booster. Beyond this many, one booster fills the cluster without a team.
 _RESIDUALS_PER_TEAM = 2_000_000
@@ -62,6 +63,8 @@ def _fit(
     boosters = {(own, fold): saved.get(fold) or Booster(data.labels.train(fold).mean.item()) for own, fold in trials}
     teams = _teams([trial for trial, booster in boosters.items() if not booster.has_ended(trial[0])], data)
     if teams:
+        # Teams checkpoint their residuals, and a resumed run may be the first thing that its session does.
+        shared_folder(data.spark)
         n_tasks = data.n_tasks(ROWS_PER_TASK)
         # Enough fits to keep the cores busy. Each caches its own examples, so large ones run alone.
         at_once = math.ceil(data.spark.sparkContext.defaultParallelism / n_tasks)
