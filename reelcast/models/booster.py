@@ -80,6 +80,11 @@ class Booster:
     def best_round(self) -> int:
         return len(self.trees)
 
+    @property
+    def last_error(self) -> float:
+        """The mean squared error of the validation rows after the last round."""
+        return self.valid_rmse[-1] ** 2
+
     def stop(self, settings: BoosterSettings) -> Stop:
         """What the rounds so far come to. Without patience or validation rows, the last is the best."""
         if settings.patience is None or not self.valid_rmse:

@@ -10,7 +10,7 @@ one pass measures them all.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from threading import Semaphore
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from reelcast.concurrency import batched, map_concurrently
 from reelcast.models.booster import Booster, BoosterSettings
 from reelcast.models.dataset import Dataset
+from reelcast.models.head_start import HeadStart
 from reelcast.models.round_log import RoundLog
 from reelcast.models.team import ROWS_PER_TASK, Opening, Team, Trial
 from reelcast.sources.workspace import shared_folder
@@ -34,18 +35,29 @@ def fit_folds(
     folds: Sequence[int | None],
     log: RoundLog | None = None,
     pause_after: float = math.inf,
+    head_start: HeadStart | None = None,
 ) -> list[Booster]:
     """For each fold, a booster that learns from the labelled rows outside it, and stops early on it if it has any.
 
     With a ``log``, the boosters go on from the rounds in it and add their new ones. They then may pause at the
-    end of the stride that reaches round ``pause_after``.
+    end of the stride that reaches round ``pause_after``. Rounds that a ``head_start`` holds are not grown again.
     """
-    return _fit(data, [(settings, fold) for fold in folds], log, pause_after)
+    begun = (head_start.for_fit(data, settings) if head_start else {}) | (log.boosters() if log else {})
+    return _fit(data, [(settings, fold) for fold in folds], begun, log, pause_after)
 
 
-def validation_errors(data: Dataset, trials: Sequence[Trial]) -> list[float]:
-    """For each pair of settings and fold, the fold's mean squared error after the last round."""
-    return [booster.valid_rmse[-1] ** 2 for booster in _fit(data, trials, keep_trees=False)]
+def validation_errors(data: Dataset, trials: Sequence[Trial], head_start: HeadStart | None = None) -> list[float]:
+    """For each pair of settings and fold, the fold's mean squared error after the last round.
+
+    No trees are kept, except for those that the ``head_start`` takes.
+    """
+
+    def without_trees(trial: Trial, booster: Booster) -> Booster:
+        if head_start:
+            head_start.offer(trial, booster)
+        return replace(booster, trees=[])
+
+    return [booster.last_error for booster in _fit(data, trials, {}, keep=without_trees)]
 
 
 def team_size(data: Dataset) -> int:
@@ -55,12 +67,12 @@ def team_size(data: Dataset) -> int:
 def _fit(
     data: Dataset,
     trials: Sequence[Trial],
+    begun: Mapping[int, Booster],
     log: RoundLog | None = None,
     pause_after: float = math.inf,
-    keep_trees: bool = True,
+    keep: Callable[[Trial, Booster], Booster] = lambda _, booster: booster,
 ) -> list[Booster]:
-    saved = log.boosters() if log else {}
-    boosters = {(own, fold): saved.get(fold) or Booster(data.labels.train(fold).mean.item()) for own, fold in trials}
+    boosters = {(own, fold): begun.get(fold) or Booster(data.labels.train(fold).mean.item()) for own, fold in trials}
     teams = _teams([trial for trial, booster in boosters.items() if not booster.has_ended(trial[0])], data)
     if teams:
         # Teams checkpoint their residuals, and a resumed run may be the first thing that its session does.
@@ -81,7 +93,7 @@ def _fit(
                     log.save_if_due(dict(zip(folds, team.boosters)))
             if log:
                 log.save(dict(zip(folds, team.boosters)))
-            boosters.update(zip(members, (own if keep_trees else replace(own, trees=[]) for own in team.boosters)))
+            boosters.update(zip(members, map(keep, members, team.boosters)))
 
         try:
             # Filling the cache first lets every later plan see how it is partitioned.

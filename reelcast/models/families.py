@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from reelcast.models import boosting, svr
 from reelcast.models.booster import BoosterSettings
 from reelcast.models.dataset import Dataset
+from reelcast.models.head_start import HeadStart
 from reelcast.models.svr import SvrSettings
 
 Settings = BoosterSettings | SvrSettings
@@ -30,10 +31,17 @@ class Trainer(Protocol):
 
 @dataclass(frozen=True, eq=False)
 class Family:
+    """A kind of model. A booster that comes out of a search has the winner's trees as its ``head_start``."""
+
     name: str
     trainer: Trainer
     settings: Settings
     grid: Mapping[str, Sequence[int] | Sequence[float]]
+    head_start: HeadStart | None = None
+
+    @property
+    def grows_trees(self) -> bool:
+        return isinstance(self.settings, BoosterSettings)
 
     def candidates(self) -> list[dict[str, float]]:
         """Every distinct combination in grid order: the last setting changes fastest."""
@@ -44,7 +52,7 @@ class Family:
 
     def with_rounds(self, round_limit: int, patience: int | None, lookahead: float | None = None) -> "Family":
         """Set how many trees are grown, and if given how far ahead their splits are found, if this family has any."""
-        if not isinstance(self.settings, BoosterSettings):
+        if not self.grows_trees:
             return self
         lookahead = self.settings.lookahead if lookahead is None else lookahead
         return self.with_settings(round_limit=round_limit, patience=patience, lookahead=lookahead)
@@ -57,7 +65,11 @@ class Family:
 
     def fit_folds(self, data: Dataset) -> dict[int, Model]:
         """For each fold, the model that leaves it out."""
-        return dict(zip(data.folds, self.trainer.fit_folds(data, self.settings, data.folds)))
+        if self.head_start:
+            models = boosting.fit_folds(data, self.settings, data.folds, head_start=self.head_start)
+        else:
+            models = self.trainer.fit_folds(data, self.settings, data.folds)
+        return dict(zip(data.folds, models))
 
 
 # The settings of each family, and the values that its search tries.

@@ -4,14 +4,17 @@
 go to the trainer together, which can then share work among them.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import product
 
 from pyspark.sql import DataFrame
 
+from reelcast.models import boosting
 from reelcast.models.dataset import FOLDS, Dataset
 from reelcast.models.families import Family
+from reelcast.models.head_start import HeadStart
 from reelcast.models.metrics import mean_of_known, r_squared, row_count
 from reelcast.operators.frames import small_frame
 
@@ -44,7 +47,7 @@ class Search:
 
     @property
     def tuned(self) -> Family:
-        """The family with the winning choice."""
+        """The family with the winning choice. Its fold models go on from the trees that the search grew."""
         return self.family.with_settings(**self.best.choice)
 
     def table(self) -> DataFrame:
@@ -64,11 +67,17 @@ def grid_search(data: Dataset, family: Family, n_trees: int = 100) -> Search:
     searched, choices = family.with_rounds(n_trees, None), family.candidates()
     held_out = {fold: labels for fold in data.folds if (labels := data.labels.valid(fold))}
     trials = [(searched.with_settings(**choice).settings, fold) for choice, fold in product(choices, held_out)]
-    errors = iter(family.trainer.validation_errors(data, trials))
-    candidates = [
-        Candidate(choice, {fold: _rounded(r_squared(next(errors), labels)) for fold, labels in held_out.items()})
-        for choice in choices
-    ]
+
+    def r2_by_fold(errors: Mapping[int, float]) -> dict[int, float | None]:
+        return {fold: _rounded(r_squared(errors[fold], labels)) for fold, labels in held_out.items()}
+
+    if family.grows_trees:
+        head_start = HeadStart(data, trials, lambda own: mean_of_known(r2_by_fold(own).values()))
+        errors = iter(boosting.validation_errors(data, trials, head_start))
+        family = replace(family, head_start=head_start)
+    else:
+        errors = iter(family.trainer.validation_errors(data, trials))
+    candidates = [Candidate(choice, r2_by_fold({fold: next(errors) for fold in held_out})) for choice in choices]
     return Search(data, family, candidates)
 
 
