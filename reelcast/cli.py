@@ -14,6 +14,7 @@ from reelcast.plans import (
     deliveries,
     effects,
     evaluation,
+    explanations,
     film_features,
     names,
     preparation,
@@ -39,6 +40,7 @@ _MODULES = (
     tuning,
     training,
     evaluation,
+    explanations,
     deliveries,
     streams,
 )

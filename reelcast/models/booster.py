@@ -104,12 +104,12 @@ class Booster:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as a column expression: without Python, a shuffle or state, so also on a stream."""
-        forest = Forest(self._with_mean_as_tree())
+        forest = Forest(self.with_mean_as_tree())
         return forest.with_leaves(rows, name).withColumn(name, forest.total(F.col(name)))
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """One row per ``tree`` and ``node``, with the fields of :class:`Node`. Tree 0 is the mean."""
-        trees = enumerate(self._with_mean_as_tree())
+        trees = enumerate(self.with_mean_as_tree())
         return small_frame(spark, ((n, at, *node) for n, tree in trees for at, node in enumerate(tree.nodes())), _NODES)
 
     def save(self, path: str) -> None:
@@ -123,5 +123,6 @@ class Booster:
         start, *trees = map(Tree.of, by_tree.values())
         return cls(start.value.item(), trees)
 
-    def _with_mean_as_tree(self) -> list[Tree]:
+    def with_mean_as_tree(self) -> list[Tree]:
+        """The trees, after a single leaf that holds the mean."""
         return [Tree.of([Node(value=self.mean)]), *self.trees]

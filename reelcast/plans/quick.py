@@ -6,7 +6,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.options import QUICK
-from reelcast.plans import deliveries, evaluation, streams, submission, training, tuning
+from reelcast.plans import deliveries, evaluation, explanations, streams, submission, training, tuning
 
 Job = Callable[..., DataFrame]
 
@@ -41,5 +41,8 @@ export_boosted_trees = _quick(training.export_boosted_trees)
 backtest_recent_films = _quick(evaluation.backtest_recent_films)
 errors_by_segment = _quick(evaluation.errors_by_segment)
 
+explain_predictions = _quick(explanations.explain_predictions)
+revenue_intervals = _quick(explanations.revenue_intervals)
+
 score_delivered_films = _quick(deliveries.score_delivered_films)
 stream_score_films = _quick(streams.stream_score_films)
