@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelcast.concurrency import map_concurrently
 from reelcast.llm.steps import as_step
 from reelcast.llm.warc_records import RECORD_COLUMNS, RECORD_END
+from reelcast.llm.warc_splits import CONTENT_LENGTH, plain_pieces, rows_of
 from reelcast.llm.words import PORTION_BYTES
 from reelcast.sources.files import Files
 
 _END = RECORD_END.encode()
-_LENGTH = re.compile(rb"(?i)\nContent-Length:[ \t]*(\d+)")
 _HOLDS_HTTP = re.compile(rb"(?i)\nContent-Type:[ \t]*application/http")
 
 
@@ -28,7 +28,7 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = (gzip.compress(b"".join((*parts, _END)), level, mtime=0) for parts in _rows(batch))
+            members = (gzip.compress(b"".join((*parts, _END)), level, mtime=0) for parts in rows_of(batch))
             # The writer ends every row with a separator, so the last byte is left to it. That is the top byte of the
             # record's length, 0 below 16 MiB. After a longer record comes an empty member, which also ends in 0.
             ending_in_zero = (member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members)
@@ -45,13 +45,13 @@ def write_warc(records: DataFrame, folder: str, level: int = 1) -> None:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the ``.warc.gz`` and ``.warc`` files at ``path``, byte for byte.
 
-    Only its length tells where a record ends, so a file is read by one task. Compressed files are streamed
-    and may have any size; a plain one is loaded whole. A broken or cut-off record fails the job.
+    Files may have any size, and none is loaded whole. A compressed one is streamed by one task. A plain one is
+    split over many, as :mod:`reelcast.llm.warc_splits` describes. A broken or cut-off record fails the job.
     """
     streamed = spark.read.text(path, lineSep=RECORD_END, pathGlobFilter="*.warc.gz")
-    loaded = spark.read.text(path, wholetext=True, pathGlobFilter="*.warc")
     pieces = streamed.selectExpr("_metadata.file_name", f"concat(binary(value), X'{_END.hex()}')")
-    pieces = pieces.union(loaded.selectExpr("_metadata.file_name", "binary(value)"))
+    if (plain := plain_pieces(spark, path)) is not None:
+        pieces = pieces.union(plain)
     return pieces.toDF("file", "piece").mapInArrow(_parse, ", ".join(f"{name} binary" for name in RECORD_COLUMNS))
 
 
@@ -60,7 +60,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([pa.array(parts, pa.binary()) for parts in zip(*records)], RECORD_COLUMNS)
 
     waiting, n_bytes = [], 0
-    for name, rows in groupby((row for batch in batches for row in _rows(batch)), itemgetter(0)):
+    for name, rows in groupby((row for batch in batches for row in rows_of(batch)), itemgetter(0)):
         for record in _records(name, map(itemgetter(1), rows)):
             waiting.append(record)
             if (n_bytes := n_bytes + sum(map(len, record))) >= PORTION_BYTES:
@@ -94,7 +94,7 @@ def _records(file: str, pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes,
 
 
 def _declared_length(file: str, header: bytes) -> int:
-    if not header.startswith(b"WARC/") or (length := _LENGTH.search(header)) is None:
+    if not header.startswith(b"WARC/") or (length := CONTENT_LENGTH.search(header)) is None:
         raise ValueError(f"{file} holds something that is no WARC record: {header[:60]!r}")
     return int(length[1])
 
@@ -103,7 +103,3 @@ def _take(unread: bytearray, n_bytes: int) -> bytes:
     taken = bytes(unread[:n_bytes])
     del unread[:n_bytes]
     return taken
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(values.to_numpy(zero_copy_only=False) for values in batch.columns))
