@@ -8,6 +8,9 @@ A position limit and the letters around a pivot are part of the join's key. If t
 pivot, that pivot keeps its distance from the start, and everything before it is unchanged. So is one half of what
 follows it. Otherwise the same holds for the right pivot, read from the end. A key thus fixes more than half of a
 word, which splits the list of even the commonest bigram into small ones.
+
+Tables with a row per word or key are always joined by a shuffle. The planner sizes them by their compressed files
+and overlooks that a word has dozens of keys, so it would gather millions of rows on the driver to broadcast them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -52,7 +55,8 @@ def with_pivots(words: DataFrame) -> DataFrame:
     grams = stored(occurrences.groupBy("number", "gram").agg(*outermost))
     weights = stored(grams.groupBy("gram").agg(F.count("*").alias("weight")))
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("weight", "gram", "before", "after"))), 1, _PREFIX)
-    prefixes = words.join(grams.join(weights, "gram").groupBy("number").agg(rarest.alias("prefix")), "number")
+    by_word = grams.join(weights, "gram").groupBy("number").agg(rarest.alias("prefix"))
+    prefixes = words.join(by_word.hint("merge"), "number")
     return stored(prefixes.withColumn("pivots", _lightest_pivots(F.col("prefix"), F.length("word"))))
 
 
@@ -68,7 +72,8 @@ def candidates(words: DataFrame) -> DataFrame:
         .select("number", word, "other_last", F.explode(_keys(word, F.col("gram"), length)).alias("key"))
         .withColumnsRenamed({"number": "other", "word": "other_word"})
     )
-    return index.join(probes, "key").where("number != other AND last <= other_last").drop("key", "last", "other_last")
+    matched = index.join(probes.hint("merge"), "key")
+    return matched.where("number != other AND last <= other_last").drop("key", "last", "other_last")
 
 
 def _lightest_pivots(prefix: Column, length: Column) -> Column:

@@ -61,16 +61,16 @@ def group_spellings(occurrences: DataFrame, rules: SpellingRules = SpellingRules
     pairs = stored(near_pairs(words.select("number", "word")))
     neighbours = (
         pairs.union(pairs.select("other", "number"))
-        .join(words.selectExpr("number AS other", "struct(-n AS rarity, word, n) AS near"), "other")
+        .join(words.selectExpr("number AS other", "struct(-n AS rarity, word, n) AS near").hint("merge"), "other")
         .groupBy("number")
         .agg(F.count("*").alias("n_near"), F.min("near").alias("commonest"))
     )
     form = F.when(F.col("commonest.n") >= rules.dominance * F.col("n"), F.col("commonest"))
     results = [form["word"].alias("form"), "n", F.zeroifnull("n_near").alias("n_near"), form["n"].alias("form_n")]
-    judged = stored(words.join(neighbours, "number", "left").select("word", *results))
+    judged = stored(words.join(neighbours.hint("merge"), "number", "left").select("word", *results))
     roots = _roots(judged.where("form IS NOT NULL").selectExpr("word", "form AS root"))
     root = F.coalesce("root", "word").alias("root")
-    return judged.join(roots, "word", "left").select("word", "form", root, "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", root, "n", "n_near", "form_n")
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def _roots(links: DataFrame) -> DataFrame:
     while True:
         onward = links.selectExpr("word AS root", "root AS further")
         links = stored(
-            links.join(onward, "root", "left").selectExpr(
+            links.join(onward.hint("merge"), "root", "left").selectExpr(
                 "word", "coalesce(further, root) AS root", "further IS NOT NULL AS moved"
             )
         )

@@ -1,15 +1,17 @@
 """The misspellings here are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
+from reelcast.llm import steps
 from reelcast.llm.pivotal_join import candidates, with_pivots
 from reelcast.llm.spelling import SpellingRules, group_spellings, word_occurrences
 from reelcast.operators.frames import small_frame
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
 from tests.llm import brute_force, corpora
 
 
@@ -74,3 +76,11 @@ def test_chains_ties_limits_and_odd_rows(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert group_spellings(word_occurrences(corpora.table(spark, []))).collect() == []
+
+
+def test_only_the_weights_of_bigrams_are_broadcast_however_small_the_words_look(spark, monkeypatch):
+    plans, store = [], steps.materialize
+    monkeypatch.setattr(steps, "materialize", lambda frame: plans.append(plan_of(frame, "simple")) or store(frame))
+    groups = group_spellings(small_frame(spark, zip(["spelling"] * 25 + ["speling"] * 5), "word string"))
+    assert re.findall(r"BroadcastHashJoin \[(\w+)", "".join([*plans, plan_of(groups, "simple")])) == ["gram"]
+    assert_rows(groups.select("word", "root"), [("spelling", "spelling"), ("speling", "spelling")])
