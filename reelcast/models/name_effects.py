@@ -2,25 +2,36 @@
 
 People and keywords grow in number with the films, and one film may credit thousands. So neither their effects
 nor the pairs that they form are ever gathered. The features are projected out exactly, by their own
-least-squares fit, and the rest is solved by preconditioned conjugate gradients, with every vector a table. A step
-sums the names of each film and then the films of each name, so it costs as much as the mentions.
+least-squares fit, and the rest is solved by preconditioned conjugate gradients, with every vector in blocks.
+
+The mentions are matched with their names only once. After that, a step sends each block of films one number per name
+that it mentions, and gets one back.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.vectors import dot, nonzero_entries
+from reelcast.models.blocks import STEPS_PER_CHECKPOINT, Block, cached, changed, packed
 from reelcast.models.least_squares import Fit
+from reelcast.models.sparse_rows import Entries
 from reelcast.operators.joins import join_lookup
-from reelcast.sources.workspace import materialize
+from reelcast.sources.workspace import materialize, shared_folder
 
 _MAX_STEPS = 10_000
 
+# Films are dealt over the cores in blocks whose size lies between these.
+_MIN_FILMS_PER_BLOCK = 25_000
+_MAX_FILMS_PER_BLOCK = 150_000
+
 
 class FeatureFit(NamedTuple):
     """A fit over the training films, and the ``slots`` of it that the entries of their vectors stand for."""
@@ -35,10 +46,15 @@ class FeatureFit(NamedTuple):
         sums = np.zeros(len(self.slots) + 1)
         for place, total in entries.groupBy("slot").agg(F.expr("sum(target * amount)")).collect():
             sums[place] = total
+        coefficients = self.coefficients(sums)
+        return dot("features", coefficients[:-1]) + float(coefficients[-1])
+
+    def coefficients(self, sums: np.ndarray) -> np.ndarray:
+        """From the sums of a target times each entry and times 1, the coefficient of each entry and the intercept."""
         moments, scatter = self.fit.moments, np.zeros(len(self.fit.coefficients))
         scatter[self.slots] = sums[:-1] - moments.mean[self.slots] * sums[-1]
         coefficients = self.fit.solve(scatter)[self.slots]
-        return dot("features", coefficients) + float(sums[-1] / moments.count - moments.mean[self.slots] @ coefficients)
+        return np.append(coefficients, sums[-1] / moments.count - moments.mean[self.slots] @ coefficients)
 
 
 def fit_name_effects(train: DataFrame, features: FeatureFit, penalty: float, tolerance: float = 1e-7) -> DataFrame:
@@ -48,31 +64,132 @@ def fit_name_effects(train: DataFrame, features: FeatureFit, penalty: float, tol
     times their own squares. No eigenvalue of that problem lies below the penalty, so the remaining gradient
     proves that every effect is within ``tolerance`` of the exact one.
     """
-
-    def unexplained_by_name(films: DataFrame, target: Column) -> DataFrame:
-        rests = films.select("names", (target - features.prediction(films, target)).alias("rest"))
-        mentioned = rests.select("rest", F.explode("names").alias("number"))
-        return mentioned.groupBy("number").agg(F.count("*").alias("n_films"), F.sum("rest").alias("rest"))
-
-    diagonal = f"(n_films + {penalty}D)"
-    state = materialize(unexplained_by_name(train, F.col("label"))).selectExpr(
-        "number", "n_films", "0D AS effect", "rest AS gap", f"rest / {diagonal} AS direction"
-    )
-    for _ in range(_MAX_STEPS):
-        images = unexplained_by_name(with_name_totals(train, state, "direction"), F.col("total"))
-        image = F.expr(f"rest + {penalty}D * direction")
-        state = materialize(state.join(images.drop("n_films"), "number").withColumn("image", image).drop("rest"))
-        size, curvature = state.selectExpr(f"sum(gap * gap / {diagonal})", "sum(direction * image)").first()
-        step = size / curvature if curvature else 0.0
-        moved = {"effect": F.expr(f"effect + {step}D * direction"), "gap": F.expr(f"gap - {step}D * image")}
-        state = state.withColumns(moved).drop("image")
-        new_size, squares = state.selectExpr(f"sum(gap * gap / {diagonal})", "sum(gap * gap)").first()
-        if math.sqrt(squares or 0.0) <= tolerance * penalty:
-            return state.select("number", "n_films", "effect")
-        state = state.withColumn("direction", F.expr(f"gap / {diagonal} + {new_size / size}D * direction"))
+    spark, n_films, width = train.sparkSession, features.fit.moments.count, len(features.slots)
+    n_blocks = min(math.ceil(n_films / _MIN_FILMS_PER_BLOCK), spark.sparkContext.defaultParallelism)
+    n_blocks = max(n_blocks, math.ceil(n_films / _MAX_FILMS_PER_BLOCK))
+    # The blocks of names are checkpointed.
+    shared_folder(spark)
+    dealt = train.repartition(n_blocks, "id").select("label", "features", "names")
+    films = cached(packed(dealt, lambda batches: _film_block(batches, width, n_blocks)).partitionBy(n_blocks))
+    held = [films]
+
+    def unexplained_by_name(targets: RDD) -> RDD:
+        """From blocks of films with a target, the sums by name of what the features leave of it."""
+        fitted = features.coefficients(targets.map(lambda own: _feature_sums(*own[1])).sum())
+        return targets.flatMap(lambda own: _name_sums(own[0], *own[1], fitted))
+
+    try:
+        requests = films.flatMap(lambda own: _posted(*own, np.array([own[1].numbers, np.bincount(own[1].mentions)])))
+        rests = unexplained_by_name(films.mapValues(lambda block: (block, block.labels)))
+        names = cached(requests.cogroup(rests, n_blocks).mapValues(lambda own: _name_block(*own, penalty)))
+        held.append(names)
+        for turn in range(1, _MAX_STEPS + 1):
+            directions = names.flatMap(lambda own: _directions(*own)).groupByKey(n_blocks)
+            totals = films.join(directions, n_blocks).mapValues(lambda own: (own[0], _film_totals(*own)))
+            images = unexplained_by_name(totals).groupByKey(n_blocks)
+            names = cached(names.join(images, n_blocks).mapValues(lambda own: _with_image(*own, penalty)))
+            held.append(names)
+            if turn % STEPS_PER_CHECKPOINT == 0:
+                names.checkpoint()
+            size, curvature, _ = names.values().map(_products).sum()
+            held.pop(1).unpersist()
+            names = names.mapValues(partial(_moved, step=size / curvature if curvature else 0.0))
+            new_size, _, squares = names.values().map(_products).sum()
+            if math.sqrt(squares) <= tolerance * penalty:
+                rows = names.values().flatMap(_as_rows)
+                return materialize(spark.createDataFrame(rows, "number bigint, n_films bigint, effect double"))
+            names = names.mapValues(partial(_turned, share=new_size / size))
+    finally:
+        for blocks in held:
+            blocks.unpersist()
     raise ArithmeticError(f"the effects did not settle within {_MAX_STEPS} steps; a higher penalty needs fewer")
 
 
+def _film_block(batches: Iterator[pa.RecordBatch], width: int, n_homes: int) -> Block:
+    """Pack films. Their ``mentions`` point into the distinct ``numbers``, and so do the ``routes`` to each home."""
+    pieces, is_common, n_rows = [], None, 0
+    for batch in batches:
+        entries, names = Entries.of(batch["features"]), batch["names"]
+        if is_common is None:
+            is_common = 2 * np.bincount(entries.slots, minlength=width) > len(batch)
+        common, rare = entries.split(is_common)
+        plain = (own.to_numpy() for own in (batch["label"], names.value_lengths().fill_null(0), names.flatten()))
+        pieces.append((*plain, common, rare.rows + n_rows, rare.slots, rare.amounts))
+        n_rows += len(batch)
+    labels, lengths, mentioned, common, *rare = map(np.concatenate, zip(*pieces))
+    numbers, mentions = np.unique(mentioned, return_inverse=True)
+    homes = numbers % n_homes
+    routes = np.split(homes.argsort(kind="stable").astype(np.int32), np.bincount(homes, minlength=n_homes).cumsum())
+    names = {"numbers": numbers, "lengths": lengths, "mentions": mentions.astype(np.int32), "routes": routes[:-1]}
+    return Block(labels=labels, is_common=is_common, common=common, rare=rare, **names)
+
+
+def _feature_sums(films: Block, targets: np.ndarray) -> np.ndarray:
+    rows, slots, amounts = films.rare
+    sums = np.bincount(slots, amounts * targets[rows], len(films.is_common)).astype(np.float64)
+    sums[films.is_common] = targets @ films.common
+    return np.append(sums, targets.sum())
+
+
+def _name_sums(sender: int, films: Block, targets: np.ndarray, fitted: np.ndarray) -> Iterator[tuple]:
+    rows, slots, amounts = films.rare
+    explained = films.common @ fitted[:-1][films.is_common] + np.bincount(rows, amounts * fitted[slots], len(targets))
+    rests = np.repeat(targets - explained - fitted[-1], films.lengths)
+    return _posted(sender, films, np.bincount(films.mentions, rests))
+
+
+def _posted(sender: int, films: Block, by_name: np.ndarray) -> Iterator[tuple]:
+    """Figures of a block's names, each addressed to the block of names that is its home."""
+    return ((home, (sender, by_name[..., places])) for home, places in enumerate(films.routes))
+
+
+def _name_block(requests: Iterable[tuple], rests: Iterable[tuple], penalty: float) -> Block:
+    """The first state of some names, with the ``routes`` to the blocks of films that mention them."""
+    numbers = np.unique(np.concatenate([asked for _, (asked, _) in requests]))
+    routes = {sender: numbers.searchsorted(asked).astype(np.int32) for sender, (asked, _) in requests}
+    names = Block(numbers=numbers, routes=routes, effect=np.zeros(len(numbers)))
+    n_films, gap = _received(names, ((sender, counts) for sender, (_, counts) in requests)), _received(names, rests)
+    return changed(names, n_films=n_films, gap=gap, diagonal=n_films + penalty, direction=gap / (n_films + penalty))
+
+
+def _received(names: Block, messages: Iterable[tuple]) -> np.ndarray:
+    sums = np.zeros(len(names.numbers))
+    for sender, figures in sorted(messages):
+        sums[names.routes[sender]] += figures
+    return sums
+
+
+def _directions(home: int, names: Block) -> Iterator[tuple]:
+    return ((sender, (home, names.direction[places])) for sender, places in names.routes.items())
+
+
+def _film_totals(films: Block, directions: Iterable[tuple]) -> np.ndarray:
+    by_name, n_films = np.zeros(len(films.numbers)), len(films.labels)
+    for home, figures in directions:
+        by_name[films.routes[home]] = figures
+    return np.bincount(np.repeat(np.arange(n_films), films.lengths), by_name[films.mentions], n_films)
+
+
+def _with_image(names: Block, rests: Iterable[tuple], penalty: float) -> Block:
+    return changed(names, image=_received(names, rests) + penalty * names.direction)
+
+
+def _products(names: Block) -> np.ndarray:
+    return np.array([names.gap @ (names.gap / names.diagonal), names.direction @ names.image, names.gap @ names.gap])
+
+
+def _moved(names: Block, step: float) -> Block:
+    return changed(names, effect=names.effect + step * names.direction, gap=names.gap - step * names.image)
+
+
+def _turned(names: Block, share: float) -> Block:
+    return changed(names, direction=names.gap / names.diagonal + share * names.direction)
+
+
+def _as_rows(names: Block) -> Iterator[tuple]:
+    return zip(names.numbers.tolist(), names.n_films.astype(np.int64).tolist(), names.effect.tolist())
+
+
 def with_name_totals(films: DataFrame, by_name: DataFrame, column: str) -> DataFrame:
     """Add each film's ``total`` of a column of ``by_name``. A name that a large share of the films credit is salted."""
     mentioned = films.select("id", F.explode("names").alias("number"))
