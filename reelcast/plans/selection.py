@@ -1,7 +1,6 @@
 """Judging, selecting, packing and scaling the features of the matrix."""
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +70,7 @@ def standardize_features(
     train, test = groups.get(("train", True)), groups.get(("test", False))
 
     scaler = Scaler.of(train) if train else Scaler.unfitted(len(names))
-    scaled = vectors.withColumn("features", scaler.of_arrays(vector_to_array("features")))
-    study.store.write("scaled_features", scaled)
+    study.store.write("scaled_features", scaler.transform(vectors, "features"))
 
     unknown = [None] * len(names)
     reach = scaler(np.array([test.low, test.high])).tolist() if test else [unknown, unknown]
