@@ -86,3 +86,13 @@ def test_what_cannot_be_done_is_refused_before_any_work():
         explanations.explain_predictions(None, "nowhere", family=SVR)
     with pytest.raises(ValueError, match="between 0 and 1"):
         with_intervals(None, None, "kind", [1.0])
+
+
+def test_the_walk_through_the_trees_is_compiled_and_made_once(spark):
+    data = dataset_of(spark, range(N_ROWS))
+    boosters = [DEPTHWISE.with_settings(max_depth=10, min_leaf=1).with_rounds(1, None).fit(data, 0)]
+    explained = feature_contributions(data.rows, ["id"], boosters, FEATURES)
+    plan = plan_of(explained, "simple")
+    assert "aggregate(" not in plan and "Filter (size" not in plan and "Filter ((size" not in plan
+    expected = [row for key in range(N_ROWS) for row in walked(boosters, key)]
+    assert_rows(feature_contributions(data.labelled, ["id"], boosters, FEATURES), expected)
