@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcast.models import svr
+from reelcast.models.dataset import Dataset
 from reelcast.models.families import SVR
 from reelcast.models.kernel import KernelMap
 from tests.sparse_films import FOLD, X, Y, sparse_dataset
@@ -33,3 +34,21 @@ def test_sparse_vectors_get_the_errors_and_predictions_of_their_dense_form(data)
     squares = (expected - Y) ** 2
     (errors,) = svr.errors(data, [model.trial])
     assert errors == pytest.approx((np.mean(squares[FOLD != 3]), np.mean(squares[FOLD == 3])), rel=1e-4)
+
+
+def test_labelled_rows_that_lie_in_few_partitions_are_dealt_evenly(spark):
+    rows = spark.range(0, 120_000, numPartitions=4).selectExpr(
+        "id", "0 AS features", "1D AS label", "if(id < 30000, int(id % 10), null) AS fold", "0 AS curve_step"
+    )
+    with svr._numeric_rows(Dataset(rows, [])) as dealt:
+        sizes = [n_rows for _, n_rows in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 8000
+
+
+def test_training_errors_take_no_pass_beyond_those_of_the_fit(data, monkeypatch):
+    parts, summed, trials = [], svr._sum_per_model, [svr.Trial(SVR.settings, 3, 4)]
+    monkeypatch.setattr(svr, "_sum_per_model", lambda *given: parts.extend(np.ravel(given[-1])) or summed(*given))
+    svr.fit(data, trials)
+    n_passes = parts.count(svr._LEARNED)
+    svr.errors(data, trials)
+    assert parts.count(svr._LEARNED) == 2 * n_passes
