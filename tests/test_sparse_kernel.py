@@ -1,5 +1,7 @@
 """Support-vector fits whose work and memory follow the non-zero features."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,17 @@ def test_sparse_vectors_get_the_errors_and_predictions_of_their_dense_form(data)
     assert errors == pytest.approx((np.mean(squares[FOLD != 3]), np.mean(squares[FOLD == 3])), rel=1e-4)
 
 
+def test_gammas_share_their_angles_and_get_the_errors_that_they_get_alone(data, monkeypatch):
+    trials = [(SVR.with_settings(gamma=gamma).settings, 3) for gamma in (0.001, 0.1, 0.01)]
+    alone = [svr.validation_errors(data, [trial])[0] for trial in trials]
+    models = svr.fit(data, [svr.Trial(*trial) for trial in trials])
+    # Only the largest gamma keeps what it takes to compute angles.
+    for at in (0, 2):
+        models[at] = replace(models[at], kernel=replace(models[at].kernel, directions=None))
+    monkeypatch.setattr(svr, "_fit", lambda *_: models)
+    assert svr.validation_errors(data, trials) == pytest.approx(alone, rel=1e-9)
+
+
 def test_labelled_rows_that_lie_in_few_partitions_are_dealt_evenly(spark):
     rows = spark.range(0, 120_000, numPartitions=4).selectExpr(
         "id", "0 AS features", "1D AS label", "if(id < 30000, int(id % 10), null) AS fold", "0 AS curve_step"
