@@ -1,8 +1,10 @@
 """Working on trees with thousands of nodes."""
 
+import heapq
+
 import numpy as np
 
-from reelcast.models.trees import Node, Tree
+from reelcast.models.trees import LEAF, Node, Tree
 
 
 def full_tree(depth: int) -> Tree:
@@ -16,3 +18,19 @@ def test_a_tree_is_cut_without_an_object_per_node(monkeypatch):
         cut, expected = full_tree(10).cut_at(depth), full_tree(min(depth, 10))
         for name in Node._fields:
             np.testing.assert_array_equal(getattr(cut, name), getattr(expected, name), strict=True)
+
+
+def test_settling_queues_only_the_splits_that_gain_and_takes_the_best_first(monkeypatch):
+    queued, push = [], heapq.heappush
+    monkeypatch.setattr(heapq, "heappush", lambda heap, entry: queued.append(entry) or push(heap, entry))
+    grown = full_tree(8)
+    is_leaf = grown.left == LEAF
+    sums = np.random.default_rng(0).normal(size=len(is_leaf)) * is_leaf
+    # The last sixteen leaves agree, so nothing is gained by telling them apart.
+    sums[-16:] = 1
+    tree, places = grown.settled(is_leaf, sums, None)
+    assert tree.n_leaves == 256 - 15 > len(queued)
+    assert np.array_equal(tree.value[places[is_leaf]], sums[is_leaf]) and tree.n_rows[0] == 256
+    for node in np.flatnonzero(tree.left != LEAF):
+        existing = slice(tree.left[node])
+        assert tree.gain[node] == tree.gain[existing][tree.left[existing] >= tree.left[node]].max()
